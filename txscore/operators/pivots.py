@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.functions.sql import literal, quoted
 from txscore.operators.profiles import CELL_STATISTICS, Numeric, profile
-from txscore.operators.reshape import SLOT, side_by_side
+from txscore.operators.reshape import side_by_side
 from txscore.operators.skew import join_per_key
 from txscore.runtime import materialize, output_folder
 from txscore.sources.versions import Table
@@ -34,8 +34,8 @@ def pivot(
     code add nothing, but their key keeps its row.
     """
     cases = " ".join(f"WHEN {literal(code)} THEN {slot}" for slot, code in enumerate(codes))
-    slotted = events.withColumn(SLOT, F.expr(f"CASE {quoted(column)} {cases} ELSE -1 END"))
-    cell = [*keys, SLOT]
+    slotted = events.withColumn("_cell", F.expr(f"CASE {quoted(column)} {cases} ELSE -1 END"))
+    cell = [*keys, "_cell"]
 
     names = [aggregate if isinstance(aggregate, str) else aggregate.__name__ for aggregate in aggregates]
     blocks = [profile(slotted, cell, [Numeric(measure, name) for name in aggregates if isinstance(name, str)])]
@@ -43,7 +43,7 @@ def pivot(
         blocks.append(slotted.groupBy(*cell).agg(*custom))
 
     picks = [
-        f"coalesce(max(IF({SLOT} = {slot}, {quoted(f'{measure}_{name}')}, NULL)), {'NULL' if fill is None else fill})"
+        f"coalesce(max(IF(_cell = {slot}, {quoted(f'{measure}_{name}')}, NULL)), {'NULL' if fill is None else fill})"
         f" AS {quoted(f'{name}_{column}_{code}')}"
         for name in names
         for slot, code in enumerate(codes)
