@@ -4,15 +4,15 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from txscore.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, RANGE_ROWS, build_session
+from tests.settings import AS_IF_LARGE, changed_settings
+from txscore.runtime import build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -41,26 +41,6 @@ def empty(tmp_path_factory, small) -> str:
 
 
 @pytest.fixture
-def set_conf(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(setting: str, value) -> None:
-        before.setdefault(setting, spark.conf.get(setting, None))
-        spark.conf.set(setting, str(value))
-
-    yield change
-    for setting, value in before.items():
-        if value is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, value)
-
-
-@pytest.fixture
-def as_if_large(set_conf):
-    """Limits so low that small inputs take the plans meant for hot keys and for tables too big to broadcast."""
-    set_conf(HOT_KEY_ROWS, 40)
-    set_conf(BROADCAST_ROWS, 3)
-    set_conf(RANGE_ROWS, 25)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+def as_if_large(spark):
+    with changed_settings(spark, AS_IF_LARGE):
+        yield

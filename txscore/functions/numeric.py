@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txscore.functions.sql import literal, quoted
+from txscore.functions.sql import literal, number_array, quoted
 from txscore.layout import AMOUNT_SCALE, FILES_PER_CHUNK
 
 
@@ -61,3 +61,12 @@ def correlation(first: str, second: str) -> Column:
     varies = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
     ratio = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
     return F.when(varies, F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))
+
+
+def even_quantiles(column: str, count: int) -> Column:
+    """Aggregate: `count` values that each stand for an equal share of the rows.
+
+    The share of them below any number differs from that of the rows by at most 0.6 / `count`.
+    """
+    shares = number_array(((step + 0.5) / count for step in range(count)), "double")
+    return F.expr(f"percentile_approx({quoted(column)} + 0D, {shares}, {10 * count})")

@@ -1,4 +1,4 @@
-"""Strict parsing of unquoted CSV lines. A field that does not match gives null, never an error."""
+"""Expressions over CSV fields and file paths. A field that does not match gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,8 @@ def whole_number(text: Column, max_digits: int, data_type: str) -> Column:
 def decimal_number(text: Column) -> Column:
     """The double written as an ASCII decimal number, with an optional sign and exponent."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
+def unescaped_path(uri: Column) -> Column:
+    """A path as it is written, from the URI that Spark reports for a file. There, a plus sign is not a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

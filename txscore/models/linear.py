@@ -60,7 +60,7 @@ def fit_blend_weights(
     count = sum(classes)
     shares = (F.col(rank) / count for rank in ["boost_rank", *(f"{network}_rank" for network in networks)])
     inputs = ranked.select("flag", array_to_vector(F.array(*shares)).alias("features"))
-    model = LogisticRegression(labelCol="flag", regParam=2 * penalty, standardization=False, tol=1e-10).fit(inputs)
+    model = LogisticRegression(labelCol="flag", regParam=2 * penalty, standardization=False).fit(inputs)
     weights = model.coefficients.toArray()
     objective = log_loss(with_logit(inputs, model)).first().log_loss + penalty * weights @ weights
     terms = zip(["intercept", "mean_boosting", *networks], [model.intercept, *weights])

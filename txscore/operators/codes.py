@@ -12,7 +12,7 @@ from txscore.operators.labels import class_sizes
 from txscore.operators.ordering import with_position
 from txscore.operators.reshape import SLOT, slot_name, to_slots
 from txscore.operators.skew import by_key_size, join_per_key
-from txscore.runtime import materialize
+from txscore.runtime import materialize, one_part_per_core
 from txscore.sources.tables import constant_table
 
 
@@ -38,7 +38,7 @@ def code_domains(transactions: DataFrame, cardinalities: Mapping[str, int], colu
 def estimate_code_reach(transactions: DataFrame, columns: Sequence[str] = CODES, error: float = 0.0125) -> DataFrame:
     """Per `feature` and `code`: its rows, and about how many `applications` use it, to a relative standard `error`."""
     reach = (
-        to_slots(transactions, [KEY], columns, "code")
+        to_slots(one_part_per_core(transactions), [KEY], columns, "code")
         .where("code IS NOT NULL")
         .groupBy(SLOT, "code")
         .agg(F.count("*").alias("row_count"), F.approx_count_distinct(KEY, error).alias("applications"))

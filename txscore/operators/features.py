@@ -37,6 +37,11 @@ CATEGORICAL_FEATURES = tuple(
     if statistic != "nunique" or column in COUNTED_CODES
 )
 
+# The features that `with_legacy_labels` needs.
+LEGACY_FEATURES = tuple(
+    f"{column}_{statistic}" for column in AMOUNTS for statistic in ("count", "zero_count", "median", "std", "zero_share")
+)
+
 
 def feature_catalogue(cardinalities: Mapping[str, int] = CARDINALITIES) -> dict[str, Output]:
     """Every application feature by name. Pivots cover the codes from 1 to each column's cardinality."""
@@ -60,19 +65,25 @@ def application_features(
     transactions: DataFrame,
     names: Sequence[str] | None = None,
     cardinalities: Mapping[str, int] = CARDINALITIES,
+    applications: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """One row per `app_id` in the log with the named features, or with all of them."""
+    """One row per `app_id` in the log with the named features, or all of them; joined to `applications` if given."""
     catalogue = feature_catalogue(cardinalities)
     names = list(catalogue) if names is None else names
     if unknown := [name for name in names if name not in catalogue]:
         raise ValueError(f"not application features: {', '.join(unknown)}")
-    return profile(with_amounts(transactions), [KEY], [catalogue[name] for name in names])
+    return profile(with_amounts(transactions), [KEY], [catalogue[name] for name in names], applications, how)
 
 
-def model_inputs(transactions: DataFrame, applications: DataFrame, inputs: Iterable[str]) -> DataFrame:
+def model_inputs(
+    transactions: DataFrame, applications: DataFrame, inputs: Iterable[str], legacy_labels: bool = False
+) -> DataFrame:
     """The applications that have transactions, with the features among `inputs`; `product` is their own."""
-    names = [name for name in dict.fromkeys(inputs) if name != "product"]
-    return application_features(transactions, names).join(applications, KEY)
+    names = [name for name in inputs if name != "product"]
+    if legacy_labels:
+        return with_legacy_labels(model_inputs(transactions, applications, [*names, *LEGACY_FEATURES]))
+    return application_features(transactions, names, applications=applications)
 
 
 def with_legacy_labels(features: DataFrame) -> DataFrame:

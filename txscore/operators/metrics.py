@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscore.functions.numeric import cross_entropy
+from txscore.functions.numeric import cross_entropy, even_quantiles
 from txscore.layout import KEY, LOSS_REPORT_BATCHES, TRAINING_BATCH_SIZE
 from txscore.operators.batching import cut_batches
 from txscore.operators.ordering import running_totals
@@ -52,13 +52,12 @@ def roc_auc_of_columns(scored: DataFrame, columns: Sequence[str], name: str = "m
 
 
 def estimate_roc_auc(scored: DataFrame, groups: Sequence[str], points: int = 500) -> DataFrame:
-    """`roc_auc` in a single pass and without a sort, to within 1.4 / `points`.
+    """`roc_auc` in a single pass and without a sort, to within 1.2 / `points`.
 
     Each class of a group is sketched by `points` quantiles, and the two sketches stand in for the rows.
     """
-    grid = [(point + 0.5) / points for point in range(points)]
-    sketch = f"percentile_approx(score, array({', '.join(f'{share}D' for share in grid)}), {5 * points})"
-    classes = scored.groupBy(*groups, "flag").agg(F.count("*").alias("members"), F.expr(sketch).alias("quantiles"))
+    sketch = even_quantiles("score", points).alias("quantiles")
+    classes = scored.groupBy(*groups, "flag").agg(F.count("*").alias("members"), sketch)
     stand_ins = classes.select(*groups, "flag", "members", F.explode("quantiles").alias("score"))
 
     rising = Window.partitionBy(*groups).orderBy("score")

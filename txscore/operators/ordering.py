@@ -2,13 +2,16 @@
 
 A window over a whole group would sort it in one task. Here the values are cut into ranges of about
 equal size, each range is summed on its own, and a small table of range totals supplies what came
-before. The cut points come from a sketch, but they only balance the work and never change a result.
+before. As in Spark's own sort, the cut points are estimated; they only balance the work, every row is
+summed, and no result depends on them.
 """
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from txscore.runtime import RANGE_ROWS, size_limit
 
 RANGE, SALT = "_range", "_salt"
 MAX_RANGES = 32_768
+PROBES_PER_RANGE = 60
 
 
 def with_interval(rows: DataFrame, value: str, cuts: Sequence[float], output: str) -> DataFrame:
@@ -38,16 +42,12 @@ def split_into_ranges(rows: DataFrame, order: str, spread_ties_by: str | None =
     If many rows may share a value, name a column that tells them apart in `spread_ties_by`. A value
     that fills several ranges then gets a range of its own, with that many salts. All other salts are 0.
     """
-    spark = rows.sparkSession
-    needed = math.ceil(rows.count() / size_limit(spark, RANGE_ROWS))
-    ranges = min(max(needed, 2 * spark.sparkContext.defaultParallelism), MAX_RANGES)
-    quantiles = rows.approxQuantile(order, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
-    repeats = Counter(cut for cut in quantiles if math.isfinite(cut))
+    repeats = Counter(filter(math.isfinite, _cut_points(rows, order)))
 
     # Beyond 2**53 several whole numbers share a double, so a repeated cut need not be a single value.
-    exact_below = math.inf if dict(rows.dtypes)[order] == "double" else 2**53
+    exact_below = sys.float_info.max if dict(rows.dtypes)[order] == "double" else 2**53
     heavy = {cut: times for cut, times in repeats.items() if spread_ties_by and times > 1 and abs(cut) < exact_below}
-    cuts = sorted(filter(math.isfinite, {*repeats, *(math.nextafter(cut, math.inf) for cut in heavy)}))
+    cuts = sorted({*repeats, *(math.nextafter(cut, math.inf) for cut in heavy)})
     placed = with_interval(rows, order, cuts, RANGE)
     if not heavy:
         return placed.withColumn(SALT, F.lit(0))
@@ -97,3 +97,13 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: str, output: st
     """Number the rows of each group from 1 along `order`, a number that is unique in its group."""
     counted = running_totals(rows.withColumn("_rows", F.lit(1)), groups, order, ["_rows"])
     return counted.select(*rows.columns, F.col("_rows_through").alias(output))
+
+
+def _cut_points(rows: DataFrame, order: str) -> list[float]:
+    """Values that cut `rows` into ranges small enough for a task, from a bounded number of random probes."""
+    spark, count = rows.sparkSession, rows.count()
+    needed = math.ceil(count / size_limit(spark, RANGE_ROWS))
+    ranges = min(max(needed, 4 * spark.sparkContext.defaultParallelism), MAX_RANGES)
+    share = min(1.0, PROBES_PER_RANGE * ranges / max(count, 1))
+    probes = np.sort(rows.select(F.col(order).cast("double")).sample(share, seed=0).toArrow()[0].to_numpy())
+    return probes[np.arange(1, ranges) * len(probes) // ranges].tolist() if len(probes) else []

@@ -82,21 +82,49 @@ Output = Numeric | Categorical | Cell
 _KNOWN_STATISTICS = {Numeric: NUMERIC_STATISTICS, Categorical: CATEGORY_STATISTICS, Cell: CELL_STATISTICS}
 
 
-def profile(events: DataFrame, keys: Sequence[str], outputs: Iterable[Output]) -> DataFrame:
+def profile(
+    events: DataFrame,
+    keys: Sequence[str],
+    outputs: Iterable[Output],
+    entities: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
     """One row per value of `keys`, the first of which names the entity, with one column per output.
 
-    Nulls are skipped. Without values, counts and sums are 0 and other statistics null.
+    Nulls are skipped. Without values, counts and sums are 0 and other statistics null. A table of
+    `entities` is joined, by `how`, while the rows are still compact; its columns come last.
     """
-    outputs = list(dict.fromkeys(outputs))
+    keys, outputs = list(keys), list(dict.fromkeys(outputs))
     if unknown := [output.name for output in outputs if output.statistic not in _KNOWN_STATISTICS[type(output)]]:
         raise ValueError(f"unknown statistics: {', '.join(unknown)}")
+    numeric = [output for output in outputs if isinstance(output, Numeric)]
+    types, by_type = dict(events.dtypes), defaultdict(list)
+    for output in outputs:
+        if not isinstance(output, Numeric):
+            by_type[f"_{types[output.column]}_columns"].append(output)
+
+    def summarise(rows: DataFrame, hot: bool) -> DataFrame:
+        # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
+        gathered = rows if hot else rows.repartition(*keys)
+        blocks = [_category_block(gathered, keys, alike, name) for name, alike in by_type.items()]
+        if numeric or not blocks:
+            blocks.append((_spread_numeric_block if hot else _numeric_block)(rows, keys, numeric))
+        return side_by_side(blocks, keys).selectExpr(*map(quoted, [*keys, *by_type, *(n.name for n in numeric)]))
+
     events = events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    if not outputs:
-        return events.select(*keys).distinct()
-    build = partial(_profile, keys=list(keys), outputs=outputs)
-    if all(isinstance(output, Numeric) and output.statistic in _MERGEABLE for output in outputs):
-        return build(events, hot=True)
-    return by_key_size(events, keys[0], ordinary=partial(build, hot=False), hot=partial(build, hot=True))
+    if by_type or any(output.statistic == "median" for output in numeric):
+        summaries = by_key_size(events, keys[0], partial(summarise, hot=False), partial(summarise, hot=True))
+    else:
+        summaries = summarise(events, hot=True)
+
+    sources = {output: quoted(output.name) for output in numeric}
+    for name, alike in by_type.items():
+        sources |= _category_sources(alike, name)
+    columns = [*map(quoted, keys), *(f"{sources[output]} AS {quoted(output.name)}" for output in outputs)]
+    if entities is None:
+        return summaries.selectExpr(*columns)
+    carried = (quoted(name) for name in entities.columns if name not in keys)
+    return summaries.join(entities, keys, how).selectExpr(*columns, *carried)
 
 
 def describe(events: DataFrame, key: str, measures: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
@@ -134,24 +162,6 @@ def _cells(events: DataFrame, keys: Sequence[str], columns: Sequence[str], measu
     return to_slots(events, [*keys, *measures], columns, "code").groupBy(*keys, SLOT, "code").agg(*aggregates)
 
 
-def _profile(events: DataFrame, keys: list[str], outputs: list[Output], hot: bool) -> DataFrame:
-    blocks = []
-    if numeric := [output for output in outputs if isinstance(output, Numeric)]:
-        blocks.append(_spread_numeric_block(events, keys, numeric) if hot else _numeric_block(events, keys, numeric))
-
-    types = dict(events.dtypes)
-    by_type = defaultdict(list)
-    for output in outputs:
-        if not isinstance(output, Numeric):
-            by_type[types[output.column]].append(output)
-    # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
-    gathered = events if hot else events.repartition(*keys)
-    blocks += [_category_block(gathered, keys, alike) for alike in by_type.values()]
-
-    joined = side_by_side((block.hint("merge") for block in blocks), keys) if len(blocks) > 1 else blocks[0]
-    return joined.selectExpr(*map(quoted, keys), *(quoted(output.name) for output in outputs))
-
-
 def _mergeable_aggregates(outputs: list[Numeric]) -> list[str]:
     return [
         _MERGEABLE[output.statistic].format(x=quoted(output.column), zero=quoted(output.zero_column or output.column))
@@ -188,10 +198,10 @@ def _spread_numeric_block(events: DataFrame, keys: list[str], outputs: list[Nume
     return block.join(from_slots(found, keys, "_median", [median.name for median in medians]), keys, "left")
 
 
-def _category_block(events: DataFrame, keys: list[str], outputs: list[Categorical | Cell]) -> DataFrame:
-    """Categorical statistics and pivot cells of columns of one type, from one shared frequency table.
+def _category_block(events: DataFrame, keys: list[str], outputs: list[Categorical | Cell], name: str) -> DataFrame:
+    """Per entity, the map `name` from each category column's place to its summary. The columns share a type.
 
-    The frequencies shrink to one summary per entity and column, which keeps only the requested cells.
+    Statistics and pivot cells come from one frequency table, and a summary keeps only the requested cells.
     """
     columns = list(dict.fromkeys(output.column for output in outputs))
     cells = [output for output in outputs if isinstance(output, Cell)]
@@ -211,12 +221,19 @@ def _category_block(events: DataFrame, keys: list[str], outputs: list[Categorica
 
     frequencies = _cells(events, keys, columns, list(dict.fromkeys(cell.measure for cell in cells)))
     per_column = frequencies.groupBy(*keys, SLOT).agg(F.expr(f"struct({', '.join(summary)}) AS _summary"))
-    per_key = per_column.groupBy(*keys).agg(F.expr(f"map_from_entries(collect_list(struct({SLOT}, _summary))) AS _by"))
+    summaries = F.map_from_entries(F.collect_list(F.struct(SLOT, "_summary")))
+    return per_column.groupBy(*keys).agg(summaries.alias(name))
+
+
+def _category_sources(outputs: list[Categorical | Cell], name: str) -> dict[Output, str]:
+    """The SQL that reads each output from the map that `_category_block` built for the same arguments."""
+    columns = list(dict.fromkeys(output.column for output in outputs))
 
-    def read(output: Categorical | Cell) -> str:
-        source = f"_by[{columns.index(output.column)}]"
+    def source(output: Categorical | Cell) -> str:
+        summary = f"{quoted(name)}[{columns.index(output.column)}]"
         if isinstance(output, Categorical):
-            return _FROM_SUMMARY[output.statistic].format(s=source)
-        return f"coalesce({source}.cells[{literal(output.code)}].{quoted(f'{output.measure}_{output.statistic}')}, 0)"
+            return _FROM_SUMMARY[output.statistic].format(s=summary)
+        value = quoted(f"{output.measure}_{output.statistic}")
+        return f"coalesce({summary}.cells[{literal(output.code)}].{value}, 0)"
 
-    return per_key.selectExpr(*map(quoted, keys), *(f"{read(output)} AS {quoted(output.name)}" for output in outputs))
+    return {output: source(output) for output in outputs}

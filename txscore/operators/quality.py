@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.numeric import finite
@@ -11,6 +11,14 @@ from txscore.layout import CODES, FEATURES, KEY, SCORES
 from txscore.operators.reshape import stack_by_name
 
 
+def version_fingerprint() -> Column:
+    """64 bits that stand in for the 18 features when the few versions of one transaction number are compared.
+
+    All NaNs hash alike, and so do both zeros. Hashing skips nulls, so each feature brings a null flag.
+    """
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in FEATURES)})")
+
+
 def with_verdict(transactions: DataFrame, cardinalities: Mapping[str, int]) -> DataFrame:
     """Add `verdict`: 'missing_value', else 'bad_code' for a code outside 0..cardinality, else 'accepted'."""
     missing = F.expr(" OR ".join(f"{name} IS NULL" for name in FEATURES)) | finite("amnt").isNull()
@@ -21,10 +29,8 @@ def with_verdict(transactions: DataFrame, cardinalities: Mapping[str, int]) -> D
 
 def history_checks(transactions: DataFrame) -> DataFrame:
     """Per `app_id`: how many transaction numbers it has, lacks, repeats and corrects, and in how many files."""
-    # The shuffle carries a fingerprint in place of the 18 features. Hashing skips nulls, so they get a flag.
-    fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in FEATURES)})")
     numbers = (
-        transactions.withColumn("_version", fingerprint)
+        transactions.withColumn("_version", version_fingerprint())
         .groupBy(KEY, "transaction_number")
         .agg(F.count("*").alias("copies"), F.expr("min(_version) != max(_version) AS corrected"))
     )

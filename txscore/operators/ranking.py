@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.arrays import lookup
+from txscore.functions.numeric import even_quantiles
 from txscore.operators.ordering import running_totals, with_interval
 from txscore.operators.reshape import SLOT, from_slots, to_slots
 from txscore.operators.skew import join_per_key
-from txscore.runtime import materialize
+from txscore.runtime import materialize, one_part_per_core
 
 
 def mean_position(weight: str) -> Column:
@@ -37,13 +38,11 @@ def rank_columns(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     return rows.join(from_slots(ranked, [key], "_rank", [f"{column}_rank" for column in columns]), key, "left")
 
 
-def estimate_rank_columns(rows: DataFrame, key: str, columns: Sequence[str], steps: int = 2000) -> DataFrame:
-    """Like `rank_columns`, but read off quantile sketches: no sort, and an error of about one row in `steps`."""
+def estimate_rank_columns(rows: DataFrame, key: str, columns: Sequence[str], steps: int = 600) -> DataFrame:
+    """Like `rank_columns`, but read off quantile sketches: no sort, and off by less than one row in `steps`."""
     rows = materialize(rows)
-    grid = ", ".join(str((step + 0.5) / steps) + "D" for step in range(steps))
-    sketches = rows.selectExpr(
-        *(f"struct(count(`{c}`), percentile_approx(`{c}` + 0D, array({grid}), {5 * steps}))" for c in columns)
-    ).first()
+    summaries = (F.struct(F.count(column), even_quantiles(column, steps)) for column in columns)
+    sketches = one_part_per_core(rows).select(*summaries).first()
     for column, (count, quantiles) in zip(columns, sketches):
         cuts, shares = _rank_shares(quantiles or [], steps)
         ranks = [min(max(share * count + 0.5, 1), count) for share in shares]

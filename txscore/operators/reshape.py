@@ -38,8 +38,11 @@ def name_pairs(columns: Iterable[str]) -> list[tuple[str, str]]:
 
 
 def side_by_side(blocks: Iterable[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join tables with one row per key. `how="full"` keeps keys that some of them lack."""
-    return reduce(lambda left, right: left.join(right, list(keys), how), blocks)
+    """Join tables with one row per key. `how="full"` keeps keys that some of them lack.
+
+    Aggregates by the same keys are already partitioned alike, so a merge join moves nothing.
+    """
+    return reduce(lambda left, right: left.join(right.hint("merge"), list(keys), how), blocks)
 
 
 def stack_by_name(tables: Sequence[DataFrame]) -> DataFrame:

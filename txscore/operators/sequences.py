@@ -40,17 +40,14 @@ class Encoding:
         return [name for name in self.cardinalities if name != "product"]
 
     def encode(self, transactions: DataFrame) -> DataFrame:
-        """Key, order and one code per feature: numbers become their bin, and unusable codes 0."""
-        codes = (
-            bin_of(name, self.bin_edges[name]) if name in self.bin_edges else valid_code(name, self.cardinalities[name])
-            for name in self.features
-        )
-        return transactions.select(KEY, *ORDER, *codes).toDF(KEY, *ORDER, *self.features)
+        """Replace every feature by its code: numbers become their bin, and unusable codes 0."""
+        codes = {name: valid_code(name, self.cardinalities[name]) for name in self.features}
+        return transactions.withColumns(codes | {name: bin_of(name, edges) for name, edges in self.bin_edges.items()})
 
 
 def last_events(events: DataFrame, key: str, order: Sequence[str], keep: int = MAX_SEQUENCE_LENGTH) -> DataFrame:
     """Each key's last `keep` rows by `order`, numbered as `step` from 1, oldest first."""
-    latest = _latest(_trim_hot_keys(events, key, order, keep), [key], order, keep)
+    latest = _latest(_trim_hot_keys(events, key, order, keep).repartition(key), [key], order, keep)
     step = F.count("*").over(Window.partitionBy(key)) - F.col("_recency") + 1
     return latest.select(key, step.cast("int").alias("step"), *(name for name in events.columns if name != key))
 
@@ -63,7 +60,8 @@ def event_lists(
     Nulls sort first and stay in place, so a position means the same event in every list.
     """
     lists = (f"_events.{quoted(name)} AS {quoted(name)}" for name in columns)
-    return _collect(events, key, order, columns, keep).selectExpr(quoted(key), "sequence_length", *lists)
+    collected = _collect(_trim_hot_keys(events, key, order, keep), key, order, columns, keep)
+    return collected.selectExpr(quoted(key), "sequence_length", *lists)
 
 
 def build_sequences(transactions: DataFrame, encoding: Encoding) -> DataFrame:
@@ -77,16 +75,13 @@ def extend_sequences(stored: DataFrame | None, transactions: DataFrame, encoding
     The result also has `step_order`, the place of every step in its history. With it a late row can be
     slotted in without going back to the log, and the outcome equals a rebuild.
     """
-    features = encoding.features
-    steps = encoding.encode(transactions)
+    features, keep = encoding.features, encoding.max_length
+    steps = encoding.encode(_trim_hot_keys(transactions, KEY, ORDER, keep)).select(KEY, *ORDER, *features)
     if stored is not None:
         codes = (f"sequences[{n}][_step] AS {quoted(name)}" for n, name in enumerate(features))
         unpacked = stored.selectExpr(KEY, "sequences", "posexplode(step_order) AS (_step, _order)")
-        steps = _trim_hot_keys(steps, KEY, ORDER, encoding.max_length)
         steps = steps.unionByName(unpacked.selectExpr(KEY, "_order.*", *codes))
-        collected = _collect_bounded(steps, KEY, ORDER, features, encoding.max_length)
-    else:
-        collected = _collect(steps, KEY, ORDER, features, encoding.max_length)
+    collected = _collect(steps, KEY, ORDER, features, keep)
     step_order = F.arrays_zip(*(F.col("_events")[name].alias(name) for name in ORDER))
     return collected.select(
         KEY, "sequence_length", transpose("_events", features).alias("sequences"), step_order.alias("step_order")
@@ -145,11 +140,7 @@ def _trim_hot_keys(events: DataFrame, key: str, order: Sequence[str], keep: int)
 
 
 def _collect(events: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], keep: int) -> DataFrame:
-    needed = events.select(*dict.fromkeys([key, *order, *columns]))
-    return _collect_bounded(_trim_hot_keys(needed, key, order, keep), key, order, columns, keep)
-
-
-def _collect_bounded(events: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], keep: int) -> DataFrame:
+    """Each key's last rows as the sorted list `_events`. Hot keys must have been trimmed."""
     event = F.struct(*dict.fromkeys([*order, *columns]))
     # Lists do not shrink by partial aggregation, and plain rows are cheaper to shuffle than partial lists.
     gathered = events.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))

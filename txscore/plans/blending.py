@@ -7,11 +7,12 @@ from txscore.layout import KEY, NETWORKS, SCORES, TREES
 from txscore.models.calibration import fit_steps, with_probability
 from txscore.models.linear import fit_blend_weights
 from txscore.operators.blend_analysis import forward_selection
-from txscore.operators.blending import best_scores, covered_scores, explained_blend, rank_blend
+from txscore.operators.blending import best_scores, covered_scores, explained_blend, join_score_tables, rank_blend
 from txscore.operators.labels import labelled
 from txscore.operators.ranking import average_rank, estimate_rank_columns, softmax
 from txscore.runtime import materialize, output_folder
-from txscore.sources.csv import FINAL_FILE, ScoreFile, accepted_lines, parse_score_lines, rejected_lines
+from txscore.sources.csv import FINAL_FILE, ScoreFile, read_scores_csv
+from txscore.sources.lines import accepted_lines, parse_score_lines, rejected_lines
 from txscore.sources.tables import constant_table, read_table
 from txscore.sources.versions import Table
 
@@ -28,8 +29,17 @@ def blend_score_files(spark: SparkSession, data: str, output: str | None = None)
     parsed = parse_score_lines(lines)
     Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))
     scores = accepted_lines(parsed).select(KEY, F.col("file_name").alias("model_name"), "score").replace(models)
-    blended = rank_blend(covered_scores(scores)).select(KEY, F.col("blend").alias("flag"))
-    return ScoreFile(spark, f"{output}/{FINAL_FILE}").replace(blended).read()
+    return _publish_blend(covered_scores(scores), output)
+
+
+def blend_score_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Blend the seven well-formed CSV score files in `folder`, plain or as a scoring job published them."""
+
+    def read(file: str) -> DataFrame:
+        published = ScoreFile(spark, f"{folder}/{file}").latest()
+        return read_scores_csv(spark, published.path if published else f"{folder}/{file}")
+
+    return _publish_blend(join_score_tables({member.column: read(member.file) for member in TREES + NETWORKS}), output)
 
 
 def rank_blend_detail(spark: SparkSession, data: str) -> DataFrame:
@@ -79,6 +89,11 @@ def logged_blend(spark: SparkSession, data: str) -> DataFrame:
     return blended.select(KEY, "blend").where("blend IS NOT NULL")
 
 
+def _publish_blend(scores: DataFrame, output: str) -> DataFrame:
+    blended = rank_blend(scores).select(KEY, F.col("blend").alias("flag"))
+    return ScoreFile(scores.sparkSession, f"{output}/{FINAL_FILE}").replace(blended).read()
+
+
 def _fully_scored(spark: SparkSession, data: str, *datasets: str) -> DataFrame:
     labels = labelled(read_table(spark, data, "applications"), *datasets).select(KEY, "flag")
     return covered_scores(read_table(spark, data, "model_scores")).dropna(subset=list(SCORES)).join(labels, KEY)

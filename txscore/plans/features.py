@@ -7,8 +7,8 @@ from txscore.functions.arrays import lookup
 from txscore.functions.numeric import decode_amount, finite
 from txscore.layout import CARDINALITIES, KEY
 from txscore.operators.features import (
-    AMOUNTS,
     CATEGORICAL_FEATURES,
+    LEGACY_FEATURES,
     NUMERIC_FEATURES,
     PIVOTED_CODES,
     TIMINGS,
@@ -19,7 +19,7 @@ from txscore.operators.features import (
     with_legacy_labels,
 )
 from txscore.operators.pivots import pivot, pivots_per_part
-from txscore.operators.profiles import describe, profile, sparse_cells
+from txscore.operators.profiles import describe, pivot_cells, profile, sparse_cells
 from txscore.operators.reshape import SLOT, slot_name, stack_by_name, to_slots
 from txscore.operators.spending import recent_spending
 from txscore.operators.upserts import refresh_features, split_last_chunk
@@ -29,7 +29,7 @@ from txscore.sources.tables import constant_table, read_table, table_path
 from txscore.sources.versions import Table
 
 REFRESHED_FEATURES = ("amnt_count", "amnt_mean", "amnt_median", "amnt_std", "amnt_rub_sum", "mcc_nunique", "mcc_most_pop")
-MEDIAN_SKETCH_ACCURACY = 1000
+MEDIAN_SKETCH_ACCURACY = 400
 
 
 def feature_table_build(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -38,9 +38,10 @@ def feature_table_build(spark: SparkSession, data: str, output: str | None = Non
     release = Release(spark, data)
     allow_list = release.column_list("good_cols")
     names = select_features(allow_list, feature_catalogue(release.cardinalities))
-    features = application_features(read_table(spark, data, "card_transactions"), names, release.cardinalities)
+    transactions = read_table(spark, data, "card_transactions")
     products = read_table(spark, data, "applications").select(KEY, "product")
-    wide = Table(spark, f"{output}/features", key=[KEY]).replace(features.join(products, KEY, "left")).read()
+    features = application_features(transactions, names, release.cardinalities, products, how="left")
+    wide = Table(spark, f"{output}/features", key=[KEY]).replace(features).read()
 
     positions = lookup((allow_list.index(name) + 1 if name in allow_list else 0 for name in names), "int", F.col(SLOT))
     return to_slots(wide, [KEY, "product"], names, "value").select(
@@ -70,9 +71,7 @@ def numeric_profile(spark: SparkSession, data: str) -> DataFrame:
 
 def numeric_profile_legacy_labels(spark: SparkSession, data: str) -> DataFrame:
     """The amount features under the shifted names that older models were trained on."""
-    statistics = ("count", "zero_count", "median", "std", "zero_share")
-    names = [f"{amount}_{statistic}" for amount in AMOUNTS for statistic in statistics]
-    return with_legacy_labels(application_features(read_table(spark, data, "card_transactions"), names))
+    return with_legacy_labels(application_features(read_table(spark, data, "card_transactions"), LEGACY_FEATURES))
 
 
 def categorical_profile(spark: SparkSession, data: str) -> DataFrame:
@@ -96,6 +95,12 @@ def amount_pivot_custom(spark: SparkSession, data: str) -> DataFrame:
     return pivot(_amounts(spark, data), [KEY], "operation_kind", kinds, "amnt", ["sum", "max", "median"])
 
 
+def amount_pivot_wide(spark: SparkSession, data: str) -> DataFrame:
+    """All 1,118 pivoted features: the amount's count and mean for every valid code of twelve columns at once."""
+    domains = {column: range(1, CARDINALITIES[column] + 1) for column in PIVOTED_CODES}
+    return profile(_amounts(spark, data), [KEY], pivot_cells(domains, "amnt"))
+
+
 def amount_cells_long(spark: SparkSession, data: str) -> DataFrame:
     """The amount's count and mean per application and code, as a sparse table that needs no fixed code range."""
     cells = sparse_cells(_amounts(spark, data), [KEY], PIVOTED_CODES, ["amnt"])

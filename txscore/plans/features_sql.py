@@ -1,7 +1,17 @@
 """DuckDB statements of the results of the feature jobs."""
 
 from txscore.layout import CARDINALITIES
-from txscore.plans.shared_sql import AMOUNTS, CATEGORICAL, CELLS, FEATURE_VALUES, NUMERIC, commonest_of, each, statistics_of
+from txscore.plans.shared_sql import (
+    AMOUNTS,
+    CATEGORICAL,
+    CELLS,
+    FEATURE_VALUES,
+    NUMERIC,
+    PIVOTED,
+    commonest_of,
+    each,
+    statistics_of,
+)
 
 _KINDS = range(1, CARDINALITIES["operation_kind"] + 1)
 _CURRENCIES = range(1, CARDINALITIES["currency"] + 1)
@@ -45,6 +55,21 @@ _KIND_CELLS = ", ".join(
 
 AMOUNT_PIVOT_CUSTOM = f"WITH {AMOUNTS} SELECT app_id, {_KIND_CELLS} FROM amounts GROUP BY app_id"
 
+_ALL_CELLS = ", ".join(
+    f"coalesce({name}s['{column}_{code}'], 0) AS {name}_{column}_{code}"
+    for column in PIVOTED
+    for name in ("count", "mean")
+    for code in range(1, CARDINALITIES[column] + 1)
+)
+
+AMOUNT_PIVOT_WIDE = f"""
+WITH {AMOUNTS}, {CELLS},
+by_name AS (
+  SELECT app_id, {each("map(list(feature || '_' || code), list(amnt_{0})) AS {0}s", ["count", "mean"])}
+  FROM cells GROUP BY app_id)
+SELECT app_id, {_ALL_CELLS} FROM (SELECT DISTINCT app_id FROM amounts) LEFT JOIN by_name USING (app_id)
+"""
+
 AMOUNT_CELLS_LONG = f"WITH {AMOUNTS}, {CELLS} SELECT * FROM cells"
 
 _IN_FILE = "CASE WHEN bool_or(bool_or(currency = {0})) OVER (PARTITION BY file_no) THEN "

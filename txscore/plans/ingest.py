@@ -7,7 +7,7 @@ from txscore.layout import KEY
 from txscore.operators.quality import coverage, history_checks, with_verdict
 from txscore.operators.upserts import TRANSACTION_KEY, merge_applications, merge_transactions, split_last_chunk
 from txscore.runtime import concurrently, output_folder
-from txscore.sources.csv import accepted_lines, parse_application_lines, rejected_lines
+from txscore.sources.lines import accepted_lines, parse_application_lines, rejected_lines
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
 from txscore.sources.versions import Table
@@ -16,8 +16,8 @@ from txscore.sources.versions import Table
 def transactions_load(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Sort raw transactions into an accepted table and a quarantine, and account for every row per file.
 
-    Both are written in one pass and published together, as `destination=accepted` and
-    `destination=quarantine` of `output/transactions`, with one folder per verdict.
+    Both are written in one pass and published together, as the folders `destination=accepted` and
+    `destination=quarantine` of `output/transactions`. `loaded_transactions` reads them.
     """
     output = output_folder(spark, output, "transactions-load")
     judged = with_verdict(read_table(spark, data, "card_transactions"), Release(spark, data).cardinalities)
@@ -28,6 +28,13 @@ def transactions_load(spark: SparkSession, data: str, output: str | None = None)
     )
 
 
+def loaded_transactions(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """What `transactions_load` wrote: the accepted rows as they came, and the quarantined ones with their verdict."""
+    rows = Table(spark, f"{output}/transactions").read()
+    accepted = rows.where("destination = 'accepted'").drop("destination", "verdict")
+    return accepted, rows.where("destination = 'quarantine'").drop("destination")
+
+
 def applications_csv_load(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Parse delivered application lines into a typed table and a quarantine, and return every line's verdict."""
     output = output_folder(spark, output, "applications-load")

@@ -16,17 +16,19 @@ BROADCAST_ROWS = "spark.txscore.broadcastRows"
 RANGE_ROWS = "spark.txscore.rangeRows"
 DEFAULT_LIMITS = {HOT_KEY_ROWS: 100_000, MAX_HOT_KEYS: 10_000, BROADCAST_ROWS: 1_000_000, RANGE_ROWS: 1_000_000}
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without `master`, it comes from spark-submit like every other setting."""
-    builder = SparkSession.builder.appName("txscore").config("spark.ui.enabled", "false")
-    # Recording the Python call site of every column expression makes wide plans slow to build.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. Without `master`, it comes from spark-submit. The library also works in any other session."""
+    builder = SparkSession.builder.appName("txscore").config(map=SESSION_SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -68,6 +70,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def one_part_per_core(rows: DataFrame) -> DataFrame:
+    """Merge partitions without a shuffle, so that the sketches to combine number with the cluster, not the data."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit `job(item)` for all items side by side, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txscore.functions.text import unescaped_path
 from txscore.sources import files
 from txscore.sources.schemas import SCHEMAS, check_schema
 from txscore.sources.tables import constant_table
@@ -36,7 +37,6 @@ def read_part_range(
 
     check_schema(spark.read.parquet(*paths).schema, wanted, folder)
     depth = len(files.full_path(spark, folder).split("/"))
-    entry = F.get(F.split("_metadata.file_path", "/"), depth)
-    name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    name = unescaped_path(F.get(F.split("_metadata.file_path", "/"), depth))
     rows = spark.read.schema(wanted).parquet(*paths)
     return rows.select(F.regexp_replace(name, r"(\.[A-Za-z][A-Za-z0-9]*)+\z", "").alias("entry_name"), *wanted.names)

@@ -1,14 +1,21 @@
 """Streams over arriving transactions: a table of their versions, and running spending profiles."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.layout import FEATURES, KEY
+from txscore.layout import KEY
+from txscore.operators.quality import version_fingerprint
 from txscore.operators.spending import merchant_totals, spending_profile
 from txscore.runtime import broadcast_if_small, materialize
 from txscore.sources.versions import Table
 from txscore.streaming.runner import run_stream
 
+VERSION_KEY = [KEY, "transaction_number", "_version"]
+
 
 def store_versions(transactions: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append every version of a transaction to `folder/versions` exactly once, and return that table.
@@ -16,10 +23,8 @@ def store_versions(transactions: DataFrame, folder: str, every: str | None = Non
     Rows that agree in key and features are one version, whichever file brings them and however late.
     """
     spark = transactions.sparkSession
-    # Stream state compares bytes, so every NaN and both zeros of the amount must look alike.
-    comparable = transactions.withColumn("_amnt", F.nanvl(F.col("amnt") + 0.0, F.lit(float("nan"))))
-    identity = [KEY, "transaction_number", "_amnt", *(name for name in FEATURES if name != "amnt")]
-    versions = comparable.dropDuplicates(identity).drop("_amnt")
+    marked = transactions.withColumn("_version", version_fingerprint())
+    versions = marked.mapInArrow(_drop_nearby_copies, marked.schema).dropDuplicates(VERSION_KEY).drop("_version")
     path = f"{folder}/versions"
     run_stream(spark, versions.writeStream.format("parquet").option("path", path), folder, every)
     return spark.read.schema(versions.schema).parquet(path)
@@ -42,3 +47,11 @@ def keep_profiles(transactions: DataFrame, folder: str, every: str | None = None
 
     run_stream(spark, merchant_totals(transactions).writeStream.outputMode("update").foreachBatch(store), folder, every)
     return profiles.read()
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` combines nothing before its shuffle, so a flood of copies would hit one task."""
+    for batch in batches:
+        keys = pa.table(batch.select(VERSION_KEY)).append_column("row", [np.arange(len(batch))])
+        firsts = keys.group_by(VERSION_KEY, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
