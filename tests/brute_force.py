@@ -24,7 +24,9 @@ def mean_loss(flags, logits) -> float:
 def blend_of(scores: pd.DataFrame, models=TREE_SCORES + NETWORK_SCORES) -> pd.Series:
     """The rank blend of some models, for rows that have all their scores."""
     trees = [scores[model] for model in TREE_SCORES if model in models]
-    voices = [scores[model] for model in NETWORK_SCORES if model in models] + ([sum(trees) / len(trees)] if trees else [])
+    voices = [scores[model] for model in NETWORK_SCORES if model in models]
+    if trees:
+        voices.append(sum(trees) / len(trees))
     return sum(voice.rank() for voice in voices) / len(voices)
 
 
@@ -52,7 +54,7 @@ def network(folder: str, name: str) -> dict[str, np.ndarray]:
 
 def pooled_vector(tensors: dict, codes: np.ndarray, features=FEATURES) -> np.ndarray:
     """One sequence through both directions, a step at a time, in double precision."""
-    steps = [np.concatenate([tensors[f"embedding.{name}"][code] for name, code in zip(features, step)]) for step in codes.T]
+    steps = np.hstack([tensors[f"embedding.{name}"][own] for name, own in zip(features, codes)])
     states = {}
     for direction, ordered in (("forward", steps), ("backward", steps[::-1])):
         state, states[direction] = np.zeros(tensors[f"{direction}.w_state"].shape[1]), []
@@ -68,7 +70,8 @@ def pooled_vector(tensors: dict, codes: np.ndarray, features=FEATURES) -> np.nda
 def head_logit(tensors: dict, pooled: np.ndarray, product) -> float:
     products = tensors["embedding.product"]
     joined = np.concatenate([pooled, products[int(product) if product in range(len(products)) else 0]])
-    return (tensors["output.w"] @ np.maximum(tensors["hidden.w"] @ joined + tensors["hidden.b"], 0) + tensors["output.b"]).item()
+    hidden = np.maximum(tensors["hidden.w"] @ joined + tensors["hidden.b"], 0)
+    return (tensors["output.w"] @ hidden + tensors["output.b"]).item()
 
 
 @cache

@@ -47,7 +47,8 @@ def card_transactions(draw: random.Random) -> list[dict]:
             name: draw.choice([None, 0, -1, top, top + 1]) if draw.random() < 0.04 else draw.randint(1, min(top, 6))
             for name, top in CARDINALITIES.items()
         }
-        amount = draw.choice([*ODD_DOUBLES, -0.03, 1.06, 1e-30]) if draw.random() < 0.2 else draw.randint(1, 1024) / 1024
+        odd_amounts = [*ODD_DOUBLES, -0.03, 1.06, 1e-30]
+        amount = draw.choice(odd_amounts) if draw.random() < 0.2 else draw.randint(1, 1024) / 1024
         days = draw.choice([None, -3, 0, 30, 90, 360, 9999, *draw.choices(range(1, 360), k=9)])
         hours = draw.choice([None, -1, 0, 24, 2**32 - 1, *draw.choices(range(600), k=20)])
         return codes | {"amnt": amount, "days_before": days, "hour_diff": hours}
@@ -101,15 +102,18 @@ def model_scores(draw: random.Random) -> list[dict]:
 
 
 def application_lines(draw: random.Random) -> list[dict]:
-    broken = [None, "", ",", "5", "5;1", "5,1,2", "5,1,0,0", "５,1", "5\n,1", "5\t,1", "-5,1", "5,", "5,1234567890", "5,1,01"]
+    broken = [None, "", ",", "5", "5;1", "5,1,2", "5,1,0,0", "５,1", "5\n,1", "5\t,1", "-5,1", "5,"]
+    broken += ["5,1234567890", "5,1,01"]
     broken += ["app_id,product", "9" * 19 + ",1", "9" * 18 + ",1", " 007 , 03 , 1 \r", "1,1," + " " * 5000]
     good = [f"{draw.randint(100, 190)},{draw.randint(0, 2)}{draw.choice(['', ',', ',0', ',1'])}" for _ in range(150)]
     return _lines({"requests.csv": ["1,1", *good[:75], *broken], "outcomes.csv": ["app_id,product,flag", *good[75:]]})
 
 
 def score_lines(draw: random.Random) -> list[dict]:
-    odd_scores = ["", "nan", "inf", "Infinity", "1e999", "1e-999", "-0", "+.5", "5.", "1E+2", "1d", "0x1p3", ".", "１", "1\n"]
-    broken = [None, "", "5", "5;0.5", "5,0.5,1", "５,0.5", ",0.5", "9" * 19 + ",0.5", " 005 , 0.25 \r", "3," + "1" * 5000 + "x"]
+    odd_scores = ["", "nan", "inf", "Infinity", "1e999", "1e-999", "-0", "+.5", "5.", "1E+2"]
+    odd_scores += ["1d", "0x1p3", ".", "１", "1\n"]
+    broken = [None, "", "5", "5;0.5", "5,0.5,1", "５,0.5", ",0.5", "9" * 19 + ",0.5"]
+    broken += [" 005 , 0.25 \r", "3," + "1" * 5000 + "x"]
 
     def file() -> list:
         scores = (draw.choice(odd_scores) if draw.random() < 0.3 else round(draw.random(), 1) for _ in range(60))

@@ -7,8 +7,6 @@ from hypothesis import strategies as st
 from txscore.operators.binning import least_padding_map, total_padding
 from txscore.plans.exploration import bin_edges_fit, length_buckets_fit
 from txscore.sources.release import Release
-from txscore.sources.schemas import SCHEMAS
-from txscore.sources.versions import Table
 
 
 @settings(database=None, deadline=None)
@@ -30,14 +28,10 @@ def test_the_fitted_length_map_is_reported_and_written(spark, messy, tmp_path):
     assert found.padded_length.nunique() <= len(set(stored.values()))
     assert set(found.total_padding) == {(lengths.map(found.padded_length) - lengths).sum()}
     assert set(found.stored_padding) == {(lengths.map(stored) - lengths).sum()}
-
-    written = Table(spark, f"{tmp_path}/length_buckets").read()
-    assert written.schema == SCHEMAS["length_buckets"]
-    assert dict(written.collect()) == found.padded_length.to_dict()
+    assert Release.latest(spark, f"{tmp_path}/models").length_map == found.padded_length.to_dict()
 
 
 def test_fitted_edges_are_written_as_lists(spark, messy, tmp_path):
     found = bin_edges_fit(spark, messy, str(tmp_path)).toPandas().sort_values("edge_no")
-    written = Table(spark, f"{tmp_path}/bin_edges").read()
-    assert written.schema == SCHEMAS["bin_edges"]
-    assert dict(written.collect()) == found.groupby("feature").edge.agg(list).to_dict()
+    written = Release.latest(spark, f"{tmp_path}/models").bin_edges
+    assert written == found.groupby("feature").edge.agg(list).to_dict()

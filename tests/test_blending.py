@@ -70,7 +70,8 @@ def test_forward_selection_matches_a_plain_greedy_search(spark, messy):
     rows = brute_force.logged_scores(messy).dropna(subset=list(SCORES)).query("dataset == 'val' and flag in (0, 1)")
     chosen, expected = [], []
     while unused := sorted(set(SCORES) - set(chosen)):
-        aucs = {model: brute_force.pair_auc(rows.flag, brute_force.blend_of(rows, [*chosen, model])) for model in unused}
+        blends = {model: brute_force.blend_of(rows, [*chosen, model]) for model in unused}
+        aucs = {model: brute_force.pair_auc(rows.flag, blend) for model, blend in blends.items()}
         chosen.append(max(aucs, key=aucs.get))
         expected.append((len(chosen), chosen[-1], aucs[chosen[-1]]))
     assert sorted(blend_forward_selection(spark, messy).collect()) == expected
@@ -86,8 +87,8 @@ def test_blend_weights_are_the_optimum_that_newtons_method_finds(spark, medium):
         curvature = (inputs.T * chances * (1 - chances)) @ inputs / len(rows) + penalty
         weights -= np.linalg.solve(curvature, inputs.T @ (chances - flags) / len(rows) + penalty @ weights)
 
-    found = blend_weights_fit(spark, medium).toPandas().set_index("term").loc[["intercept", "mean_boosting", *NETWORK_SCORES]]
-    assert found.weight.tolist() == pytest.approx(weights, abs=1e-3)
+    found = blend_weights_fit(spark, medium).toPandas().set_index("term")
+    assert found.weight[["intercept", "mean_boosting", *NETWORK_SCORES]].tolist() == pytest.approx(weights, abs=1e-3)
     objective = brute_force.mean_loss(flags, inputs @ weights) + weights @ penalty @ weights / 2
     assert found.objective.tolist() == pytest.approx([objective] * 5, abs=1e-9)
     assert set(found.applications) == {len(rows)}
@@ -102,7 +103,8 @@ def test_calibration_matches_the_max_min_formula(spark, messy, tmp_path):
     rows = brute_force.logged_scores(messy).dropna(subset="blend")
     points = rows.query("dataset == 'train' and flag in (0, 1)").groupby("blend").flag.agg(["sum", "count"])
     sums, counts, size = points["sum"].to_numpy(), points["count"].to_numpy(), len(points)
-    means = np.array([[sums[a : b + 1].sum() / max(counts[a : b + 1].sum(), 1) for b in range(size)] for a in range(size)])
+    stretches = [[slice(first, last + 1) for last in range(size)] for first in range(size)]
+    means = np.array([[sums[part].sum() / max(counts[part].sum(), 1) for part in row] for row in stretches])
     fitted = np.array([means[: at + 1, at:].min(axis=1).max() for at in range(size)])
     expected = fitted[np.maximum(points.index.searchsorted(rows.blend, side="right") - 1, 0)]
 

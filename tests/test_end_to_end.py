@@ -34,7 +34,8 @@ def scored(spark, messy, output):
 
 
 def holdout_aucs(scores: pd.DataFrame, folder: str) -> dict:
-    val = scores.drop(columns="flag").join(brute_force.applications(folder), on=KEY).query("dataset == 'val' and flag in (0, 1)")
+    known = scores.drop(columns="flag").join(brute_force.applications(folder), on=KEY)
+    val = known.query("dataset == 'val' and flag in (0, 1)")
     columns = {member.model: val[member.column] for member in TREES + NETWORKS} | {"blend": brute_force.blend_of(val)}
     return {name: brute_force.pair_auc(val.flag, column) for name, column in columns.items()}
 
@@ -79,7 +80,8 @@ def test_a_stopped_run_resumes_and_a_fresh_one_replaces_it(spark, messy, scored,
 
 def test_a_missing_column_or_model_fails_before_anything_is_written(spark, messy, tmp_path):
     tables = made_up.messy_tables()
-    narrow = made_up.write_folder(tmp_path / "narrow", tables | {"card_transactions": tables["card_transactions"].drop("city")})
+    tables["card_transactions"] = tables["card_transactions"].drop_columns("city")
+    narrow = made_up.write_folder(tmp_path / "narrow", tables)
     with pytest.raises(SchemaError, match="city"):
         score_applications(spark, narrow, messy, f"{tmp_path}/out")
 
@@ -93,7 +95,8 @@ def test_a_missing_column_or_model_fails_before_anything_is_written(spark, messy
 def test_older_models_can_be_fed_the_shifted_features(spark, messy):
     tables = read_table(spark, messy, "card_transactions"), read_table(spark, messy, "applications")
     inputs = model_inputs(*tables, ["product", "amnt_std"], legacy_labels=True).select(KEY, "product", "amnt_std")
-    expected = f"SELECT app_id, product, amnt_std FROM ({NUMERIC_PROFILE_LEGACY_LABELS}) JOIN applications USING (app_id)"
+    expected = f"""
+        SELECT app_id, product, amnt_std FROM ({NUMERIC_PROFILE_LEGACY_LABELS}) JOIN applications USING (app_id)"""
     assert_same_rows(inputs, run_sql(messy, expected))
 
 

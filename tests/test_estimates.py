@@ -81,7 +81,8 @@ def test_estimated_ranks_hold_inside_a_large_tie(many_scores):
 
 
 def test_estimated_auc(spark, folder):
-    assert_same_rows(approx_roc_auc(spark, folder), run_sql(folder, SCORED + auc_of("scored", "model_name, product")), 0.003)
+    exact = run_sql(folder, SCORED + auc_of("scored", "model_name, product"))
+    assert_same_rows(approx_roc_auc(spark, folder), exact, 0.003)
 
 
 def test_estimated_auc_holds_once_the_sketches_compress(many_scores):
@@ -93,7 +94,8 @@ def test_the_bootstrap_agrees_with_the_placement_variance(spark, medium):
     found = auc_bootstrap_interval(spark, medium).collect()
     assert {row.model_name for row in found} == set(scored.model_name)
     for row in found:
-        defaulted, repaid = (scored.score[(scored.model_name == row.model_name) & (scored.flag == flag)] for flag in (1, 0))
+        own = scored[scored.model_name == row.model_name]
+        defaulted, repaid = own.score[own.flag == 1], own.score[own.flag == 0]
         wins = (np.sign(defaulted.to_numpy()[:, None] - repaid.to_numpy()) + 1) / 2
         error = np.sqrt(wins.mean(axis=1).var() / len(defaulted) + wins.mean(axis=0).var() / len(repaid))
         assert row.roc_auc == pytest.approx(wins.mean())

@@ -23,7 +23,8 @@ def apply(spark):
 
 
 def test_only_finite_numbers_survive(apply):
-    assert apply(finite("x"), "double", [1e308, -2.0, math.nan, math.inf, -math.inf, None]) == [1e308, -2.0, *[None] * 4]
+    values = [1e308, -2.0, math.nan, math.inf, -math.inf, None]
+    assert apply(finite("x"), "double", values) == [1e308, -2.0, *[None] * 4]
 
 
 def test_amounts_decode_to_money(apply):
@@ -60,7 +61,8 @@ def test_last_items_keeps_a_short_list_whole(apply):
 
 
 def test_padding_never_shortens(apply):
-    assert apply(pad_right("x", F.lit(2)), "array<array<int>>", [[[7], [8]], [[1, 2, 3]]]) == [[[7, 0], [8, 0]], [[1, 2, 3]]]
+    padded = apply(pad_right("x", F.lit(2)), "array<array<int>>", [[[7], [8]], [[1, 2, 3]]])
+    assert padded == [[[7, 0], [8, 0]], [[1, 2, 3]]]
 
 
 @pytest.mark.parametrize("length", [2, 4, 9])
@@ -83,5 +85,6 @@ def test_decimal_numbers_exclude_what_only_java_would_parse(apply):
 
 def test_names_and_constants_survive_as_sql(spark):
     values = ["it's \\ ${x} é", "", 0.1 + 0.2, -math.inf, -3]
-    row = spark.range(1).selectExpr(*(f"{literal(value)} AS {quoted(f'a.`{n}')}" for n, value in enumerate(values))).first()
+    columns = (f"{literal(value)} AS {quoted(f'a.`{n}')}" for n, value in enumerate(values))
+    row = spark.range(1).selectExpr(*columns).first()
     assert row.asDict() == {f"a.`{n}": value for n, value in enumerate(values)}

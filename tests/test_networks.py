@@ -27,12 +27,14 @@ def tiny():
 
 def test_gradients_match_finite_differences(tiny):
     random = np.random.default_rng(1)
-    batch = (["a", "b"], random.integers(0, 4, (3, 2, 6)), np.array([0, 2, 2]), np.array([1, 0, 1]), random.integers(0, 3, (3, 5)))
+    codes, channel_scale = random.integers(0, 4, (3, 2, 6)), random.integers(0, 3, (3, 5))
+    batch = (["a", "b"], codes, np.array([0, 2, 2]), np.array([1, 0, 1]), channel_scale)
     _, gradients = gru.loss_and_gradients(tiny, *batch)
     assert gradients.keys() == tiny.keys()
     for name, tensor in tiny.items():
         nudges = 1e-6 * np.eye(tensor.size).reshape(-1, *tensor.shape)
-        up, down = ([gru.loss_and_gradients(tiny | {name: moved}, *batch)[0] for moved in tensor + s * nudges] for s in (1, -1))
+        up = [gru.loss_and_gradients(tiny | {name: moved}, *batch)[0] for moved in tensor + nudges]
+        down = [gru.loss_and_gradients(tiny | {name: moved}, *batch)[0] for moved in tensor - nudges]
         assert gradients[name].any()
         assert gradients[name].ravel() == pytest.approx(np.subtract(up, down) / 2e-6, abs=1e-6), name
 
@@ -52,8 +54,9 @@ def test_a_score_does_not_depend_on_its_batch_mates(spark, tiny):
 
 @pytest.mark.parametrize("code", [-1, 4])
 def test_a_code_without_a_vector_fails(spark, tiny, code):
+    sequences = constant_table(spark, [(1, 0, 1, [[code], [0]])], SEQUENCE_ROWS)
     with pytest.raises(PythonException):
-        score_sequences(constant_table(spark, [(1, 0, 1, [[code], [0]])], SEQUENCE_ROWS), {"score": tiny}, SIZES).collect()
+        score_sequences(sequences, {"score": tiny}, SIZES).collect()
 
 
 def test_scores_match_a_step_by_step_network(spark, messy, tmp_path):
@@ -95,7 +98,8 @@ def test_stored_vectors_are_scored_under_every_product(spark, messy):
         for app_id, vector in brute_force.vectors(messy, "nn_model_1").items()
         for product in range(6)
     }
-    assert {row[:2]: row.score for row in head_scores_by_product(spark, messy).collect()} == pytest.approx(expected, abs=3e-6)
+    found = {row[:2]: row.score for row in head_scores_by_product(spark, messy).collect()}
+    assert found == pytest.approx(expected, abs=3e-6)
 
 
 def test_weights_must_fit_the_embedding_sizes(spark, small, tmp_path):

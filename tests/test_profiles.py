@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.settings import changed_settings
-from txscore.operators.features import application_features, feature_catalogue, select_features, with_amounts, with_legacy_labels
+from txscore.operators.features import (
+    application_features,
+    feature_catalogue,
+    select_features,
+    with_amounts,
+    with_legacy_labels,
+)
 from txscore.operators.pivots import pivot, pivots_per_part
 from txscore.operators.profiles import Numeric, describe, pivot_cells, profile
 from txscore.operators.reshape import side_by_side, stack_by_name
@@ -113,7 +119,8 @@ def test_there_are_1179_features():
 
 def test_selection_keeps_list_order_and_adds_the_money_features_once():
     available = ["amnt_rub_max", "amnt_rub_sum", "a", "b", "c"]
-    assert select_features(["b", "A", "amnt_rub_sum", "a", "b"], available) == ["b", "amnt_rub_sum", "a", "amnt_rub_max"]
+    selected = select_features(["b", "A", "amnt_rub_sum", "a", "b"], available)
+    assert selected == ["b", "amnt_rub_sum", "a", "amnt_rub_max"]
 
 
 def test_unknown_requests_fail(log):

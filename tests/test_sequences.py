@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, run_sql
 from txscore.layout import KEY, ORDER
 from txscore.operators.batching import scoring_batches, shuffled_batches
-from txscore.operators.sequences import Encoding, build_sequences, last_events, pad_sequences, padded_sequences, sequence_store
+from txscore.operators.sequences import (
+    Encoding,
+    build_sequences,
+    last_events,
+    pad_sequences,
+    padded_sequences,
+    sequence_store,
+)
 from txscore.operators.upserts import Delivery, refresh_sequences, start_sequence_store
 from txscore.plans.sequences import sequence_store_build, training_batches_shuffled
 from txscore.sources.release import Release
@@ -15,8 +22,10 @@ from txscore.sources.tables import constant_table, read_table
 
 @pytest.fixture
 def log(spark):
-    rows = [(1, 3, 0.5, 2), (1, 1, 0.0, 9), (1, 4, 0.75, 2), (1, 2, 0.25, 9), (2, 1, 0.5, 5), (3, 9, None, 99), (3, 5, 0.0, None)]
-    return constant_table(spark, rows, "app_id int, transaction_number int, amnt double, mcc int").withColumn("file_no", F.lit(0))
+    rows = [(1, 3, 0.5, 2), (1, 1, 0.0, 9), (1, 4, 0.75, 2), (1, 2, 0.25, 9), (2, 1, 0.5, 5)]
+    rows += [(3, 9, None, 99), (3, 5, 0.0, None)]
+    table = constant_table(spark, rows, "app_id int, transaction_number int, amnt double, mcc int")
+    return table.withColumn("file_no", F.lit(0))
 
 
 def test_worked_sequences(log):
@@ -62,7 +71,8 @@ def test_a_refresh_moves_applications_between_buckets_once(spark, messy, tmp_pat
 def test_scoring_batches_never_mix_lengths(spark):
     rows = constant_table(spark, [(n, 8 if n % 3 else 16) for n in range(8, 0, -1)], "app_id int, padded_length int")
     batches = scoring_batches(rows, size=4).select("batch_no", "slot", KEY)
-    assert sorted(batches.collect()) == [(1, 1, 1), (1, 2, 2), (1, 3, 4), (1, 4, 5), (2, 1, 7), (2, 2, 8), (3, 1, 3), (3, 2, 6)]
+    expected = [(1, 1, 1), (1, 2, 2), (1, 3, 4), (1, 4, 5), (2, 1, 7), (2, 2, 8), (3, 1, 3), (3, 2, 6)]
+    assert sorted(batches.collect()) == expected
 
 
 def test_shuffling_moves_whole_chunks_and_blocks(spark):
@@ -71,7 +81,7 @@ def test_shuffling_moves_whole_chunks_and_blocks(spark):
     visits = {}
     for epoch, rows in plan.groupby("epoch"):
         assert sorted(rows.app_id) == list(range(700))
-        batches = rows[["batch_no", "chunk", "padded_length", "batch_in_block"]].drop_duplicates().sort_values("batch_no")
+        batches = rows.drop(columns=["app_id", "slot"]).drop_duplicates().sort_values("batch_no")
         assert batches.batch_no.tolist() == list(range(1, 106))
         assert batches.batch_in_block.tolist() == [1, 2, 3] * 35
         assert (batches.chunk.diff() != 0).sum() == 7

@@ -20,7 +20,8 @@ from txscore.sources.tables import constant_table, read_table, stream_table
 @pytest.mark.parametrize("read", [read_table, stream_table])
 def test_a_missing_or_mistyped_column_fails(spark, tmp_path, read):
     folder = made_up.write_folder(tmp_path, {"applications": pa.table({"app_id": ["1"], "dataset": ["val"]})})
-    with pytest.raises(SchemaError, match="app_id should be bigint but is string; product should be int but is missing"):
+    complaint = "app_id should be bigint but is string; product should be int but is missing"
+    with pytest.raises(SchemaError, match=complaint):
         read(spark, folder, "applications")
 
 

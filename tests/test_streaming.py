@@ -44,7 +44,8 @@ def test_late_rows_and_a_replay_give_the_batch_result(spark, messy, tmp_path, na
 
 def test_rescoring_ends_at_the_score_of_the_whole_history(spark, messy, tmp_path, as_if_large):
     found = run_in_pieces(spark, streams.stream_network_rescoring, "card_transactions", tmp_path, messy)
-    assert dict(found.select("app_id", "score").collect()) == pytest.approx(brute_force.logits(messy, "nn_model_3"), abs=3e-6)
+    expected = brute_force.logits(messy, "nn_model_3")
+    assert dict(found.select("app_id", "score").collect()) == pytest.approx(expected, abs=3e-6)
     sizes = """
         SELECT app_id, row_count, padded_length
         FROM (SELECT app_id, count(*) AS row_count FROM card_transactions JOIN applications USING (app_id) GROUP BY ALL)

@@ -12,7 +12,7 @@ from txscore.models.trees import input_importance, score_trees
 from txscore.plans.training import feature_allow_list_fit, tree_model_cross_validation, tree_model_fit
 from txscore.sources.release import Release, ReleaseError, Split, Tree, TreeModel
 from txscore.sources.tables import constant_table
-from txscore.sources.versions import Table, VersionedFolder
+from txscore.sources.versions import Table
 
 TREE = Tree([Split("x", "gt", -1.0), Split("kind", "eq", 2.0)], np.array([-1.0, 0.0, 1.0, 2.0]))
 MODEL = TreeModel(["x", "kind", "app_id"], ["kind"], [TREE])
@@ -21,7 +21,8 @@ FEW_TREES = BoostingSettings(trees=3, min_leaf_rows=5)
 
 @pytest.fixture
 def rows(spark):
-    return constant_table(spark, [(0, None, None), (1, 0.0, 3), (2, -1.0, 2), (3, 5.0, 2)], "app_id int, x double, kind int")
+    values = [(0, None, None), (1, 0.0, 3), (2, -1.0, 2), (3, 5.0, 2)]
+    return constant_table(spark, values, "app_id int, x double, kind int")
 
 
 @pytest.fixture
@@ -95,7 +96,7 @@ def test_the_four_models_separate_held_out_applications(spark, medium, tmp_path)
     val = found[(found.dataset == "val") & found.flag.isin([0, 1])]
     assert all(found[column].between(0, 1).all() for column in TREE_SCORES)
     assert brute_force.pair_auc(val.flag, val.mean_boosting) > 0.7
-    saved = Release(spark, VersionedFolder(spark, f"{tmp_path}/models").current().path)
+    saved = Release.latest(spark, f"{tmp_path}/models")
     assert all(saved.column_list(name) == Release(spark, medium).column_list(name) for name in ("cols_12", "cats_12"))
 
 
@@ -104,13 +105,14 @@ def test_out_of_fold_scores_separate_defaults(spark, medium, tmp_path):
     assert (found.fold == found.app_id % 5).all()
     assert brute_force.pair_auc(found.label, found.score) > 0.65
     expected = {fold: brute_force.pair_auc(rows.label, rows.score) for fold, rows in found.groupby("fold")}
-    assert dict(Table(spark, f"{tmp_path}/fold_auc").read().select("fold", "roc_auc").collect()) == pytest.approx(expected)
+    written = Table(spark, f"{tmp_path}/fold_auc").read()
+    assert dict(written.select("fold", "roc_auc").collect()) == pytest.approx(expected)
 
 
 def test_the_allow_list_is_ordered_written_and_validated(spark, medium, tmp_path):
-    found = sorted(feature_allow_list_fit(spark, medium, str(tmp_path)).collect(), key=lambda row: (-row.importance, row.feature))
+    found = feature_allow_list_fit(spark, medium, str(tmp_path)).orderBy(F.desc("importance"), "feature").collect()
     assert [row.list_position for row in found] == list(range(1, 101))
-    written = Release(spark, VersionedFolder(spark, f"{tmp_path}/models").current().path)
+    written = Release.latest(spark, f"{tmp_path}/models")
     assert written.column_list("good_cols") == [row.feature for row in found]
     scores = Table(spark, f"{tmp_path}/val_scores").read().toPandas()
     assert found[0].val_auc == pytest.approx(brute_force.pair_auc(scores.flag, scores.score))

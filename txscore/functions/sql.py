@@ -15,7 +15,7 @@ def quoted(name: str) -> str:
 def literal(value: int | float | str) -> str:
     """An exact constant."""
     if isinstance(value, str):
-        return f"CAST(X'{value.encode().hex()}' AS STRING)"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, float):
         return f"CAST('{value}' AS DOUBLE)"
     return str(value)

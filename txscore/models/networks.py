@@ -4,13 +4,16 @@ Padding is read like any other step, so a score depends on the padded length. A
 ever holds sequences of one length, which makes a score independent of its batch mates.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.functions.arrays import lookup
 from txscore.functions.numeric import valid_code
 from txscore.functions.sql import number_array, quoted
 from txscore.layout import KEY, SCORING_BATCH_SIZE
@@ -19,9 +22,8 @@ from txscore.sources.release import EmbeddingSize, Release, ReleaseError, Tensor
 from txscore.sources.schemas import extended_schema
 
 RECURRENT_UNITS = 128
-# Caps on the steps of one scoring batch, which bounds a worker's memory, and on the sequences of one task.
-MAX_BATCH_STEPS = 16_384
-MAX_TASK_SEQUENCES = 50_000
+# A task of this many steps takes about half a minute per network, which is all that a lost executor costs.
+MAX_TASK_STEPS = 2_000_000
 
 Sizes = Mapping[str, EmbeddingSize]
 
@@ -50,8 +52,8 @@ def load_networks(release: Release, names: Sequence[str] | None = None) -> dict[
         found = {tensor_name: tensor.shape for tensor_name, tensor in tensors.items()}
         hidden_units, recurrent_units = found.get("hidden.b", (0,))[0], found.get("forward.w_state", (0,))[-1]
         for tensor_name, shape in tensor_shapes(release.embedding_sizes, hidden_units, recurrent_units).items():
-            if found.get(tensor_name) != shape:
-                raise ReleaseError(f"{name}: {tensor_name} should be {shape} but is {found.get(tensor_name, 'missing')}")
+            if (stored := found.get(tensor_name, "missing")) != shape:
+                raise ReleaseError(f"{name}: {tensor_name} should be {shape} but is {stored}")
     return networks
 
 
@@ -63,8 +65,8 @@ def score_sequences(
     weights = sequences.sparkSession.sparkContext.broadcast(dict(networks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes in _scoring_batches(batches):
-            products = rows["_product"].to_numpy()
+        for rows in equal_length_batches(batches):
+            codes, products = code_array(rows), rows["_product"].to_numpy()
             scores = {
                 name: gru.logits(tensors, gru.encode(tensors, features, codes), products)
                 for name, tensors in weights.value.items()
@@ -82,8 +84,8 @@ def encode_sequences(sequences: DataFrame, tensors: Tensors, sizes: Sizes, keep:
     weights = sequences.sparkSession.sparkContext.broadcast(tensors)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes in _scoring_batches(batches):
-            pooled = gru.encode(weights.value, features, codes)
+        for rows in equal_length_batches(batches):
+            pooled = gru.encode(weights.value, features, code_array(rows))
             offsets = np.arange(0, pooled.size + 1, pooled.shape[1], dtype=np.int32)
             vectors = pa.ListArray.from_arrays(offsets, pooled.ravel())
             yield pa.record_batch({name: rows[name] for name in keep} | {"vector": vectors})
@@ -93,8 +95,7 @@ def encode_sequences(sequences: DataFrame, tensors: Tensors, sizes: Sizes, keep:
 
 def score_vectors(vectors: DataFrame, tensors: Tensors) -> DataFrame:
     """The `score` of every stored `vector` under every `product`. Only the network's head is run."""
-    head = {name: tensor for name, tensor in tensors.items() if name.startswith(("hidden.", "output.", "embedding.product"))}
-    weights = vectors.sparkSession.sparkContext.broadcast(head)
+    weights = vectors.sparkSession.sparkContext.broadcast(tensors)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -104,7 +105,8 @@ def score_vectors(vectors: DataFrame, tensors: Tensors) -> DataFrame:
                 scores = gru.logits(weights.value, pooled, products)
                 yield pa.record_batch({KEY: rows[KEY], "product": products, "score": scores})
 
-    return vectors.select(KEY, "vector").mapInArrow(score, extended_schema(vectors.schema, [KEY], "product int, score double"))
+    schema = extended_schema(vectors.schema, [KEY], "product int, score double")
+    return vectors.select(KEY, "vector").mapInArrow(score, schema)
 
 
 def embedding_of(tensors: Tensors, features: Sequence[str]) -> Column:
@@ -125,27 +127,25 @@ def code_array(rows: pa.RecordBatch) -> np.ndarray:
     return codes.reshape(len(rows), -1, rows["padded_length"][0].as_py())
 
 
-def length_runs(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
-    """Cut rows wherever `padded_length` changes."""
-    bounds = [0, *(np.flatnonzero(np.diff(rows["padded_length"].to_numpy())) + 1), len(rows)]
-    return [rows[start:stop] for start, stop in zip(bounds, bounds[1:]) if start < stop]
-
-
-def _scoring_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for run in length_runs(batch):
-            size = min(SCORING_BATCH_SIZE, max(MAX_BATCH_STEPS // run["padded_length"][0].as_py(), 1))
-            for start in range(0, len(run), size):
-                rows = run[start : start + size]
-                yield rows, code_array(rows)
+def equal_length_batches(parts: Iterable[pa.RecordBatch], size: int = SCORING_BATCH_SIZE) -> Iterator[pa.RecordBatch]:
+    """Cut rows into batches of up to `size`, starting a new one wherever `padded_length` changes."""
+    for rows in parts:
+        changes = np.flatnonzero(np.diff(rows["padded_length"].to_numpy())) + 1
+        for first, end in pairwise([0, *changes, len(rows)]):
+            yield from (rows[start : min(start + size, end)] for start in range(first, end, size))
 
 
 def _spread(sequences: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give every task an equal share of each length bucket, sorted by length.
+    """Deal stored sequences into tasks with equally many steps, each holding as few lengths as possible.
 
-    The network costs far more than this shuffle, and without it one task could get all the long sequences.
+    The network costs far more than this shuffle. Laid end to end, the buckets are cut into equal
+    stretches, and a hash of the id places a sequence within its bucket.
     """
-    spark = sequences.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, -(-sequences.count() // MAX_TASK_SEQUENCES))
+    steps = dict(sequences.groupBy("padded_length").agg(F.sum("padded_length")).collect())
+    total = max(sum(steps.values()), 1)
+    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MAX_TASK_STEPS))
+    widths = [steps.get(length, 0) * tasks / total for length in range(max(steps, default=0) + 1)]
+    length, fraction = F.col("padded_length"), F.pmod(F.xxhash64(KEY), F.lit(2**40)) / 2**40
+    task = lookup(accumulate(widths, initial=0), "double", length) + fraction * lookup(widths, "double", length)
     needed = sequences.select(*dict.fromkeys([KEY, *columns, "padded_length", "sequences"]))
-    return needed.repartition(tasks, KEY).sortWithinPartitions("padded_length", KEY)
+    return needed.repartitionById(tasks, task.cast("int")).sortWithinPartitions("padded_length", KEY)

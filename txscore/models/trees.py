@@ -79,7 +79,9 @@ def _checked_trees(rows: DataFrame, models: Models) -> dict[str, list[tuple]]:
         for splits, leaves in model.trees:
             if len(leaves) != 2 ** len(splits) or any(split.op not in TESTS for split in splits):
                 raise ReleaseError(f"{name} has a malformed tree")
-    return {name: [(list(map(tuple, splits)), leaves) for splits, leaves in model.trees] for name, model in models.items()}
+    return {
+        name: [(list(map(tuple, splits)), leaves) for splits, leaves in model.trees] for name, model in models.items()
+    }
 
 
 def _with_inputs(rows: DataFrame, models: Models, keep: Sequence[str]) -> DataFrame:

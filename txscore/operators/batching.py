@@ -1,10 +1,12 @@
 """Cutting applications into numbered batches without sorting a whole bucket in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscore.functions.arrays import lookup
 from txscore.layout import KEY, SCORING_BATCH_SIZE, TRAINING_BATCH_SIZE
 from txscore.operators.ordering import running_totals, with_position
 from txscore.runtime import broadcast_if_small, materialize
@@ -23,10 +25,10 @@ def cut_batches(rows: DataFrame, block: Sequence[str], order: str, size: int) ->
 
 def scoring_batches(sequences: DataFrame, size: int = SCORING_BATCH_SIZE) -> DataFrame:
     """Cut stored sequences into batches of one padded length. `batch_no` runs from the shortest to the longest."""
-    buckets = _batch_counts(sequences, ["padded_length"], size)
-    counted = running_totals(buckets, [], "padded_length", ["batches"])
-    offsets = counted.selectExpr("padded_length", "batches_through - batches AS _earlier")
-    return _number_batches(sequences, ["padded_length"], size, offsets).drop("batch_in_block")
+    counts = dict(_batch_counts(sequences, ["padded_length"], size).collect())
+    earlier = accumulate((counts.get(length, 0) for length in range(max(counts, default=0))), initial=0)
+    batch_no = lookup(earlier, "bigint", F.col("padded_length")) + F.col("batch_in_block")
+    return cut_batches(sequences, ["padded_length"], KEY, size).withColumn("batch_no", batch_no).drop("batch_in_block")
 
 
 def shuffled_batches(
@@ -39,20 +41,16 @@ def shuffled_batches(
     """
     block = ["chunk", "padded_length"]
     examples = materialize(examples)
-    blocks = _batch_counts(examples, block, size).withColumn("epoch", F.explode(F.lit(list(epochs))))
+    blocks = materialize(_batch_counts(examples, block, size)).withColumn("epoch", F.explode(F.lit(list(epochs))))
     drawn = blocks.withColumn("_turn", F.xxhash64(F.lit(seed), "epoch", "chunk"))
     in_chunk = Window.partitionBy("epoch", "chunk").orderBy(F.xxhash64("_turn", "padded_length"), "padded_length")
     earlier_chunks = F.col("batches_through") - F.col("batches_tied")
     earlier_blocks = F.sum("batches").over(in_chunk) - F.col("batches")
     counted = running_totals(drawn, ["epoch"], "_turn", ["batches"])
     offsets = counted.select("epoch", *block, (earlier_chunks + earlier_blocks).alias("_earlier"))
-    return _number_batches(examples, block, size, offsets)
+    batches = cut_batches(examples, block, KEY, size).join(broadcast_if_small(materialize(offsets)), block)
+    return batches.withColumn("batch_no", F.col("_earlier") + F.col("batch_in_block")).drop("_earlier")
 
 
 def _batch_counts(rows: DataFrame, block: list[str], size: int) -> DataFrame:
-    return materialize(rows.groupBy(*block).agg(F.ceil(F.count("*") / size).alias("batches")))
-
-
-def _number_batches(rows: DataFrame, block: list[str], size: int, offsets: DataFrame) -> DataFrame:
-    batches = cut_batches(rows, block, KEY, size).join(broadcast_if_small(materialize(offsets)), block)
-    return batches.withColumn("batch_no", F.col("_earlier") + F.col("batch_in_block")).drop("_earlier")
+    return rows.groupBy(*block).agg(F.ceil(F.count("*") / size).alias("batches"))

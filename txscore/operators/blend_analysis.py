@@ -1,6 +1,8 @@
 """Which models earn their place in the blend, and what a cut-off on it would bring."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from txscore.operators.ranking import rank_columns
 from txscore.runtime import materialize
 from txscore.sources.tables import constant_table
 
+BLENDS_PER_PASS = 16
+
+# Blends by name, each with the models that it is made of.
+Variants = Mapping[str, Collection[str]]
+
 
 def ablation(
     scores: DataFrame, labels: DataFrame, trees: Sequence[str] = TREE_SCORES, networks: Sequence[str] = NETWORK_SCORES
@@ -33,20 +40,23 @@ def forward_selection(
 ) -> DataFrame:
     """Grow a blend greedily on labelled scores: each `step` adds the model that gives the highest `roc_auc`.
 
-    All candidates of a step are measured in one pass, and ranks are kept from step to step. A tie goes
-    to the first name. Without both classes there are no rows.
+    One pass measures all candidates of a step, or of several steps once they are few, and ranks are kept
+    between passes. A tie goes to the first name. Without both classes there are no rows.
     """
     ranked = materialize(examples)
     unused = sorted([*trees, *networks]) if all(class_sizes(ranked)) else []
-    chosen, steps = [], []
+    chosen, aucs, steps = frozenset(), {}, []
     while unused:
-        variants = {model: [*chosen, model] for model in unused}
-        ranked = _with_voice_ranks(ranked, variants, trees)
-        measured = roc_auc_of_columns(_blends(ranked, variants, trees, ["flag"]), unused)
-        winner = measured.orderBy(F.desc("roc_auc"), "model_name").first()
-        unused.remove(winner.model_name)
-        chosen.append(winner.model_name)
-        steps.append((len(chosen), winner.model_name, winner.roc_auc))
+        if chosen | {unused[0]} not in aucs:
+            variants = {f"blend_{n}": chosen.union(added) for n, added in enumerate(_next_additions(unused))}
+            ranked = _with_voice_ranks(ranked, variants, trees)
+            measured = roc_auc_of_columns(_blends(ranked, variants, trees, ["flag"]), list(variants))
+            aucs = {variants[row.model_name]: row.roc_auc for row in measured.collect()}
+        gains = {model: aucs[chosen | {model}] for model in unused}
+        winner = max(gains, key=gains.get)
+        unused.remove(winner)
+        chosen |= {winner}
+        steps.append((len(chosen), winner, gains[winner]))
     return constant_table(examples.sparkSession, steps, "step int, model_name string, roc_auc double")
 
 
@@ -71,13 +81,23 @@ def cutoff_curve(scored: DataFrame, score: str) -> DataFrame:
     )
 
 
-def _voices(members: Sequence[str], trees: Sequence[str]) -> dict[str, list[str]]:
+def _next_additions(unused: Sequence[str]) -> list[tuple[str, ...]]:
+    """Every single model, then every two of them and so on, for as long as they all fit into one pass."""
+    additions = []
+    for size in range(1, len(unused) + 1):
+        if additions and len(additions) + math.comb(len(unused), size) > BLENDS_PER_PASS:
+            break
+        additions += combinations(unused, size)
+    return additions
+
+
+def _voices(members: Collection[str], trees: Sequence[str]) -> dict[str, list[str]]:
     """What a blend of `members` ranks, by column name: its trees together, and each network alone."""
-    groups = [[tree for tree in trees if tree in members], *([model] for model in members if model not in trees)]
+    groups = [[tree for tree in trees if tree in members], *([net] for net in sorted(set(members) - set(trees)))]
     return {"mean_of_" + "_".join(group): group for group in groups if group}
 
 
-def _with_voice_ranks(scores: DataFrame, variants: Mapping[str, Sequence[str]], trees: Sequence[str]) -> DataFrame:
+def _with_voice_ranks(scores: DataFrame, variants: Variants, trees: Sequence[str]) -> DataFrame:
     """Add the ranks that the variants need and `scores` does not hold yet."""
     voices = {name: group for members in variants.values() for name, group in _voices(members, trees).items()}
     means = {name: row_mean(group) for name, group in voices.items() if f"{name}_rank" not in scores.columns}
@@ -86,8 +106,6 @@ def _with_voice_ranks(scores: DataFrame, variants: Mapping[str, Sequence[str]],
     return materialize(rank_columns(scores.withColumns(means), KEY, list(means)).drop(*means))
 
 
-def _blends(
-    ranked: DataFrame, variants: Mapping[str, Sequence[str]], trees: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
+def _blends(ranked: DataFrame, variants: Variants, trees: Sequence[str], keep: Sequence[str]) -> DataFrame:
     ranks = {name: [f"{voice}_rank" for voice in _voices(members, trees)] for name, members in variants.items()}
     return ranked.select(*keep, *(row_mean(columns).alias(name) for name, columns in ranks.items()))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txscore.layout import KEY
 from txscore.operators.ordering import RANGE, SALT, split_into_ranges
 from txscore.runtime import materialize
+from txscore.sources.schemas import extended_schema
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(18)])
 
@@ -31,10 +32,13 @@ def bootstrap_roc_auc(scored: DataFrame, group: str, resamples: int = 200, seed:
         columns = (part[name].to_numpy() for name in ("score", "flag", "_draw"))
         repaid, defaults, lead = _resampled_pairs(*columns, resamples).T
         labels = {name: pa.repeat(part[name][0], resamples + 1) for name in (group, RANGE)}
-        return pa.table(labels | {"resample": np.arange(resamples + 1), "repaid": repaid, "defaults": defaults, "lead": lead})
+        totals = {"repaid": repaid, "defaults": defaults, "lead": lead}
+        return pa.table(labels | {"resample": np.arange(resamples + 1)} | totals)
 
-    schema = f"`{group}` {dict(rows.dtypes)[group]}, {RANGE} int, resample bigint, repaid double, defaults double, lead double"
-    parts = split_into_ranges(rows, "score", "_draw").groupBy(group, RANGE, SALT).applyInArrow(count_pairs, schema)
+    placed = split_into_ranges(rows, "score", spread_ties_by="_draw")
+    added = "resample bigint, repaid double, defaults double, lead double"
+    schema = extended_schema(placed.schema, [group, RANGE], added)
+    parts = placed.groupBy(group, RANGE, SALT).applyInArrow(count_pairs, schema)
     # Only a range of equal scores has several salts, and pairs across them are ties, which add no lead.
     ranges = parts.groupBy(group, "resample", RANGE).agg(*(F.sum(c).alias(c) for c in ("repaid", "defaults", "lead")))
     repaid_through = F.sum("repaid").over(Window.partitionBy(group, "resample").orderBy(RANGE))

@@ -16,7 +16,9 @@ from txscore.runtime import materialize, one_part_per_core
 from txscore.sources.tables import constant_table
 
 
-def code_domains(transactions: DataFrame, cardinalities: Mapping[str, int], columns: Sequence[str] = CODES) -> DataFrame:
+def code_domains(
+    transactions: DataFrame, cardinalities: Mapping[str, int], columns: Sequence[str] = CODES
+) -> DataFrame:
     """Every `code` of every `feature` that occurs, numbered upwards, with its share of the rows.
 
     `embeddable` says whether the embedding tables have a row for it.

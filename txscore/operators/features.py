@@ -39,7 +39,7 @@ CATEGORICAL_FEATURES = tuple(
 
 # The features that `with_legacy_labels` needs.
 LEGACY_FEATURES = tuple(
-    f"{column}_{statistic}" for column in AMOUNTS for statistic in ("count", "zero_count", "median", "std", "zero_share")
+    f"{column}_{name}" for column in AMOUNTS for name in ("count", "zero_count", "median", "std", "zero_share")
 )
 
 

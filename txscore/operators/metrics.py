@@ -88,7 +88,8 @@ def batch_losses(scored: DataFrame, groups: Sequence[str], size: int = TRAINING_
 
 def running_loss(batches: DataFrame, groups: Sequence[str], report_every: int = LOSS_REPORT_BATCHES) -> DataFrame:
     """Add `running_loss`, the mean `batch_loss` so far, and mark every `report_every`-th batch and the last."""
-    summed = running_totals(materialize(batches).withColumn("_one", F.lit(1)), groups, "batch_no", ["batch_loss", "_one"])
+    counted = materialize(batches).withColumn("_one", F.lit(1))
+    summed = running_totals(counted, groups, "batch_no", ["batch_loss", "_one"])
     return summed.selectExpr(
         *batches.columns,
         "batch_loss_through / _one_through AS running_loss",

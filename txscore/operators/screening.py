@@ -43,9 +43,8 @@ def single_feature_aucs(
     catalogue = constant_table(transactions.sparkSession, enumerate(names), f"{SLOT} int, feature string")
     repaid, defaulted = class_sizes(profiles)
     filled = counts.groupBy(SLOT).agg(F.sum("repaid").alias("repaid"), F.sum("defaults").alias("defaults"))
-    zeros = catalogue.where(F.col(SLOT) >= len(dense)).join(filled, SLOT, "left").selectExpr(
-        SLOT, "0D AS score", f"{repaid} - coalesce(repaid, 0) AS repaid", f"{defaulted} - coalesce(defaults, 0) AS defaults"
-    )
+    cells = catalogue.where(F.col(SLOT) >= len(dense)).join(filled, SLOT, "left").fillna(0)
+    zeros = cells.selectExpr(SLOT, "0D AS score", f"{repaid} - repaid AS repaid", f"{defaulted} - defaults AS defaults")
     measured = roc_auc_of_counts(counts.unionByName(materialize(zeros)), [SLOT])
     return catalogue.join(measured, SLOT, "left").drop(SLOT).fillna(0, ["applications", "defaults"])
 
@@ -60,4 +59,5 @@ def _filled_cells(history: DataFrame, names: list[str], cardinalities: Mapping[s
         first = lookup((names.index(f"{statistic}_{name}_1") for name in PIVOTED_CODES), "int", column)
         value = F.col(f"amnt_{statistic}").cast("double")
         entries.append(F.struct((first + F.col("code") - 1).alias(SLOT), value.alias("score")))
-    return cells.where(F.col("code").between(1, highest) & (F.col("amnt_count") > 0)).select("flag", F.inline(F.array(*entries)))
+    filled = cells.where(F.col("code").between(1, highest) & (F.col("amnt_count") > 0))
+    return filled.select("flag", F.inline(F.array(*entries)))

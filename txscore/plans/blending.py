@@ -55,7 +55,8 @@ def approx_rank_blend(spark: SparkSession, data: str) -> DataFrame:
 
 def score_average_ranks(spark: SparkSession, data: str) -> DataFrame:
     """Every application's exact rank within each model; tied scores share their average rank."""
-    return average_rank(best_scores(read_table(spark, data, "model_scores")), KEY, ["model_name"], "score", "score_rank")
+    scores = best_scores(read_table(spark, data, "model_scores"))
+    return average_rank(scores, KEY, ["model_name"], "score", "score_rank")
 
 
 def score_softmax(spark: SparkSession, data: str) -> DataFrame:
@@ -79,7 +80,8 @@ def blend_calibration(spark: SparkSession, data: str, output: str | None = None)
     output = output_folder(spark, output, "calibration")
     blends = materialize(logged_blend(spark, data))
     steps = fit_steps(blends.join(labelled(read_table(spark, data, "applications"), "train"), KEY), "blend")
-    Table(spark, f"{output}/calibration").replace(constant_table(spark, steps, "lowest_blend double, probability double"))
+    fitted = constant_table(spark, steps, "lowest_blend double, probability double")
+    Table(spark, f"{output}/calibration").replace(fitted)
     return with_probability(blends, "blend", steps)
 
 

@@ -20,7 +20,9 @@ def _rank_correlation(first: str, second: str) -> str:
     return f"""
 SELECT '{first}' AS model_a, '{second}' AS model_b, count(*) AS applications,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
-FROM (SELECT {rank_of(first)} AS x, {rank_of(second)} AS y FROM gathered WHERE {first} IS NOT NULL AND {second} IS NOT NULL)"""
+FROM (
+  SELECT {rank_of(first)} AS x, {rank_of(second)} AS y
+  FROM gathered WHERE {first} IS NOT NULL AND {second} IS NOT NULL)"""
 
 
 def _blend_without(left_out: str) -> str:

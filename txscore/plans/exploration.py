@@ -17,7 +17,7 @@ from txscore.operators.labels import labelled
 from txscore.operators.screening import single_feature_aucs
 from txscore.plans.features import numeric_profile
 from txscore.runtime import materialize, output_folder
-from txscore.sources.release import Release, length_buckets_table
+from txscore.sources.release import Release, length_buckets_table, publish_tables
 from txscore.sources.tables import constant_table, read_table
 from txscore.sources.versions import Table
 
@@ -42,7 +42,7 @@ def category_default_rates(spark: SparkSession, data: str) -> DataFrame:
 def bin_edges_fit(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Fit exact equal-frequency bin edges on the whole log, and write them in the layout of a release."""
     edges = materialize(equal_frequency_edges(read_table(spark, data, "card_transactions")))
-    Table(spark, f"{output_folder(spark, output, 'bin-edges')}/bin_edges").replace(edge_lists(edges))
+    publish_tables(spark, f"{output_folder(spark, output, 'bin-edges')}/models", {"bin_edges": edge_lists(edges)})
     return edges
 
 
@@ -53,14 +53,18 @@ def approx_bin_edges(spark: SparkSession, data: str) -> DataFrame:
 
 def length_buckets_fit(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Write the length map that pads the actual histories least, with no more buckets than the stored one."""
+    output = output_folder(spark, output, "length-buckets")
     stored = Release(spark, data).length_map
     histogram = length_histogram(read_table(spark, data, "card_transactions"))
     fitted = least_padding_map(histogram, buckets=len(set(stored.values())))
-    Table(spark, f"{output_folder(spark, output, 'lengths')}/length_buckets").replace(length_buckets_table(spark, fitted))
+    publish_tables(spark, f"{output}/models", {"length_buckets": length_buckets_table(spark, fitted)})
 
     paddings = total_padding(histogram, fitted), total_padding(histogram, stored)
-    schema = "sequence_length bigint, applications bigint, padded_length int, total_padding bigint, stored_padding bigint"
-    return constant_table(spark, [(length, count, fitted[length], *paddings) for length, count in histogram.items()], schema)
+    return constant_table(
+        spark,
+        [(length, count, fitted[length], *paddings) for length, count in histogram.items()],
+        "sequence_length bigint, applications bigint, padded_length int, total_padding bigint, stored_padding bigint",
+    )
 
 
 def feature_auc_screen(spark: SparkSession, data: str) -> DataFrame:
@@ -72,7 +76,8 @@ def feature_auc_screen(spark: SparkSession, data: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data: str) -> DataFrame:
     """The correlation of every two numeric features across applications, to find redundant ones."""
     features = numeric_profile(spark, data).drop(KEY)
-    return pairwise_correlations(features, features.columns).withColumnsRenamed({"first": "feature_a", "second": "feature_b"})
+    pairs = pairwise_correlations(features, features.columns)
+    return pairs.withColumnsRenamed({"first": "feature_a", "second": "feature_b"})
 
 
 def feature_drift(spark: SparkSession, data: str) -> DataFrame:

@@ -4,8 +4,9 @@ from txscore.layout import BIN_COUNTS, CODES, FEATURES
 from txscore.plans.shared_sql import AMOUNTS, BIN, FEATURE_VALUES, LABELS, NUMERIC, auc_of, each, stacked
 
 CATEGORY_DOMAINS = f"""
-SELECT feature, code, (row_number() OVER (PARTITION BY feature ORDER BY code))::INT AS code_index, count(*) AS row_count,
-       count(*) / (SELECT count(*) FROM card_transactions) AS share, code BETWEEN 0 AND cardinality AS embeddable
+SELECT feature, code, (row_number() OVER (PARTITION BY feature ORDER BY code))::INT AS code_index,
+       count(*) AS row_count, count(*) / (SELECT count(*) FROM card_transactions) AS share,
+       code BETWEEN 0 AND cardinality AS embeddable
 FROM {stacked("card_transactions", CODES, "app_id")} JOIN embedding_sizes USING (feature)
 WHERE code IS NOT NULL
 GROUP BY feature, code, cardinality
@@ -62,9 +63,10 @@ counts AS (
   SELECT feature, count(*) FILTER (dataset = 'train') AS a, count(*) FILTER (dataset = 'test') AS b
   FROM {stacked("binned", FEATURES, "dataset")} GROUP BY feature, code),
 shares AS (
-  SELECT *, (a + 0.5::DOUBLE) / sum(a + 0.5::DOUBLE) OVER whole AS p, (b + 0.5::DOUBLE) / sum(b + 0.5::DOUBLE) OVER whole AS q
+  SELECT *, (2 * a + 1) / sum(2 * a + 1) OVER whole AS p, (2 * b + 1) / sum(2 * b + 1) OVER whole AS q
   FROM counts WINDOW whole AS (PARTITION BY feature))
-SELECT feature, count(a) AS categories, coalesce(sum(a), 0)::BIGINT AS train_rows, coalesce(sum(b), 0)::BIGINT AS test_rows,
+SELECT feature, count(a) AS categories,
+       coalesce(sum(a), 0)::BIGINT AS train_rows, coalesce(sum(b), 0)::BIGINT AS test_rows,
        CASE WHEN sum(a) > 0 AND sum(b) > 0 THEN sum((p - q) * ln(p / q)) END AS drift
 FROM (SELECT unnest([{each("'{0}'", FEATURES)}]) AS feature) LEFT JOIN shares USING (feature)
 GROUP BY feature

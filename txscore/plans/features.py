@@ -28,7 +28,7 @@ from txscore.sources.release import Release
 from txscore.sources.tables import constant_table, read_table, table_path
 from txscore.sources.versions import Table
 
-REFRESHED_FEATURES = ("amnt_count", "amnt_mean", "amnt_median", "amnt_std", "amnt_rub_sum", "mcc_nunique", "mcc_most_pop")
+REFRESHED = ("amnt_count", "amnt_mean", "amnt_median", "amnt_std", "amnt_rub_sum", "mcc_nunique", "mcc_most_pop")
 MEDIAN_SKETCH_ACCURACY = 400
 
 
@@ -56,12 +56,12 @@ def feature_table_refresh(spark: SparkSession, data: str, output: str | None = N
     earlier, newest = split_last_chunk(transactions)
     table = Table(spark, f"{output}/features", key=[KEY])
     if not table.has(earlier.label):
-        table.replace(application_features(earlier.rows, REFRESHED_FEATURES), earlier.label)
-    refresh_features(table, newest, transactions, REFRESHED_FEATURES)
+        table.replace(application_features(earlier.rows, REFRESHED), earlier.label)
+    refresh_features(table, newest, transactions, REFRESHED)
 
     known = table.written_by(earlier.label).select(KEY, F.lit("updated").alias("outcome"))
     touched = table.written_by(newest.label).select(KEY).join(known, KEY, "left").fillna({"outcome": "inserted"})
-    return table.read().join(touched, KEY, "left").fillna({"outcome": "kept"}).select(KEY, "outcome", *REFRESHED_FEATURES)
+    return table.read().join(touched, KEY, "left").fillna({"outcome": "kept"}).select(KEY, "outcome", *REFRESHED)
 
 
 def numeric_profile(spark: SparkSession, data: str) -> DataFrame:
@@ -81,12 +81,14 @@ def categorical_profile(spark: SparkSession, data: str) -> DataFrame:
 
 def approx_median_profile(spark: SparkSession, data: str) -> DataFrame:
     """Each application's four medians from small mergeable sketches, in one pass however long its history."""
-    medians = (F.percentile_approx(F.col(c).cast("double"), 0.5, MEDIAN_SKETCH_ACCURACY) for c in ("amnt", *TIMINGS))
-    timings = [f"{name}_median" for name in TIMINGS]
-    sketched = _amounts(spark, data).groupBy(KEY).agg(F.count("*"), *medians).toDF(KEY, "row_count", "amnt_median", *timings)
+    medians = (
+        F.percentile_approx(F.col(name).cast("double"), 0.5, MEDIAN_SKETCH_ACCURACY).alias(f"{name}_median")
+        for name in ("amnt", *TIMINGS)
+    )
+    sketched = _amounts(spark, data).groupBy(KEY).agg(F.count("*").alias("row_count"), *medians)
     # Decoding keeps the order of amounts, so the middle amount is also the middle sum of money.
     money = decode_amount(F.col("amnt_median")).alias("amnt_rub_median")
-    return sketched.select(KEY, "row_count", "amnt_median", money, *timings)
+    return sketched.select(KEY, "row_count", "amnt_median", money, *(f"{name}_median" for name in TIMINGS))
 
 
 def amount_pivot_custom(spark: SparkSession, data: str) -> DataFrame:
@@ -111,7 +113,8 @@ def per_file_feature_union(spark: SparkSession, data: str) -> DataFrame:
     """Currency pivots built file by file and stacked: an empty cell is 0, but null if its file lacks the currency."""
     currencies = range(1, CARDINALITIES["currency"] + 1)
     tables = pivots_per_part(_amounts(spark, data), "file_no", KEY, "currency", currencies, "amnt")
-    cells = [f"{name}_currency_{code} {kind}" for name, kind in (("count", "bigint"), ("mean", "double")) for code in currencies]
+    types = {"count": "bigint", "mean": "double"}
+    cells = [f"{name}_currency_{code} {data_type}" for name, data_type in types.items() for code in currencies]
     every_column = constant_table(spark, [], ", ".join(["file_no int", f"{KEY} bigint", *cells]))
     return stack_by_name([every_column, *tables])
 

@@ -28,7 +28,8 @@ WHERE list_position IS NOT NULL OR contains(feature, 'rub')
 FEATURE_TABLE_REFRESH = f"""
 WITH {AMOUNTS}, {NUMERIC}, {CATEGORICAL},
 outcomes AS (
-  SELECT app_id, CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END AS outcome
+  SELECT app_id,
+         CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END AS outcome
   FROM (SELECT app_id, floor(file_no / 5) = max(floor(file_no / 5)) OVER () AS is_new FROM card_transactions)
   GROUP BY app_id)
 SELECT app_id, outcome, amnt_count, amnt_mean, amnt_median, amnt_std, amnt_rub_sum, mcc_nunique, mcc_most_pop

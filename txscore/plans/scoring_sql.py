@@ -16,7 +16,8 @@ shifts AS (
   GROUP BY ALL),
 listed AS (
   SELECT model_name, unnest(column_names) AS feature
-  FROM (SELECT DISTINCT model_name FROM tree_models) JOIN column_lists ON list_name = replace(model_name, 'model', 'cols'))
+  FROM (SELECT DISTINCT model_name FROM tree_models)
+  JOIN column_lists ON list_name = replace(model_name, 'model', 'cols'))
 SELECT model_name, feature, avg(change) AS mean_change, max(change) AS max_change
 FROM (
   SELECT model_name, feature, abs(1 / (1 + exp(-logit - coalesce(shift, 0))) - 1 / (1 + exp(-logit))) AS change

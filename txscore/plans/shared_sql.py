@@ -1,6 +1,6 @@
 """Common table expressions that several DuckDB statements share."""
 
-from txscore.layout import AMOUNT_SCALE, BIN_COUNTS, CODES, FEATURES, MAX_SEQUENCE_LENGTH, NETWORK_SCORES, SCORES, TREE_SCORES
+from txscore.layout import AMOUNT_SCALE, BIN_COUNTS, CODES, FEATURES, NETWORK_SCORES, SCORES, TREE_SCORES
 
 PROFILED = [code for code in CODES if code not in ("income_flag", "country")]
 COUNTED = ("card_type", "mcc", "mcc_category", "hour", "weekofyear")
@@ -58,7 +58,8 @@ def statistics_of(measure: str, zero: str | None = None, total: str = "DOUBLE")
 def commonest_of(source: str, keys: str, column: str) -> str:
     """A subquery for `nunique`, `most_pop` and `most_pop_share` of a column, per `keys` with any value."""
     return f"""(
-SELECT {keys}, count(*) AS nunique, first({column} ORDER BY n DESC, {column}) AS most_pop, max(n) / sum(n) AS most_pop_share
+SELECT {keys}, count(*) AS nunique, first({column} ORDER BY n DESC, {column}) AS most_pop,
+       max(n) / sum(n) AS most_pop_share
 FROM (SELECT {keys}, {column}, count(*) AS n FROM {source} WHERE {column} IS NOT NULL GROUP BY {keys}, {column})
 GROUP BY {keys})"""
 
@@ -104,19 +105,22 @@ grid AS (
   LEFT JOIN cells USING (app_id, feature, code)),
 feature_values AS (
   SELECT app_id, feature, value
-  FROM (SELECT app_id, COLUMNS(* EXCLUDE (app_id))::DOUBLE FROM (FROM numeric_features JOIN categorical_features USING (app_id)))
+  FROM (SELECT app_id, COLUMNS(* EXCLUDE (app_id))::DOUBLE
+        FROM (FROM numeric_features JOIN categorical_features USING (app_id)))
        UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (app_id))))
   UNION ALL SELECT app_id, 'count_' || cell, n FROM grid
   UNION ALL SELECT app_id, 'mean_' || cell, mean FROM grid)"""
 
 LAST_ROWS = f"""
 last_rows AS (
-  SELECT app_id, (row_number() OVER (PARTITION BY app_id ORDER BY transaction_number, file_no))::INT AS step, * EXCLUDE (app_id)
+  SELECT app_id, (row_number() OVER (PARTITION BY app_id ORDER BY transaction_number, file_no))::INT AS step,
+         * EXCLUDE (app_id)
   FROM (
     FROM card_transactions
-    QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY transaction_number DESC, file_no DESC) <= {MAX_SEQUENCE_LENGTH}))"""
+    QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY transaction_number DESC, file_no DESC) <= 750))"""
 
-BIN = "len(list_filter((SELECT edges FROM bin_edges WHERE feature = '{0}'), lambda e: e <= coalesce({0}, 'inf'::DOUBLE)))::INT"
+BIN = """
+len(list_filter((SELECT edges FROM bin_edges WHERE feature = '{0}'), lambda e: e <= {0} OR {0} IS NULL))::INT"""
 CODE = "CASE WHEN {0} BETWEEN 0 AND (SELECT cardinality FROM embedding_sizes WHERE feature = '{0}') THEN {0} ELSE 0 END"
 
 SEQUENCES = f"""{LAST_ROWS},
@@ -131,7 +135,8 @@ padded AS (
 
 LABELS = "labels AS (FROM applications WHERE flag IN (0, 1))"
 
-BEST = "best AS (SELECT model_name, app_id, max(score) FILTER (isfinite(score)) AS score FROM model_scores GROUP BY ALL)"
+BEST = """
+best AS (SELECT model_name, app_id, max(score) FILTER (isfinite(score)) AS score FROM model_scores GROUP BY ALL)"""
 
 GATHERED = f"""
 gathered AS (
@@ -144,7 +149,7 @@ BLENDED = f"""{GATHERED},
 blended AS (
   SELECT *, {mean_of(["boost_rank", *(f"{network}_rank" for network in NETWORK_SCORES)])} AS blend
   FROM (
-    SELECT *, {rank_of("mean_boosting")} AS boost_rank, {", ".join(f"{rank_of(model)} AS {model}_rank" for model in SCORES)}
+    SELECT *, {rank_of("mean_boosting")} AS boost_rank, {each(rank_of("{0}") + " AS {0}_rank", SCORES)}
     FROM gathered WHERE models_seen = {len(SCORES)}))"""
 
 TREE_TESTS = f"""{FEATURE_VALUES},
@@ -153,8 +158,9 @@ inputs AS (
   UNION ALL SELECT app_id, 'product', product FROM applications JOIN numeric_features USING (app_id)),
 tests AS (
   SELECT model_name, tree_no, app_id, feature,
-         CASE WHEN (op = 'gt' AND value > threshold) OR (op = 'eq' AND value = threshold) THEN 1 << level ELSE 0 END AS bits
-  FROM (SELECT model_name, tree_no, unnest(range(len(splits))) AS level, unnest(splits, recursive := true) FROM tree_models)
+         if((op = 'gt' AND value > threshold) OR (op = 'eq' AND value = threshold), 1 << level, 0) AS bits
+  FROM (SELECT model_name, tree_no, unnest(range(len(splits))) AS level, unnest(splits, recursive := true)
+        FROM tree_models)
   JOIN inputs USING (feature)),
 leaves AS (SELECT model_name, tree_no, unnest(range(len(leaves))) AS leaf_no, unnest(leaves) AS leaf FROM tree_models),
 reached AS (

@@ -29,7 +29,8 @@ def stream_transactions_load(spark: SparkSession, data: str, output: str | None
 
 def stream_application_profile(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Keep each application's amount statistics and commonest merchant code current as transactions arrive."""
-    return keep_profiles(stream_table(spark, data, "card_transactions"), output_folder(spark, output, "stream-profiles"))
+    output = output_folder(spark, output, "stream-profiles")
+    return keep_profiles(stream_table(spark, data, "card_transactions"), output)
 
 
 def stream_last_sequences(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

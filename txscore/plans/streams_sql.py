@@ -1,7 +1,7 @@
 """DuckDB statements of the tables that the streaming jobs hold once every file has arrived."""
 
 from txscore.layout import SCORES, TREE_SCORES, TREES
-from txscore.plans.shared_sql import AMOUNTS, BEST, GATHERED, NUMERIC, SEQUENCES, TREE_TESTS, commonest_of, each, mean_of
+from txscore.plans.shared_sql import AMOUNTS, BEST, GATHERED, NUMERIC, SEQUENCES, TREE_TESTS, commonest_of, each
 
 _ROW_COUNTS = "(SELECT app_id, count(*) AS row_count FROM card_transactions GROUP BY app_id)"
 
@@ -29,7 +29,8 @@ WITH {TREE_TESTS},
 scored AS (
   SELECT app_id, {each("max(1 / (1 + exp(-logit))) FILTER (model_name = '{0.model}') AS {0.column}", TREES)}
   FROM logits GROUP BY app_id)
-SELECT app_id, scored.app_id IS NOT NULL AS has_history, {each("{0}", TREE_SCORES)}, {mean_of(TREE_SCORES)} AS mean_boosting
+SELECT app_id, scored.app_id IS NOT NULL AS has_history, {each("{0}", TREE_SCORES)},
+       list_avg([{each("{0}", TREE_SCORES)}]) AS mean_boosting
 FROM applications LEFT JOIN scored USING (app_id)
 """
 

@@ -19,6 +19,8 @@ DEFAULT_LIMITS = {HOT_KEY_ROWS: 100_000, MAX_HOT_KEYS: 10_000, BROADCAST_ROWS: 1
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A scoring run generates more classes than the default keeps, and would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

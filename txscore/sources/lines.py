@@ -22,7 +22,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     block = ["file_modification_time", "file_path", "file_block_start"]
-    rows = materialize(text.selectExpr("value", "monotonically_increasing_id() AS row", *(f"_metadata.{c}" for c in block)))
+    origin = (f"_metadata.{name}" for name in block)
+    rows = materialize(text.select("value", F.monotonically_increasing_id().alias("row"), *origin))
     blocks = rows.groupBy(*block).agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
     ends = blocks.select(
         *block,

@@ -70,6 +70,11 @@ class Release:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def latest(cls, spark: SparkSession, versions: str) -> "Release":
+        """The newest release that a job published in the folder `versions`."""
+        return cls(spark, VersionedFolder(spark, versions).current().path)
+
     def _load(self, table: str) -> pa.Table:
         path = table_path(self.folder, table)
         if not files.exists(self.spark, path):

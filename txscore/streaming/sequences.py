@@ -29,7 +29,12 @@ def keep_sequences(transactions: DataFrame, encoding: Encoding, folder: str, eve
 
 
 def keep_network_scores(
-    transactions: DataFrame, applications: DataFrame, release: Release, network: str, folder: str, every: str | None = None
+    transactions: DataFrame,
+    applications: DataFrame,
+    release: Release,
+    network: str,
+    folder: str,
+    every: str | None = None,
 ) -> DataFrame:
     """Rescore the registered applications that a micro-batch touches into `folder/scores`, and return that table."""
     spark = transactions.sparkSession
