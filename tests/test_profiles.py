@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.settings import changed_settings
+from txscore.operators.categories import pivot_cells
 from txscore.operators.features import (
     application_features,
     feature_catalogue,
@@ -14,8 +15,9 @@ from txscore.operators.features import (
     with_amounts,
     with_legacy_labels,
 )
+from txscore.operators.measures import Numeric
 from txscore.operators.pivots import pivot, pivots_per_part
-from txscore.operators.profiles import Numeric, describe, pivot_cells, profile
+from txscore.operators.profiles import describe, profile
 from txscore.operators.reshape import side_by_side, stack_by_name
 from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS
 from txscore.sources.tables import constant_table, read_table

@@ -18,6 +18,12 @@ def last_items(column: str, count: int) -> Column:
     return F.slice(column, F.greatest(F.size(column) - count + 1, F.lit(1)), count)
 
 
+def middle_of(column: str) -> Column:
+    """The median of a sorted list of numbers: its middle item, or the mean of the middle two; null if it is empty."""
+    items = quoted(column)
+    return F.expr(f"get({items}, int((size({items}) - 1) / 2)) / 2 + get({items}, int(size({items}) / 2)) / 2")
+
+
 def transpose(events: str, fields: Sequence[str]) -> Column:
     """One list per field, from a list of event structs."""
     return F.expr(f"array({', '.join(f'{quoted(events)}.{quoted(field)}' for field in fields)})")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from txscore.functions.arrays import lookup
 from txscore.functions.numeric import bin_of
 from txscore.layout import CODES, FEATURES, KEY
+from txscore.operators.categories import sparse_cells
 from txscore.operators.labels import class_sizes
 from txscore.operators.ordering import with_position
 from txscore.operators.reshape import SLOT, slot_name, to_slots
-from txscore.operators.skew import by_key_size, join_per_key
+from txscore.operators.skew import join_per_key
 from txscore.runtime import materialize, one_part_per_core
 from txscore.sources.tables import constant_table
 
@@ -57,11 +58,7 @@ def code_default_rates(transactions: DataFrame, labels: DataFrame, columns: Sequ
     repaid, defaulted = class_sizes(labels.join(transactions.select(KEY).distinct(), KEY))
     overall_rate = defaulted / (repaid + defaulted) if defaulted else None
 
-    def distinct_uses(rows: DataFrame) -> DataFrame:
-        return to_slots(rows, [KEY, "flag"], columns, "code").where("code IS NOT NULL").distinct()
-
-    used = join_per_key(transactions.select(KEY, *columns), labels, KEY)
-    uses = by_key_size(used, KEY, ordinary=lambda rows: distinct_uses(rows.repartition(KEY)), hot=distinct_uses)
+    uses = sparse_cells(transactions, KEY, columns, entities=labels)
     rates = uses.groupBy(SLOT, "code").agg(
         F.count("*").alias("applications"), F.sum("flag").alias("defaults"), F.avg("flag").alias("default_rate")
     )

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from txscore.functions.numeric import decode_amount, finite
 from txscore.layout import CARDINALITIES, CODES, KEY
-from txscore.operators.profiles import (
-    CATEGORY_STATISTICS,
-    NUMERIC_STATISTICS,
-    Categorical,
-    Numeric,
-    Output,
-    pivot_cells,
-    profile,
-)
+from txscore.operators.categories import CATEGORY_STATISTICS, Categorical, pivot_cells
+from txscore.operators.measures import NUMERIC_STATISTICS, Numeric
+from txscore.operators.profiles import Output, profile
 
 AMOUNTS = ("amnt", "amnt_rub")
 TIMINGS = ("hour_diff", "days_before")

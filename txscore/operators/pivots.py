@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.sql import literal, quoted
-from txscore.operators.profiles import CELL_STATISTICS, Numeric, profile
+from txscore.operators.categories import CELL_STATISTICS
+from txscore.operators.measures import Numeric
+from txscore.operators.profiles import profile
 from txscore.operators.reshape import side_by_side
 from txscore.operators.skew import join_per_key
 from txscore.runtime import materialize, output_folder

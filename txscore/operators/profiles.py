@@ -1,87 +1,31 @@
-"""Per-entity statistics of an event log: numeric profiles, categorical profiles and pivot cells.
+"""One wide row per entity of an event log: numeric statistics, categorical statistics and pivot cells.
 
 Callers list the outputs they want, and only those are computed. Ordinary entities are shuffled once,
-on their key. Hot ones are aggregated where they were read, and their exact medians come from running
-totals, so no task ever holds a long history.
+on their key. Hot ones are aggregated where they were read, so no task ever holds a long history.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from txscore.functions.sql import literal, quoted
-from txscore.operators.ordering import running_totals
-from txscore.operators.reshape import SLOT, from_slots, side_by_side, to_slots
+from txscore.functions.sql import quoted
+from txscore.operators.categories import CATEGORY_STATISTICS, CELL_STATISTICS, Categorical, CategorySummary, Cell
+from txscore.operators.measures import NUMERIC_STATISTICS, Numeric, measure_any_histories, measure_short_histories
+from txscore.operators.reshape import side_by_side
 from txscore.operators.skew import by_key_size
-from txscore.runtime import materialize
-
-# Aggregates of a measure {x} whose partial results can be merged; {zero} is the column tested for 0.
-_MERGEABLE = {
-    "count": "count({x})",
-    "mean": "avg({x})",
-    "max": "max({x})",
-    "min": "min({x})",
-    "sum": "coalesce(sum({x}), 0)",
-    "std": "stddev_samp({x})",
-    "zero_count": "count_if({zero} = 0)",
-    "zero_share": "try_divide(count_if({zero} = 0), count({x}))",
-}
-NUMERIC_STATISTICS = ("count", "mean", "max", "min", "sum", "median", "std", "zero_count", "zero_share")
-
-# Statistics of a category column, read from its summary {s}.
-_FROM_SUMMARY = {
-    "nunique": "{s}.variety",
-    "most_pop": "{s}.commonest.code",
-    "most_pop_share": "try_divide(-{s}.commonest.rarity, {s}.filled)",
-}
-CATEGORY_STATISTICS = tuple(_FROM_SUMMARY)
-CELL_STATISTICS = ("count", "mean")
-
-
-class Numeric(NamedTuple):
-    """One of `NUMERIC_STATISTICS` of a column. Zeros are counted in `zero_column` if one is given."""
-
-    column: str
-    statistic: str
-    zero_column: str | None = None
-
-    @property
-    def name(self) -> str:
-        return f"{self.column}_{self.statistic}"
-
-
-class Categorical(NamedTuple):
-    """One of `CATEGORY_STATISTICS` of a column. The smallest value wins a tie for the commonest."""
-
-    column: str
-    statistic: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.column}_{self.statistic}"
-
-
-class Cell(NamedTuple):
-    """One of `CELL_STATISTICS` of `measure` over the rows where `column` is `code`; 0 without values."""
-
-    column: str
-    statistic: str
-    code: int | str
-    measure: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.statistic}_{self.column}_{self.code}"
-
 
 Output = Numeric | Categorical | Cell
 _KNOWN_STATISTICS = {Numeric: NUMERIC_STATISTICS, Categorical: CATEGORY_STATISTICS, Cell: CELL_STATISTICS}
 
 
+def describe(events: DataFrame, key: str, measures: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
+    """Every numeric statistic of `measures` and every categorical one of `categories`, per `key`."""
+    numeric = [Numeric(column, statistic) for column in measures for statistic in NUMERIC_STATISTICS]
+    categorical = [Categorical(column, statistic) for column in categories for statistic in CATEGORY_STATISTICS]
+    return profile(events, [key], numeric + categorical)
+
+
 def profile(
     events: DataFrame,
     keys: Sequence[str],
@@ -91,149 +35,55 @@ def profile(
 ) -> DataFrame:
     """One row per value of `keys`, the first of which names the entity, with one column per output.
 
-    Nulls are skipped. Without values, counts and sums are 0 and other statistics null. A table of
-    `entities` is joined, by `how`, while the rows are still compact; its columns come last.
+    Nulls are skipped. Without values, counts and sums are 0 and other statistics null.
+
+    A table of `entities` is joined while the rows are still compact, and its columns come last. With
+    an inner join, other entities are not even profiled; `how="left"` keeps them.
     """
-    keys, outputs = list(keys), list(dict.fromkeys(outputs))
+    outputs = list(dict.fromkeys(outputs))
     if unknown := [output.name for output in outputs if output.statistic not in _KNOWN_STATISTICS[type(output)]]:
         raise ValueError(f"unknown statistics: {', '.join(unknown)}")
     numeric = [output for output in outputs if isinstance(output, Numeric)]
-    types, by_type = dict(events.dtypes), defaultdict(list)
-    for output in outputs:
-        if not isinstance(output, Numeric):
-            by_type[f"_{types[output.column]}_columns"].append(output)
-
-    def summarise(rows: DataFrame, hot: bool) -> DataFrame:
-        # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
-        gathered = rows if hot else rows.repartition(*keys)
-        blocks = [_category_block(gathered, keys, alike, name) for name, alike in by_type.items()]
-        if numeric or not blocks:
-            blocks.append((_spread_numeric_block if hot else _numeric_block)(rows, keys, numeric))
-        return side_by_side(blocks, keys).selectExpr(*map(quoted, [*keys, *by_type, *(n.name for n in numeric)]))
+    summaries = _summaries(events, [output for output in outputs if not isinstance(output, Numeric)])
 
-    events = events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    if by_type or any(output.statistic == "median" for output in numeric):
-        summaries = by_key_size(events, keys[0], partial(summarise, hot=False), partial(summarise, hot=True))
-    else:
-        summaries = summarise(events, hot=True)
+    wanted = entities.select(keys[0]) if entities is not None and how == "inner" else None
+    compact = _compact_profile(events, list(keys), numeric, summaries, wanted)
+    carried = []
+    if entities is not None:
+        compact, carried = compact.join(entities, keys[0], how), entities.drop(keys[0]).columns
 
-    sources = {output: quoted(output.name) for output in numeric}
-    for name, alike in by_type.items():
-        sources |= _category_sources(alike, name)
-    columns = [*map(quoted, keys), *(f"{sources[output]} AS {quoted(output.name)}" for output in outputs)]
-    if entities is None:
-        return summaries.selectExpr(*columns)
-    carried = (quoted(name) for name in entities.columns if name not in keys)
-    return summaries.join(entities, keys, how).selectExpr(*columns, *carried)
+    sources = {output: summary.read(output) for summary in summaries for output in summary.outputs}
+    columns = (f"{sources.get(output, quoted(output.name))} AS {quoted(output.name)}" for output in outputs)
+    return compact.selectExpr(*map(quoted, keys), *columns, *map(quoted, carried))
 
 
-def describe(events: DataFrame, key: str, measures: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
-    """Every numeric statistic of `measures` and every categorical one of `categories`, per `key`."""
-    numeric = [Numeric(column, statistic) for column in measures for statistic in NUMERIC_STATISTICS]
-    categorical = [Categorical(column, statistic) for column in categories for statistic in CATEGORY_STATISTICS]
-    return profile(events, [key], numeric + categorical)
+def _summaries(events: DataFrame, outputs: list[Categorical | Cell]) -> list[CategorySummary]:
+    types, by_type = dict(events.dtypes), defaultdict(list)
+    for output in outputs:
+        by_type[types[output.column]].append(output)
+    return [CategorySummary(f"_categories_{n}", alike) for n, alike in enumerate(by_type.values())]
 
 
-def pivot_cells(domains: Mapping[str, Iterable[int | str]], measure: str) -> list[Cell]:
-    """The outputs that pivot `measure` by several columns at once, given the codes of each."""
-    return [
-        Cell(column, statistic, code, measure)
-        for column, codes in domains.items()
-        for statistic in CELL_STATISTICS
-        for code in codes
-    ]
+def _compact_profile(
+    events: DataFrame,
+    keys: list[str],
+    numeric: list[Numeric],
+    summaries: list[CategorySummary],
+    wanted: DataFrame | None,
+) -> DataFrame:
+    """One row per key with the numeric outputs and the category summaries."""
+    needs_measures = numeric or not summaries
 
+    def short_histories(rows: DataFrame) -> DataFrame:
+        # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
+        blocks = [summary.build(rows.repartition(*keys), keys) for summary in summaries]
+        return side_by_side([*blocks, measure_short_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
 
-def sparse_cells(events: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per key, column (by its place, as `SLOT`) and non-null `code` that occur together.
+    def any_histories(rows: DataFrame) -> DataFrame:
+        blocks = [summary.build(rows, keys) for summary in summaries]
+        return side_by_side([*blocks, measure_any_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
 
-    It has `row_count`, and `M_count` and `M_mean` for each measure M; the mean of no values is 0.
-    """
-    count = partial(_cells, keys=keys, columns=columns, measures=measures)
-    cells = by_key_size(events, keys[0], ordinary=lambda rows: count(rows.repartition(keys[0])), hot=count)
-    return cells.where("code IS NOT NULL")
-
-
-def _cells(events: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    aggregates = [F.count("*").alias("row_count")]
-    for measure in measures:
-        aggregates.append(F.count(measure).alias(f"{measure}_count"))
-        aggregates.append(F.coalesce(F.avg(measure), F.lit(0.0)).alias(f"{measure}_mean"))
-    return to_slots(events, [*keys, *measures], columns, "code").groupBy(*keys, SLOT, "code").agg(*aggregates)
-
-
-def _mergeable_aggregates(outputs: list[Numeric]) -> list[str]:
-    return [
-        _MERGEABLE[output.statistic].format(x=quoted(output.column), zero=quoted(output.zero_column or output.column))
-        + f" AS {quoted(output.name)}"
-        for output in outputs
-        if output.statistic in _MERGEABLE
-    ]
-
-
-def _numeric_block(events: DataFrame, keys: list[str], outputs: list[Numeric]) -> DataFrame:
-    """Numeric statistics of entities that are known to be short enough to sort in memory."""
-    medians = [output for output in outputs if output.statistic == "median"]
-    lists = [f"sort_array(collect_list(double({quoted(m.column)}))) AS _sorted_{n}" for n, m in enumerate(medians)]
-    middles = [
-        f"get(_sorted_{n}, int((size(_sorted_{n}) - 1) / 2)) / 2 + get(_sorted_{n}, int(size(_sorted_{n}) / 2)) / 2"
-        f" AS {quoted(median.name)}"
-        for n, median in enumerate(medians)
-    ]
-    return events.groupBy(*keys).agg(*map(F.expr, _mergeable_aggregates(outputs) + lists)).selectExpr("*", *middles)
-
-
-def _spread_numeric_block(events: DataFrame, keys: list[str], outputs: list[Numeric]) -> DataFrame:
-    """Numeric statistics of entities of any size."""
-    block = events.groupBy(*keys).agg(F.count("*").alias("_rows"), *map(F.expr, _mergeable_aggregates(outputs)))
-    medians = [output for output in outputs if output.statistic == "median"]
-    if not medians:
-        return block
-    values = to_slots(events, keys, [median.column for median in medians], "_value").where("_value IS NOT NULL")
-    frequencies = values.groupBy(*keys, SLOT, F.expr("double(_value) AS _value")).agg(F.count("*").alias("_n"))
-    counted = running_totals(materialize(frequencies), [*keys, SLOT], "_value", ["_n"])
-    # The middle values are those with at most half of the rows below them and at most half above.
-    middle = counted.where("2 * (_n_through - _n) <= _n_total AND 2 * _n_through >= _n_total")
-    found = middle.groupBy(*keys, SLOT).agg(F.expr("min(_value) / 2 + max(_value) / 2 AS _median"))
-    return block.join(from_slots(found, keys, "_median", [median.name for median in medians]), keys, "left")
-
-
-def _category_block(events: DataFrame, keys: list[str], outputs: list[Categorical | Cell], name: str) -> DataFrame:
-    """Per entity, the map `name` from each category column's place to its summary. The columns share a type.
-
-    Statistics and pivot cells come from one frequency table, and a summary keeps only the requested cells.
-    """
-    columns = list(dict.fromkeys(output.column for output in outputs))
-    cells = [output for output in outputs if isinstance(output, Cell)]
-    summary = [
-        "count(code) AS variety",
-        "sum(IF(code IS NULL, 0, row_count)) AS filled",
-        "min(IF(code IS NULL, NULL, struct(-row_count AS rarity, code))) AS commonest",
-    ]
-    if cells:
-        codes = defaultdict(set)
-        for cell in cells:
-            codes[columns.index(cell.column)].add(literal(cell.code))
-        cases = " ".join(f"WHEN {slot} THEN code IN ({', '.join(sorted(wanted))})" for slot, wanted in codes.items())
-        values = ", ".join(dict.fromkeys(quoted(f"{cell.measure}_{cell.statistic}") for cell in cells))
-        entry = f"IF(CASE {SLOT} {cases} END, struct(code, struct({values})), NULL)"
-        summary.append(f"map_from_entries(collect_list({entry})) AS cells")
-
-    frequencies = _cells(events, keys, columns, list(dict.fromkeys(cell.measure for cell in cells)))
-    per_column = frequencies.groupBy(*keys, SLOT).agg(F.expr(f"struct({', '.join(summary)}) AS _summary"))
-    summaries = F.map_from_entries(F.collect_list(F.struct(SLOT, "_summary")))
-    return per_column.groupBy(*keys).agg(summaries.alias(name))
-
-
-def _category_sources(outputs: list[Categorical | Cell], name: str) -> dict[Output, str]:
-    """The SQL that reads each output from the map that `_category_block` built for the same arguments."""
-    columns = list(dict.fromkeys(output.column for output in outputs))
-
-    def source(output: Categorical | Cell) -> str:
-        summary = f"{quoted(name)}[{columns.index(output.column)}]"
-        if isinstance(output, Categorical):
-            return _FROM_SUMMARY[output.statistic].format(s=summary)
-        value = quoted(f"{output.measure}_{output.statistic}")
-        return f"coalesce({summary}.cells[{literal(output.code)}].{value}, 0)"
-
-    return {output: source(output) for output in outputs}
+    events = events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    if summaries or any(output.statistic == "median" for output in numeric):
+        return by_key_size(events, keys[0], ordinary=short_histories, hot=any_histories, per_key=wanted)
+    return any_histories(events)

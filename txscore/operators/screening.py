@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.functions.arrays import lookup
 from txscore.layout import CARDINALITIES, KEY
+from txscore.operators.categories import CELL_STATISTICS, sparse_cells
 from txscore.operators.features import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
@@ -17,9 +18,7 @@ from txscore.operators.features import (
 )
 from txscore.operators.labels import class_sizes
 from txscore.operators.metrics import class_counts, roc_auc_of_counts
-from txscore.operators.profiles import CELL_STATISTICS, sparse_cells
 from txscore.operators.reshape import SLOT, to_slots
-from txscore.operators.skew import join_per_key
 from txscore.runtime import materialize
 from txscore.sources.tables import constant_table
 
@@ -34,10 +33,9 @@ def single_feature_aucs(
     names = list(feature_catalogue(cardinalities))
     dense = [output.name for output in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)]
     labels = labels.select(KEY, "flag")
-    history = join_per_key(transactions, labels, KEY)
-
-    profiles = materialize(application_features(history, dense).join(labels, KEY))
-    values = to_slots(profiles, ["flag"], dense, "score").unionByName(_filled_cells(history, names, cardinalities))
+    profiles = materialize(application_features(transactions, dense, applications=labels))
+    values = to_slots(profiles, ["flag"], dense, "score")
+    values = values.unionByName(_filled_cells(transactions, labels, names, cardinalities))
     counts = materialize(class_counts(values, [SLOT]))
 
     catalogue = constant_table(transactions.sparkSession, enumerate(names), f"{SLOT} int, feature string")
@@ -49,9 +47,11 @@ def single_feature_aucs(
     return catalogue.join(measured, SLOT, "left").drop(SLOT).fillna(0, ["applications", "defaults"])
 
 
-def _filled_cells(history: DataFrame, names: list[str], cardinalities: Mapping[str, int]) -> DataFrame:
+def _filled_cells(
+    transactions: DataFrame, labels: DataFrame, names: list[str], cardinalities: Mapping[str, int]
+) -> DataFrame:
     """The pivot cells that hold an amount, as `flag`, `score` and the feature's place in `names`."""
-    cells = sparse_cells(with_amounts(history), [KEY, "flag"], PIVOTED_CODES, ["amnt"])
+    cells = sparse_cells(with_amounts(transactions), KEY, PIVOTED_CODES, ["amnt"], labels)
     column = F.col(SLOT)
     highest = lookup((cardinalities[name] for name in PIVOTED_CODES), "int", column)
     entries = []

@@ -64,9 +64,16 @@ def event_lists(
     return collected.selectExpr(quoted(key), "sequence_length", *lists)
 
 
-def build_sequences(transactions: DataFrame, encoding: Encoding) -> DataFrame:
-    """One row per `app_id` with `sequence_length` and `sequences`: one list of codes per feature, oldest first."""
-    return extend_sequences(None, transactions, encoding).drop("step_order")
+def build_sequences(transactions: DataFrame, encoding: Encoding, applications: DataFrame | None = None) -> DataFrame:
+    """One row per `app_id` with `sequence_length` and `sequences`: one list of codes per feature, oldest first.
+
+    Given `applications`, only their sequences are built, and their columns are added.
+    """
+    steps = _encoded_steps(transactions, encoding)
+    if applications is None:
+        return _assemble(steps, encoding).drop("step_order")
+    # This is an inner join because Spark would push a semi join down to the hot keys, before they are trimmed.
+    return _assemble(steps.join(applications.select(KEY), KEY), encoding).drop("step_order").join(applications, KEY)
 
 
 def extend_sequences(stored: DataFrame | None, transactions: DataFrame, encoding: Encoding) -> DataFrame:
@@ -75,17 +82,12 @@ def extend_sequences(stored: DataFrame | None, transactions: DataFrame, encoding
     The result also has `step_order`, the place of every step in its history. With it a late row can be
     slotted in without going back to the log, and the outcome equals a rebuild.
     """
-    features, keep = encoding.features, encoding.max_length
-    steps = encoding.encode(_trim_hot_keys(transactions, KEY, ORDER, keep)).select(KEY, *ORDER, *features)
+    steps = _encoded_steps(transactions, encoding)
     if stored is not None:
-        codes = (f"sequences[{n}][_step] AS {quoted(name)}" for n, name in enumerate(features))
+        codes = (f"sequences[{n}][_step] AS {quoted(name)}" for n, name in enumerate(encoding.features))
         unpacked = stored.selectExpr(KEY, "sequences", "posexplode(step_order) AS (_step, _order)")
         steps = steps.unionByName(unpacked.selectExpr(KEY, "_order.*", *codes))
-    collected = _collect(steps, KEY, ORDER, features, keep)
-    step_order = F.arrays_zip(*(F.col("_events")[name].alias(name) for name in ORDER))
-    return collected.select(
-        KEY, "sequence_length", transpose("_events", features).alias("sequences"), step_order.alias("step_order")
-    )
+    return _assemble(steps, encoding)
 
 
 def pad_sequences(sequences: DataFrame, length_map: Mapping[int, int]) -> DataFrame:
@@ -94,9 +96,9 @@ def pad_sequences(sequences: DataFrame, length_map: Mapping[int, int]) -> DataFr
     return sized.withColumn("sequences", pad_right("sequences", F.col("padded_length")))
 
 
-def padded_sequences(transactions: DataFrame, release: Release) -> DataFrame:
-    """The sequences of a log, encoded and padded for a release's networks."""
-    return pad_sequences(build_sequences(transactions, Encoding.of(release)), release.length_map)
+def padded_sequences(transactions: DataFrame, release: Release, applications: DataFrame | None = None) -> DataFrame:
+    """`build_sequences`, encoded and padded for a release's networks."""
+    return pad_sequences(build_sequences(transactions, Encoding.of(release), applications), release.length_map)
 
 
 def sequence_store(spark: SparkSession, path: str) -> Table:
@@ -119,6 +121,20 @@ def history_sizes(transactions: DataFrame, max_length: int = MAX_SEQUENCE_LENGTH
     )
 
 
+def _encoded_steps(transactions: DataFrame, encoding: Encoding) -> DataFrame:
+    trimmed = _trim_hot_keys(transactions, KEY, ORDER, encoding.max_length)
+    return encoding.encode(trimmed).select(KEY, *ORDER, *encoding.features)
+
+
+def _assemble(steps: DataFrame, encoding: Encoding) -> DataFrame:
+    return _collect(steps, KEY, ORDER, encoding.features, encoding.max_length).select(
+        KEY,
+        "sequence_length",
+        transpose("_events", encoding.features).alias("sequences"),
+        F.arrays_zip(*(F.col("_events")[name].alias(name) for name in ORDER)).alias("step_order"),
+    )
+
+
 def _latest(events: DataFrame, partition: Sequence[str], order: Sequence[str], keep: int) -> DataFrame:
     newest_first = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
     return events.withColumn("_recency", F.row_number().over(newest_first)).where(F.col("_recency") <= keep)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txscore.operators.reshape import stack_by_name
 from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, fits_broadcast, materialize, size_limit
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -23,20 +24,23 @@ def hot_keys(rows: DataFrame, key: str) -> tuple[list, bool]:
     return [row[0] for row in found[:most]], len(found) <= most
 
 
-def by_key_size(rows: DataFrame, key: str, ordinary: Transform, hot: Transform) -> DataFrame:
+def by_key_size(
+    rows: DataFrame, key: str, ordinary: Transform, hot: Transform, per_key: DataFrame | None = None
+) -> DataFrame:
     """Apply `ordinary` to the keys that fit one task and `hot` to the others, and stack the results.
 
     The two must give the same result; `ordinary` may bring a key's rows together and `hot` may not.
     With too many hot keys to list, all rows take the `hot` plan. Rows without a key are left out.
+
+    Given `per_key`, the rows are first joined to it as in `join_per_key`. If that takes a shuffle,
+    `ordinary` gets its rows already partitioned by the key.
     """
     rows = rows.where(F.isnotnull(key))
     keys, complete = hot_keys(rows, key)
+    parts = _split(rows, key, keys, per_key)
     if not complete:
-        return hot(rows)
-    if not keys:
-        return ordinary(rows)
-    is_hot = F.col(key).isin(keys)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return hot(stack_by_name(parts))
+    return stack_by_name([plan(part) for plan, part in zip((ordinary, hot), parts)])
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
@@ -49,8 +53,15 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), key)
     keys, _ = hot_keys(rows, key)
-    if not keys:
-        return rows.join(per_key, key)
+    return stack_by_name(_split(rows, key, keys, per_key))
+
+
+def _split(rows: DataFrame, key: str, keys: list, per_key: DataFrame | None) -> list[DataFrame]:
+    """The rows of all other keys, then those of the hot `keys` if there are any; each joined to `per_key`."""
     is_hot = F.col(key).isin(keys)
-    in_place = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key)
-    return rows.where(~is_hot).join(per_key, key).unionByName(in_place)
+    parts = [rows.where(~is_hot), rows.where(is_hot)] if keys else [rows]
+    if per_key is None:
+        return parts
+    how = "left_semi" if per_key.columns == [key] else "inner"
+    partners = (per_key, F.broadcast(per_key.where(is_hot)))
+    return [part.join(partner, key, how) for part, partner in zip(parts, partners)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from txscore.functions.arrays import lookup
 from txscore.functions.numeric import decode_amount, finite
 from txscore.layout import CARDINALITIES, KEY
+from txscore.operators.categories import pivot_cells, sparse_cells
 from txscore.operators.features import (
     CATEGORICAL_FEATURES,
     LEGACY_FEATURES,
@@ -19,7 +20,7 @@ from txscore.operators.features import (
     with_legacy_labels,
 )
 from txscore.operators.pivots import pivot, pivots_per_part
-from txscore.operators.profiles import describe, pivot_cells, profile, sparse_cells
+from txscore.operators.profiles import describe, profile
 from txscore.operators.reshape import SLOT, slot_name, stack_by_name, to_slots
 from txscore.operators.spending import recent_spending
 from txscore.operators.upserts import refresh_features, split_last_chunk
@@ -105,7 +106,7 @@ def amount_pivot_wide(spark: SparkSession, data: str) -> DataFrame:
 
 def amount_cells_long(spark: SparkSession, data: str) -> DataFrame:
     """The amount's count and mean per application and code, as a sparse table that needs no fixed code range."""
-    cells = sparse_cells(_amounts(spark, data), [KEY], PIVOTED_CODES, ["amnt"])
+    cells = sparse_cells(_amounts(spark, data), KEY, PIVOTED_CODES, ["amnt"])
     return cells.withColumn(SLOT, slot_name(PIVOTED_CODES)).withColumnRenamed(SLOT, "feature")
 
 

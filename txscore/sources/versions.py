@@ -142,8 +142,6 @@ class Table(VersionedFolder):
         return [reader.parquet(f"{self.path}/{name}").select(*schema.names) for name in self._folders(version)]
 
     def _newest(self, updates: list[DataFrame]) -> DataFrame:
-        if len(updates) == 1:
-            return updates[0]
         stacked = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(updates)))
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
         return stacked.withColumn("_place", place).where("_place = 1").drop("_age", "_place")
