@@ -46,6 +46,15 @@ def test_sequences_shuffle_the_log_once(spark, small, plan_of, transactions):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_choosing_among_many_applications_adds_no_shuffle_of_the_log(spark, small, plan_of, transactions):
+    applications = read_table(spark, small, "applications")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        sequences = padded_sequences(transactions, Release(spark, small), applications)
+        features = application_features(transactions, ["mcc_most_pop"], applications=applications)
+        for plan in map(plan_of, (sequences, features)):
+            assert plan.count("Exchange") == plan.count("FileScan") == 3
+
+
 def test_a_hot_key_is_cut_down_before_its_first_shuffle(spark, plan_of, transactions):
     with changed_settings(spark, {HOT_KEY_ROWS: 500}):
         plan = plan_of(last_events(transactions, KEY, ORDER))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_sql
@@ -51,3 +52,16 @@ def test_rescoring_ends_at_the_score_of_the_whole_history(spark, messy, tmp_path
         FROM (SELECT app_id, count(*) AS row_count FROM card_transactions JOIN applications USING (app_id) GROUP BY ALL)
         JOIN length_buckets ON sequence_length = least(row_count, 750)"""
     assert_same_rows(found.drop("score"), run_sql(messy, sizes))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, monkeypatch):
+    def stop_and_record(query):
+        progress.extend(query.recentProgress)
+        stop(query)
+
+    stop, progress = StreamingQuery.stop, []
+    monkeypatch.setattr(StreamingQuery, "stop", stop_and_record)
+    copies = made_up.table("card_transactions", [{"app_id": 1, "transaction_number": 1, "file_no": 0}] * 30_000)
+    data = made_up.write_folder(tmp_path, {"card_transactions": copies})
+    assert streams.stream_transactions_load(spark, data).collect() == [(1, 1, 1, 0.0)]
+    assert progress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10

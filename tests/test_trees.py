@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from txscore.layout import KEY, TREE_SCORES
-from txscore.models.tree_training import BoostingSettings, fit_trees, out_of_fold_scores
+from txscore.models.tree_training import BoostingSettings, fit_trees, most_important, out_of_fold_scores
 from txscore.models.trees import input_importance, score_trees
 from txscore.plans.training import feature_allow_list_fit, tree_model_cross_validation, tree_model_fit
 from txscore.sources.release import Release, ReleaseError, Split, Tree, TreeModel
@@ -69,15 +69,20 @@ def test_exported_trees_score_exactly_like_the_fitted_ones(planted, monkeypatch)
 
     fit, expected = GBTClassifier.fit, []
     monkeypatch.setattr(GBTClassifier, "fit", fit_and_score)
-    model, importance = fit_trees(planted, ["kind", "x", "constant"], ["kind"], FEW_TREES)
+    model = fit_trees(planted, ["kind", "x", "constant"], ["kind"], FEW_TREES)
     scored = score_trees(planted, {"score": model}, keep=["flag"]).toPandas()
     assert scored.score.tolist() == pytest.approx(expected, abs=1e-12)
     assert brute_force.pair_auc(scored.flag, scored.score) == 1
+
+
+def test_a_constant_input_has_no_importance(planted):
+    importance = most_important(planted, ["constant", "kind", "x"], 3, FEW_TREES)
+    assert list(importance) == ["kind", "x", "constant"]
     assert importance["constant"] == 0 and sum(importance.values()) == pytest.approx(1)
 
 
 def test_training_on_one_class_still_gives_probabilities(planted):
-    model = fit_trees(planted.where("flag = 0"), ["x"], [], FEW_TREES).model
+    model = fit_trees(planted.where("flag = 0"), ["x"], [], FEW_TREES)
     assert 0 < score_trees(planted, {"score": model}).first().score < 0.5
 
 

@@ -6,14 +6,13 @@ ever holds sequences of one length, which makes a score independent of its batch
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.functions.arrays import lookup
 from txscore.functions.numeric import valid_code
 from txscore.functions.sql import number_array, quoted
 from txscore.layout import KEY, SCORING_BATCH_SIZE
@@ -136,16 +135,11 @@ def equal_length_batches(parts: Iterable[pa.RecordBatch], size: int = SCORING_BA
 
 
 def _spread(sequences: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Deal stored sequences into tasks with equally many steps, each holding as few lengths as possible.
+    """Give every task an equal share of each length bucket of stored sequences, sorted by length.
 
-    The network costs far more than this shuffle. Laid end to end, the buckets are cut into equal
-    stretches, and a hash of the id places a sequence within its bucket.
+    The network costs far more than this shuffle, and without it one task could get all the long sequences.
     """
-    steps = dict(sequences.groupBy("padded_length").agg(F.sum("padded_length")).collect())
-    total = max(sum(steps.values()), 1)
-    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(total / MAX_TASK_STEPS))
-    widths = [steps.get(length, 0) * tasks / total for length in range(max(steps, default=0) + 1)]
-    length, fraction = F.col("padded_length"), F.pmod(F.xxhash64(KEY), F.lit(2**40)) / 2**40
-    task = lookup(accumulate(widths, initial=0), "double", length) + fraction * lookup(widths, "double", length)
+    steps = sequences.agg(F.sum("padded_length")).first()[0] or 0
+    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(steps / MAX_TASK_STEPS))
     needed = sequences.select(*dict.fromkeys([KEY, *columns, "padded_length", "sequences"]))
-    return needed.repartitionById(tasks, task.cast("int")).sortWithinPartitions("padded_length", KEY)
+    return needed.repartition(tasks, KEY).sortWithinPartitions("padded_length", KEY)

@@ -12,7 +12,11 @@ from txscore.functions.sql import literal, quoted
 from txscore.operators.reshape import SLOT, to_slots
 from txscore.operators.skew import by_key_size
 
-# Statistics of a category column, read from its summary {s}.
+# The summary of a category column's frequencies, and the statistics that are read from such a summary {s}.
+_SUMMARY = """struct(
+    count(code) AS variety,
+    sum(IF(code IS NULL, 0, row_count)) AS filled,
+    min(IF(code IS NULL, NULL, struct(-row_count AS rarity, code))) AS commonest)"""
 _FROM_SUMMARY = {
     "nunique": "{s}.variety",
     "most_pop": "{s}.commonest.code",
@@ -45,6 +49,11 @@ class Cell(NamedTuple):
     def name(self) -> str:
         return f"{self.statistic}_{self.column}_{self.code}"
 
+    @property
+    def value(self) -> str:
+        """The column of `sparse_cells` that holds it."""
+        return f"{self.measure}_{self.statistic}"
+
 
 def pivot_cells(domains: Mapping[str, Sequence[int | str]], measure: str) -> list[Cell]:
     """The outputs that pivot `measure` by several columns at once, given the codes of each."""
@@ -71,10 +80,10 @@ def sparse_cells(
 
 
 class CategorySummary:
-    """A compact column from which outputs over category columns of one data type can be read.
+    """A few compact columns from which outputs over category columns of one data type can be read.
 
-    It maps each column's place to its variety, its commonest code and just the requested pivot cells,
-    so its size does not depend on the length of a history.
+    Each is a map from a category column's place: one to its variety and commonest code, the others to
+    just the requested pivot cells. So their size does not depend on the length of a history.
     """
 
     def __init__(self, name: str, outputs: Iterable[Categorical | Cell]):
@@ -84,42 +93,36 @@ class CategorySummary:
         self.cells = [output for output in self.outputs if isinstance(output, Cell)]
 
     def build(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per key with this column."""
-        fields = [
-            "count(code) AS variety",
-            "sum(IF(code IS NULL, 0, row_count)) AS filled",
-            "min(IF(code IS NULL, NULL, struct(-row_count AS rarity, code))) AS commonest",
-        ]
-        if self.cells:
-            fields.append(f"map_from_entries(collect_list({self._requested_cell()})) AS cells")
+        """One row per key with these columns."""
+        parts = {self.name: _SUMMARY}
+        values = list(dict.fromkeys(cell.value for cell in self.cells))
+        entries = f"collect_list(IF({self._is_requested()}, struct(code, {', '.join(map(quoted, values))}), NULL))"
+        # Cells get plain maps of their own: the optimizer compares every two struct field reads of a projection.
+        for value in values:
+            parts[f"{self.name}_{value}"] = f"map_from_arrays({entries}.code, {entries}.{quoted(value)})"
         measures = list(dict.fromkeys(cell.measure for cell in self.cells))
         return (
             _frequencies(events, keys, self.columns, measures)
             .groupBy(*keys, SLOT)
-            .agg(F.expr(f"struct({', '.join(fields)}) AS _summary"))
+            .agg(*(F.expr(part).alias(name) for name, part in parts.items()))
             .groupBy(*keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct(SLOT, "_summary"))).alias(self.name))
+            .agg(*(F.map_from_entries(F.collect_list(F.struct(SLOT, name))).alias(name) for name in parts))
         )
 
     def read(self, output: Categorical | Cell) -> str:
-        """The SQL that reads one of the outputs from this column."""
-        summary = f"{quoted(self.name)}[{self.columns.index(output.column)}]"
+        """The SQL that reads one of the outputs from these columns."""
+        place = self.columns.index(output.column)
         if isinstance(output, Categorical):
-            return _FROM_SUMMARY[output.statistic].format(s=summary)
-        return f"coalesce({summary}.cells[{literal(output.code)}].{_value_of(output)}, 0)"
+            return _FROM_SUMMARY[output.statistic].format(s=f"{quoted(self.name)}[{place}]")
+        return f"coalesce({quoted(f'{self.name}_{output.value}')}[{place}][{literal(output.code)}], 0)"
 
-    def _requested_cell(self) -> str:
-        """SQL for a row of frequencies as a map entry, or null if no output asks for its code."""
+    def _is_requested(self) -> str:
+        """SQL for whether an output asks for the code in a row of frequencies."""
         codes = defaultdict(set)
         for cell in self.cells:
             codes[self.columns.index(cell.column)].add(literal(cell.code))
         cases = " ".join(f"WHEN {slot} THEN code IN ({', '.join(sorted(wanted))})" for slot, wanted in codes.items())
-        values = ", ".join(dict.fromkeys(map(_value_of, self.cells)))
-        return f"IF(CASE {SLOT} {cases} END, struct(code, struct({values})), NULL)"
-
-
-def _value_of(cell: Cell) -> str:
-    return quoted(f"{cell.measure}_{cell.statistic}")
+        return f"CASE {SLOT} {cases} END"
 
 
 def _frequencies(events: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -62,6 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_wide(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for hundreds of columns: a checkpoint is slow to plan and is always read whole."""
+    path = output_folder(rows.sparkSession, None, "wide-table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a stored table of a few narrow columns is small enough to copy to every executor."""
     return rows.count() <= size_limit(rows.sparkSession, BROADCAST_ROWS)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from txscore.runtime import concurrently
 from txscore.sources import files
 from txscore.sources.schemas import SCHEMAS
 from txscore.sources.tables import constant_table, table_path
@@ -142,16 +143,15 @@ class Release:
         return {name: found[name] for name in names}
 
 
-def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write tables by name into a new folder."""
-    for name, rows in tables.items():
-        rows.write.parquet(table_path(folder, name))
+    concurrently(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
 
 
 def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> Release:
     """Publish some tables of a release together as the next version of `folder`, and open them from there."""
     with VersionedFolder(spark, folder).publishing() as path:
-        write_tables(path, tables)
+        write_tables(spark, path, tables)
     return Release(spark, path)
 
 

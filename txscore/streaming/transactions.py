@@ -1,8 +1,6 @@
 """Streams over arriving transactions: a table of their versions, and running spending profiles."""
 
-from collections.abc import Iterator
-
-import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +22,9 @@ def store_versions(transactions: DataFrame, folder: str, every: str | None = Non
     """
     spark = transactions.sparkSession
     marked = transactions.withColumn("_version", version_fingerprint())
-    versions = marked.mapInArrow(_drop_nearby_copies, marked.schema).dropDuplicates(VERSION_KEY).drop("_version")
+    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies would all hit one task.
+    thinned = marked.where(F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()(*VERSION_KEY))
+    versions = thinned.dropDuplicates(VERSION_KEY).drop("_version")
     path = f"{folder}/versions"
     run_stream(spark, versions.writeStream.format("parquet").option("path", path), folder, every)
     return spark.read.schema(versions.schema).parquet(path)
@@ -49,9 +49,7 @@ def keep_profiles(transactions: DataFrame, folder: str, every: str | None = None
     return profiles.read()
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `dropDuplicates` combines nothing before its shuffle, so a flood of copies would hit one task."""
-    for batch in batches:
-        keys = pa.table(batch.select(VERSION_KEY)).append_column("row", [np.arange(len(batch))])
-        firsts = keys.group_by(VERSION_KEY, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+def _first_in_batch(*keys: pa.Array) -> pa.Array:
+    """Which rows of an Arrow batch are the first with their keys."""
+    rows = pd.DataFrame({n: key.to_numpy(zero_copy_only=False) for n, key in enumerate(keys)})
+    return pa.array(~rows.duplicated())
