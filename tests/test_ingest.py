@@ -1,11 +1,15 @@
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 from txscore.layout import KEY
 from txscore.operators.upserts import TRANSACTION_KEY, Delivery, merge_transactions
-from txscore.plans import features_sql, ingest_sql
+from txscore.plans import features_sql, ingest_sql, sequences_sql
 from txscore.plans.features import feature_table_build, feature_table_refresh
-from txscore.plans.ingest import applications_upsert, loaded_transactions, transactions_load
+from txscore.plans.ingest import applications_upsert, loaded_transactions, transactions_load, transactions_upsert
+from txscore.plans.sequences import sequence_store_refresh
 from txscore.sources.lines import QUARANTINE_COLUMNS
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
@@ -44,10 +48,34 @@ def test_a_feature_refresh_writes_only_touched_applications_and_can_be_repeated(
     feature_table_refresh(spark, messy, str(tmp_path))
     again = feature_table_refresh(spark, messy, str(tmp_path))
     assert_same_rows(again, run_sql(messy, features_sql.FEATURE_TABLE_REFRESH))
-    written = Table(spark, f"{tmp_path}/features").written_by("chunk-9")
+    written = Table(spark, f"{tmp_path}/features").written_by("through-file-49")
     assert_same_rows(written.select(KEY), again.where("outcome != 'kept'").select(KEY))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (transactions_upsert, "current_transactions", ingest_sql.TRANSACTIONS_UPSERT),
+        (feature_table_refresh, "features", features_sql.FEATURE_TABLE_REFRESH),
+        (sequence_store_refresh, "sequences", sequences_sql.SEQUENCE_STORE_REFRESH),
+    ],
+    ids=["transactions", "features", "sequences"],
+)
+def test_a_later_run_takes_only_the_files_that_came_since(spark, messy, tmp_path, job, table, statement):
+    so_far = made_up.messy_tables()["card_transactions"].filter(pc.field("file_no") < 45)
+    job(spark, made_up.write_folder(tmp_path / "so far", {"card_transactions": so_far}, messy), str(tmp_path))
+    assert_same_rows(job(spark, messy, str(tmp_path)), run_sql(messy, statement))
+    assert Table(spark, f"{tmp_path}/{table}").changes() == [f"through-file-{file_no}" for file_no in (39, 44, 49)]
+
+
+def test_files_that_complete_a_chunk_are_not_merged_twice(spark, messy, tmp_path):
+    so_far = made_up.messy_tables()["card_transactions"].filter(pc.field("file_no") < 48)
+    partial_log = made_up.write_folder(tmp_path / "so far", {"card_transactions": so_far}, messy)
+    sequence_store_refresh(spark, partial_log, str(tmp_path))
+    found = sequence_store_refresh(spark, messy, str(tmp_path)).select(KEY, "sequences")
+    assert_same_rows(found, run_sql(messy, sequences_sql.SEQUENCE_STORE_REFRESH).select(found.columns))
+
+
 def test_the_wide_feature_table_has_the_allow_listed_columns_first(spark, small, tmp_path):
     selected = {row.feature for row in feature_table_build(spark, small, str(tmp_path)).collect()}
     listed = [name for name in dict.fromkeys(Release(spark, small).column_list("good_cols")) if name in selected]

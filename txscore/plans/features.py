@@ -23,7 +23,7 @@ from txscore.operators.pivots import pivot, pivots_per_part
 from txscore.operators.profiles import describe, profile
 from txscore.operators.reshape import SLOT, slot_name, stack_by_name, to_slots
 from txscore.operators.spending import recent_spending
-from txscore.operators.upserts import refresh_features, split_last_chunk
+from txscore.operators.upserts import refresh_features, split_new_files
 from txscore.runtime import output_folder
 from txscore.sources.release import Release
 from txscore.sources.tables import constant_table, read_table, table_path
@@ -51,16 +51,19 @@ def feature_table_build(spark: SparkSession, data: str, output: str | None = Non
 
 
 def feature_table_refresh(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Store features from the earlier files, then refresh only the applications in the newest chunk."""
+    """Bring stored features up to date, rebuilding only the applications that new files touch.
+
+    The first run stores the earlier files and takes the last chunk as new; later ones take the files that came since.
+    """
     output = output_folder(spark, output, "feature-refresh")
     transactions = read_table(spark, data, "card_transactions")
-    earlier, newest = split_last_chunk(transactions)
     table = Table(spark, f"{output}/features", key=[KEY])
+    earlier, newest = split_new_files(transactions, table)
     if not table.has(earlier.label):
         table.replace(application_features(earlier.rows, REFRESHED), earlier.label)
     refresh_features(table, newest, transactions, REFRESHED)
 
-    known = table.written_by(earlier.label).select(KEY, F.lit("updated").alias("outcome"))
+    known = table.read(as_of=earlier.label).select(KEY, F.lit("updated").alias("outcome"))
     touched = table.written_by(newest.label).select(KEY).join(known, KEY, "left").fillna({"outcome": "inserted"})
     return table.read().join(touched, KEY, "left").fillna({"outcome": "kept"}).select(KEY, "outcome", *REFRESHED)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txscore.layout import KEY
 from txscore.operators.quality import coverage, history_checks, with_verdict
-from txscore.operators.upserts import TRANSACTION_KEY, merge_applications, merge_transactions, split_last_chunk
+from txscore.operators.upserts import TRANSACTION_KEY, merge_applications, merge_transactions, split_new_files
 from txscore.runtime import concurrently, output_folder
 from txscore.sources.lines import accepted_lines, parse_application_lines, rejected_lines
 from txscore.sources.release import Release
@@ -58,11 +58,15 @@ def applications_upsert(spark: SparkSession, data: str, output: str | None = Non
 
 
 def transactions_upsert(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Store the current version of every earlier transaction, then merge the newest chunk of files into it."""
+    """Keep one current version of every transaction as late, resent and corrected rows arrive.
+
+    The first run stores the earlier files and merges in the last chunk; later ones merge the files that came since.
+    """
     output = output_folder(spark, output, "transactions-upsert")
     table = Table(spark, f"{output}/current_transactions", key=TRANSACTION_KEY)
-    for delivery in split_last_chunk(read_table(spark, data, "card_transactions")):
-        merge_transactions(table, delivery)
+    for delivery in split_new_files(read_table(spark, data, "card_transactions"), table):
+        if not table.has(delivery.label):
+            merge_transactions(table, delivery)
     return table.read()
 
 

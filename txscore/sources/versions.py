@@ -52,11 +52,11 @@ class VersionedFolder:
                 return Version(attempt[0], path, json.loads(files.read_text(self.spark, f"{path}/{MARKER}")))
         return None
 
-    def current(self) -> Version:
-        """The newest published version, which must exist."""
-        version = self.latest()
+    def current(self, change: str | None = None) -> Version:
+        """`latest`, for a version that must exist."""
+        version = self.latest(change)
         if version is None:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
+            raise FileNotFoundError(f"{self.path} has no published version" + (f" labelled {change}" if change else ""))
         return version
 
     def has(self, change: str) -> bool:
@@ -86,9 +86,9 @@ class Table(VersionedFolder):
         self.key = list(key)
         self.partition_by = list(partition_by)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        version = self.current()
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The current rows, or the rows just after the write labelled `as_of`. Later writes do not affect them."""
+        version = self.current(as_of)
         base, *updates = self._scan(version)
         if not updates:
             return base
@@ -102,14 +102,20 @@ class Table(VersionedFolder):
 
     def written_by(self, change: str) -> DataFrame:
         """The rows that the write labelled `change` brought."""
-        version = self.latest(change)
-        if version is None:
-            raise FileNotFoundError(f"{change} has not been published in {self.path}")
-        return self._scan(version)[-1]
+        return self._scan(self.current(change))[-1]
+
+    def changes(self) -> list[str]:
+        """The labels of the writes that make up the current rows, oldest first."""
+        version = self.latest()
+        return version.details["changes"] if version else []
+
+    def has(self, change: str) -> bool:
+        """Whether the write labelled `change` is part of the current rows. Replacing the table forgets earlier ones."""
+        return change in self.changes()
 
     def replace(self, rows: DataFrame, change: str | None = None) -> "Table":
         """Make `rows` the whole table."""
-        return self._publish(rows, [], change)
+        return self._publish(rows, change, earlier=[], changes=[])
 
     def upsert(self, rows: DataFrame, change: str | None = None) -> "Table":
         """Add `rows`, one per key, in place of the stored rows with those keys."""
@@ -119,16 +125,18 @@ class Table(VersionedFolder):
         if version is None:
             return self.replace(rows, change)
         base, *updates = self._scan(version)
+        changes = version.details["changes"]
         if len(updates) >= MAX_UPDATE_FOLDERS:
-            version = self._publish(self._newest(updates), self._folders(version)[:1], None).current()
-        return self._publish(rows.select(*base.columns), self._folders(version), change)
+            version = self._publish(self._newest(updates), None, self._folders(version)[:1], changes).current()
+        return self._publish(rows.select(*base.columns), change, self._folders(version), changes)
 
     def compact(self) -> "Table":
         """Rewrite the table as one folder, so that reading it needs no join."""
-        return self.replace(self.read())
+        return self._publish(self.read(), None, earlier=[], changes=self.changes())
 
-    def _publish(self, rows: DataFrame, earlier: list[str], change: str | None) -> "Table":
-        with self.publishing(change, earlier=earlier, schema=rows.schema.jsonValue()) as path:
+    def _publish(self, rows: DataFrame, change: str | None, earlier: list[str], changes: list[str]) -> "Table":
+        changes = [*changes, change] if change else changes
+        with self.publishing(change, earlier=earlier, changes=changes, schema=rows.schema.jsonValue()) as path:
             rows.write.partitionBy(*self.partition_by).parquet(path)
         return self
 
