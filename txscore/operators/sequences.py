@@ -47,9 +47,12 @@ class Encoding:
 
 def last_events(events: DataFrame, key: str, order: Sequence[str], keep: int = MAX_SEQUENCE_LENGTH) -> DataFrame:
     """Each key's last `keep` rows by `order`, numbered as `step` from 1, oldest first."""
-    latest = _latest(_trim_hot_keys(events, key, order, keep).repartition(key), [key], order, keep)
-    step = F.count("*").over(Window.partitionBy(key)) - F.col("_recency") + 1
-    return latest.select(key, step.cast("int").alias("step"), *(name for name in events.columns if name != key))
+    return _number_steps(_trim_hot_keys(events, key, order, keep), key, order, keep)
+
+
+def sequence_steps(transactions: DataFrame, encoding: Encoding) -> DataFrame:
+    """The unpadded sequences as one row per `app_id` and `step`, with a column of codes per feature."""
+    return _number_steps(_encoded_steps(transactions, encoding), KEY, ORDER, encoding.max_length)
 
 
 def event_lists(
@@ -135,6 +138,13 @@ def _assemble(steps: DataFrame, encoding: Encoding) -> DataFrame:
     )
 
 
+def _number_steps(events: DataFrame, key: str, order: Sequence[str], keep: int) -> DataFrame:
+    """Each key's last rows with their `step`. Hot keys must have been trimmed."""
+    latest = _latest(events.repartition(key), [key], order, keep)
+    step = F.count("*").over(Window.partitionBy(key)) - F.col("_recency") + 1
+    return latest.select(key, step.cast("int").alias("step"), *(name for name in events.columns if name != key))
+
+
 def _latest(events: DataFrame, partition: Sequence[str], order: Sequence[str], keep: int) -> DataFrame:
     newest_first = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
     return events.withColumn("_recency", F.row_number().over(newest_first)).where(F.col("_recency") <= keep)
