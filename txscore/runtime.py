@@ -1,6 +1,6 @@
 """The Spark session, the shared scratch folder and the size limits that shape plans."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+# The environment variable that names a scratch folder for local sessions without `spark.checkpoint.dir`.
+LOCAL_SCRATCH = "TXSCORE_LOCAL_SCRATCH"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,13 +41,13 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
+    """The folder that every executor can reach. A local session may use `LOCAL_SCRATCH` or its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="txscore-")
+        folder = os.environ.get(LOCAL_SCRATCH) or f"{spark.conf.get('spark.sql.warehouse.dir')}/txscore-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
