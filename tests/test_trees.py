@@ -1,4 +1,5 @@
 import math
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from txscore.layout import KEY, TREE_SCORES
+from txscore.models.reasons import top_reasons
 from txscore.models.tree_training import BoostingSettings, fit_trees, most_important, out_of_fold_scores
 from txscore.models.trees import input_importance, score_trees
+from txscore.plans.scoring import tree_model_scores, tree_score_reasons
 from txscore.plans.training import feature_allow_list_fit, tree_model_cross_validation, tree_model_fit
 from txscore.sources.release import Release, ReleaseError, Split, Tree, TreeModel
 from txscore.sources.tables import constant_table
@@ -42,6 +45,38 @@ def test_passed_tests_pick_the_leaf_and_nulls_pass_none(rows):
     assert dict(score_trees(rows, {"score": MODEL}).collect()) == pytest.approx(expected)
 
 
+def test_reasons_match_shapley_values_over_all_orders_and_donors(rows):
+    twice = [Split("x", "gt", 1.0), Split("app_id", "gt", 0.5), Split("x", "gt", -0.5), Split("kind", "eq", 3.0)]
+    trees = [TREE, Tree(twice, np.random.default_rng(0).normal(size=16)), Tree([], np.array([0.5]))]
+    model = MODEL._replace(inputs=["x", "unused", "kind", "app_id"], trees=trees)
+    rows = rows.withColumn("unused", F.lit(1.0))
+    people = [row.asDict() for row in rows.collect()]
+
+    def margin(values):
+        def passes(feature, op, threshold):
+            value = values[feature]
+            return value is not None and (value > threshold if op == "gt" else value == threshold)
+
+        return sum(leaves[sum(passes(*split) << n for n, split in enumerate(splits))] for splits, leaves in trees)
+
+    def worth(own, kept):
+        return np.mean([margin(donor | {name: own[name] for name in kept}) for donor in people])
+
+    found = top_reasons(rows, {"model": model}).orderBy(KEY, "reason_no").collect()
+    assert len({(row.app_id, row.feature) for row in found}) == 16
+    assert found == sorted(found, key=lambda row: (row.app_id, -row.contribution, row.feature))
+    for row in found:
+        own, earlier = people[row.app_id], [order[: order.index(row.feature)] for order in permutations(model.inputs)]
+        shapley = np.mean([worth(own, [*kept, row.feature]) - worth(own, kept) for kept in earlier])
+        assert row[-3:] == pytest.approx((shapley, margin(own), worth(own, [])), abs=1e-12)
+
+
+def test_every_scored_application_gets_four_reasons_for_its_score(spark, messy):
+    reasons = tree_score_reasons(spark, messy).join(tree_model_scores(spark, messy), ["model_name", KEY], "full")
+    right = F.count_if(F.abs(1 / (1 + F.exp(-F.col("margin"))) - F.col("flag")) < 1e-12)
+    assert {row[-1] for row in reasons.groupBy("model_name", KEY).agg(right).collect()} == {4}
+
+
 def test_an_untested_input_has_no_importance(rows):
     found = {row.feature: row[2:] for row in input_importance(rows, {"model": MODEL}).collect()}
     assert found["app_id"] == (0, 0)
@@ -75,6 +110,14 @@ def test_exported_trees_score_exactly_like_the_fitted_ones(planted, monkeypatch)
     assert brute_force.pair_auc(scored.flag, scored.score) == 1
 
 
+def test_a_label_hidden_in_a_few_rare_codes_is_found(spark):
+    rows = spark.range(3000).selectExpr("int(id % 60) AS city", "int(NULL) AS unused", "int(city % 12 = 5) AS flag")
+    model = fit_trees(rows, ["city", "unused"], ["city", "unused"], BoostingSettings(trees=5))
+    scored = score_trees(rows, {"score": model}, keep=["flag"]).toPandas()
+    assert brute_force.pair_auc(scored.flag, scored.score) > 0.99
+    assert {len(tree.splits) for tree in model.trees} == {3}
+
+
 def test_a_constant_input_has_no_importance(planted):
     importance = most_important(planted, ["constant", "kind", "x"], 3, FEW_TREES)
     assert list(importance) == ["kind", "x", "constant"]
@@ -84,6 +127,7 @@ def test_a_constant_input_has_no_importance(planted):
 def test_training_on_one_class_still_gives_probabilities(planted):
     model = fit_trees(planted.where("flag = 0"), ["x"], [], FEW_TREES)
     assert 0 < score_trees(planted, {"score": model}).first().score < 0.5
+    assert {len(tree.splits) for tree in model.trees} == {3}
 
 
 def test_a_folds_labels_never_reach_its_scores(planted):

@@ -30,25 +30,25 @@ def inputs_of(models: Iterable[TreeModel]) -> list[str]:
 
 def score_trees(rows: DataFrame, models: Models, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """The `keep` columns of `rows`, and one column per model with its probability of default."""
-    shipped = rows.sparkSession.sparkContext.broadcast(_checked_trees(rows, models))
+    shipped = rows.sparkSession.sparkContext.broadcast(checked_trees(rows, models))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _input_values(batch)
+            values = input_values(batch)
             scores = {name: sigmoid(_logit(trees, values, len(batch))) for name, trees in shipped.value.items()}
             yield pa.record_batch({name: batch[name] for name in keep} | scores)
 
     added = ", ".join(f"{quoted(name)} double" for name in models)
-    return _with_inputs(rows, models, keep).mapInArrow(score, extended_schema(rows.schema, keep, added))
+    return with_inputs(rows, models, keep).mapInArrow(score, extended_schema(rows.schema, keep, added))
 
 
 def input_importance(rows: DataFrame, models: Models) -> DataFrame:
     """Per model and input: the `mean_change` and `max_change` of the probability when that input alone is null."""
-    shipped = rows.sparkSession.sparkContext.broadcast(_checked_trees(rows, models))
+    shipped = rows.sparkSession.sparkContext.broadcast(checked_trees(rows, models))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, totals = _input_values(batch), []
+            values, totals = input_values(batch), []
             for name, trees in shipped.value.items():
                 logit = _logit(trees, values, len(batch))
                 for feature, shift in _shifts_without_input(trees, values).items():
@@ -58,7 +58,7 @@ def input_importance(rows: DataFrame, models: Models) -> DataFrame:
 
     schema = "model_name string, feature string, n bigint, total double, largest double"
     measured = (
-        _with_inputs(rows, models, [])
+        with_inputs(rows, models, [])
         .mapInArrow(measure, schema)
         .groupBy("model_name", "feature")
         .agg(F.expr("sum(total) / sum(n) AS mean_change"), F.max("largest").alias("max_change"))
@@ -68,7 +68,7 @@ def input_importance(rows: DataFrame, models: Models) -> DataFrame:
     return names.join(measured, ["model_name", "feature"], "left")
 
 
-def _checked_trees(rows: DataFrame, models: Models) -> dict[str, list[tuple]]:
+def checked_trees(rows: DataFrame, models: Models) -> dict[str, list[tuple]]:
     """The trees as plain tuples for the workers, once every model is known to fit `rows`."""
     for name, model in models.items():
         if missing := sorted(set(model.inputs) - set(rows.columns)):
@@ -84,30 +84,32 @@ def _checked_trees(rows: DataFrame, models: Models) -> dict[str, list[tuple]]:
     }
 
 
-def _with_inputs(rows: DataFrame, models: Models, keep: Sequence[str]) -> DataFrame:
+def with_inputs(rows: DataFrame, models: Models, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, and the models' inputs packed for `input_values`."""
     numbers = ", ".join(f"double({name}) AS {name}" for name in map(quoted, inputs_of(models.values())))
     return rows.selectExpr(*map(quoted, keep), f"struct({numbers}) AS _inputs")
 
 
-def _input_values(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+def input_values(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """The inputs by name. Nulls become NaN, which fails every test just as a null must."""
     inputs = batch["_inputs"]
     return {name: inputs.field(name).to_numpy(zero_copy_only=False) for name in inputs.type.names}
 
 
-def _leaf_numbers(splits: Sequence[tuple], values: Mapping[str, np.ndarray]) -> np.ndarray:
+def leaf_numbers(splits: Sequence[tuple], values: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The leaf that each row reaches under a tree's tests."""
     return sum(TESTS[op](values[feature], threshold) << level for level, (feature, op, threshold) in enumerate(splits))
 
 
 def _logit(trees: Sequence[Tree], values: Mapping[str, np.ndarray], count: int) -> np.ndarray:
-    return sum((leaves[_leaf_numbers(splits, values)] for splits, leaves in trees), np.zeros(count))
+    return sum((leaves[leaf_numbers(splits, values)] for splits, leaves in trees), np.zeros(count))
 
 
 def _shifts_without_input(trees: Sequence[Tree], values: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     """How the logit moves when an input is null: only the trees that test it change, by losing its bits."""
     shifts = dict.fromkeys(values, 0.0)
     for splits, leaves in trees:
-        numbers = _leaf_numbers(splits, values)
+        numbers = leaf_numbers(splits, values)
         tested = [feature for feature, _, _ in splits]
         for feature in set(tested):
             bits = sum(1 << level for level, name in enumerate(tested) if name == feature)
