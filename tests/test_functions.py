@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from txscore.functions.arrays import last_items, pad_right, padded_length_of
+from txscore.functions.arrays import pad_right, padded_length_of
 from txscore.functions.numeric import bin_of, chunk_of, cross_entropy, decode_amount, finite, row_mean, valid_code
 from txscore.functions.sql import literal, quoted
 from txscore.functions.text import decimal_number, whole_number
@@ -56,10 +56,6 @@ def test_cross_entropy_stays_accurate_for_extreme_logits(spark):
     assert losses == pytest.approx([800, 0, 800, math.log(2), math.exp(-50)], abs=0)
 
 
-def test_last_items_keeps_a_short_list_whole(apply):
-    assert apply(last_items("x", 2), "array<int>", [[1, 2, 3], [1, 2], [1], []]) == [[2, 3], [1, 2], [1], []]
-
-
 def test_padding_never_shortens(apply):
     padded = apply(pad_right("x", F.lit(2)), "array<array<int>>", [[[7], [8]], [[1, 2, 3]]])
     assert padded == [[[7, 0], [8, 0]], [[1, 2, 3]]]

@@ -6,13 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.settings import changed_settings
+from tests.compare import assert_same_rows
+from tests.settings import AS_IF_LARGE, changed_settings
 from txscore.layout import KEY, ORDER
 from txscore.operators.features import application_features
 from txscore.operators.sequences import last_events, padded_sequences
 from txscore.operators.skew import join_per_key
-from txscore.plans.blending import score_average_ranks
-from txscore.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, shared_folder
+from txscore.plans.blending import approx_rank_blend, score_average_ranks
+from txscore.plans.exploration import approx_bin_edges, approx_category_reach
+from txscore.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS, shared_folder
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
 
@@ -32,20 +34,42 @@ def transactions(spark, small):
     return read_table(spark, small, "card_transactions")
 
 
-def test_features_read_only_their_columns_and_stay_in_the_jvm(plan_of, transactions):
-    plan = plan_of(application_features(transactions, ["hour_diff_median", "mcc_most_pop", "mean_city_2"]))
-    scans = {tuple(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)}
-    assert scans == {(KEY, "hour_diff"), (KEY, "mcc", "city", "amnt")}
-    assert plan.count("Exchange") == 2
+def test_features_scan_and_shuffle_their_columns_once_and_stay_in_the_jvm(spark, plan_of, transactions):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(application_features(transactions, ["hour_diff_median", "mcc_most_pop", "mean_city_2"]))
+    scans = [tuple(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    assert scans == [(KEY, "mcc", "city", "amnt", "hour_diff")]
+    assert re.findall(r"- (\w*Exchange)", plan) == ["Exchange", "ReusedExchange"]
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-def test_sequences_shuffle_the_log_once(spark, small, plan_of, transactions):
+def test_sequences_shuffle_the_log_once_and_cut_it_before_collecting(spark, small, plan_of, transactions):
     plan = plan_of(padded_sequences(transactions, Release(spark, small)))
     assert plan.count("Exchange") == 1
+    assert plan.rindex("collect_list") < plan.index("WindowGroupLimit")
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("job", [approx_bin_edges, approx_category_reach, approx_rank_blend])
+def test_sketches_keep_the_partitions_of_their_scan(spark, small, plan_of, monkeypatch, job):
+    def record(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    plans, collect = [], type(spark.range(0)).toArrow
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", record)
+    job(spark, small).toArrow()
+    assert any("approx" in plan for plan in plans) and not any("Coalesce" in plan for plan in plans)
+
+
+def test_hot_keys_too_many_to_list_meet_their_partners_in_a_salted_shuffle(spark, plan_of, transactions):
+    per_key = transactions.groupBy(KEY).agg(F.count("*").alias("n"))
+    with changed_settings(spark, AS_IF_LARGE | {MAX_HOT_KEYS: 2}):
+        joined = join_per_key(transactions.select(KEY, "mcc"), per_key, KEY)
+        assert re.search(r"Exchange hashpartitioning\(app_id#\d+L, _salt", plan_of(joined))
+        assert_same_rows(joined, transactions.select(KEY, "mcc").join(per_key, KEY))
+
+
 def test_choosing_among_many_applications_adds_no_shuffle_of_the_log(spark, small, plan_of, transactions):
     applications = read_table(spark, small, "applications")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

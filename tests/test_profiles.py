@@ -18,7 +18,7 @@ from txscore.operators.features import (
 from txscore.operators.measures import Numeric
 from txscore.operators.pivots import pivot, pivots_per_part
 from txscore.operators.profiles import describe, profile
-from txscore.operators.reshape import side_by_side, stack_by_name
+from txscore.operators.reshape import side_by_side
 from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS
 from txscore.sources.tables import constant_table, read_table
 
@@ -81,11 +81,24 @@ def test_pivot_takes_the_callers_own_aggregate(log):
     assert by_id(wide) == {1: [0.25, 1.25], 2: [0, 0], 3: [0, 0.75], 4: [0, 0]}
 
 
-def test_parts_get_columns_only_for_their_own_codes(log):
-    tables = pivots_per_part(log.withColumn("file", F.col("app_id") % 2), "file", "app_id", "mcc", [2, 5], "amnt")
-    assert sorted(len(table.columns) for table in tables) == [4, 6]
-    stacked = stack_by_name(tables).select("app_id", "count_mcc_2", "count_mcc_5")
-    assert by_id(stacked) == {1: [2, 0], 2: [None, 1], 3: [1, 2], 4: [None, 0]}
+def test_an_aggregate_that_cannot_be_split_is_refused_on_a_hot_key(spark, log):
+    assert by_id(pivot(log, ["app_id"], "mcc", [2], "amnt", [F.median]))[1] == [0.625]
+    with changed_settings(spark, PLANS["one hot key"]), pytest.raises(ValueError, match="median cannot be split"):
+        pivot(log, ["app_id"], "mcc", [2], "amnt", [F.median])
+
+
+def test_parts_get_cells_only_for_their_own_codes(log):
+    stacked = pivots_per_part(log.withColumn("file", F.col("app_id") % 2), "file", "app_id", "mcc", [2, 5, 7], "amnt")
+    assert stacked.columns == ["file", "app_id", "count_mcc_2", "count_mcc_5", "mean_mcc_2", "mean_mcc_5"]
+    counts = stacked.select("app_id", "count_mcc_2", "count_mcc_5")
+    assert by_id(counts) == {1: [2, 0], 2: [None, 1], 3: [1, 2], 4: [None, 0]}
+
+
+def test_thousands_of_differing_parts_are_pivoted_in_one_plan(spark):
+    log = spark.range(1, 5000).selectExpr("id AS file", "id AS app_id", "1D AS amnt", "explode(sequence(0, 12)) AS mcc")
+    stacked = pivots_per_part(log.where("getbit(file, mcc) = 1"), "file", "app_id", "mcc", range(13), "amnt")
+    bits = " + ".join(f"IF(count_mcc_{code} IS NULL, 0, {2**code})" for code in range(13))
+    assert stacked.where(f"file = {bits}").count() == 4999
 
 
 def test_categories_of_different_types_keep_them(log):

@@ -13,11 +13,6 @@ def lookup(values: Iterable[int | float], element_type: str, index: Column) -> C
     return F.get(F.expr(number_array(values, element_type)), index)
 
 
-def last_items(column: str, count: int) -> Column:
-    """The last `count` items of a list, or all of a shorter one."""
-    return F.slice(column, F.greatest(F.size(column) - count + 1, F.lit(1)), count)
-
-
 def middle_of(column: str) -> Column:
     """The median of a sorted list of numbers: its middle item, or the mean of the middle two; null if it is empty."""
     items = quoted(column)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.numeric import decode_amount, finite
-from txscore.layout import CARDINALITIES, CODES, KEY
+from txscore.layout import CARDINALITIES, CODES, FEATURES, KEY
 from txscore.operators.categories import CATEGORY_STATISTICS, Categorical, pivot_cells
 from txscore.operators.measures import NUMERIC_STATISTICS, Numeric
 from txscore.operators.profiles import Output, profile
+from txscore.operators.skew import HotKeys
 
 AMOUNTS = ("amnt", "amnt_rub")
 TIMINGS = ("hour_diff", "days_before")
@@ -50,6 +51,13 @@ def select_features(allow_list: Iterable[str], available: Iterable[str]) -> list
     return list(dict.fromkeys(listed + [name for name in available if "rub" in name]))
 
 
+def source_columns(names: Iterable[str]) -> list[str]:
+    """The columns of the log that `application_features` reads for these features."""
+    catalogue = feature_catalogue()
+    needed = {"amnt", *(catalogue[name].column for name in names)}
+    return [column for column in FEATURES if column in needed]
+
+
 def with_amounts(transactions: DataFrame) -> DataFrame:
     """Make a non-finite `amnt` null, and add the money that it stands for as `amnt_rub`."""
     return transactions.withColumns({"amnt": finite("amnt"), "amnt_rub": decode_amount(finite("amnt"))})
@@ -61,23 +69,28 @@ def application_features(
     cardinalities: Mapping[str, int] = CARDINALITIES,
     applications: DataFrame | None = None,
     how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per `app_id` in the log with the named features, or all of them; joined to `applications` if given."""
     catalogue = feature_catalogue(cardinalities)
     names = list(catalogue) if names is None else names
     if unknown := [name for name in names if name not in catalogue]:
         raise ValueError(f"not application features: {', '.join(unknown)}")
-    return profile(with_amounts(transactions), [KEY], [catalogue[name] for name in names], applications, how)
+    return profile(with_amounts(transactions), [KEY], [catalogue[name] for name in names], applications, how, hot)
 
 
 def model_inputs(
-    transactions: DataFrame, applications: DataFrame, inputs: Iterable[str], legacy_labels: bool = False
+    transactions: DataFrame,
+    applications: DataFrame,
+    inputs: Iterable[str],
+    legacy_labels: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The applications that have transactions, with the features among `inputs`; `product` is their own."""
     names = [name for name in inputs if name != "product"]
     if legacy_labels:
-        return with_legacy_labels(model_inputs(transactions, applications, [*names, *LEGACY_FEATURES]))
-    return application_features(transactions, names, applications=applications)
+        return with_legacy_labels(model_inputs(transactions, applications, [*names, *LEGACY_FEATURES], hot=hot))
+    return application_features(transactions, names, applications=applications, hot=hot)
 
 
 def with_legacy_labels(features: DataFrame) -> DataFrame:

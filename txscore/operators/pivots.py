@@ -1,5 +1,6 @@
 """Pivots of a measure by one category column."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,11 @@ from txscore.operators.categories import CELL_STATISTICS
 from txscore.operators.measures import Numeric
 from txscore.operators.profiles import profile
 from txscore.operators.reshape import side_by_side
-from txscore.operators.skew import join_per_key
-from txscore.runtime import materialize, output_folder
-from txscore.sources.versions import Table
+from txscore.operators.skew import hot_keys, join_per_key
+from txscore.runtime import materialize
 
-# Enough for every subset of up to twelve codes.
-MAX_COLUMN_SETS = 4096
+# Spark's aggregates that keep every value of a group, and so cannot be split over tasks.
+UNSPLITTABLE = re.compile(r"\b(median|percentile(_cont|_disc)?|mode|collect_(list|set)|(array_|list|string_)agg)\(")
 
 Aggregate = str | Callable[[Column], Column]
 
@@ -34,14 +34,21 @@ def pivot(
     An aggregate is the name of a numeric statistic, or a function from a column to a Spark aggregate,
     such as `F.skewness`, which lends its name. Cells without a value hold `fill`. Rows with any other
     code add nothing, but their key keeps its row.
+
+    Named statistics, the median included, work on histories of any size. A function whose aggregate keeps
+    every value, such as `F.percentile`, would hold a hot key's cell in one task, and is refused if there is one.
     """
+    hot = hot_keys(events, keys[0])
     cases = " ".join(f"WHEN {literal(code)} THEN {slot}" for slot, code in enumerate(codes))
     slotted = events.withColumn("_cell", F.expr(f"CASE {quoted(column)} {cases} ELSE -1 END"))
     cell = [*keys, "_cell"]
 
     names = [aggregate if isinstance(aggregate, str) else aggregate.__name__ for aggregate in aggregates]
-    blocks = [profile(slotted, cell, [Numeric(measure, name) for name in aggregates if isinstance(name, str)])]
+    named = [Numeric(measure, name) for name in aggregates if isinstance(name, str)]
+    blocks = [profile(slotted, cell, named, hot=hot)]
     if custom := [own(F.col(measure)).alias(f"{measure}_{own.__name__}") for own in filter(callable, aggregates)]:
+        if hot.listed and (found := UNSPLITTABLE.search(str(custom))):
+            raise ValueError(f"{found[1]} cannot be split, and {keys[0]} {hot.listed[0]} is too large for one task")
         blocks.append(slotted.groupBy(*cell).agg(*custom))
 
     picks = [
@@ -56,23 +63,19 @@ def pivot(
 
 def pivots_per_part(
     events: DataFrame, part: str, key: str, column: str, codes: Sequence[int | str], measure: str
-) -> list[DataFrame]:
-    """Pivot each value of `part`, such as an export file, on its own: it gets columns only for the codes it holds.
+) -> DataFrame:
+    """Counts and means as if each value of `part`, such as an export file, were pivoted on its own and stacked.
 
-    The log is aggregated once, and parts that hold the same codes share one of the returned tables.
+    An empty cell is 0 if its code occurs anywhere in the part, and null if not. A code that no part holds has
+    no columns. It is one pivot joined to each part's codes, however much the parts differ.
     """
-    keys = [key, part]
-    wide = materialize(pivot(events, keys, column, codes, measure, CELL_STATISTICS, fill=None))
-    held = ", ".join(f"int(count({quoted(f'count_{column}_{code}')}) > 0)" for code in codes)
-    shapes = materialize(wide.groupBy(part).agg(F.expr(f"concat({held}) AS _shape")))
-    distinct = [row[0] for row in shapes.select("_shape").distinct().limit(MAX_COLUMN_SETS + 1).collect()]
-    if len(distinct) > MAX_COLUMN_SETS:
-        raise ValueError(f"the parts differ too much in their {column} codes to be kept as separate tables")
-
-    stored = Table(events.sparkSession, output_folder(events.sparkSession, None, "pivots"), partition_by=["_shape"])
-    rows = stored.replace(join_per_key(wide.fillna(0), shapes, part)).read()
-    tables = []
-    for shape in sorted(distinct):
-        own = [f"{name}_{column}_{code}" for name in CELL_STATISTICS for code, mark in zip(codes, shape) if mark == "1"]
-        tables.append(rows.where(F.col("_shape") == shape).selectExpr(*map(quoted, [part, key, *own])))
-    return tables
+    listed = F.when(F.col(column).isin(list(codes)), F.col(column))
+    held = materialize(events.where(F.isnotnull(key)).groupBy(part).agg(F.collect_set(listed).alias("_held")))
+    anywhere = {row[0] for row in held.select(F.explode("_held")).distinct().collect()}
+    cells = {f"{name}_{column}_{code}": code for name in CELL_STATISTICS for code in codes if code in anywhere}
+    masked = (
+        f"IF(array_contains(_held, {literal(code)}), {quoted(name)}, NULL) AS {quoted(name)}"
+        for name, code in cells.items()
+    )
+    wide = pivot(events, [key, part], column, codes, measure, CELL_STATISTICS)
+    return join_per_key(wide, held, part).selectExpr(quoted(part), quoted(key), *masked)

@@ -8,12 +8,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txscore.functions.sql import quoted
 from txscore.operators.categories import CATEGORY_STATISTICS, CELL_STATISTICS, Categorical, CategorySummary, Cell
 from txscore.operators.measures import NUMERIC_STATISTICS, Numeric, measure_any_histories, measure_short_histories
 from txscore.operators.reshape import side_by_side
-from txscore.operators.skew import by_key_size
+from txscore.operators.skew import HotKeys, by_key_size
 
 Output = Numeric | Categorical | Cell
 _KNOWN_STATISTICS = {Numeric: NUMERIC_STATISTICS, Categorical: CATEGORY_STATISTICS, Cell: CELL_STATISTICS}
@@ -32,13 +33,15 @@ def profile(
     outputs: Iterable[Output],
     entities: DataFrame | None = None,
     how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per value of `keys`, the first of which names the entity, with one column per output.
 
     Nulls are skipped. Without values, counts and sums are 0 and other statistics null.
 
     A table of `entities` is joined while the rows are still compact, and its columns come last. With
-    an inner join, other entities are not even profiled; `how="left"` keeps them.
+    an inner join, other entities are not even profiled; `how="left"` keeps them. `hot` spares the count
+    of the keys if it has been made.
     """
     outputs = list(dict.fromkeys(outputs))
     if unknown := [output.name for output in outputs if output.statistic not in _KNOWN_STATISTICS[type(output)]]:
@@ -47,7 +50,7 @@ def profile(
     summaries = _summaries(events, [output for output in outputs if not isinstance(output, Numeric)])
 
     wanted = entities.select(keys[0]) if entities is not None and how == "inner" else None
-    compact = _compact_profile(events, list(keys), numeric, summaries, wanted)
+    compact = _compact_profile(events, list(keys), numeric, summaries, wanted, hot)
     carried = []
     if entities is not None:
         compact, carried = compact.join(entities, keys[0], how), entities.drop(keys[0]).columns
@@ -70,13 +73,16 @@ def _compact_profile(
     numeric: list[Numeric],
     summaries: list[CategorySummary],
     wanted: DataFrame | None,
+    hot: HotKeys | None,
 ) -> DataFrame:
     """One row per key with the numeric outputs and the category summaries."""
     needs_measures = numeric or not summaries
 
     def short_histories(rows: DataFrame) -> DataFrame:
         # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
-        blocks = [summary.build(rows.repartition(*keys), keys) for summary in summaries]
+        several = len(summaries) + bool(numeric) > 1
+        rows = _shared_shuffle(rows, keys, _columns_read(numeric, summaries)) if several else rows.repartition(*keys)
+        blocks = [summary.build(rows, keys) for summary in summaries]
         return side_by_side([*blocks, measure_short_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
 
     def any_histories(rows: DataFrame) -> DataFrame:
@@ -85,5 +91,19 @@ def _compact_profile(
 
     events = events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     if summaries or any(output.statistic == "median" for output in numeric):
-        return by_key_size(events, keys[0], ordinary=short_histories, hot=any_histories, per_key=wanted)
+        return by_key_size(events, keys[0], ordinary=short_histories, hot=any_histories, per_key=wanted, known=hot)
     return any_histories(events)
+
+
+def _columns_read(numeric: list[Numeric], summaries: list[CategorySummary]) -> set[str]:
+    measures = {name for output in numeric for name in (output.column, output.zero_column) if name}
+    return measures.union(*({*summary.columns, *(cell.measure for cell in summary.cells)} for summary in summaries))
+
+
+def _shared_shuffle(rows: DataFrame, keys: list[str], columns: set[str]) -> DataFrame:
+    """Shuffle `columns` by the keys, once for all blocks.
+
+    They cross it packed. Otherwise Spark would prune a scan and a shuffle of its own for each block.
+    """
+    packed = rows.select(*keys, F.array(F.struct(*sorted(columns - set(keys)))).alias("_row"))
+    return packed.repartition(*keys).select(*keys, F.inline("_row"))

@@ -11,8 +11,9 @@ from txscore.functions.arrays import lookup
 from txscore.functions.numeric import even_quantiles
 from txscore.operators.ordering import running_totals, with_interval
 from txscore.operators.reshape import SLOT, from_slots, to_slots
+from txscore.operators.sketches import summarise
 from txscore.operators.skew import join_per_key
-from txscore.runtime import materialize, one_part_per_core
+from txscore.runtime import materialize
 
 
 def mean_position(weight: str) -> Column:
@@ -38,14 +39,12 @@ def rank_columns(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     return rows.join(from_slots(ranked, [key], "_rank", [f"{column}_rank" for column in columns]), key, "left")
 
 
-def estimate_rank_columns(rows: DataFrame, key: str, columns: Sequence[str], steps: int = 600) -> DataFrame:
-    """Like `rank_columns`, but read off quantile sketches: no sort, and off by less than one row in `steps`."""
+def estimate_rank_columns(rows: DataFrame, key: str, columns: Sequence[str], steps: int = 1200) -> DataFrame:
+    """Like `rank_columns`, but read off quantile sketches: no sort, and off by at most 1.1 rows in `steps`."""
     rows = materialize(rows)
-    summaries = (F.struct(F.count(column), even_quantiles(column, steps)) for column in columns)
-    sketches = one_part_per_core(rows).select(*summaries).first()
-    for column, (count, quantiles) in zip(columns, sketches):
-        cuts, shares = _rank_shares(quantiles or [], steps)
-        ranks = [min(max(share * count + 0.5, 1), count) for share in shares]
+    for column, summary in zip(columns, summarise(rows, columns, steps)):
+        cuts, shares = _rank_shares(summary.quantiles([(step + 0.5) / steps for step in range(steps)]), steps)
+        ranks = [min(max(share * summary.count + 0.5, 1), summary.count) for share in shares]
         rows = with_interval(rows, column, cuts, "_interval")
         rows = rows.withColumn(f"{column}_rank", lookup(ranks, "double", F.col("_interval"))).drop("_interval")
     return rows.select(key, *(name for name in rows.columns if name != key))

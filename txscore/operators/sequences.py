@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txscore.functions.arrays import last_items, pad_right, padded_length_of, transpose
+from txscore.functions.arrays import pad_right, padded_length_of, transpose
 from txscore.functions.numeric import bin_of, valid_code
 from txscore.functions.sql import quoted
 from txscore.layout import KEY, MAX_SEQUENCE_LENGTH, ORDER
-from txscore.operators.skew import by_key_size
+from txscore.operators.skew import HotKeys, by_key_size
 from txscore.sources.release import Release
 from txscore.sources.versions import Table
 
@@ -67,12 +67,15 @@ def event_lists(
     return collected.selectExpr(quoted(key), "sequence_length", *lists)
 
 
-def build_sequences(transactions: DataFrame, encoding: Encoding, applications: DataFrame | None = None) -> DataFrame:
+def build_sequences(
+    transactions: DataFrame, encoding: Encoding, applications: DataFrame | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per `app_id` with `sequence_length` and `sequences`: one list of codes per feature, oldest first.
 
-    Given `applications`, only their sequences are built, and their columns are added.
+    Given `applications`, only their sequences are built, and their columns are added. `hot` spares the
+    count of the keys if it has been made.
     """
-    steps = _encoded_steps(transactions, encoding)
+    steps = _encoded_steps(transactions, encoding, hot)
     if applications is None:
         return _assemble(steps, encoding).drop("step_order")
     # This is an inner join because Spark would push a semi join down to the hot keys, before they are trimmed.
@@ -99,14 +102,16 @@ def pad_sequences(sequences: DataFrame, length_map: Mapping[int, int]) -> DataFr
     return sized.withColumn("sequences", pad_right("sequences", F.col("padded_length")))
 
 
-def padded_sequences(transactions: DataFrame, release: Release, applications: DataFrame | None = None) -> DataFrame:
+def padded_sequences(
+    transactions: DataFrame, release: Release, applications: DataFrame | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """`build_sequences`, encoded and padded for a release's networks."""
-    return pad_sequences(build_sequences(transactions, Encoding.of(release), applications), release.length_map)
+    return pad_sequences(build_sequences(transactions, Encoding.of(release), applications, hot), release.length_map)
 
 
-def sequence_store(spark: SparkSession, path: str) -> Table:
+def sequence_store(spark: SparkSession, path: str, refreshable: bool = False) -> Table:
     """A table of padded sequences, laid out so that one `padded_length` can be read alone."""
-    return Table(spark, path, key=[KEY], partition_by=["padded_length"])
+    return Table(spark, path, key=[KEY] if refreshable else [], partition_by=["padded_length"])
 
 
 def split_by_feature(sequences: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -124,8 +129,8 @@ def history_sizes(transactions: DataFrame, max_length: int = MAX_SEQUENCE_LENGTH
     )
 
 
-def _encoded_steps(transactions: DataFrame, encoding: Encoding) -> DataFrame:
-    trimmed = _trim_hot_keys(transactions, KEY, ORDER, encoding.max_length)
+def _encoded_steps(transactions: DataFrame, encoding: Encoding, hot: HotKeys | None = None) -> DataFrame:
+    trimmed = _trim_hot_keys(transactions, KEY, ORDER, encoding.max_length, hot)
     return encoding.encode(trimmed).select(KEY, *ORDER, *encoding.features)
 
 
@@ -150,7 +155,9 @@ def _latest(events: DataFrame, partition: Sequence[str], order: Sequence[str], k
     return events.withColumn("_recency", F.row_number().over(newest_first)).where(F.col("_recency") <= keep)
 
 
-def _trim_hot_keys(events: DataFrame, key: str, order: Sequence[str], keep: int) -> DataFrame:
+def _trim_hot_keys(
+    events: DataFrame, key: str, order: Sequence[str], keep: int, hot: HotKeys | None = None
+) -> DataFrame:
     """Leave a hot key at most `TRIM_SALTS * keep` rows, its last `keep` among them.
 
     The salt follows the input partition, so each map task sends on no more than its own last `keep` rows.
@@ -162,12 +169,12 @@ def _trim_hot_keys(events: DataFrame, key: str, order: Sequence[str], keep: int)
         salted = rows.withColumn("_salt", F.spark_partition_id() % TRIM_SALTS)
         return _latest(salted, [key, "_salt"], order, keep).drop("_salt", "_recency")
 
-    return by_key_size(events, key, ordinary=lambda rows: rows, hot=trim)
+    return by_key_size(events, key, ordinary=lambda rows: rows, hot=trim, known=hot)
 
 
 def _collect(events: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], keep: int) -> DataFrame:
     """Each key's last rows as the sorted list `_events`. Hot keys must have been trimmed."""
     event = F.struct(*dict.fromkeys([*order, *columns]))
-    # Lists do not shrink by partial aggregation, and plain rows are cheaper to shuffle than partial lists.
-    gathered = events.repartition(key).groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))
-    return gathered.withColumn("_events", last_items("_events", keep)).withColumn("sequence_length", F.size("_events"))
+    latest = _latest(events.repartition(key), [key], order, keep)
+    gathered = latest.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))
+    return gathered.withColumn("sequence_length", F.size("_events"))

@@ -1,6 +1,8 @@
 """Keeping hot keys, such as a pooled account with a third of the log, out of any single task."""
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,34 +13,44 @@ from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, fits_broadcast, material
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, key: str) -> tuple[list, bool]:
-    """The heaviest keys with more rows than one task should take, and whether that is all such keys.
+class HotKeys(NamedTuple):
+    """The heaviest keys with more rows than one task should take, and the tasks that any other key needs at most."""
 
-    This reads the key column alone and counts before it shuffles.
-    """
+    listed: list
+    unlisted_tasks: int
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Find the hot keys, once for all work on `rows`. This reads the key column alone and counts before it shuffles."""
     spark = rows.sparkSession
-    most = size_limit(spark, MAX_HOT_KEYS)
+    most, task_rows = size_limit(spark, MAX_HOT_KEYS), size_limit(spark, HOT_KEY_ROWS)
     sizes = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_rows"))
-    heavy = sizes.where(F.col("_rows") > size_limit(spark, HOT_KEY_ROWS))
-    found = heavy.orderBy(F.desc("_rows"), key).limit(most + 1).collect()
-    return [row[0] for row in found[:most]], len(found) <= most
+    found = sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows"), key).limit(most + 1).collect()
+    unlisted_tasks = max(math.ceil(found[most][1] / max(task_rows, 1)), 2) if found[most:] else 1
+    return HotKeys([row[0] for row in found[:most]], unlisted_tasks)
 
 
 def by_key_size(
-    rows: DataFrame, key: str, ordinary: Transform, hot: Transform, per_key: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    ordinary: Transform,
+    hot: Transform,
+    per_key: DataFrame | None = None,
+    known: HotKeys | None = None,
 ) -> DataFrame:
     """Apply `ordinary` to the keys that fit one task and `hot` to the others, and stack the results.
 
     The two must give the same result; `ordinary` may bring a key's rows together and `hot` may not.
     With too many hot keys to list, all rows take the `hot` plan. Rows without a key are left out.
+    Keys are counted unless the hot ones are already `known`.
 
     Given `per_key`, the rows are first joined to it as in `join_per_key`. If that takes a shuffle,
     `ordinary` gets its rows already partitioned by the key.
     """
     rows = rows.where(F.isnotnull(key))
-    keys, complete = hot_keys(rows, key)
-    parts = _split(rows, key, keys, per_key)
-    if not complete:
+    heavy = known or hot_keys(rows, key)
+    parts = _split(rows, key, heavy, per_key)
+    if heavy.unlisted_tasks > 1:
         return hot(stack_by_name(parts))
     return stack_by_name([plan(part) for plan, part in zip((ordinary, hot), parts)])
 
@@ -47,21 +59,25 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Inner join of a large, possibly skewed table to a narrow one with one row per key.
 
     A small `per_key` is broadcast. Of a large one only the rows of the heaviest keys are, so that
-    their partners stay where they were read while the other keys meet in a shuffle.
+    their partners stay where they were read while the other keys meet in a shuffle. If hot keys
+    are left among those, that shuffle is salted.
     """
     per_key = materialize(per_key)
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), key)
-    keys, _ = hot_keys(rows, key)
-    return stack_by_name(_split(rows, key, keys, per_key))
+    return stack_by_name(_split(rows, key, hot_keys(rows, key), per_key))
 
 
-def _split(rows: DataFrame, key: str, keys: list, per_key: DataFrame | None) -> list[DataFrame]:
-    """The rows of all other keys, then those of the hot `keys` if there are any; each joined to `per_key`."""
-    is_hot = F.col(key).isin(keys)
-    parts = [rows.where(~is_hot), rows.where(is_hot)] if keys else [rows]
+def _split(rows: DataFrame, key: str, heavy: HotKeys, per_key: DataFrame | None) -> list[DataFrame]:
+    """The rows of all other keys, then those of the listed hot keys if there are any; each joined to `per_key`."""
+    is_hot = F.col(key).isin(heavy.listed)
+    others, *listed = [rows.where(~is_hot), rows.where(is_hot)] if heavy.listed else [rows]
     if per_key is None:
-        return parts
+        return [others, *listed]
     how = "left_semi" if per_key.columns == [key] else "inner"
-    partners = (per_key, F.broadcast(per_key.where(is_hot)))
-    return [part.join(partner, key, how) for part, partner in zip(parts, partners)]
+    listed = [part.join(F.broadcast(per_key.where(is_hot)), key, how) for part in listed]
+    if heavy.unlisted_tasks == 1:
+        return [others.join(per_key, key, how), *listed]
+    salted = others.withColumn("_salt", F.spark_partition_id() % heavy.unlisted_tasks)
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(heavy.unlisted_tasks - 1))))
+    return [salted.join(copies, [key, "_salt"], how).drop("_salt"), *listed]

@@ -81,11 +81,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def one_part_per_core(rows: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle, so that the sketches to combine number with the cluster, not the data."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit `job(item)` for all items side by side, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
