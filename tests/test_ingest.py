@@ -1,15 +1,19 @@
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 from txscore.layout import KEY
-from txscore.operators.upserts import TRANSACTION_KEY, Delivery, merge_transactions
+from txscore.operators import upserts
+from txscore.operators.features import application_features
+from txscore.operators.upserts import TRANSACTION_KEY, merge_transactions
 from txscore.plans import features_sql, ingest_sql, sequences_sql
 from txscore.plans.features import feature_table_build, feature_table_refresh
 from txscore.plans.ingest import applications_upsert, loaded_transactions, transactions_load, transactions_upsert
 from txscore.plans.sequences import sequence_store_refresh
+from txscore.sources.deliveries import Delivery, last_delivery
 from txscore.sources.lines import QUARANTINE_COLUMNS
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
@@ -39,20 +43,26 @@ def test_merging_the_same_lines_again_changes_nothing(spark, messy, tmp_path):
 
 def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, messy, tmp_path):
     transactions, table = read_table(spark, messy, "card_transactions"), Table(spark, str(tmp_path), TRANSACTION_KEY)
-    for files in ("file_no >= 45", "file_no < 10", "file_no >= 45", "file_no BETWEEN 10 AND 44"):
-        merge_transactions(table, Delivery("files", transactions.where(files)))
+    for files in (range(45, 50), range(-7, 10), range(45, 50), range(10, 45)):
+        merge_transactions(table, Delivery.of(transactions, files))
     assert_same_rows(table.read(), run_sql(messy, ingest_sql.TRANSACTIONS_UPSERT))
 
 
-def test_a_feature_refresh_writes_only_touched_applications_and_can_be_repeated(spark, messy, tmp_path):
+def test_a_feature_refresh_rebuilds_only_touched_applications_and_can_be_repeated(spark, messy, tmp_path, monkeypatch):
+    def recording(transactions, names):
+        rebuilt.append(transactions.select(KEY).distinct())
+        return application_features(transactions, names)
+
+    rebuilt = []
+    monkeypatch.setattr(upserts, "application_features", recording)
     feature_table_refresh(spark, messy, str(tmp_path))
     again = feature_table_refresh(spark, messy, str(tmp_path))
     assert_same_rows(again, run_sql(messy, features_sql.FEATURE_TABLE_REFRESH))
-    written = Table(spark, f"{tmp_path}/features").written_by("through-file-49")
-    assert_same_rows(written.select(KEY), again.where("outcome != 'kept'").select(KEY))
+    assert len(rebuilt) == 2
+    assert_same_rows(rebuilt[-1], again.where("outcome != 'kept'").select(KEY))
 
 
-@pytest.mark.parametrize(
+each_refresh = pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
         (transactions_upsert, "current_transactions", ingest_sql.TRANSACTIONS_UPSERT),
@@ -61,11 +71,29 @@ def test_a_feature_refresh_writes_only_touched_applications_and_can_be_repeated(
     ],
     ids=["transactions", "features", "sequences"],
 )
+
+
+@each_refresh
 def test_a_later_run_takes_only_the_files_that_came_since(spark, messy, tmp_path, job, table, statement):
     so_far = made_up.messy_tables()["card_transactions"].filter(pc.field("file_no") < 45)
     job(spark, made_up.write_folder(tmp_path / "so far", {"card_transactions": so_far}, messy), str(tmp_path))
     assert_same_rows(job(spark, messy, str(tmp_path)), run_sql(messy, statement))
-    assert Table(spark, f"{tmp_path}/{table}").changes() == [f"through-file-{file_no}" for file_no in (39, 44, 49)]
+    taken = last_delivery(read_table(spark, messy, "card_transactions"), Table(spark, f"{tmp_path}/{table}"))
+    assert taken.files == set(range(45, 50))
+
+
+@each_refresh
+def test_files_with_low_numbers_may_arrive_last(spark, small, tmp_path, job, table, statement):
+    log = pq.read_table(f"{small}/card_transactions.parquet")
+    on_time = log.filter(~pc.field("file_no").isin(range(10, 15)))
+    job(spark, made_up.write_folder(tmp_path / "on time", {"card_transactions": on_time}, small), str(tmp_path))
+    refreshed = job(spark, small, str(tmp_path))
+    lasting = refreshed.drop("outcome", "previous_padded_length")
+    assert_same_rows(lasting, run_sql(small, statement).select(lasting.columns))
+
+    version = Table(spark, f"{tmp_path}/{table}").current()
+    assert_same_rows(job(spark, small, str(tmp_path)), refreshed)
+    assert Table(spark, f"{tmp_path}/{table}").current() == version
 
 
 def test_files_that_complete_a_chunk_are_not_merged_twice(spark, messy, tmp_path):

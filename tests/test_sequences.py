@@ -14,8 +14,9 @@ from txscore.operators.sequences import (
     padded_sequences,
     sequence_store,
 )
-from txscore.operators.upserts import Delivery, refresh_sequences, start_sequence_store
+from txscore.operators.upserts import refresh_sequences
 from txscore.plans.sequences import sequence_store_build, training_batches_shuffled
+from txscore.sources.deliveries import Delivery
 from txscore.sources.release import Release
 from txscore.sources.tables import constant_table, read_table
 
@@ -55,17 +56,19 @@ def test_a_rerun_replaces_the_store_and_one_bucket_reads_alone(spark, small, tmp
 
 def test_a_refresh_moves_applications_between_buckets_once(spark, messy, tmp_path):
     release, transactions = Release(spark, messy), read_table(spark, messy, "card_transactions")
-    is_late = F.expr("app_id BETWEEN 5 AND 30 AND transaction_number % 3 = 0")
-    store = sequence_store(spark, str(tmp_path))
-    start_sequence_store(store, Delivery("base", transactions.where(~is_late)), release)
+    is_late = "app_id BETWEEN 5 AND 30 AND transaction_number % 3 = 0"
+    transactions = transactions.withColumn("file_no", F.expr(f"file_no + IF({is_late}, 100, 0)"))
+    store = sequence_store(spark, str(tmp_path), refreshable=True)
+    refresh_sequences(store, Delivery.of(transactions, range(-7, 50)), release)
     shortest_before = set(store.read().where("padded_length = 8").select(KEY).collect())
     for _ in range(2):
-        refresh_sequences(store, Delivery("late", transactions.where(is_late)), release)
+        refresh_sequences(store, Delivery.of(transactions, range(40, 150)), release)
 
     rebuilt = padded_sequences(transactions, release)
     assert_same_rows(store.read().select(*rebuilt.columns), rebuilt)
     assert shortest_before - set(store.read().where("padded_length = 8").select(KEY).collect())
-    assert store.written_by("late").count() == transactions.where(is_late).select(KEY).distinct().count()
+    changed = store.read().exceptAll(store.read_previous())
+    assert changed.count() == transactions.where(is_late).select(KEY).distinct().count()
 
 
 def test_scoring_batches_never_mix_lengths(spark):

@@ -16,6 +16,11 @@ def whole_number(text: Column, max_digits: int, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), text.try_cast(data_type))
 
 
+def signed_number(text: Column) -> Column:
+    """The 64-bit integer written in ASCII digits, with an optional minus sign."""
+    return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("bigint"))
+
+
 def decimal_number(text: Column) -> Column:
     """The double written as an ASCII decimal number, with an optional sign and exponent."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

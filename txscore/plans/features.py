@@ -23,8 +23,9 @@ from txscore.operators.pivots import pivot, pivots_per_part
 from txscore.operators.profiles import describe, profile
 from txscore.operators.reshape import SLOT, slot_name, stack_by_name, to_slots
 from txscore.operators.spending import recent_spending
-from txscore.operators.upserts import refresh_features, split_new_files
+from txscore.operators.upserts import refresh_features, with_outcome
 from txscore.runtime import output_folder
+from txscore.sources.deliveries import last_delivery, pending_deliveries
 from txscore.sources.release import Release
 from txscore.sources.tables import constant_table, read_table, table_path
 from txscore.sources.versions import Table
@@ -42,7 +43,7 @@ def feature_table_build(spark: SparkSession, data: str, output: str | None = Non
     transactions = read_table(spark, data, "card_transactions")
     products = read_table(spark, data, "applications").select(KEY, "product")
     features = application_features(transactions, names, release.cardinalities, products, how="left")
-    wide = Table(spark, f"{output}/features", key=[KEY]).replace(features).read()
+    wide = Table(spark, f"{output}/features").replace(features).read()
 
     positions = lookup((allow_list.index(name) + 1 if name in allow_list else 0 for name in names), "int", F.col(SLOT))
     return to_slots(wide, [KEY, "product"], names, "value").select(
@@ -53,19 +54,14 @@ def feature_table_build(spark: SparkSession, data: str, output: str | None = Non
 def feature_table_refresh(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Bring stored features up to date, rebuilding only the applications that new files touch.
 
-    The first run stores the earlier files and takes the last chunk as new; later ones take the files that came since.
+    The first run stores the earlier files and takes the last chunk as new; later ones take whatever files are new.
     """
     output = output_folder(spark, output, "feature-refresh")
     transactions = read_table(spark, data, "card_transactions")
     table = Table(spark, f"{output}/features", key=[KEY])
-    earlier, newest = split_new_files(transactions, table)
-    if not table.has(earlier.label):
-        table.replace(application_features(earlier.rows, REFRESHED), earlier.label)
-    refresh_features(table, newest, transactions, REFRESHED)
-
-    known = table.read(as_of=earlier.label).select(KEY, F.lit("updated").alias("outcome"))
-    touched = table.written_by(newest.label).select(KEY).join(known, KEY, "left").fillna({"outcome": "inserted"})
-    return table.read().join(touched, KEY, "left").fillna({"outcome": "kept"}).select(KEY, "outcome", *REFRESHED)
+    for delivery in pending_deliveries(transactions, table):
+        refresh_features(table, delivery, REFRESHED)
+    return with_outcome(table, last_delivery(transactions, table))
 
 
 def numeric_profile(spark: SparkSession, data: str) -> DataFrame:
@@ -116,11 +112,11 @@ def amount_cells_long(spark: SparkSession, data: str) -> DataFrame:
 def per_file_feature_union(spark: SparkSession, data: str) -> DataFrame:
     """Currency pivots built file by file and stacked: an empty cell is 0, but null if its file lacks the currency."""
     currencies = range(1, CARDINALITIES["currency"] + 1)
-    tables = pivots_per_part(_amounts(spark, data), "file_no", KEY, "currency", currencies, "amnt")
+    pivots = pivots_per_part(_amounts(spark, data), "file_no", KEY, "currency", currencies, "amnt")
     types = {"count": "bigint", "mean": "double"}
     cells = [f"{name}_currency_{code} {data_type}" for name, data_type in types.items() for code in currencies]
     every_column = constant_table(spark, [], ", ".join(["file_no int", f"{KEY} bigint", *cells]))
-    return stack_by_name([every_column, *tables])
+    return stack_by_name([every_column, pivots])
 
 
 def recent_window_profile(spark: SparkSession, data: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from txscore.layout import KEY
 from txscore.operators.quality import coverage, history_checks, with_verdict
-from txscore.operators.upserts import TRANSACTION_KEY, merge_applications, merge_transactions, split_new_files
+from txscore.operators.upserts import TRANSACTION_KEY, merge_applications, merge_transactions
 from txscore.runtime import concurrently, output_folder
-from txscore.sources.lines import accepted_lines, parse_application_lines, rejected_lines
+from txscore.sources.deliveries import pending_deliveries
+from txscore.sources.lines import accepted_lines, parse_application_lines, read_lines, rejected_lines
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
 from txscore.sources.versions import Table
@@ -37,12 +38,12 @@ def loaded_transactions(spark: SparkSession, output: str) -> tuple[DataFrame, Da
 
 def applications_csv_load(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Parse delivered application lines into a typed table and a quarantine, and return every line's verdict."""
-    output = output_folder(spark, output, "applications-load")
-    parsed = parse_application_lines(read_table(spark, data, "application_lines"))
-    columns = ["line_id", "verdict", KEY, "product", "flag"]
-    accepted = Table(spark, f"{output}/applications").replace(accepted_lines(parsed).select(*columns))
-    quarantine = Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))
-    return accepted.read().unionByName(quarantine.read().select("line_id", "verdict"), allowMissingColumns=True)
+    return _load_lines(read_table(spark, data, "application_lines"), output_folder(spark, output, "applications-load"))
+
+
+def load_application_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """`applications_csv_load` for the CSV files under `folder`, taken in the order of their paths."""
+    return _load_lines(read_lines(spark, folder, by_time=False), output)
 
 
 def applications_upsert(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -60,13 +61,12 @@ def applications_upsert(spark: SparkSession, data: str, output: str | None = Non
 def transactions_upsert(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Keep one current version of every transaction as late, resent and corrected rows arrive.
 
-    The first run stores the earlier files and merges in the last chunk; later ones merge the files that came since.
+    The first run stores the earlier files and merges in the last chunk; later ones merge whatever files are new.
     """
     output = output_folder(spark, output, "transactions-upsert")
     table = Table(spark, f"{output}/current_transactions", key=TRANSACTION_KEY)
-    for delivery in split_new_files(read_table(spark, data, "card_transactions"), table):
-        if not table.has(delivery.label):
-            merge_transactions(table, delivery)
+    for delivery in pending_deliveries(read_table(spark, data, "card_transactions"), table):
+        merge_transactions(table, delivery)
     return table.read()
 
 
@@ -79,3 +79,11 @@ def scoring_coverage(spark: SparkSession, data: str) -> DataFrame:
     """Show which applications the inner joins of scoring and blending would silently drop, and why."""
     tables = ("applications", "card_transactions", "model_scores")
     return coverage(*concurrently(spark, lambda table: read_table(spark, data, table), tables))
+
+
+def _load_lines(lines: DataFrame, output: str) -> DataFrame:
+    spark, parsed = lines.sparkSession, parse_application_lines(lines)
+    columns = ["line_id", "verdict", KEY, "product", "flag"]
+    accepted = Table(spark, f"{output}/applications").replace(accepted_lines(parsed).select(*columns))
+    quarantine = Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))
+    return accepted.read().unionByName(quarantine.read().select("line_id", "verdict"), allowMissingColumns=True)

@@ -48,12 +48,12 @@ def stream_network_rescoring(spark: SparkSession, data: str, output: str | None
 
 
 def stream_tree_scoring(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Store the tree models' features once, then score applications against them as they arrive."""
+    """Score applications as they arrive, against stored features that are rebuilt when the models need others."""
     output = output_folder(spark, output, "stream-tree-scores")
     models = dict(zip(TREE_SCORES, Release(spark, data).tree_models([tree.model for tree in TREES]).values()))
     features = Table(spark, f"{output}/features", key=[KEY])
-    if features.latest() is None:
-        names = [name for name in inputs_of(models.values()) if name != "product"]
+    names = [name for name in inputs_of(models.values()) if name != "product"]
+    if features.latest() is None or not set(names) <= set(features.read().columns):
         features.replace(application_features(read_table(spark, data, "card_transactions"), names))
     return score_arrivals(stream_table(spark, data, "applications"), features, models, output)
 

@@ -1,10 +1,12 @@
 """Delivered CSV files, taken line by line so that a broken line is set aside instead of failing the job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.functions.numeric import finite
-from txscore.functions.text import decimal_number, field, unescaped_path, whole_number
+from txscore.functions.text import decimal_number, field, signed_number, unescaped_path, whole_number
 from txscore.layout import KEY
 from txscore.runtime import broadcast_if_small, materialize
 
@@ -14,14 +16,14 @@ MAX_ID_DIGITS = 18
 MAX_PRODUCT_DIGITS = 9
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under `folder` as a table of lines, like `application_lines` and `score_lines`.
+def read_lines(spark: SparkSession, paths: str | Sequence[str], by_time: bool = True) -> DataFrame:
+    """The CSV files at or under `paths` as a table of lines, like `application_lines` and `score_lines`.
 
-    `line_id` rises with a file's modification time, then its path. Large files are read in blocks, side
-    by side; only the table of block sizes is ordered as a whole.
+    `line_id` rises with a file's modification time, if `by_time`, then its path. Large files are read in
+    blocks, side by side; only the table of block sizes is ordered as a whole.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    block = ["file_modification_time", "file_path", "file_block_start"]
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    block = ["file_modification_time"] * by_time + ["file_path", "file_block_start"]
     origin = (f"_metadata.{name}" for name in block)
     rows = materialize(text.select("value", F.monotonically_increasing_id().alias("row"), *origin))
     blocks = rows.groupBy(*block).agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
@@ -64,15 +66,15 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumns({name: F.when(accepted, value) for name, value in values.items()})
 
 
-def parse_score_lines(lines: DataFrame) -> DataFrame:
+def parse_score_lines(lines: DataFrame, any_id: bool = False) -> DataFrame:
     """Give every line after a file's header a `verdict`, an `app_id` and a `score`.
 
     A line with a good id but no finite number is accepted with a null score: the model did see the application.
+    An id has up to `MAX_ID_DIGITS` digits, or with `any_id` is any integer that a scoring job can write.
     """
     fields = F.col("_fields")
-    parsed = _split_data_lines(lines).withColumns(
-        {KEY: whole_number(field(fields, 0), MAX_ID_DIGITS, "bigint"), "score": decimal_number(field(fields, 1))}
-    )
+    app_id = signed_number(field(fields, 0)) if any_id else whole_number(field(fields, 0), MAX_ID_DIGITS, "bigint")
+    parsed = _split_data_lines(lines).withColumns({KEY: app_id, "score": decimal_number(field(fields, 1))})
     verdict = (
         F.when(fields.isNull() | (F.size(fields) != 2), "bad_shape")
         .when(F.isnull(KEY), "bad_app_id")

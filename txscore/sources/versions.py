@@ -7,22 +7,24 @@ Each output has one writer at a time.
 """
 
 import json
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txscore.runtime import broadcast_if_small
+from txscore.runtime import broadcast_if_small, materialize
 from txscore.sources import files
 
 MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"(?P<number>\d{8})(-(?P<change>[\w.-]+))?")
-MAX_UPDATE_FOLDERS = 8
+BUCKET = "key_bucket"
+FIRST_BUCKETS = 8
+MAX_BUCKET_BYTES = 2**30
 
 
 class Version(NamedTuple):
@@ -75,81 +77,120 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table that can be replaced or, given its `key` columns, upserted.
+    """A Parquet table that can be replaced or, given its `key` columns, looked into and upserted.
 
-    An upsert writes only the changed rows. They hide the earlier rows with the same key when the
-    table is read, also where the key has moved to another partition.
+    A table with a key is partitioned into buckets by a hash of `bucket_by`, by default the whole key. A lookup
+    reads only the buckets of its keys, and an upsert writes only those anew; its marker points to the other
+    buckets where they lie. When buckets outgrow `MAX_BUCKET_BYTES`, the table is rewritten with more of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
+        if not set(bucket_by) <= set(key):
+            raise ValueError(f"{self.path} can be bucketed only by key columns")
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.bucket_by = list(bucket_by or key)
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or the rows just after the write labelled `as_of`. Later writes do not affect them."""
-        version = self.current(as_of)
-        base, *updates = self._scan(version)
-        if not updates:
-            return base
-        changed = reduce(DataFrame.unionByName, updates).select(*self.key)
-        rows = base.join(changed, self.key, "left_anti").unionByName(self._newest(updates))
-        return rows.select(*base.columns)
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect them."""
+        return self._scan(self.current().details)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `keys`, a stored or checkpointed table."""
-        return self.read().join(broadcast_if_small(keys.select(*self.key)), self.key, "left_semi")
-
-    def written_by(self, change: str) -> DataFrame:
-        """The rows that the write labelled `change` brought."""
-        return self._scan(self.current(change))[-1]
+    def read_previous(self) -> DataFrame:
+        """The rows before the last upsert; none if the table has been replaced since."""
+        details = self.current().details
+        return self._scan(details | {"folders": details["previous"]})
 
-    def changes(self) -> list[str]:
-        """The labels of the writes that make up the current rows, oldest first."""
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose `bucket_by` columns occur in `keys`, a stored or checkpointed table."""
+        details = self.current().details
+        keys = keys.select(*details["bucket_by"])
+        stored = self._scan(details, _buckets_of(keys, details))
+        return stored.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*stored.columns)
+
+    def notes(self) -> dict:
+        """What the last write recorded together with its rows."""
         version = self.latest()
-        return version.details["changes"] if version else []
+        return version.details["notes"] if version else {}
 
     def has(self, change: str) -> bool:
-        """Whether the write labelled `change` is part of the current rows. Replacing the table forgets earlier ones."""
-        return change in self.changes()
+        """Whether the last write was labelled `change`."""
+        version = self.latest()
+        return version is not None and VERSION_NAME.fullmatch(version.name)["change"] == change
 
-    def replace(self, rows: DataFrame, change: str | None = None) -> "Table":
+    def replace(self, rows: DataFrame, change: str | None = None, **notes) -> "Table":
         """Make `rows` the whole table."""
-        return self._publish(rows, change, earlier=[], changes=[])
+        layout = {"schema": rows.schema.jsonValue(), "bucket_by": self.bucket_by, "buckets": FIRST_BUCKETS}
+        return self._publish(rows, change, layout | {"folders": [], "previous": [], "notes": notes})
 
-    def upsert(self, rows: DataFrame, change: str | None = None) -> "Table":
-        """Add `rows`, one per key, in place of the stored rows with those keys."""
+    def upsert(self, rows: DataFrame, change: str | None = None, **notes) -> "Table":
+        """Add `rows` in place of the stored rows with their keys, also where a key moves to another partition."""
         if not self.key:
             raise ValueError(f"{self.path} needs key columns to be upserted")
         version = self.latest()
         if version is None:
-            return self.replace(rows, change)
-        base, *updates = self._scan(version)
-        changes = version.details["changes"]
-        if len(updates) >= MAX_UPDATE_FOLDERS:
-            version = self._publish(self._newest(updates), None, self._folders(version)[:1], changes).current()
-        return self._publish(rows.select(*base.columns), change, self._folders(version), changes)
-
-    def compact(self) -> "Table":
-        """Rewrite the table as one folder, so that reading it needs no join."""
-        return self._publish(self.read(), None, earlier=[], changes=self.changes())
-
-    def _publish(self, rows: DataFrame, change: str | None, earlier: list[str], changes: list[str]) -> "Table":
-        changes = [*changes, change] if change else changes
-        with self.publishing(change, earlier=earlier, changes=changes, schema=rows.schema.jsonValue()) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
+            return self.replace(rows, change, **notes)
+        details, rows = version.details, materialize(rows)
+        touched = _buckets_of(rows, details)
+        stored = self._scan(details, touched)
+        staying = stored.join(broadcast_if_small(rows.select(*self.key)), self.key, "left_anti")
+        others = [folder for folder in details["folders"] if _bucket_in(folder) not in touched]
+        carried = {"folders": others, "previous": details["folders"], "notes": notes}
+        return self._publish(staying.unionByName(rows).select(*stored.columns), change, details | carried)
+
+    def unused_versions(self) -> list[str]:
+        """The subfolders that neither `read` nor `read_previous` needs, for a retention job to expire."""
+        current = self.current()
+        used = {folder.split("/")[0] for name in ("folders", "previous") for folder in current.details[name]}
+        return sorted({attempt[0] for attempt in self._attempts() if attempt[0] < current.name} - used)
+
+    def _publish(self, rows: DataFrame, change: str | None, details: dict) -> "Table":
+        """Publish `rows` beside the `folders` that `details` already lists."""
+        folders = list(details["folders"])
+        with self.publishing(change, **details | {"folders": folders}) as path:
+            name = path.rpartition("/")[2]
+            if not details["bucket_by"]:
+                rows.write.partitionBy(*self.partition_by).parquet(path)
+                folders.append(name)
+                return self
+            partitions = [BUCKET, *self.partition_by]
+            placed = rows.withColumn(BUCKET, _bucket_of(details)).hint("rebalance", *partitions)
+            placed.write.partitionBy(*partitions).parquet(path)
+            written = [entry for entry in files.entry_names(self.spark, path) if entry.startswith(BUCKET)]
+            folders += [f"{name}/{entry}" for entry in written]
+
+        # Only a write of most buckets shows their usual size; a single one may just hold a hot key.
+        if 2 * len(written) > details["buckets"]:
+            excess = files.size_in_bytes(self.spark, path) / details["buckets"] / MAX_BUCKET_BYTES
+            if excess > 1:
+                more = {"buckets": math.ceil(4 * excess * details["buckets"]), "folders": []}
+                self._publish(self.read(), change, details | more)
         return self
 
-    @staticmethod
-    def _folders(version: Version) -> list[str]:
-        return [*version.details["earlier"], version.name]
+    def _scan(self, details: dict, buckets: Iterable[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(details["schema"])
+        folders = [folder for folder in details["folders"] if buckets is None or _bucket_in(folder) in buckets]
+        # Buckets lie in different versions, so their partitions have no common root.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+
+
+def _bucket_of(details: dict) -> Column:
+    schema = StructType.fromJson(details["schema"])
+    keys = (F.col(name).cast(schema[name].dataType) for name in details["bucket_by"])
+    return F.pmod(F.xxhash64(*keys), F.lit(details["buckets"]))
+
+
+def _buckets_of(keys: DataFrame, details: dict) -> set[int]:
+    return {row[0] for row in keys.select(_bucket_of(details)).distinct().collect()}
 
-    def _scan(self, version: Version) -> list[DataFrame]:
-        schema = StructType.fromJson(version.details["schema"])
-        reader = self.spark.read.schema(schema)
-        return [reader.parquet(f"{self.path}/{name}").select(*schema.names) for name in self._folders(version)]
 
-    def _newest(self, updates: list[DataFrame]) -> DataFrame:
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(updates)))
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        return stacked.withColumn("_place", place).where("_place = 1").drop("_age", "_place")
+def _bucket_in(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -43,7 +43,7 @@ def keep_network_scores(
     scores = Table(spark, f"{folder}/scores", key=[KEY])
 
     def rescore(arrived: DataFrame, batch_id: int) -> None:
-        changed = _merge(sequences, arrived, batch_id, encoding)
+        changed = materialize(sequences.lookup(_merge(sequences, arrived, batch_id, encoding)))
         products = applications.join(broadcast_if_small(changed.select(KEY)), KEY, "left_semi").select(KEY, "product")
         inputs = pad_sequences(changed.join(products, KEY), release.length_map)
         keep = [KEY, "row_count", "padded_length"]
@@ -54,13 +54,13 @@ def keep_network_scores(
 
 
 def _merge(sequences: Table, arrived: DataFrame, batch_id: int, encoding: Encoding) -> DataFrame:
-    """Merge a micro-batch, unless this is its replay after a stop, and return the rows that it changed."""
-    change = f"batch-{batch_id}"
+    """Merge a micro-batch, unless this is its replay after a stop, and return the ids that it touches."""
+    change, touched = f"batch-{batch_id}", materialize(history_sizes(arrived).select(KEY, "row_count"))
     if not sequences.has(change):
-        counts, stored = materialize(history_sizes(arrived).select(KEY, "row_count")), None
+        counts, stored = touched, None
         if sequences.latest():
-            stored = materialize(sequences.lookup(counts))
-            both = counts.unionByName(stored.select(*counts.columns))
+            stored = materialize(sequences.lookup(touched))
+            both = touched.unionByName(stored.select(*touched.columns))
             counts = both.groupBy(KEY).agg(F.sum("row_count").alias("row_count"))
         sequences.upsert(extend_sequences(stored, arrived, encoding).join(counts, KEY), change)
-    return sequences.written_by(change)
+    return touched

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txscore.layout import KEY
 from txscore.operators.quality import version_fingerprint
 from txscore.operators.spending import merchant_totals, spending_profile
-from txscore.runtime import broadcast_if_small, materialize
+from txscore.runtime import materialize
 from txscore.sources.versions import Table
 from txscore.streaming.runner import run_stream
 
@@ -37,13 +37,12 @@ def keep_profiles(transactions: DataFrame, folder: str, every: str | None = None
     totals that changed and rebuilds only their applications' profiles, so replaying it changes nothing.
     """
     spark = transactions.sparkSession
-    totals = Table(spark, f"{folder}/merchant_totals", key=[KEY, "merchant"])
+    totals = Table(spark, f"{folder}/merchant_totals", key=[KEY, "merchant"], bucket_by=[KEY])
     profiles = Table(spark, f"{folder}/profiles", key=[KEY])
 
     def store(changed: DataFrame, _: int) -> None:
         changed = materialize(changed.withColumn("merchant", F.expr("coalesce(string(mcc), 'unknown')")))
-        touched = broadcast_if_small(changed.select(KEY))
-        profiles.upsert(spending_profile(totals.upsert(changed).read().join(touched, KEY, "left_semi")))
+        profiles.upsert(spending_profile(totals.upsert(changed).lookup(changed)))
 
     run_stream(spark, merchant_totals(transactions).writeStream.outputMode("update").foreachBatch(store), folder, every)
     return profiles.read()
