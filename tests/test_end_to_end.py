@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +9,21 @@ import pytest
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_sql
 from txscore import cli
-from txscore.layout import KEY, NETWORKS, TREES
+from txscore.functions.numeric import row_mean
+from txscore.layout import KEY, NETWORKS, SCORES, TREE_SCORES, TREES
+from txscore.operators import skew
 from txscore.operators.features import model_inputs
 from txscore.plans import end_to_end
-from txscore.plans.end_to_end import score_applications
+from txscore.plans.end_to_end import VOICES, score_applications, scores_refresh
 from txscore.plans.features_sql import NUMERIC_PROFILE_LEGACY_LABELS
-from txscore.plans.ingest_sql import HISTORY_INTEGRITY
-from txscore.plans.retraining import embedding_sizes, model_release_retrain, release_holdout_auc
+from txscore.plans.ingest_sql import HISTORY_INTEGRITY, TRANSACTIONS_UPSERT
+from txscore.plans.retraining import (
+    embedding_sizes,
+    model_release_retrain,
+    promote,
+    release_holdout_auc,
+    release_rank_migration,
+)
 from txscore.plans.scoring_sql import TREE_MODEL_SCORES
 from txscore.sources.csv import FINAL_FILE, ScoreFile
 from txscore.sources.release import Release, ReleaseError
@@ -30,13 +39,16 @@ def output(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def scored(spark, messy, output):
-    return score_applications(spark, messy, messy, output)
+    with pytest.MonkeyPatch.context() as patch:
+        # The run counts its keys once, so no operator may count them again.
+        patch.delattr(skew, "hot_keys")
+        return score_applications(spark, messy, messy, output)
 
 
 def holdout_aucs(scores: pd.DataFrame, folder: str) -> dict:
-    known = scores.drop(columns="flag").join(brute_force.applications(folder), on=KEY)
+    known = scores.rename(columns={"flag": "blend"}).join(brute_force.applications(folder), on=KEY)
     val = known.query("dataset == 'val' and flag in (0, 1)")
-    columns = {member.model: val[member.column] for member in TREES + NETWORKS} | {"blend": brute_force.blend_of(val)}
+    columns = {member.model: val[member.column] for member in TREES + NETWORKS} | {"blend": val.blend}
     return {name: brute_force.pair_auc(val.flag, column) for name, column in columns.items()}
 
 
@@ -57,6 +69,87 @@ def test_the_score_files_blend_to_the_final_file(spark, scored, output, tmp_path
     assert_same_rows(ScoreFile(spark, f"{tmp_path}/{FINAL_FILE}").read(), final, tolerance=0)
 
 
+def test_a_folder_of_score_files_is_blended_past_a_broken_line(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for member in TREES + NETWORKS:
+        # Made up for the test: one file has a line with the wrong separator.
+        last = "3;0.5" if member == TREES[0] else "3,0.5"
+        (tmp_path / "in" / member.file).write_text(f"id,score\n1,0.9\n2,0.1\n{last}\n")
+    cli.main(["blend", "--folder", f"{tmp_path}/in", "--output", str(tmp_path)])
+    assert sorted(ScoreFile(spark, f"{tmp_path}/{FINAL_FILE}").read().collect()) == [(1, 2.0), (2, 1.0)]
+    rejected = Table(spark, f"{tmp_path}/quarantine").read().select("file_name", "line_no", "line_text", "verdict")
+    assert rejected.collect() == [("sol_9.csv", 4, "3;0.5", "bad_shape")]
+
+
+def test_a_plain_export_is_scored_from_the_command_line(spark, messy, scored, tmp_path):
+    log = made_up.messy_tables()["card_transactions"]
+    parts = {f"part-{n + 10:02d}": log.filter(pc.field("file_no") == n) for n in set(log["file_no"].to_pylist())}
+    export = {name: rows.drop_columns("file_no") for name, rows in (parts | {"backup": log}).items()}
+    made_up.write_folder(tmp_path / "export", export)
+    products = brute_force.applications(messy)["product"].loc[lambda known: (known >= 0) & known.index.isin(range(60))]
+    (tmp_path / "requests").mkdir()
+    # Made up for the test: the later file corrects the earlier one, which also holds a broken line.
+    requests = {"b": map("{},{:.0f}".format, products.index, products), "a": [f"{products.index[0]},4", "x"]}
+    for name, lines in requests.items():
+        (tmp_path / "requests" / f"{name}.csv").write_text("\n".join(["app_id,product", *lines]))
+
+    folders = ["--transactions", f"{tmp_path}/export", "--requests", f"{tmp_path}/requests", "--models", messy]
+    cli.main(["score-export", *folders, "--output", f"{tmp_path}/out"])
+    expected = scored.toPandas().set_index(KEY).loc[products.index]
+    found = dict(ScoreFile(spark, f"{tmp_path}/out/{FINAL_FILE}").read().collect())
+    assert found == brute_force.blend_of(expected).to_dict()
+    rejected = Table(spark, f"{tmp_path}/out/requests/quarantine").read()
+    assert rejected.select("file_name", "line_text").collect() == [("a.csv", "x")]
+
+
+def test_a_ranking_refreshed_with_late_files_equals_a_rebuild(spark, messy, tmp_path, monkeypatch):
+    tables, out = made_up.messy_tables(), f"{tmp_path}/out"
+    log, is_late = tables["card_transactions"], pc.field("file_no").isin(range(10, 15))
+    on_time = made_up.write_folder(tmp_path / "on time", tables | {"card_transactions": log.filter(~is_late)}, messy)
+    scores_refresh(spark, on_time, out)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(end_to_end.Ensemble, "score")
+        scores_refresh(spark, messy, out)
+    refreshed = scores_refresh(spark, messy, out)
+    assert_same_rows(scores_refresh(spark, messy, out), refreshed, tolerance=0)
+
+    latest = made_up.write_folder(tmp_path / "all", tables | {"card_transactions": run_sql(messy, TRANSACTIONS_UPSERT)})
+    rebuilt = score_applications(spark, latest, messy, f"{tmp_path}/rebuilt")
+    expected = rebuilt.withColumn("mean_boosting", row_mean(TREE_SCORES)).select(KEY, *VOICES, "flag")
+    assert_same_rows(refreshed.drop("outcome"), expected, tolerance=3e-6)
+    late, early = (set(log.filter(rows)[KEY].to_pylist()) for rows in (is_late, ~is_late))
+    for app_id, outcome in refreshed.select(KEY, "outcome").collect():
+        assert outcome == ("kept" if app_id not in late else "rescored" if app_id in early else "inserted")
+
+
+def test_migration_counts_the_moves_between_deciles(spark, messy, scored):
+    new = scored.toPandas().set_index(KEY)
+    old = brute_force.logged_scores(messy).set_index(KEY).dropna(subset=list(SCORES))
+    old = old[old.index.isin(new.index)]
+    ranks = (brute_force.blend_of(scores).rank(method="min") for scores in (old, new.loc[old.index]))
+    before, after = (1 + 10 * (rank - 1) // len(old) for rank in ranks)
+    cells = ((a, b, old.flag[(before == a) & (after == b)]) for a in range(1, 11) for b in range(1, 11))
+    expected = [(a, b, len(flags), flags.isin([0, 1]).sum(), (flags == 1).sum()) for a, b, flags in cells]
+    assert sorted(release_rank_migration(spark, messy).collect()) == expected
+
+
+def test_a_worse_release_is_not_made_current(spark, small, tmp_path):
+    weights = pq.read_table(f"{small}/network_weights.parquet")
+    rows = weights.to_pylist()
+    for row in (row for row in rows if row["tensor_name"] == "output.w"):
+        row["weights"] = [-value for value in row["weights"]]
+    reversed_networks = {"network_weights": pa.Table.from_pylist(rows, weights.schema)}
+    worse = made_up.write_folder(tmp_path / "worse", reversed_networks, small)
+
+    releases = VersionedFolder(spark, f"{tmp_path}/releases")
+    first, second = (
+        promote(Release(spark, folder), small, releases.path).where("model_name = 'blend'").first()
+        for folder in (small, worse)
+    )
+    assert (first.bar, first.published, second.bar, second.published) == (None, True, first.roc_auc, False)
+    assert releases.current().name == "00000001"
+
+
 def test_a_stopped_run_resumes_and_a_fresh_one_replaces_it(spark, messy, scored, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")

@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txscore import plans
 from txscore.plans.blending import blend_score_folder
-from txscore.plans.end_to_end import score_applications
+from txscore.plans.end_to_end import score_applications, score_export
+from txscore.plans.ingest import load_application_folder
 from txscore.runtime import build_session
 from txscore.sources.versions import Table
 
-JOB_PARAMETERS = (["spark", "data"], ["spark", "data", "output"])
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs in `txscore.plans` by name: its public functions of a session and a data folder."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "txscore.plans."))
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, "txscore.plans."))
+    modules = (importlib.import_module(name) for name in names if not name.endswith("_sql"))
     return {
         name: job
         for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(job).parameters) in JOB_PARAMETERS
+        if not name.startswith("_") and _required_parameters(job) == ["spark", "data"]
     }
 
 
@@ -46,17 +46,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command(build_session(), **options).show()
 
 
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters
+    return [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txscore", description="Credit-risk scoring from card transactions.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe every job").set_defaults(command=None)
 
     score = commands.add_parser("score", help="score applications from raw transactions and blend the models")
-    score.add_argument("--models", required=True, help="folder of a model release")
-    score.add_argument("--resume", action="store_true", help="go on from the stages that the last run finished")
-    score.add_argument("--legacy-labels", action="store_true", help="feed the trees the shifted amount features")
     score.set_defaults(command=score_applications)
 
+    export = commands.add_parser("score-export", help="the same from a folder of parts and CSV request files")
+    export.add_argument("--transactions", required=True, help="folder of Parquet entries named part*")
+    export.add_argument("--requests", required=True, help="folder of CSV files of app_id and product")
+    export.set_defaults(command=score_export)
+
+    for command in (score, export):
+        command.add_argument("--models", required=True, help="folder of a model release")
+        command.add_argument("--resume", action="store_true", help="go on from the stages that the last run finished")
+        command.add_argument("--legacy-labels", action="store_true", help="feed the trees the shifted amount features")
+
+    load = commands.add_parser("load-applications", help="parse CSV application files and set broken lines aside")
+    load.add_argument("--folder", required=True, help="folder of the application files")
+    load.set_defaults(command=load_application_folder)
+
     blend = commands.add_parser("blend", help="blend seven CSV score files by rank")
     blend.add_argument("--folder", required=True, help="folder of the score files")
     blend.set_defaults(command=blend_score_folder)
@@ -67,6 +83,6 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (score, run):
         command.add_argument("--data", required=True, help="folder of the input tables")
-    for command in (score, blend, run):
+    for command in (score, export, load, blend, run):
         command.add_argument("--output", required=True, help="folder to publish in")
     return parser

@@ -1,45 +1,39 @@
 """Jobs that rank logged scores and blend them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.layout import KEY, NETWORKS, SCORES, TREES
 from txscore.models.calibration import fit_steps, with_probability
 from txscore.models.linear import fit_blend_weights
 from txscore.operators.blend_analysis import forward_selection
-from txscore.operators.blending import best_scores, covered_scores, explained_blend, join_score_tables, rank_blend
+from txscore.operators.blending import best_scores, covered_scores, explained_blend, rank_blend
 from txscore.operators.labels import labelled
 from txscore.operators.ranking import average_rank, estimate_rank_columns, softmax
-from txscore.runtime import materialize, output_folder
-from txscore.sources.csv import FINAL_FILE, ScoreFile, read_scores_csv
-from txscore.sources.lines import accepted_lines, parse_score_lines, rejected_lines
+from txscore.runtime import concurrently, materialize, output_folder
+from txscore.sources import files
+from txscore.sources.csv import FINAL_FILE, ScoreFile
+from txscore.sources.lines import accepted_lines, parse_score_lines, read_lines, rejected_lines
 from txscore.sources.tables import constant_table, read_table
 from txscore.sources.versions import Table
 
+MODEL_OF_FILE = {member.file: member.column for member in TREES + NETWORKS}
+
 
 def blend_score_files(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Blend the seven delivered score files by rank into the final file, setting broken lines aside."""
-    output = output_folder(spark, output, "blend")
-    models = {member.file: member.column for member in TREES + NETWORKS}
-    lines = read_table(spark, data, "score_lines").where(F.col("file_name").isin(*models))
-    delivered = {row.file_name for row in lines.select("file_name").distinct().collect()}
-    if absent := [name for name in models if name not in delivered]:
-        raise FileNotFoundError(f"score files were not delivered: {', '.join(absent)}")
-
-    parsed = parse_score_lines(lines)
-    Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))
-    scores = accepted_lines(parsed).select(KEY, F.col("file_name").alias("model_name"), "score").replace(models)
-    return _publish_blend(covered_scores(scores), output)
+    lines = read_table(spark, data, "score_lines").where(F.col("file_name").isin(*MODEL_OF_FILE))
+    _require_files({row.file_name for row in lines.select("file_name").distinct().collect()})
+    return _blend_lines(parse_score_lines(lines), output_folder(spark, output, "blend"))
 
 
 def blend_score_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Blend the seven well-formed CSV score files in `folder`, plain or as a scoring job published them."""
-
-    def read(file: str) -> DataFrame:
-        published = ScoreFile(spark, f"{folder}/{file}").latest()
-        return read_scores_csv(spark, published.path if published else f"{folder}/{file}")
-
-    return _publish_blend(join_score_tables({member.column: read(member.file) for member in TREES + NETWORKS}), output)
+    """Blend the seven CSV score files in `folder`, plain or as a job published them, setting broken lines aside."""
+    _require_files(set(files.entry_names(spark, folder)))
+    published = {name: ScoreFile(spark, f"{folder}/{name}").latest() for name in MODEL_OF_FILE}
+    lines = read_lines(spark, [version.path if version else f"{folder}/{name}" for name, version in published.items()])
+    entry = F.get(F.split(F.concat_ws("/", "folder", "file_name"), "/"), len(files.full_path(spark, folder).split("/")))
+    return _blend_lines(parse_score_lines(lines, any_id=True), output, entry)
 
 
 def rank_blend_detail(spark: SparkSession, data: str) -> DataFrame:
@@ -91,9 +85,23 @@ def logged_blend(spark: SparkSession, data: str) -> DataFrame:
     return blended.select(KEY, "blend").where("blend IS NOT NULL")
 
 
-def _publish_blend(scores: DataFrame, output: str) -> DataFrame:
-    blended = rank_blend(scores).select(KEY, F.col("blend").alias("flag"))
-    return ScoreFile(scores.sparkSession, f"{output}/{FINAL_FILE}").replace(blended).read()
+def _require_files(delivered: set[str]) -> None:
+    if absent := [name for name in MODEL_OF_FILE if name not in delivered]:
+        raise FileNotFoundError(f"score files were not delivered: {', '.join(absent)}")
+
+
+def _blend_lines(parsed: DataFrame, output: str, score_file: Column | str = "file_name") -> DataFrame:
+    spark = parsed.sparkSession
+
+    def quarantine() -> None:
+        Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))
+
+    def blend() -> DataFrame:
+        scores = accepted_lines(parsed).select(KEY, score_file, "score").toDF(KEY, "model_name", "score")
+        return rank_blend(covered_scores(scores.replace(MODEL_OF_FILE))).select(KEY, F.col("blend").alias("flag"))
+
+    _, blended = concurrently(spark, lambda step: step(), [quarantine, blend])
+    return ScoreFile(spark, f"{output}/{FINAL_FILE}").replace(blended).read()
 
 
 def _fully_scored(spark: SparkSession, data: str, *datasets: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading some of the Parquet parts of an export folder."""
+"""Reading the Parquet parts of an export folder."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txscore.functions.text import unescaped_path
+from txscore.runtime import broadcast_if_small
 from txscore.sources import files
 from txscore.sources.schemas import SCHEMAS, check_schema
 from txscore.sources.tables import constant_table
@@ -25,18 +26,32 @@ def read_part_range(
     An entry is a Parquet file or a folder of them, and only the chosen ones are opened. A negative
     `start` means 0. Each row gets `entry_name`, the name of its entry without the extension.
     """
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
     if count < 0:
         raise ValueError(f"count must not be negative, got {count}")
     wanted = StructType([schema[name] for name in columns or schema.names])
-    parts = [name for name in files.entry_names(spark, folder) if name.startswith("part")]
-    paths = [f"{folder}/{name}" for name in parts[max(start, 0) :][:count]]
-    if not paths:
-        return constant_table(spark, [], wanted).select(F.lit(None).cast("string").alias("entry_name"), "*")
+    rows = _read_entries(spark, folder, _part_names(spark, folder)[max(start, 0) :][:count], wanted)
+    return rows.withColumn("entry_name", F.regexp_replace("entry_name", r"(\.[A-Za-z][A-Za-z0-9]*)+\z", ""))
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All `part*` entries of a folder as a transaction log. `file_no` is an entry's place among them, as text."""
+    names = _part_names(spark, folder)
+    stored = StructType([column for column in SCHEMAS["card_transactions"] if column.name != "file_no"])
+    numbers = broadcast_if_small(constant_table(spark, enumerate(names), "file_no int, entry_name string"))
+    return _read_entries(spark, folder, names, stored).join(numbers, "entry_name").drop("entry_name")
+
 
+def _part_names(spark: SparkSession, folder: str) -> list[str]:
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return [name for name in files.entry_names(spark, folder) if name.startswith("part")]
+
+
+def _read_entries(spark: SparkSession, folder: str, names: Sequence[str], wanted: StructType) -> DataFrame:
+    if not names:
+        return constant_table(spark, [], wanted).select(F.lit(None).cast("string").alias("entry_name"), "*")
+    paths = [f"{folder}/{name}" for name in names]
     check_schema(spark.read.parquet(*paths).schema, wanted, folder)
     depth = len(files.full_path(spark, folder).split("/"))
     name = unescaped_path(F.get(F.split("_metadata.file_path", "/"), depth))
-    rows = spark.read.schema(wanted).parquet(*paths)
-    return rows.select(F.regexp_replace(name, r"(\.[A-Za-z][A-Za-z0-9]*)+\z", "").alias("entry_name"), *wanted.names)
+    return spark.read.schema(wanted).parquet(*paths).select(name.alias("entry_name"), *wanted.names)

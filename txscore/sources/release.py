@@ -20,6 +20,7 @@ from txscore.sources.tables import constant_table, table_path
 from txscore.sources.versions import VersionedFolder
 
 MAX_TABLE_BYTES = 256 * 2**20
+RELEASE_TABLES = ("bin_edges", "length_buckets", "embedding_sizes", "column_lists", "tree_models", "network_weights")
 
 Tensors = dict[str, np.ndarray]
 
