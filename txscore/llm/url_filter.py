@@ -78,17 +78,24 @@ def judge_urls(
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """`rule` and `verdict` of the addresses that a rule fits, by a join on each domain that a host lies in."""
+    """`rule` and `verdict` of the addresses that a rule fits.
+
+    An address is looked up under each domain that its host lies in, with its path cut to each length that the
+    domain's rules have. So it never meets the rules that do not fit it, however many its domain has.
+    """
     valid = rules.where(F.col("verdict").isin("allow", "block")).dropna(subset=ADDRESS)
     valid = valid.select(ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "verdict")
-    depth = valid.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    lengths = valid.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    small, depth = fits_broadcast(valid), valid.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -count) for count in range(1, depth + 1))))
-    candidates = addresses.select(*ADDRESS, F.explode(domains).alias("domain"))
-    met = attach(candidates, valid, ["domain"], spread_by="path", small=fits_broadcast(valid))
+    under = attach(addresses.select(*ADDRESS, F.explode(domains).alias("domain")), lengths, ["domain"], "path", small)
+    cuts = F.transform("lengths", lambda length: F.left("path", length))
+    met = attach(under.withColumn("prefix", F.explode(cuts)), valid, ["domain", "prefix"], "path", small)
 
     rule = F.concat("domain", "prefix")
     longest = F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("longest")
-    fitting = met.where(F.startswith("path", "prefix")).groupBy(*ADDRESS).agg(longest)
+    fitting = met.where(F.isnotnull("verdict")).groupBy(*ADDRESS).agg(longest)
     return fitting.select(*ADDRESS, "longest.rule", "longest.verdict")
 
 
