@@ -66,7 +66,7 @@ def test_levels_absorb_a_group_that_nearly_fills_a_shard(spark, as_if_large):
     assert tuples(plan) == tuples(plan_shards(docs.repartition(7), 4, block_items=64))
 
 
-def test_odd_rows_and_more_shards_than_groups(spark):
+def test_odd_rows_and_more_shards_than_groups(spark, as_if_large):
     rows = odd_rows() + [(7, "again")] * 50 + [(7, "same id, other text")]
     assert len(checked_loads(plan_shards(documents(spark, rows), 40), rows)) == 10
 

@@ -137,8 +137,12 @@ def _with_slots(placed: DataFrame) -> DataFrame:
     """Number each shard's rows along a hash. Lanes are ranges of that hash, so no task numbers a whole shard."""
     spark = placed.sparkSession
     total = placed.agg(F.sum("repeats")).first()[0] or 0
-    lanes = max(math.ceil(total / size_limit(spark, RANGE_ROWS)), 4 * spark.sparkContext.defaultParallelism)
-    rows = placed.select("*", F.explode(F.sequence(F.lit(1), "repeats")).alias("repeat_no"))
+    task_rows = size_limit(spark, RANGE_ROWS)
+    lanes = max(math.ceil(total / task_rows), 4 * spark.sparkContext.defaultParallelism)
+    # A row that is repeated very often is unfolded by several tasks.
+    runs = placed.withColumn("first_no", F.explode(F.sequence(F.lit(1), "repeats", F.lit(task_rows))))
+    numbers = F.sequence("first_no", F.least(F.col("first_no") + (task_rows - 1), "repeats"))
+    rows = runs.repartition("doc_id", "first_no").withColumn("repeat_no", F.explode(numbers))
     rows = rows.withColumn("draw", F.xxhash64(*IDENTITY, "repeat_no"))
     rows = rows.withColumn("lane", F.shiftright("draw", 64 - lanes.bit_length()))
 
