@@ -27,12 +27,13 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    numbered: bool = True,
 ) -> DataFrame:
     """Repeat the rows of `docs` so that each `source` has its target share in expectation, and shuffle them.
 
-    `repetition_rates` explains the targets. The result has the columns of `docs`, then `copy_no` (from 0) and
-    `shuffle_key`, by which it is sorted; input columns of those two names are replaced. Counts and order depend
-    only on `doc_id`, `source`, `text` and `seed`. Rows without an id take part, and equal rows draw equal counts.
+    `repetition_rates` explains the targets. The result has the columns of `docs`. If `numbered`, `copy_no` (from 0)
+    and `shuffle_key`, by which it is sorted, follow or replace them. Counts and order depend only on `doc_id`,
+    `source`, `text` and `seed`. Rows without an id take part, and equal rows draw equal counts.
     """
     tables = stored(poisson_tables(repetition_rates(docs, weights, temperature=temperature, epochs=epochs, size=size)))
     cells = tables.agg(F.sum(F.size("cumulative"))).first()[0] or 0
@@ -47,8 +48,8 @@ def mix_sources(
     numbers = F.when(F.col("count") > 0, F.sequence(F.lit(0), F.col("count") - 1))
     copies = counted.select("row", "draw", F.explode(numbers).alias("copy_no"))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).orderBy("shuffle_key")
-    carried = [F.col("row")[name].alias(name) for name in docs.drop("copy_no", "shuffle_key").columns]
-    return shuffled.select(*carried, "copy_no", "shuffle_key")
+    added = ["copy_no", "shuffle_key"] if numbered else []
+    return shuffled.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
 
 
 def repetition_rates(
