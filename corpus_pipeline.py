@@ -2,10 +2,13 @@
 
 Toxic documents, near copies and benchmark leaks are removed, in that order; the rest is mixed by source and
 sharded. Each stage takes a session, the documents that the stage before it kept, and the data folder.
+
+A null text counts as empty, and a null source as a source of its own. Of repeated rows, and of all texts without
+a word, one passes the second stage. Rows without a `doc_id` pass the filters but get no place in a shard. Extra
+columns are handed on, but the last stage overwrites `shard` and `slot`. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txscore.llm.corpus import read_corpus_table
 from txscore.llm.decontamination import drop_contaminated
@@ -35,8 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents, in a shuffled order, so that a source's share follows the square root of its size."""
-    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
-    return mix_sources(rows).select("document.*")
+    return mix_sources(docs, numbered=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
