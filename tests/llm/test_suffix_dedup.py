@@ -69,7 +69,7 @@ def test_ranks_follow_the_order_of_the_pairs_across_blocks(spark):
 
     with Scratch(spark) as scratch:
         sort = PairSort(constant_table(spark, rows, "block long, size long, values array<long>"), scratch.store)
-        assert sort.rank(ask)
+        sort.rank(ask)
         found = sorted(set(tuples(sort.apply(report, pa.schema({"value": "int64", "rank": "int64"})))))
     repeated = [value for value in range(400) if sum(value in values for values in lists) > (value % 7 > 0)]
     assert [value for value, rank in found if rank != UNIQUE] == repeated

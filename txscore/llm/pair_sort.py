@@ -7,12 +7,12 @@ the answers go back by block, in the order of asking.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,6 +41,7 @@ class Pairs:
 
 
 Ask = Callable[[dict, list[np.ndarray]], Pairs]
+Work = Callable[[dict, list[np.ndarray]], pa.Table]
 
 
 class PairSort:
@@ -55,19 +56,19 @@ class PairSort:
         self._count, size, self._first = blocks.agg(F.count("*"), F.sum("size"), F.min("block")).first()
         self.size = size or 0
 
-    def rank(self, ask: Ask) -> bool:
-        """Answer each pair with a rank in the order of all pairs, or with `UNIQUE`. Return whether any is not.
+    def rank(self, ask: Ask) -> None:
+        """Answer each pair with a rank in the order of all pairs, or with `UNIQUE`.
 
         A pair is unique if one block asked about it, with the note 0; the note 1 says that it repeats there.
         """
-        return self._sort(ask, ranked=True)
+        self._sort(ask, ranked=True)
 
     def least_note(self, ask: Ask) -> None:
         """Answer each pair with the smallest note that any block gave it."""
         self._sort(ask, ranked=False)
 
-    def apply(self, work: Callable[[dict, list[np.ndarray]], pa.Table], schema: pa.Schema, where=None) -> DataFrame:
-        """The rows that `work` makes of each block, or of those for which the column `where` holds."""
+    def apply(self, work: Work, schema: pa.Schema, where: Column | None = None) -> DataFrame:
+        """The rows that `work` makes of each block, or of those for which `where` holds."""
         rounds = list(self._rounds)
 
         def run(block: pa.Table, cells: pa.Table) -> pa.Table:
@@ -80,37 +81,42 @@ class PairSort:
         blocks, answers = (side if where is None else side.where(where) for side in (self._blocks, self._answers))
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, from_arrow_schema(schema))
 
-    def _sort(self, ask: Ask, ranked: bool) -> bool:
+    def _sort(self, ask: Ask, ranked: bool) -> None:
         splitters, number = self._blocks.sparkSession.sparkContext.broadcast(self._splitters(ask)), len(self._rounds)
 
         def cut(block: dict, answers: list[np.ndarray]) -> pa.Table:
             return _cells(block["block"], ask(block, answers), splitters.value)
 
-        def merge(cells: pa.Table) -> pa.Table:
-            return _answer(cells, number, ranked)
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if cells := list(batches):
+                yield from _answer(pa.Table.from_batches(cells), number, ranked).to_batches()
 
-        schema = from_arrow_schema(ANSWER_SCHEMA).add("repeats", "boolean")
-        answers = self._store(self.apply(cut, CELL_SCHEMA).groupBy("range").applyInArrow(merge, schema))
+        ranges = self.apply(cut, CELL_SCHEMA).repartitionById(len(splitters.value) + 1, F.col("range").cast("int"))
+        answers = self._store(ranges.mapInArrow(merge, from_arrow_schema(ANSWER_SCHEMA)))
         splitters.destroy()
-        self._answers = self._answers.union(answers.drop("repeats"))
+        self._answers = self._answers.union(answers)
         self._rounds.append(ranked)
-        return not answers.where("repeats").isEmpty()
 
     def _splitters(self, ask: Ask) -> np.ndarray:
-        """Pairs that cut the sort into ranges of about equal size: 16 bytes for each `RANGE_PAIRS` bytes of text."""
-        ranges = max(math.ceil(self.size / RANGE_PAIRS), 2 * self._blocks.sparkSession.sparkContext.defaultParallelism)
-        per_block = math.ceil(ranges * PROBES_PER_RANGE / max(self._count / PROBED_BLOCKS, 1))
+        """Pairs that cut the sort into ranges of about `RANGE_PAIRS`, and at least one per core."""
+        least = self._blocks.sparkSession.sparkContext.defaultParallelism
+        probes = max(self.size / RANGE_PAIRS, least) * PROBES_PER_RANGE
+        per_block = math.ceil(probes / max(self._count / PROBED_BLOCKS, 1))
 
         def probe(block: dict, answers: list[np.ndarray]) -> pa.Table:
             keys = ask(block, answers).keys()
             phase = np.random.default_rng(block["block"]).random()
             places = (np.arange(per_block if len(keys) else 0) + phase) * len(keys) / per_block
-            return pa.table({"keys": [keys[places.astype(np.int64)].tobytes()]})
+            return pa.table({"keys": [keys[places.astype(np.int64)].tobytes()], "pairs": [len(keys)]})
 
         probed = (F.pmod(F.xxhash64("block"), F.lit(PROBED_BLOCKS)) == 0) | (F.col("block") == self._first)
-        probes = self.apply(probe, pa.schema({"keys": "binary"}), probed).collect()
-        keys = np.sort(np.frombuffer(b"".join(row.keys for row in probes), "S16"))
-        return keys[np.arange(1, ranges) * len(keys) // ranges] if len(keys) else keys
+        found = self.apply(probe, pa.schema({"keys": "binary", "pairs": "int64"}), probed).toArrow()
+        keys, sizes = np.frombuffer(b"".join(found["keys"].to_pylist()), "S16"), found["pairs"].to_numpy()
+        if not len(keys):
+            return keys
+        order, ranges = np.argsort(keys), max(math.ceil(sizes.mean() * self._count / RANGE_PAIRS), least)
+        through = np.cumsum(sizes[sizes > 0].repeat(per_block)[order])
+        return keys[order][np.searchsorted(through, np.arange(1, ranges) / ranges * through[-1])]
 
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +163,7 @@ def _answer(cells: pa.Table, number: int, ranked: bool) -> pa.Table:
         np.minimum.at(least, places, notes)
         pieces = np.split(least[places], bounds[1:-1])
     answers = {"block": cells["block"], "round": np.full(len(cells), number), "range": cells["range"]}
-    return pa.table(answers | {"values": list(map(_pack, pieces)), "repeats": [piece.any() for piece in pieces]})
+    return pa.table(answers | {"values": list(map(_pack, pieces))})
 
 
 def _gaps(ranks: np.ndarray) -> np.ndarray:

@@ -2,12 +2,14 @@
 
 Every suffix starts with its first 8 bytes as its rank. Each round sorts the pairs (rank at a position, rank at
 a later offset) over the whole corpus and ranks them anew, which doubles the length that a rank stands for: 16,
-32, then with overlapping halves 50. A suffix whose rank is unique leaves the sort. After the last round, equal
-ranks mean equal strings, and the smallest `doc_id` among them owns the string.
-
-Two steps keep the sort small, and neither can lose a match. Equal texts are sorted once. And equal windows have
-the same minimizer (Roberts et al., 2004), so a window whose minimizer is in no other document never enters the
-sort. A hash collision there only adds work: whether two windows are equal is decided by their ranks alone.
+32, then with overlapping halves 50. After the last round, equal ranks mean equal strings, and the smallest
+`doc_id` among them owns the string. A suffix whose rank is unique is dropped, and one whose equals all lie in
+its own block is ranked on there without being sent again.
+
+Three steps keep the sort small, and none can lose a match. Equal texts are sorted once. Equal windows have the
+same minimizer (Roberts et al., 2004), so a window whose minimizer is in no other document never enters the
+sort. And the stretches that do are laid out by their minimizers, so that most equal pairs are merged before
+the shuffle. A hash collision only adds work: whether two windows are equal is decided by their ranks alone.
 """
 
 from collections.abc import Iterator
@@ -35,6 +37,9 @@ LONGS = pa.list_(pa.int64())
 BLOCK_SCHEMA = pa.schema(
     {"doc_ids": LONGS, "variants": LONGS, "offsets": LONGS, "lengths": LONGS, "size": "int64", "data": "binary"}
 )
+STRETCH_SCHEMA = pa.schema(
+    {"doc_id": "int64", "variant": "int64", "offset": "int64", "text": "binary", "low": "int64", "high": "int64"}
+)
 SPAN_SCHEMA = pa.schema({"doc_id": "int64", "variant": "int64", "start": "int64", "end": "int64"})
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 # A text is known by its id and its hash, in case two rows share an id.
@@ -75,22 +80,24 @@ def doubling_offsets(min_bytes: int) -> list[int]:
 def _spans_of_first_copies(texts: DataFrame, window: int, block_bytes: int, scratch: Scratch) -> DataFrame:
     """The key and the `spans`, often none, of the first copy of each distinct text."""
     store = partial(scratch.store, **LARGE_CELLS)
-    distinct = texts.groupBy("variant", "text").agg(F.min("doc_id").alias("doc_id"))
-    packed = distinct.mapInArrow(partial(_pack_texts, window, block_bytes), from_arrow_schema(BLOCK_SCHEMA))
-    corpus = store(packed.withColumn("block", F.monotonically_increasing_id()))
 
+    def store_blocks(rows: DataFrame, limit: int) -> DataFrame:
+        packed = rows.mapInArrow(partial(_pack_texts, window, block_bytes, limit), from_arrow_schema(BLOCK_SCHEMA))
+        return store(packed.withColumn("block", F.monotonically_increasing_id()))
+
+    distinct = texts.groupBy("variant", "text").agg(F.min("doc_id").alias("doc_id"), F.expr("0L AS offset"))
+    corpus = store_blocks(distinct, SCREEN_FACTOR * block_bytes)
     screen = PairSort(corpus, store)
-    key_bits = min(screen.size.bit_length() + SPARE_KEY_BITS, 64)
+    key_bits = min(screen.size.bit_length() + SPARE_KEY_BITS, 63)
     screen.rank(partial(_minimizer_pairs, window, key_bits))
-    candidates = screen.apply(partial(_candidate_blocks, window, key_bits, block_bytes), BLOCK_SCHEMA)
+    stretches = store(screen.apply(partial(_shared_stretches, window, key_bits), STRETCH_SCHEMA))
 
-    suffixes = PairSort(store(candidates.withColumn("block", F.monotonically_increasing_id())), store)
-    ask = partial(_rank_pairs, window)
-    if all(suffixes.rank(ask) for _ in doubling_offsets(window)[:-1]):
-        suffixes.least_note(ask)
-        found = suffixes.apply(partial(_borrowed_spans, window), SPAN_SCHEMA)
-    else:
-        found = texts.sparkSession.createDataFrame(SPAN_SCHEMA.empty_table())
+    # Ranges of this order also cut up a passage that is in very many documents.
+    suffixes = PairSort(store_blocks(stretches.orderBy("low", "high", "doc_id"), block_bytes), store)
+    for _ in doubling_offsets(window)[:-1]:
+        suffixes.rank(partial(_rank_pairs, window))
+    suffixes.least_note(partial(_owned_pairs, window))
+    found = suffixes.apply(partial(_borrowed_spans, window), SPAN_SCHEMA)
 
     listed = corpus.select(F.inline(F.arrays_zip("doc_ids", "variants"))).toDF(*TEXT_KEY)
     spans = found.select(*TEXT_KEY, F.struct("start", "end").alias("span"))
@@ -140,28 +147,32 @@ class _Pieces:
         counts = np.diff(np.searchsorted(positions, self.starts), append=len(positions))
         return np.repeat(np.arange(len(counts)), counts)
 
+    def texts(self, part: slice = slice(None)) -> list[bytes]:
+        """The bytes of some or all of the pieces."""
+        ranges = zip(self.starts[part].tolist(), self.lengths[part].tolist())
+        return [self.data[start : start + length] for start, length in ranges]
+
     def blocks(self, limit: int) -> Iterator[pa.RecordBatch]:
         """The pieces as rows of at most `limit` bytes."""
         for part in bounded_slices(self.lengths, limit):
-            ranges = zip(self.starts[part].tolist(), self.lengths[part].tolist())
-            data = b"".join(self.data[start : start + length] for start, length in ranges)
+            data = b"".join(self.texts(part))
             columns = self.doc_ids[part], self.variants[part], self.offsets[part], self.lengths[part], len(data), data
             yield pa.RecordBatch.from_pylist([dict(zip(BLOCK_SCHEMA.names, columns))], BLOCK_SCHEMA)
 
 
-def _pack_texts(window: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay texts end to end, cut so that each of their windows lies in exactly one piece."""
-    stride = block_bytes - window + 1
+def _pack_texts(window: int, longest: int, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lay texts end to end in blocks, cut to the `longest` piece so that each window lies in exactly one piece."""
+    stride = longest - window + 1
     for batch in batches:
         texts = batch["text"].cast(pa.large_binary())
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        keys, lengths = (batch[name].to_numpy() for name in TEXT_KEY), np.diff(bounds)
-        whole = _Pieces(*keys, np.zeros_like(lengths), lengths, bounds[:-1], memoryview(texts.buffers()[2]))
+        keys, lengths = (batch[name].to_numpy() for name in (*TEXT_KEY, "offset")), np.diff(bounds)
+        whole = _Pieces(*keys, lengths, bounds[:-1], memoryview(texts.buffers()[2]))
         counts = np.maximum((lengths - window) // stride + 1, 0)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = bounds[owners] + index_ranges(np.zeros_like(counts), counts) * stride
-        ends = np.minimum(starts + block_bytes, bounds[owners + 1])
-        yield from whole.narrowed(owners, starts, ends).blocks(SCREEN_FACTOR * block_bytes)
+        ends = np.minimum(starts + longest, bounds[owners + 1])
+        yield from whole.narrowed(owners, starts, ends).blocks(limit)
 
 
 def _leading_bytes(data: bytes, count: int) -> np.ndarray:
@@ -211,56 +222,85 @@ def _minimizer_pairs(window: int, key_bits: int, block: dict, _: list[np.ndarray
     return Pairs(distinct, np.zeros_like(distinct), repeats)
 
 
-def _candidate_blocks(window: int, key_bits: int, limit: int, block: dict, answers: list[np.ndarray]) -> pa.Table:
-    """The stretches of a block that are covered by windows whose minimizer is not unique."""
+def _shared_stretches(window: int, key_bits: int, block: dict, answers: list[np.ndarray]) -> pa.Table:
+    """What windows with a shared minimizer cover of a block, each stretch with its `low`est and `high`est key."""
     pieces = _Pieces.of(block)
     owners, starts, ends, keys = _minimizer_runs(pieces, window, key_bits)
     shared = (answers[0] != UNIQUE)[dense_ranks(keys)[1]]
-    stretches = pieces.narrowed(*merge_intervals(owners[shared], starts[shared], ends[shared]))
-    return pa.Table.from_batches(stretches.blocks(limit), BLOCK_SCHEMA)
+    found = pieces.narrowed(*merge_intervals(owners[shared], starts[shared], ends[shared]))
+    firsts = np.searchsorted(starts[shared], found.starts)
+    extremes = (pick.reduceat(keys[shared].view(np.int64), firsts) for pick in (np.minimum, np.maximum))
+    return pa.table([found.doc_ids, found.variants, found.offsets, found.texts(), *extremes], schema=STRETCH_SCHEMA)
 
 
-def _live_suffixes(pieces: _Pieces, window: int, answers: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """After the answered rounds: the live positions, the place of each one's pair, and the distinct pairs.
+@dataclass(frozen=True)
+class _Suffixes:
+    """A block's live `positions`, and the `places` of their pairs among its `count` distinct pairs.
 
-    A block's pairs are numbered in their own order, so the answers are all that has to be kept of a round.
-    Working the numbers out again is cheaper than storing and shuffling one for every position.
+    The pairs at the places `asked`, whose ranks are `left` and `right`, may occur in other blocks too.
     """
-    length = min(8, window)
-    positions = index_ranges(pieces.starts, pieces.lengths - length + 1)
-    ranks, places = dense_ranks(_leading_bytes(pieces.data, length)[positions])
-    room = (np.repeat(pieces.starts + pieces.lengths, pieces.lengths) - np.arange(len(pieces.data))).astype(np.int32)
-    for number, offset in enumerate(doubling_offsets(window)[: len(answers) + 1]):
-        place_at = np.full(len(pieces.data) + offset, -1, np.int32)
-        if number:
-            ranks = answers[number - 1]
-            places = np.where((ranks != UNIQUE)[places], places, -1)
-        place_at[positions] = places
-        length += offset
-        first, second = place_at[: len(pieces.data)], place_at[offset:]
-        positions = np.flatnonzero((first >= 0) & (second >= 0) & (room >= length))
-        width = len(ranks).bit_length()
-        pairs, places = dense_ranks((first[positions].astype(np.int64) << width | second[positions]).view(np.uint64))
-    pairs = pairs.view(np.int64)
-    return positions, places, ranks[pairs >> width], ranks[pairs & 2**width - 1]
+
+    positions: np.ndarray
+    places: np.ndarray
+    count: int
+    asked: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    @classmethod
+    def after(cls, answers: list[np.ndarray], pieces: _Pieces, window: int) -> "_Suffixes":
+        """The suffixes as they enter the round after the answered ones.
+
+        A block's pairs are numbered in their own order, so the answers are all that has to be kept of a round.
+        Working the numbers out again is cheaper than storing and shuffling one for every position.
+        """
+        size, length = len(pieces.data), min(8, window)
+        room = (np.repeat(pieces.starts + pieces.lengths, pieces.lengths) - np.arange(size)).astype(np.int32)
+        ranks, place_at = dense_ranks(_leading_bytes(pieces.data, length))
+        shared = np.ones(len(ranks), bool)
+        for offset, answer in zip(doubling_offsets(window), [*answers, None]):
+            length += offset
+            first, second = place_at[: size - offset], place_at[offset:]
+            positions = np.flatnonzero((first >= 0) & (second >= 0) & (room[: size - offset] >= length))
+            width = len(ranks).bit_length()
+            keys = first[positions].astype(np.int64) << width | second[positions]
+            pairs, places = dense_ranks(keys.view(np.uint64))
+            left, right = pairs.view(np.int64) >> width, pairs.view(np.int64) & 2**width - 1
+            asked = np.flatnonzero(shared[left] & shared[right])
+            if answer is not None:
+                ranks = np.full(len(pairs), UNIQUE, np.uint64)
+                ranks[asked] = answer
+                shared = ranks != UNIQUE
+                alive = shared | (np.bincount(places, minlength=len(pairs)) > 1)
+                place_at = np.full(size, -1, np.int32)
+                place_at[positions] = np.where(alive[places], places, -1)
+        return cls(positions, places, len(pairs), asked, ranks[left[asked]], ranks[right[asked]])
 
 
 def _rank_pairs(window: int, block: dict, answers: list[np.ndarray]) -> Pairs:
-    """A block's pairs for the next round. Each notes whether it repeats, or in the last round its first document."""
+    """A block's pairs for the next round."""
+    suffixes = _Suffixes.after(answers, _Pieces.of(block), window)
+    return Pairs(suffixes.left, suffixes.right, np.zeros_like(suffixes.left))
+
+
+def _owned_pairs(window: int, block: dict, answers: list[np.ndarray]) -> Pairs:
+    """A block's pairs for the last round, each with the first of the block's documents that has it."""
     pieces = _Pieces.of(block)
-    positions, places, left, right = _live_suffixes(pieces, window, answers)
-    if len(answers) + 1 < len(doubling_offsets(window)):
-        return Pairs(left, right, np.bincount(places) > 1)
-    return Pairs(left, right, _least(pieces.doc_ids[pieces.owners(positions)], places, len(left)))
+    suffixes = _Suffixes.after(answers, pieces, window)
+    first_ids = _least(pieces.doc_ids[pieces.owners(suffixes.positions)], suffixes.places, suffixes.count)
+    return Pairs(suffixes.left, suffixes.right, first_ids[suffixes.asked])
 
 
 def _borrowed_spans(window: int, block: dict, answers: list[np.ndarray]) -> pa.Table:
     """The stretches of a block that are covered by windows which an earlier document has."""
     pieces = _Pieces.of(block)
-    positions, places, _, _ = _live_suffixes(pieces, window, answers[:-1])
-    owners = pieces.owners(positions)
-    borrowed = answers[-1].view(np.int64)[places] < pieces.doc_ids[owners]
-    spans = pieces.narrowed(*merge_intervals(owners[borrowed], positions[borrowed], positions[borrowed] + window))
+    suffixes = _Suffixes.after(answers[:-1], pieces, window)
+    owners = pieces.owners(suffixes.positions)
+    first_ids = _least(pieces.doc_ids[owners], suffixes.places, suffixes.count)
+    first_ids[suffixes.asked] = answers[-1].view(np.int64)
+    borrowed = first_ids[suffixes.places] < pieces.doc_ids[owners]
+    starts = suffixes.positions[borrowed]
+    spans = pieces.narrowed(*merge_intervals(owners[borrowed], starts, starts + window))
     return pa.table([spans.doc_ids, spans.variants, spans.offsets, spans.offsets + spans.lengths], schema=SPAN_SCHEMA)
 
 
