@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txscore.llm.batches import bounded_slices, bounds_of, index_ranges, merge_intervals, scramble, starts_run
-from txscore.llm.corpus import texts_of
+from txscore.llm.corpus import let, texts_of
 from txscore.llm.pair_sort import UNIQUE, Pairs, PairSort, dense_ranks
 from txscore.llm.scratch import LARGE_CELLS, Scratch, stored
 
@@ -116,8 +116,11 @@ def _merged(spans: Column) -> Column:
 def _outside(data: Column, spans: Column) -> Column:
     """The bytes between the spans. Spark joins only strings in one step, and its casts leave bytes as they are."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(data))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string"))
-    return F.concat_ws("", pieces).cast("binary")
+
+    def pieces(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start).cast("string"))
+
+    return F.concat_ws("", let(data, pieces)).cast("binary")
 
 
 @dataclass(frozen=True)
