@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txscore.llm.batches import index_ranges, merge_intervals, scramble, small_batches
+from txscore.llm.batches import bounds_of, index_ranges, merge_intervals, scramble, small_batches
 from txscore.llm.corpus import text_or_empty, texts_of, without
 from txscore.llm.scratch import stored
 from txscore.llm.words import WordReader, Words
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-BLOCK_BYTES = 4 * 2**20
+# The benchmark text of one block. Its broadcast index is about five times as large.
+BLOCK_BYTES = 16 * 2**20
 FILTER_BITS = 22
 MATCH_SCHEMA = pa.schema(
     {"doc_id": "int64", "item_id": "int64", "score": "int64", "similarity": "double", "start": "int64", "end": "int64"}
@@ -119,21 +120,24 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 def _search(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
     """`find_leaks` for one block of the benchmark."""
-    words = WordReader().read(items["text"].to_pylist())
-    hashes = words.hashes()
+    reader, lengths, pieces = WordReader(), [], [np.zeros(0, np.uint64)]
+    for batch in small_batches(items.to_batches()):
+        words = reader.read(batch["text"].to_pylist())
+        lengths += np.diff(words.bounds).tolist()
+        pieces.append(words.hashes())
+    bounds, hashes = bounds_of(lengths), np.concatenate(pieces)
     vocabulary, codes = np.unique(hashes, return_inverse=True)
     log_rates = np.log(_word_rates(texts, vocabulary))[codes]
 
-    places, grams = _grams(words, hashes, rule.seed_words)
+    owners, places, grams = _grams(bounds, hashes, rule.seed_words)
     chances = sum(log_rates[places + shift] for shift in range(rule.seed_words))
-    owners = words.owners[places]
     middles = (np.searchsorted(owners, owners) + np.searchsorted(owners, owners, side="right")) // 2
     medians = chances[np.lexsort((chances, owners))][middles]
     rare = np.flatnonzero((np.exp(chances) <= rule.max_seed_rate) | (chances <= medians))
     rare = rare[np.argsort(grams[rare])]
 
     index = {"seeds": grams[rare], "places": places[rare], "owners": owners[rare]}
-    index |= {"item_ids": items["item_id"].to_pylist(), "words": hashes, "bounds": words.bounds}
+    index |= {"item_ids": items["item_id"].to_pylist(), "words": hashes, "bounds": bounds}
     shared = texts.sparkSession.sparkContext.broadcast(index)
     leaks = stored(texts.mapInArrow(partial(_align_batches, shared, rule), from_arrow_schema(MATCH_SCHEMA)))
     shared.destroy()
@@ -160,13 +164,14 @@ def _word_rates(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return counts[:-1] / counts[-1]
 
 
-def _grams(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of every n-gram that lies within one text."""
-    places = np.flatnonzero(np.arange(len(words)) + length <= words.bounds[words.owners + 1])
+def _grams(bounds: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the first word and the hash of every n-gram that lies within one text."""
+    counts = np.maximum(np.diff(bounds) - length + 1, 0)
+    places = index_ranges(bounds[:-1], counts)
     grams = np.zeros(len(places), np.uint64)
     for shift in range(length):
         grams = scramble(grams + hashes[places + shift])
-    return places, grams
+    return np.repeat(np.arange(len(counts)), counts), places, grams
 
 
 class _SortedKeys:
@@ -207,9 +212,9 @@ def _align_batches(shared: Broadcast, rule: LeakRule, batches: Iterator[pa.Recor
 
 def _seeded_passages(index: dict, seeds: _SortedKeys, words: Words, hashes: np.ndarray, length: int) -> Iterator[tuple]:
     """(text, item, first word, end) of the passages that hold every alignment through a seed hit."""
-    places, grams = _grams(words, hashes, length)
+    owners, places, grams = _grams(words.bounds, hashes, length)
     hits, entries = seeds.join(grams)
-    texts, items = words.owners[places[hits]], index["owners"][entries]
+    texts, items = owners[hits], index["owners"][entries]
     sizes = index["bounds"][items + 1] - index["bounds"][items]
     origins = places[hits] - (index["places"][entries] - index["bounds"][items])
     slack = sizes * MATCH // -GAP
