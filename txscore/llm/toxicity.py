@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.llm import crf
 from txscore.llm.batches import GOLDEN, merge_intervals, small_batches, starts_run
 from txscore.llm.corpus import texts_of, without
 from txscore.llm.words import WordReader, Words
+from txscore.sources.tables import constant_table
 
 THRESHOLD = 0.7
 SPAN_THRESHOLD = 0.5
@@ -26,6 +27,7 @@ NOISE_FLOOR = 0.02
 FEATURE_BITS = 20
 # A word is described by itself and by these prefixes, which carry what is learnt over to its other forms.
 PREFIXES = (3, 4, 5, 6, 7, 8)
+MODEL_SCHEMA = "weights array<float>, transitions array<double>, curve array<double>"
 SCORE_SCHEMA = "doc_id long, score double, toxic_words double, spans array<struct<start: long, end: long>>"
 
 
@@ -37,6 +39,18 @@ class ToxicityModel:
     transitions: np.ndarray
     curve: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one Parquet row to the new folder `path`."""
+        row = self.weights, self.transitions.ravel(), self.curve
+        constant_table(spark, [row], MODEL_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model that `save` wrote."""
+        columns = spark.read.schema(MODEL_SCHEMA).parquet(path).toArrow().columns
+        weights, transitions, curve = (column[0].values.to_numpy() for column in columns)
+        return cls(weights, transitions.reshape(2, 2), curve)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: `doc_id`, `score` from 0 to 1, the expected number of `toxic_words`, and `spans`.
