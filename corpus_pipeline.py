@@ -8,6 +8,8 @@ a word, one passes the second stage. Rows without a `doc_id` pass the filters bu
 columns are handed on, but the last stage overwrites `shard` and `slot`. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore.llm.corpus import read_corpus_table
@@ -15,10 +17,11 @@ from txscore.llm.decontamination import drop_contaminated
 from txscore.llm.mixing import mix_sources
 from txscore.llm.queries import SHARDS, training_labels
 from txscore.llm.scratch import Scratch, stored
-from txscore.llm.sharding import shard_documents
+from txscore.llm.sharding import shard_documents, write_shards
 from txscore.llm.simhash import drop_near_duplicates
 from txscore.llm.toxicity import drop_toxic
 from txscore.llm.toxicity_training import fit_toxicity
+from txscore.runtime import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and shard a text corpus.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
