@@ -80,10 +80,9 @@ def test_history_integrity(run):
 
 def test_recent_window_profile(run):
     money = math.exp(AMOUNT_SCALE / 2) + math.exp(AMOUNT_SCALE / 4) - 2
-    assert run(features.recent_window_profile, "app_id = 1 AND window_days = 180 OR app_id < 3 AND window_days = 30") == (
-        close_to((1, 180, 4, 0.1875, 0.5, money, 2, 2), (1, 30, 2, 0.375, 0, money, 1, 5))
-        + [(2, 30, 0, None, None, 0, 0, None)]
-    )
+    found = run(features.recent_window_profile, "app_id = 1 AND window_days = 180 OR app_id < 3 AND window_days = 30")
+    assert found[:2] == close_to((1, 180, 4, 0.1875, 0.5, money, 2, 2), (1, 30, 2, 0.375, 0, money, 1, 5))
+    assert found[2:] == [(2, 30, 0, None, None, 0, 0, None)]
 
 
 def test_amount_cells_long(run):
@@ -102,8 +101,8 @@ def test_event_log_sequences(run):
 
 def test_transaction_embeddings(run, small):
     def vector(**codes: int) -> list[float]:
-        tables = brute_force.network(small, "nn_model_1")
-        return [x for name, code in (dict.fromkeys(CODES, 0) | codes).items() for x in tables[f"embedding.{name}"][code]]
+        tables, codes = brute_force.network(small, "nn_model_1"), dict.fromkeys(CODES, 0) | codes
+        return [x for name, code in codes.items() for x in tables[f"embedding.{name}"][code]]
 
     assert run(scoring.transaction_embeddings, "app_id = 2") == [
         (2, 1, vector(mcc=2, amnt=1, days_before=2, hour_diff=1)),
@@ -112,7 +111,8 @@ def test_transaction_embeddings(run, small):
 
 
 def test_model_rank_correlation(run):
-    assert run(evaluation.model_rank_correlation, "model_a = 'score_1' AND model_b IN ('score_2', 'sol_9')") == close_to(
+    found = run(evaluation.model_rank_correlation, "model_a = 'score_1' AND model_b IN ('score_2', 'sol_9')")
+    assert found == close_to(
         ("score_1", "score_2", 5, 1 - 6 * (4 + 1 + 1) / (5 * 24)), ("score_1", "sol_9", 5, 2 / math.sqrt(10 * 9.5))
     )
 
@@ -152,12 +152,16 @@ def test_feature_drift(run):
 
 def test_feature_correlations(run):
     # In quarters, the largest amounts are 2, 3, 2, 1, 4 and the smallest 0, 3, 2, 1, 4.
-    found = run(exploration.feature_correlations, "feature_a = 'amnt_max' AND feature_b IN ('amnt_min', 'hour_diff_max')")
+    chosen = "feature_a = 'amnt_max' AND feature_b IN ('amnt_min', 'hour_diff_max')"
     expected = ("amnt_max", "amnt_min", 5, 6 / math.sqrt(5.2 * 10)), ("amnt_max", "hour_diff_max", 0, None)
-    assert found == close_to(*expected)
+    assert run(exploration.feature_correlations, chosen) == close_to(*expected)
 
 
 def test_feature_auc_screen(run):
     chosen = "feature IN ('amnt_count', 'amnt_max', 'amnt_std', 'count_city_1')"
-    expected = [("amnt_count", 3, 1, 1), ("amnt_max", 3, 1, 0.25), ("amnt_std", 1, 1, None), ("count_city_1", 3, 1, 0.5)]
-    assert run(exploration.feature_auc_screen, chosen) == expected
+    assert run(exploration.feature_auc_screen, chosen) == [
+        ("amnt_count", 3, 1, 1),
+        ("amnt_max", 3, 1, 0.25),
+        ("amnt_std", 1, 1, None),
+        ("count_city_1", 3, 1, 0.5),
+    ]

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.arrays import lookup
-from txscore.functions.numeric import even_quantiles
 from txscore.operators.ordering import running_totals, with_interval
 from txscore.operators.reshape import SLOT, from_slots, to_slots
 from txscore.operators.sketches import summarise
