@@ -25,7 +25,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def encoded_whole(rows, file: str, end_id: int) -> list[tuple[int, int, list[int]]]:
     tokenizer, rows = Tokenizer.from_file(file), sorted(identified(rows))
     lists = [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for _, text in rows]
-    return [(doc_id, start, ids) for (doc_id, _), start, ids in zip(rows, accumulate(map(len, lists), initial=0), lists)]
+    return list(zip((doc_id for doc_id, _ in rows), accumulate(map(len, lists), initial=0), lists))
 
 
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 40), max_size=60))
