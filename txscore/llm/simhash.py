@@ -9,6 +9,7 @@ No link is missed, and no anchor can be hot: whatever the data, it is home to at
 fingerprints. The price is about 326 narrow rows per distinct fingerprint at d = 2, at every corpus size.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, repeat
@@ -33,6 +34,7 @@ CODE_BITS = 2**CHECK_BITS - 1
 COVERING_RADIUS = 1
 # At this distance the broadcast table of bit flips has 637,393 rows.
 MAX_DISTANCE = 3
+TASK_VISITS = 8_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -79,7 +81,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair (`visitor`, `resident`) of the distinct values of `fingerprint` within `max_distance` bits, once."""
+    """Each pair (`visitor`, `resident`) within `max_distance` bits, once, from a stored table of distinct values."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     word = F.col("fingerprint").bitwiseAND(2**CODE_BITS - 1)
@@ -87,8 +89,12 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
     placed = coded.withColumn("home", F.expr("word ^ if(syndrome = 0, 0L, shiftleft(1L, syndrome - 1))"))
     residents = placed.select(F.col("home").alias("anchor"), F.col("fingerprint").alias("resident"))
 
+    # A small table fans out here, so its tasks are sized by what they write.
+    spark, radius = distinct.sparkSession, COVERING_RADIUS + max_distance
+    each = sum(math.comb(CODE_BITS, bits) for bits in range(radius + 1)) / 2**CHECK_BITS / 2
+    tasks = max(math.ceil(distinct.count() * each / TASK_VISITS), spark.sparkContext.defaultParallelism)
+    replicas = placed.repartition(tasks, "fingerprint").join(F.broadcast(_flips(spark, radius)), "syndrome")
     # Two close fingerprints would meet at both of their homes, so only the visit to the higher one is made.
-    replicas = placed.join(F.broadcast(_flips(distinct.sparkSession, COVERING_RADIUS + max_distance)), "syndrome")
     anchor = F.col("word").bitwiseXOR(F.col("flip"))
     visits = replicas.where(anchor >= F.col("home")).select(anchor.alias("anchor"), F.expr("fingerprint AS visitor"))
 
