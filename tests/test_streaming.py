@@ -54,9 +54,10 @@ def test_rescoring_ends_at_the_score_of_the_whole_history(spark, messy, tmp_path
     assert_same_rows(found.drop("score"), run_sql(messy, sizes))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, monkeypatch):
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, monkeypatch, capsys):
     def stop_and_record(query):
         progress.extend(query.recentProgress)
+        query.explain()
         stop(query)
 
     stop, progress = StreamingQuery.stop, []
@@ -64,4 +65,6 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, mo
     copies = made_up.table("card_transactions", [{"app_id": 1, "transaction_number": 1, "file_no": 0}] * 30_000)
     data = made_up.write_folder(tmp_path, {"card_transactions": copies})
     assert streams.stream_transactions_load(spark, data).collect() == [(1, 1, 1, 0.0)]
-    assert progress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert progress[0].stateOperators[0].numRowsUpdated == 1
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange") < plan.index("partial_min") and "Python" not in plan

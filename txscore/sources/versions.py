@@ -46,13 +46,16 @@ class VersionedFolder:
         names = reversed(files.entry_names(self.spark, self.path))
         return [match for match in map(VERSION_NAME.fullmatch, names) if match]
 
-    def latest(self, change: str | None = None) -> Version | None:
-        """The newest published version, or the newest that was published under the label `change`."""
+    def published(self, change: str | None = None) -> Iterator[Version]:
+        """The published versions, or those published under the label `change`, newest first."""
         for attempt in self._attempts():
             path = f"{self.path}/{attempt[0]}"
             if change in (None, attempt["change"]) and files.exists(self.spark, f"{path}/{MARKER}"):
-                return Version(attempt[0], path, json.loads(files.read_text(self.spark, f"{path}/{MARKER}")))
-        return None
+                yield Version(attempt[0], path, json.loads(files.read_text(self.spark, f"{path}/{MARKER}")))
+
+    def latest(self, change: str | None = None) -> Version | None:
+        """The first of `published`, if there is one."""
+        return next(self.published(change), None)
 
     def current(self, change: str | None = None) -> Version:
         """`latest`, for a version that must exist."""

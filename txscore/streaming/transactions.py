@@ -1,19 +1,14 @@
 """Streams over arriving transactions: a table of their versions, and running spending profiles."""
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.layout import KEY
-from txscore.operators.quality import version_fingerprint
+from txscore.layout import FEATURES, KEY
 from txscore.operators.spending import merchant_totals, spending_profile
 from txscore.runtime import materialize
-from txscore.sources.versions import Table
+from txscore.sources.versions import Table, VersionedFolder
 from txscore.streaming.runner import run_stream
 
-VERSION_KEY = [KEY, "transaction_number", "_version"]
-
 
 def store_versions(transactions: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append every version of a transaction to `folder/versions` exactly once, and return that table.
@@ -21,13 +16,23 @@ def store_versions(transactions: DataFrame, folder: str, every: str | None = Non
     Rows that agree in key and features are one version, whichever file brings them and however late.
     """
     spark = transactions.sparkSession
-    marked = transactions.withColumn("_version", version_fingerprint())
-    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies would all hit one task.
-    thinned = marked.where(F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()(*VERSION_KEY))
-    versions = thinned.dropDuplicates(VERSION_KEY).drop("_version")
-    path = f"{folder}/versions"
-    run_stream(spark, versions.writeStream.format("parquet").option("path", path), folder, every)
-    return spark.read.schema(versions.schema).parquet(path)
+    appended = VersionedFolder(spark, f"{folder}/versions")
+    # Unlike a stream's dropDuplicates, an aggregate merges a flood of copies before its shuffle. All rows of a
+    # micro-batch share one timestamp, also on a replay, so a version is new while it has had only one.
+    stamped = transactions.withColumn("_seen", F.current_timestamp()).groupBy(KEY, "transaction_number", *FEATURES)
+    versions = stamped.agg(F.min("file_no").alias("file_no"), F.expr("min(_seen) = max(_seen) AS _new"))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        new = changed.where("_new").select(*transactions.columns)
+        if appended.has(f"batch-{batch_id}"):
+            # A replay writes nothing, but the state is only rebuilt if the rows are read.
+            new.write.format("noop").mode("append").save()
+            return
+        with appended.publishing(f"batch-{batch_id}") as path:
+            new.write.parquet(path)
+
+    run_stream(spark, versions.writeStream.outputMode("update").foreachBatch(store), folder, every)
+    return spark.read.schema(transactions.schema).parquet(*(version.path for version in appended.published()))
 
 
 def keep_profiles(transactions: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -46,9 +51,3 @@ def keep_profiles(transactions: DataFrame, folder: str, every: str | None = None
 
     run_stream(spark, merchant_totals(transactions).writeStream.outputMode("update").foreachBatch(store), folder, every)
     return profiles.read()
-
-
-def _first_in_batch(*keys: pa.Array) -> pa.Array:
-    """Which rows of an Arrow batch are the first with their keys."""
-    rows = pd.DataFrame({n: key.to_numpy(zero_copy_only=False) for n, key in enumerate(keys)})
-    return pa.array(~rows.duplicated())
