@@ -37,8 +37,10 @@ def gradients(scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray, ta
     return odds / (1 + odds) - tags, expected - observed
 
 
-def fit(features: np.ndarray, tags: np.ndarray, opens: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """`size` feature weights and the transitions, by Adagrad on the likelihood. `features` is [template, token].
+def fit(
+    features: np.ndarray, words: np.ndarray, tags: np.ndarray, opens: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`size` feature weights and the transitions, by Adagrad on the likelihood. A token has `features[:, word]`.
 
     Feature 0 is the bias. It starts at the log odds of the tag, so that a token with unseen features is no more
     suspect than any other. Half of every step's sequences are drawn from those with a tagged token, which may
@@ -58,7 +60,7 @@ def fit(features: np.ndarray, tags: np.ndarray, opens: np.ndarray, size: int) ->
     for _ in range(STEPS):
         drawn = np.concatenate([random.choice(pool, SEQUENCES_PER_STEP // 2) for pool in pools])
         tokens = index_ranges(starts[drawn], lengths[drawn])
-        active = features[:, tokens]
+        active = features[:, words[tokens]]
         by_score, by_transition = gradients(weights[active].sum(axis=0), transitions, opens[tokens], tags[tokens])
         touched, slots = np.unique(active.ravel(), return_inverse=True)
         by_weight = np.bincount(slots, np.tile(by_score, len(active)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txscore.llm import crf
 from txscore.llm.batches import bounded_slices, bounds_of, scramble, small_batches, starts_run
 from txscore.llm.corpus import texts_of
+from txscore.llm.scratch import Scratch
 from txscore.llm.toxicity import FEATURE_BITS, ToxicityModel, curve_inputs, logistic, toxic_word_counts, word_features
 from txscore.llm.words import WordReader, Words
 from txscore.sources.tables import constant_table
@@ -40,9 +41,9 @@ def fit_toxicity(
     """Fit a model on the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     `spans` may name a column of `labels` with marked spans, as `score_toxicity` gives them, or null where there
-    are none. The sample is the first `max_examples` distinct texts in a hashed order, as far as they fit into
-    `max_bytes`, each read whole. Other labels are ignored, and if a text has both, toxic wins. The model does
-    not depend on partitioning. Without a toxic example it scores every text near 0.
+    are none. The sample is the first `max_examples` labelled documents in a hashed order, as far as they fit into
+    `max_bytes`, each read whole. Other labels are ignored. If an id has both, toxic wins, and of its texts the
+    smallest is taken. The model does not depend on partitioning. Without a toxic example all scores are near 0.
     """
     sample = _Sample.of(_draw_examples(docs, labels, spans, max_examples, max_bytes))
     if not sample.toxic.any():
@@ -57,59 +58,59 @@ def fit_toxicity(
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, spans: str | None, rows: int, max_bytes: int) -> pa.Table:
-    """`text`, `toxic` and `spans` of the sample. It is chosen from ids and sizes, so no other text is moved."""
-    marked = F.col(spans) if spans else F.lit(None)
-    label = F.struct(F.col("toxic").cast("int") == 1, marked.cast("array<struct<start: long, end: long>>"))
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", label.alias("label"))
-    texts = texts_of(docs).withColumn("draw", F.xxhash64("text"))
-    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
-    distinct = sizes.join(known, "doc_id").groupBy("draw", "size").agg(F.max(F.struct("label", "doc_id")))
-
-    chosen = {}
-    for draw, size, ((toxic, marks), doc_id) in distinct.orderBy("draw").limit(rows).collect():
-        if size <= max_bytes:
-            chosen[doc_id, draw] = toxic, marks and [list(mark) for mark in marks if mark and None not in mark]
-            max_bytes -= size
-    wanted = F.broadcast(constant_table(docs.sparkSession, chosen, "doc_id long, draw long"))
-    found = texts.join(wanted, ["doc_id", "draw"], "left_semi").distinct().toArrow().sort_by("draw")
-    found_labels = [chosen[key] for key in zip(found["doc_id"].to_pylist(), found["draw"].to_pylist())]
-    return pa.table(
-        {"text": found["text"], "toxic": [row[0] for row in found_labels], "spans": [row[1] for row in found_labels]}
-    )
+    """`text`, `toxic` and `spans` of the sample. It is chosen from the ids alone, so no other text is moved."""
+    texts, toxic = texts_of(docs), F.col("toxic").cast("int")
+    marked = (F.col(spans) if spans else F.lit(None)).cast("array<struct<start: long, end: long>>")
+    label = F.max(F.struct((toxic == 1).alias("toxic"), marked.alias("spans"))).alias("label")
+    known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(label).join(texts, "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id")).limit(rows)
+    with Scratch(docs.sparkSession) as scratch:
+        found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        found = scratch.store(found.select(F.xxhash64("doc_id").alias("draw"), "text", "label.*"))
+        fitting = []
+        for draw, size in sorted(found.select("draw", F.octet_length("text")).collect()):
+            if size <= max_bytes:
+                fitting.append((draw,))
+                max_bytes -= size
+        wanted = constant_table(docs.sparkSession, fitting, "draw long")
+        return found.join(F.broadcast(wanted), "draw").toArrow().sort_by("draw")
 
 
 @dataclass(frozen=True)
 class _Sample:
-    """Labelled texts. `marked` says per word whether it lies in a span, for the texts that are `annotated`."""
+    """Labelled texts, whose `words` are columns of `features`. In `annotated` ones, the `marked` words lie in spans."""
 
     toxic: np.ndarray
     annotated: np.ndarray
     lengths: np.ndarray
-    features: np.ndarray
+    words: np.ndarray
     marked: np.ndarray
+    features: np.ndarray
 
     @classmethod
     def of(cls, examples: pa.Table) -> "_Sample":
         """Read the examples. Of near copies one is kept, or their rare words would look like evidence."""
-        reader, signatures = WordReader(), []
-        lengths, features, marked = [], [word_features(reader.read([]))], [np.zeros(0, bool)]
+        reader, signatures, lengths = WordReader(), [], []
+        codes, marked, features = [np.zeros(0, np.int32)], [np.zeros(0, bool)], [word_features(reader.read([]))]
         for batch in small_batches(examples.to_batches()):
             words = reader.read(batch["text"].to_pylist())
-            lengths += np.diff(words.bounds).tolist()
-            features.append(word_features(words))
+            _, firsts, places = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            codes.append(places.astype(np.int32) + sum(earlier.shape[1] for earlier in features))
+            features.append(word_features(words)[:, firsts])
             marked.append(_inside_spans(words, batch["spans"].to_pylist()))
+            lengths += np.diff(words.bounds).tolist()
             signatures += map(_signature, np.split(words.hashes(), words.bounds[1:-1]))
         toxic = np.array(examples["toxic"].to_pylist(), bool)
         annotated = np.array([bool(spans) for spans in examples["spans"].to_pylist()], bool)
-        whole = cls(toxic, annotated, np.array(lengths, np.int64), np.hstack(features), np.concatenate(marked))
+        whole = cls(toxic, annotated, np.array(lengths, np.int64), *map(np.hstack, (codes, marked, features)))
         distinct = {key: text for text, key in enumerate(zip(signatures, toxic))}
         return whole.part(np.isin(np.arange(len(toxic)), list(distinct.values())))
 
     def part(self, texts: np.ndarray) -> "_Sample":
         """The texts that a mask selects."""
-        words = np.repeat(texts, self.lengths)
+        own = np.repeat(texts, self.lengths)
         per_text = self.toxic[texts], self.annotated[texts], self.lengths[texts]
-        return _Sample(*per_text, self.features[:, words], self.marked[words])
+        return _Sample(*per_text, self.words[own], self.marked[own], self.features)
 
     def fit_field(self) -> tuple[np.ndarray, np.ndarray]:
         """Label the words and fit the field's weights and transitions on short sequences of them."""
@@ -117,7 +118,7 @@ class _Sample:
         tags = np.where(self.annotated[owners], self.marked, self._markers(owners)) & self.toxic[owners]
         opens = starts_run(owners)
         opens[::SEQUENCE_WORDS] = True
-        weights, transitions = crf.fit(self.features, tags, opens, 2**FEATURE_BITS)
+        weights, transitions = crf.fit(self.features, self.words, tags, opens, 2**FEATURE_BITS)
         return weights.astype(np.float32), transitions
 
     def expected_counts(self, weights: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -125,7 +126,7 @@ class _Sample:
         counts, bounds = np.zeros(len(self.lengths)), bounds_of(self.lengths)
         for texts in bounded_slices(self.lengths, SCORED_WORDS):
             owners = np.repeat(np.arange(texts.start, texts.stop), self.lengths[texts])
-            scores = weights[self.features[:, bounds[texts.start] : bounds[texts.stop]]].sum(axis=0)
+            scores = weights[self.features[:, self.words[bounds[texts.start] : bounds[texts.stop]]]].sum(axis=0)
             counts += toxic_word_counts(crf.marginals(scores, transitions, starts_run(owners)), owners, len(counts))
         return counts
 
@@ -134,11 +135,11 @@ class _Sample:
 
         A word counts once per text, so that a text which repeats itself is not evidence.
         """
-        _, counted = np.unique(owners << FEATURE_BITS | self.features[1], return_index=True)
+        _, counted = np.unique(owners << FEATURE_BITS | self.features[1, self.words], return_index=True)
         in_toxic = counted[self.toxic[owners[counted]]]
         base = (len(in_toxic) + 1) / (len(counted) + 2)
         found = np.zeros(len(owners), bool)
-        for slots in self.features[1:]:
+        for slots in (template[self.words] for template in self.features[1:]):
             total, hits = (np.bincount(slots[words], minlength=2**FEATURE_BITS) for words in (counted, in_toxic))
             pairs = np.sort(owners[in_toxic] << FEATURE_BITS | slots[in_toxic])
             texts = np.bincount(pairs[starts_run(pairs)] % 2**FEATURE_BITS, minlength=2**FEATURE_BITS)
@@ -162,8 +163,9 @@ def _inside_spans(words: Words, spans: list) -> np.ndarray:
     for text, marks in enumerate(spans):
         own = np.arange(words.bounds[text], words.bounds[text + 1])
         starts, ends = words.offsets(own, own)
-        for start, end in marks or ():
-            inside[own] |= (starts < end) & (ends > start)
+        for mark in filter(None, marks or ()):
+            if None not in mark.values():
+                inside[own] |= (starts < mark["end"]) & (ends > mark["start"])
     return inside
 
 
