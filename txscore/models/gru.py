@@ -14,6 +14,7 @@ from txscore.sources.release import Tensors
 
 # Each direction, with the slice that puts the steps in the order it reads them.
 DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
+PRODUCT_COLUMNS = 128
 
 
 class _Step(NamedTuple):
@@ -98,14 +99,23 @@ def _read(tensors: Tensors, direction: str, inputs: np.ndarray) -> Iterator[_Ste
     units, batch = w_state.shape[1], inputs.shape[1]
     b_input, b_state = (tensors[f"{direction}.{bias}"][:, None].repeat(batch, 1) for bias in ("b_input", "b_state"))
     state = np.zeros((units, batch), inputs.dtype)
-    for vectors in inputs:
-        seen, recalled = w_input @ vectors.T + b_input, w_state @ state + b_state
+    for projected in _project(w_input, inputs):
+        seen, recalled = projected + b_input, w_state @ state + b_state
         reset, update = sigmoid(seen[: 2 * units] + recalled[: 2 * units]).reshape(2, units, batch)
         fresh = np.tanh(seen[2 * units :] + reset * recalled[2 * units :])
         before, state = state, fresh + update * (state - fresh)
         yield _Step(state, before, reset, update, fresh, recalled[2 * units :])
 
 
+def _project(w_input: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """The input product of each step. A narrow batch takes several steps in one product, which is faster."""
+    _, batch, channels = inputs.shape
+    together = max(PRODUCT_COLUMNS // batch, 1)
+    for start in range(0, len(inputs), together):
+        product = w_input @ inputs[start : start + together].reshape(-1, channels).T
+        yield from product.reshape(len(w_input), -1, batch).swapaxes(0, 1)
+
+
 def _pool(passes: Sequence[Iterable[_Step]], length: int) -> np.ndarray:
     maxima, means = [], []
     for steps in passes:
