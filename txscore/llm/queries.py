@@ -87,8 +87,8 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
-    """The shuffled reading order of one epoch in which a source's share follows the square root of its size."""
-    return mix_sources(read_corpus_table(spark, data, "documents")).select("doc_id", "source", "copy_no", "shuffle_key")
+    """The shuffled documents of one epoch in which a source's share follows the square root of its size."""
+    return mix_sources(read_corpus_table(spark, data, "documents"))
 
 
 def training_labels(spark: SparkSession, data: str) -> DataFrame:
