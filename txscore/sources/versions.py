@@ -156,27 +156,31 @@ class Table(VersionedFolder):
 
     def _publish(self, rows: DataFrame, change: str | None, details: dict) -> "Table":
         """Publish `rows` beside the `folders` that `details` already lists."""
+        # The marker is written when the block ends, and then lists the new folders too.
         folders = list(details["folders"])
         with self.publishing(change, **details | {"folders": folders}) as path:
-            name = path.rpartition("/")[2]
-            if not details["bucket_by"]:
-                rows.write.partitionBy(*self.partition_by).parquet(path)
-                folders.append(name)
-                return self
-            partitions = [BUCKET, *self.partition_by]
-            placed = rows.withColumn(BUCKET, _bucket_of(details)).hint("rebalance", *partitions)
-            placed.write.partitionBy(*partitions).parquet(path)
-            written = [entry for entry in files.entry_names(self.spark, path) if entry.startswith(BUCKET)]
-            folders += [f"{name}/{entry}" for entry in written]
+            written = self._write(rows, path, details)
+            folders += written
 
         # Only a write of most buckets shows their usual size; a single one may just hold a hot key.
-        if 2 * len(written) > details["buckets"]:
+        if details["bucket_by"] and 2 * len(written) > details["buckets"]:
             excess = files.size_in_bytes(self.spark, path) / details["buckets"] / MAX_BUCKET_BYTES
             if excess > 1:
                 more = {"buckets": math.ceil(4 * excess * details["buckets"]), "folders": []}
                 self._publish(self.read(), change, details | more)
         return self
 
+    def _write(self, rows: DataFrame, path: str, details: dict) -> list[str]:
+        """Write a version, and return the folders that hold its rows: one per bucket, or itself."""
+        name = path.rpartition("/")[2]
+        if not details["bucket_by"]:
+            rows.write.partitionBy(*self.partition_by).parquet(path)
+            return [name]
+        partitions = [BUCKET, *self.partition_by]
+        placed = rows.withColumn(BUCKET, _bucket_of(details)).hint("rebalance", *partitions)
+        placed.write.partitionBy(*partitions).parquet(path)
+        return [f"{name}/{entry}" for entry in files.entry_names(self.spark, path) if entry.startswith(BUCKET)]
+
     def _scan(self, details: dict, buckets: Iterable[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(details["schema"])
         folders = [folder for folder in details["folders"] if buckets is None or _bucket_in(folder) in buckets]
