@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.llm import crf
 from txscore.llm.batches import GOLDEN, merge_intervals, small_batches, starts_run
-from txscore.llm.corpus import texts_of, without
+from txscore.llm.corpus import text_or_empty, texts_of
 from txscore.llm.words import WordReader, Words
 from txscore.sources.tables import constant_table
 
@@ -57,26 +58,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span covers the code points from `start` up to `end`. Only the text is scored. One without words scores 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.transitions, model.curve))
+    shared = _broadcast(docs, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, transitions, curve = shared.value
-        reader = WordReader()
-        for batch in small_batches(batches):
-            words = reader.read(batch["text"].to_pylist())
-            chances = word_marginals(words, weights, transitions)
-            lengths = np.diff(words.bounds)
-            expected = toxic_word_counts(chances, words.owners, len(batch))
-            scores = logistic(curve_inputs(expected, lengths) @ curve) * (lengths > 0)
-            columns = [batch["doc_id"], scores, expected, _spans(words, chances)]
-            yield pa.record_batch(columns, names=["doc_id", "score", "toxic_words", "spans"])
+        for batch, *columns in _scored(shared, batches):
+            yield pa.record_batch([batch["doc_id"], *columns], names=["doc_id", "score", "toxic_words", "spans"])
 
     return texts_of(docs).mapInArrow(score, SCORE_SCHEMA)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` whose `doc_id` has no text that scores `threshold` or more."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The rows of `docs`, with or without an id, whose text scores below `threshold`. Nothing is shuffled."""
+    shared = _broadcast(docs, model)
+
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, scores, *_ in _scored(shared, (pa.record_batch({"text": part}) for part in texts)):
+            yield pa.array(scores)
+
+    return docs.where(F.arrow_udf(score, "double")(text_or_empty()) < threshold)
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -107,6 +106,20 @@ def logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _broadcast(docs: DataFrame, model: ToxicityModel) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast((model.weights, model.transitions, model.curve))
+
+
+def _scored(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Small batches, each with its scores, expected toxic words and spans."""
+    (weights, transitions, curve), reader = shared.value, WordReader()
+    for batch in small_batches(batches):
+        words = reader.read(batch["text"].to_pylist())
+        chances, lengths = word_marginals(words, weights, transitions), np.diff(words.bounds)
+        expected = toxic_word_counts(chances, words.owners, len(batch))
+        yield batch, logistic(curve_inputs(expected, lengths) @ curve) * (lengths > 0), expected, _spans(words, chances)
+
+
 def _spans(words: Words, chances: np.ndarray) -> pa.ListArray:
     likely = np.flatnonzero(chances >= SPAN_THRESHOLD)
     _, first, end = merge_intervals(words.owners[likely], likely, likely + 1)
