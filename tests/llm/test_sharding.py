@@ -84,5 +84,10 @@ def test_written_shards_hold_the_rows_in_slot_order(spark, tmp_path):
         assert slots == list(range(len(slots))) != []
 
 
+def test_texts_are_shuffled_once_on_their_way_to_a_slot(spark, as_if_large, capsys):
+    shard_documents(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), 3).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert shard_documents(documents(spark, []), 4).collect() == []

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txscore.llm.scratch import stored
 from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, broadcast_if_small, size_limit
@@ -51,7 +52,10 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by:
     and the rows of each hot key are dealt over several tasks by the column `spread_by`.
     """
     added = [name for name in per_key.columns if name not in keys]
-    left, right = rows.withColumn("_key", F.struct(*keys)), per_key.select(F.struct(*keys).alias("_key"), *added)
+    # Structs are equal even if they hold nulls. A key that is one already keeps the partitioning it has.
+    packed = [type(rows.schema[name].dataType) for name in keys] == [StructType]
+    key = F.col(keys[0]) if packed else F.struct(*keys)
+    left, right = rows.withColumn("_key", key), per_key.select(key.alias("_key"), *added)
     if small:
         joined = left.join(F.broadcast(right), "_key", "left")
     elif hot := _salts_of_hot_keys(left):

@@ -49,10 +49,13 @@ def shard_documents(docs: DataFrame, shards: int, group: Column | None = None) -
 
     Rows that agree in id, text and group count as repeats of one document, and one of them stands for all.
     """
-    places = plan_shards(docs, shards, group)
-    documents = _identified(docs, group, F.struct("*").alias("row")).dropDuplicates(list(IDENTITY))
+    # With exactly one type on both sides, the join reuses the shuffle that merges the repeats.
+    identity = F.struct(*IDENTITY).cast(f"struct<{', '.join(f'{name}: long' for name in IDENTITY)}>").alias("identity")
+    places = plan_shards(docs, shards, group).select(identity, "shard", "slot")
+    rows = _identified(docs, group, F.struct("*").alias("row"))
+    documents = rows.select(identity, "row").dropDuplicates(["identity"])
     carried = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
-    return attach(places, documents, IDENTITY, spread_by="slot").select(*carried, "shard", "slot")
+    return attach(places, documents, ["identity"], spread_by="slot").select(*carried, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
