@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, identified, odd_rows, prose, tuples
-from txscore.llm import queries
+from txscore.llm import cells, queries
 from txscore.llm.corpus import read_corpus_table
 from txscore.llm.pair_sort import UNIQUE, Pairs, PairSort
 from txscore.llm.scratch import Scratch
@@ -55,9 +55,19 @@ def test_offsets_double_up_to_the_threshold():
     assert [doubling_offsets(length) for length in (5, 9, 50, 64)] == [[0], [1], [8, 16, 18], [8, 16, 32]]
 
 
+@pytest.mark.parametrize("size", [1, 1000])
+def test_cells_of_any_size_come_back_unchanged(size):
+    noise = np.random.default_rng(0).integers(0, 2**64, 4 * size, np.uint64, endpoint=False)
+    rising = np.sort(noise % 500) + np.uint64(2**63)
+    for values in (noise, noise * 0, rising, rising * (noise % 3 == 0), np.sort(noise | np.uint64(2**64 - 4))):
+        parts = cells.cut(values, np.arange(5) * size)
+        assert np.array_equal(cells.join(pa.chunked_array([parts]), pa.chunked_array([[size] * 4])), values)
+        assert (len(parts[0].as_py()) < 2 * size) == (size > 1 and values is not noise)
+
+
 def test_ranks_follow_the_order_of_the_pairs_across_blocks(spark):
     draw = random.Random(0)
-    lists = [sorted(draw.sample(range(400), 90)) for _ in range(5)]
+    lists = [sorted(draw.sample(range(400), count)) for count in (90, 90, 90, 90, *[1] * 200)]
     rows = [(block, len(values), values) for block, values in enumerate(lists)]
 
     def ask(block, answers):
@@ -68,7 +78,7 @@ def test_ranks_follow_the_order_of_the_pairs_across_blocks(spark):
         return pa.table({"value": block["values"], "rank": answers[0].astype(np.int64)})
 
     with Scratch(spark) as scratch:
-        sort = PairSort(constant_table(spark, rows, "block long, size long, values array<long>"), scratch.store)
+        sort = PairSort(constant_table(spark, rows, "block long, size long, values array<long>"), scratch)
         sort.rank(ask)
         found = sorted(set(tuples(sort.apply(report, pa.schema({"value": "int64", "rank": "int64"})))))
     repeated = [value for value in range(400) if sum(value in values for values in lists) > (value % 7 > 0)]

@@ -1,9 +1,9 @@
-"""One round of a distributed sort of rank pairs: blocks ask about their pairs, and Spark brings back the answers.
+"""A distributed sort of rank pairs: blocks ask about their pairs, and Spark brings back the answers.
 
 There are about as many pairs as bytes of text, too many for a row each. So a block sorts its own pairs and
 merges equal ones, which also means that a hot pair travels once per block. It cuts them at sampled splitters
-and sends each piece as one compressed cell. Spark shuffles the cells by range, a task merges each range, and
-the answers go back by block, in the order of asking.
+and sends each piece as one row. Spark shuffles those cells by range, a task merges each range, and the answers
+go back by block, in the order of asking.
 """
 
 import math
@@ -12,28 +12,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txscore.llm.batches import bounds_of, starts_run
+from txscore.llm.cells import cut, join
+from txscore.llm.scratch import LARGE_CELLS, Scratch
 
 UNIQUE = 0
 RANGE_PAIRS = 2**20
 PROBES_PER_RANGE = 32
 # One block in so many is sampled for the splitters, which only balance the work.
 PROBED_BLOCKS = 16
-CELL_SCHEMA = pa.schema({"range": "int64", "block": "int64", "left": "binary", "right": "binary", "notes": "binary"})
-ANSWER_SCHEMA = pa.schema({"block": "int64", "round": "int64", "range": "int64", "values": "binary"})
+CELL = {"range": "int32", "block": "int64", "count": "int64"}
+CELL_SCHEMA = pa.schema(CELL | {"left": "binary", "right": "binary", "notes": "binary"})
+ANSWER_SCHEMA = pa.schema(CELL | {"round": "int64", "values": "binary"})
 
 
 @dataclass(frozen=True)
 class Pairs:
-    """A block's distinct pairs of unsigned 64-bit ranks in ascending order, and one number about each."""
+    """A block's distinct pairs of unsigned 64-bit ranks in ascending order, and optionally a number about each."""
 
     left: np.ndarray
     right: np.ndarray
-    notes: np.ndarray
+    notes: np.ndarray | None = None
 
     def keys(self) -> np.ndarray:
         """The pairs as 16-byte strings that sort like them."""
@@ -50,8 +54,8 @@ class PairSort:
     A function of a block gets its row, and the answers to its pairs from each round so far.
     """
 
-    def __init__(self, blocks: DataFrame, store: Callable[[DataFrame], DataFrame]):
-        self._blocks, self._store, self._rounds = blocks, store, []
+    def __init__(self, blocks: DataFrame, scratch: Scratch):
+        self._blocks, self._scratch, self._rounds = blocks, scratch, 0
         self._answers = blocks.sparkSession.createDataFrame(ANSWER_SCHEMA.empty_table())
         self._count, size, self._first = blocks.agg(F.count("*"), F.sum("size"), F.min("block")).first()
         self.size = size or 0
@@ -59,7 +63,7 @@ class PairSort:
     def rank(self, ask: Ask) -> None:
         """Answer each pair with a rank in the order of all pairs, or with `UNIQUE`.
 
-        A pair is unique if one block asked about it, with the note 0; the note 1 says that it repeats there.
+        A pair is unique if one block asked about it, and did not note 1 to say that it repeats there.
         """
         self._sort(ask, ranked=True)
 
@@ -69,33 +73,30 @@ class PairSort:
 
     def apply(self, work: Work, schema: pa.Schema, where: Column | None = None) -> DataFrame:
         """The rows that `work` makes of each block, or of those for which `where` holds."""
-        rounds = list(self._rounds)
+        rounds = self._rounds
 
         def run(block: pa.Table, cells: pa.Table) -> pa.Table:
-            pieces = [[np.zeros(0, np.uint64)] for _ in rounds]
-            for cell in cells.sort_by("range").to_pylist():
-                values = _unpack(cell["values"])
-                pieces[cell["round"]].append(_undo_gaps(values, cell["range"]) if rounds[cell["round"]] else values)
-            return work(block.to_pylist()[0], [np.concatenate(answers) for answers in pieces])
+            own = (cells.filter(pc.equal(cells["round"], number)).sort_by("range") for number in range(rounds))
+            return work(block.to_pylist()[0], [join(answers["values"], answers["count"]) for answers in own])
 
         blocks, answers = (side if where is None else side.where(where) for side in (self._blocks, self._answers))
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, from_arrow_schema(schema))
 
     def _sort(self, ask: Ask, ranked: bool) -> None:
-        splitters, number = self._blocks.sparkSession.sparkContext.broadcast(self._splitters(ask)), len(self._rounds)
+        splitters, number = self._blocks.sparkSession.sparkContext.broadcast(self._splitters(ask)), self._rounds
 
-        def cut(block: dict, answers: list[np.ndarray]) -> pa.Table:
+        def send(block: dict, answers: list[np.ndarray]) -> pa.Table:
             return _cells(block["block"], ask(block, answers), splitters.value)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if cells := list(batches):
                 yield from _answer(pa.Table.from_batches(cells), number, ranked).to_batches()
 
-        ranges = self.apply(cut, CELL_SCHEMA).repartitionById(len(splitters.value) + 1, F.col("range").cast("int"))
-        answers = self._store(ranges.mapInArrow(merge, from_arrow_schema(ANSWER_SCHEMA)))
+        ranges = self.apply(send, CELL_SCHEMA).repartitionById(len(splitters.value) + 1, "range")
+        answers = self._scratch.store(ranges.mapInArrow(merge, from_arrow_schema(ANSWER_SCHEMA)), **LARGE_CELLS)
         splitters.destroy()
         self._answers = self._answers.union(answers)
-        self._rounds.append(ranked)
+        self._rounds += 1
 
     def _splitters(self, ask: Ask) -> np.ndarray:
         """Pairs that cut the sort into ranges of about `RANGE_PAIRS`, and at least one per core."""
@@ -136,58 +137,37 @@ def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], places
 
 
+def least_by_place(values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` places, the smallest of the signed `values` that belong to it."""
+    least = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(least, places, values)
+    return least
+
+
 def _cells(block: int, pairs: Pairs, splitters: np.ndarray) -> pa.Table:
-    cuts = np.concatenate([[0], np.searchsorted(pairs.keys(), splitters), [len(pairs.left)]])
-    cells = []
-    for number in np.flatnonzero(np.diff(cuts)):
-        part = slice(cuts[number], cuts[number + 1])
-        columns = np.diff(pairs.left[part], prepend=np.uint64(0)), pairs.right[part], pairs.notes[part]
-        cells.append(dict(zip(CELL_SCHEMA.names, (number, block, *map(_pack, columns)))))
-    return pa.Table.from_pylist(cells, CELL_SCHEMA)
+    # The shorter list is looked up in the longer one.
+    if len(splitters) < len(pairs.left):
+        ends = np.searchsorted(pairs.keys(), splitters, side="right")
+        ranges = np.repeat(np.arange(len(ends) + 1), np.diff(ends, prepend=0, append=len(pairs.left)))
+    else:
+        ranges = np.searchsorted(splitters, pairs.keys(), side="left")
+    bounds = np.append(np.flatnonzero(starts_run(ranges)), len(ranges))
+    columns = (cut(values, bounds) for values in (pairs.left, pairs.right, pairs.notes))
+    labels = ranges[bounds[:-1]], np.full(len(bounds) - 1, block), np.diff(bounds)
+    return pa.table([*labels, *columns], schema=CELL_SCHEMA)
 
 
 def _answer(cells: pa.Table, number: int, ranked: bool) -> pa.Table:
     """Merge the cells of one range, and answer each cell with one value per pair."""
-    lefts = [np.cumsum(_unpack(cell)) for cell in cells["left"].to_pylist()]
-    bounds = bounds_of([len(piece) for piece in lefts])
-    _, left = dense_ranks(np.concatenate(lefts))
-    rights, right = dense_ranks(np.concatenate([_unpack(cell) for cell in cells["right"].to_pylist()]))
+    (_, left), (rights, right) = (dense_ranks(join(cells[side], cells["count"])) for side in ("left", "right"))
     distinct, places = dense_ranks((left.astype(np.int64) * len(rights) + right).view(np.uint64))
-    notes = np.concatenate([_unpack(cell) for cell in cells["notes"].to_pylist()]).view(np.int64)
-
+    notes = join(cells["notes"], cells["count"]).view(np.int64)
     if ranked:
-        values = np.where((np.bincount(places)[places] > 1) | (notes > 0), places + 1, UNIQUE)
-        pieces = [_gaps(piece) for piece in np.split(values, bounds[1:-1])]
+        repeated = np.bincount(places) > 1
+        repeated[places[np.flatnonzero(notes)]] = True
+        # A rank is the number of its range, followed by its place among the repeated pairs of that range.
+        values = np.where(repeated, np.cumsum(repeated) + (cells["range"][0].as_py() << 32), UNIQUE)
     else:
-        least = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(least, places, notes)
-        pieces = np.split(least[places], bounds[1:-1])
-    answers = {"block": cells["block"], "round": np.full(len(cells), number), "range": cells["range"]}
-    return pa.table(answers | {"values": list(map(_pack, pieces))})
-
-
-def _gaps(ranks: np.ndarray) -> np.ndarray:
-    """Ascending ranks as their small differences. `UNIQUE` stays zero."""
-    return np.diff(np.maximum.accumulate(ranks), prepend=0)
-
-
-def _undo_gaps(gaps: np.ndarray, range_no: int) -> np.ndarray:
-    """A rank is the number of its range, followed by its place in that range."""
-    return (np.cumsum(gaps) + np.uint64(range_no << 32)) * (gaps > 0)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit values, byte plane by byte plane. Planes that no value reaches are left out."""
-    values = values.astype("<u8", copy=False)
-    width = max(1, math.ceil(int(values.max()).bit_length() / 8))
-    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return np.array([len(values), width], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    count, width = np.frombuffer(packed, "<u4", 2).tolist()
-    planes = np.frombuffer(pa.decompress(packed[8:], count * width, "zstd"), np.uint8).reshape(width, count)
-    values = np.zeros((count, 8), np.uint8)
-    for byte, plane in enumerate(planes):
-        values[:, byte] = plane
-    return values.view("<u8").ravel()
+        values = least_by_place(notes, places, len(distinct))
+    answers = cut(values[places], bounds_of(cells["count"].to_numpy()))
+    return pa.table([*cells.select(list(CELL)).columns, np.full(len(cells), number), answers], schema=ANSWER_SCHEMA)

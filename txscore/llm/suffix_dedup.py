@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from txscore.llm.batches import bounded_slices, bounds_of, index_ranges, merge_intervals, scramble, starts_run
 from txscore.llm.corpus import let, texts_of
-from txscore.llm.pair_sort import UNIQUE, Pairs, PairSort, dense_ranks
+from txscore.llm.pair_sort import UNIQUE, Pairs, PairSort, dense_ranks, least_by_place
 from txscore.llm.scratch import LARGE_CELLS, Scratch, stored
 
 BLOCK_BYTES = 2**20
@@ -79,33 +79,34 @@ def doubling_offsets(min_bytes: int) -> list[int]:
 
 def _spans_of_first_copies(texts: DataFrame, window: int, block_bytes: int, scratch: Scratch) -> DataFrame:
     """The key and the `spans`, often none, of the first copy of each distinct text."""
-    store = partial(scratch.store, **LARGE_CELLS)
-
-    def store_blocks(rows: DataFrame, limit: int) -> DataFrame:
-        packed = rows.mapInArrow(partial(_pack_texts, window, block_bytes, limit), from_arrow_schema(BLOCK_SCHEMA))
-        return store(packed.withColumn("block", F.monotonically_increasing_id()))
-
-    distinct = texts.groupBy("variant", "text").agg(F.min("doc_id").alias("doc_id"), F.expr("0L AS offset"))
-    corpus = store_blocks(distinct, SCREEN_FACTOR * block_bytes)
-    screen = PairSort(corpus, store)
-    key_bits = min(screen.size.bit_length() + SPARE_KEY_BITS, 63)
-    screen.rank(partial(_minimizer_pairs, window, key_bits))
-    stretches = store(screen.apply(partial(_shared_stretches, window, key_bits), STRETCH_SCHEMA))
-
-    # Ranges of this order also cut up a passage that is in very many documents.
-    suffixes = PairSort(store_blocks(stretches.orderBy("low", "high", "doc_id"), block_bytes), store)
+    with Scratch(texts.sparkSession) as screening:
+        distinct = texts.groupBy("variant", "text").agg(F.min("doc_id").alias("doc_id"), F.expr("0L AS offset"))
+        corpus = _store_blocks(distinct, window, block_bytes, SCREEN_FACTOR * block_bytes, screening)
+        listed = scratch.store(corpus.select(F.inline(F.arrays_zip("doc_ids", "variants"))).toDF(*TEXT_KEY))
+        screen = PairSort(corpus, screening)
+        key_bits = min(screen.size.bit_length() + SPARE_KEY_BITS, 63)
+        screen.rank(partial(_minimizer_pairs, window, key_bits))
+        stretches = screening.store(screen.apply(partial(_shared_stretches, window, key_bits), STRETCH_SCHEMA))
+        # Ranges of this order also cut up a passage that is in very many documents.
+        blocks = _store_blocks(stretches.orderBy("low", "high", "doc_id"), window, block_bytes, block_bytes, scratch)
+
+    suffixes = PairSort(blocks, scratch)
     for _ in doubling_offsets(window)[:-1]:
         suffixes.rank(partial(_rank_pairs, window))
     suffixes.least_note(partial(_owned_pairs, window))
     found = suffixes.apply(partial(_borrowed_spans, window), SPAN_SCHEMA)
 
-    listed = corpus.select(F.inline(F.arrays_zip("doc_ids", "variants"))).toDF(*TEXT_KEY)
     spans = found.select(*TEXT_KEY, F.struct("start", "end").alias("span"))
     gathered = spans.unionByName(listed, allowMissingColumns=True).groupBy(*TEXT_KEY)
     ordered = gathered.agg(F.sort_array(F.collect_list("span")).alias("spans"))
     return ordered.withColumn("spans", _merged(F.col("spans")))
 
 
+def _store_blocks(texts: DataFrame, window: int, longest: int, limit: int, scratch: Scratch) -> DataFrame:
+    packed = texts.mapInArrow(partial(_pack_texts, window, longest, limit), from_arrow_schema(BLOCK_SCHEMA))
+    return scratch.store(packed.withColumn("block", F.monotonically_increasing_id()), **LARGE_CELLS)
+
+
 def _merged(spans: Column) -> Column:
     """Join the spans that meet where a text was cut into pieces. Their starts and their ends both ascend."""
     opening = F.filter(spans, lambda span, at: F.nvl(F.get(spans, at - 1)["end"] < span["start"], F.lit(True)))
@@ -221,7 +222,7 @@ def _minimizer_pairs(window: int, key_bits: int, block: dict, _: list[np.ndarray
     owners, _, _, keys = _minimizer_runs(pieces, window, key_bits)
     distinct, places = dense_ranks(keys)
     doc_ids, repeats = pieces.doc_ids[owners], np.zeros(len(distinct), bool)
-    repeats[places[doc_ids != _least(doc_ids, places, len(distinct))[places]]] = True
+    repeats[places[doc_ids != least_by_place(doc_ids, places, len(distinct))[places]]] = True
     return Pairs(distinct, np.zeros_like(distinct), repeats)
 
 
@@ -251,8 +252,8 @@ class _Suffixes:
     right: np.ndarray
 
     @classmethod
-    def after(cls, answers: list[np.ndarray], pieces: _Pieces, window: int) -> "_Suffixes":
-        """The suffixes as they enter the round after the answered ones.
+    def after(cls, answers: list[np.ndarray], pieces: _Pieces, window: int, settled: bool = False) -> "_Suffixes":
+        """The suffixes as they enter the round after the answered ones; with `settled`, also those not sent again.
 
         A block's pairs are numbered in their own order, so the answers are all that has to be kept of a round.
         Working the numbers out again is cheaper than storing and shuffling one for every position.
@@ -274,7 +275,7 @@ class _Suffixes:
                 ranks = np.full(len(pairs), UNIQUE, np.uint64)
                 ranks[asked] = answer
                 shared = ranks != UNIQUE
-                alive = shared | (np.bincount(places, minlength=len(pairs)) > 1)
+                alive = shared | (np.bincount(places, minlength=len(pairs)) > 1) if settled else shared
                 place_at = np.full(size, -1, np.int32)
                 place_at[positions] = np.where(alive[places], places, -1)
         return cls(positions, places, len(pairs), asked, ranks[left[asked]], ranks[right[asked]])
@@ -283,31 +284,25 @@ class _Suffixes:
 def _rank_pairs(window: int, block: dict, answers: list[np.ndarray]) -> Pairs:
     """A block's pairs for the next round."""
     suffixes = _Suffixes.after(answers, _Pieces.of(block), window)
-    return Pairs(suffixes.left, suffixes.right, np.zeros_like(suffixes.left))
+    return Pairs(suffixes.left, suffixes.right)
 
 
 def _owned_pairs(window: int, block: dict, answers: list[np.ndarray]) -> Pairs:
     """A block's pairs for the last round, each with the first of the block's documents that has it."""
     pieces = _Pieces.of(block)
     suffixes = _Suffixes.after(answers, pieces, window)
-    first_ids = _least(pieces.doc_ids[pieces.owners(suffixes.positions)], suffixes.places, suffixes.count)
+    first_ids = least_by_place(pieces.doc_ids[pieces.owners(suffixes.positions)], suffixes.places, suffixes.count)
     return Pairs(suffixes.left, suffixes.right, first_ids[suffixes.asked])
 
 
 def _borrowed_spans(window: int, block: dict, answers: list[np.ndarray]) -> pa.Table:
     """The stretches of a block that are covered by windows which an earlier document has."""
     pieces = _Pieces.of(block)
-    suffixes = _Suffixes.after(answers[:-1], pieces, window)
+    suffixes = _Suffixes.after(answers[:-1], pieces, window, settled=True)
     owners = pieces.owners(suffixes.positions)
-    first_ids = _least(pieces.doc_ids[owners], suffixes.places, suffixes.count)
+    first_ids = least_by_place(pieces.doc_ids[owners], suffixes.places, suffixes.count)
     first_ids[suffixes.asked] = answers[-1].view(np.int64)
     borrowed = first_ids[suffixes.places] < pieces.doc_ids[owners]
     starts = suffixes.positions[borrowed]
     spans = pieces.narrowed(*merge_intervals(owners[borrowed], starts, starts + window))
     return pa.table([spans.doc_ids, spans.variants, spans.offsets, spans.offsets + spans.lengths], schema=SPAN_SCHEMA)
-
-
-def _least(values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
-    least = np.full(count, np.iinfo(np.int64).max)
-    np.minimum.at(least, places, values)
-    return least
