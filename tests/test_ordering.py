@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.settings import changed_settings
 from txscore.operators.ordering import RANGE, SALT, running_totals, split_into_ranges, with_position
 from txscore.operators.ranking import average_rank, softmax
-from txscore.operators.skew import hot_keys, join_per_key
+from txscore.operators.skew import HotKeys, hot_keys, join_per_key
 from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, RANGE_ROWS
 from txscore.sources.tables import constant_table
 
@@ -53,9 +53,9 @@ def test_softmax_survives_extreme_scores(spark):
 def test_hot_keys_come_heaviest_first_and_say_when_there_are_more(spark):
     rows = constant_table(spark, [(key,) for key in [1, *[2] * 3, *[3] * 5, *[None] * 9]], "k int")
     with changed_settings(spark, {HOT_KEY_ROWS: 2}):
-        assert hot_keys(rows, "k") == ([3, 2], True)
+        assert hot_keys(rows, "k") == HotKeys([3, 2], unlisted_tasks=1)
     with changed_settings(spark, {HOT_KEY_ROWS: 2, MAX_HOT_KEYS: 1}):
-        assert hot_keys(rows, "k") == ([3], False)
+        assert hot_keys(rows, "k") == HotKeys([3], unlisted_tasks=2)
 
 
 @pytest.mark.parametrize("max_hot_keys", [0, 1, 100])
