@@ -87,8 +87,10 @@ def _spans_of_first_copies(texts: DataFrame, window: int, block_bytes: int, scra
         key_bits = min(screen.size.bit_length() + SPARE_KEY_BITS, 63)
         screen.rank(partial(_minimizer_pairs, window, key_bits))
         stretches = screening.store(screen.apply(partial(_shared_stretches, window, key_bits), STRETCH_SCHEMA))
-        # Ranges of this order also cut up a passage that is in very many documents.
-        blocks = _store_blocks(stretches.orderBy("low", "high", "doc_id"), window, block_bytes, block_bytes, scratch)
+        # Ranges of this order also cut up a passage that is in very many documents. Without the hash, the longest
+        # stretches, which have the lowest keys, would share the first range.
+        alike = stretches.orderBy(F.xxhash64("low"), "high", "doc_id")
+        blocks = _store_blocks(alike, window, block_bytes, block_bytes, scratch)
 
     suffixes = PairSort(blocks, scratch)
     for _ in doubling_offsets(window)[:-1]:
