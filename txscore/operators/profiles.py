@@ -106,4 +106,4 @@ def _shared_shuffle(rows: DataFrame, keys: list[str], columns: set[str]) -> Data
     They cross it packed. Otherwise Spark would prune a scan and a shuffle of its own for each block.
     """
     packed = rows.select(*keys, F.array(F.struct(*sorted(columns - set(keys)))).alias("_row"))
-    return packed.repartition(*keys).select(*keys, F.inline("_row"))
+    return packed.repartition(*keys).withColumn("_row", F.element_at("_row", 1)).select(*keys, "_row.*")
