@@ -4,8 +4,8 @@ Toxic documents, near copies and benchmark leaks are removed, in that order; the
 sharded. Each stage takes a session, the documents that the stage before it kept, and the data folder.
 
 A null text counts as empty, and a null source as a source of its own. Of repeated rows, and of all texts without
-a word, one passes the second stage. Rows without a `doc_id` pass the filters but get no place in a shard. Extra
-columns are handed on, but the last stage overwrites `shard` and `slot`. An empty table stays empty.
+a word, one passes the second stage. Rows without a `doc_id` are filtered only for toxicity, and get no place in a
+shard. Extra columns are handed on, but the last stage overwrites `shard` and `slot`. An empty table stays empty.
 """
 
 import argparse
