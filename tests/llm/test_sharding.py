@@ -84,6 +84,15 @@ def test_written_shards_hold_the_rows_in_slot_order(spark, tmp_path):
         assert slots == list(range(len(slots))) != []
 
 
+def test_rows_with_one_id_and_text_keep_their_other_columns(spark, as_if_large):
+    rows = [(n % 4, prose(n % 4, 20), *pair) for n in range(120) for pair in ((n // 8, None), (None, n // 8))]
+    docs = documents(spark, rows, "doc_id long, text string, copy_no int, `odd.name` int")
+    sharded = shard_documents(docs.withColumn("tags", F.create_map(F.lit("copy"), "copy_no")), 3)
+    assert Counter(row[:4] for row in sharded.collect()) == Counter(rows)
+    assert sharded.select("shard", "slot").distinct().count() == len(rows)
+    assert sharded.select("text", "shard").distinct().count() == 4
+
+
 def test_texts_are_shuffled_once_on_their_way_to_a_slot(spark, as_if_large, capsys):
     shard_documents(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), 3).explain()
     assert capsys.readouterr().out.count("Exchange") == 2

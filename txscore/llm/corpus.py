@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txscore.functions.sql import quoted
 from txscore.llm.scratch import stored
-from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, broadcast_if_small, size_limit
+from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, RANGE_ROWS, broadcast_if_small, size_limit
 from txscore.sources.tables import constant_table, table_path
 
 
@@ -35,6 +36,29 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all columns, which tells apart the rows that share an id."""
+    parts = []
+    for name, kind in rows.dtypes:
+        # Spark hashes no maps or variants and skips nulls, so nested values go as JSON and each brings a null flag.
+        column = F.col(quoted(name))
+        parts += [F.to_json(column) if "<" in kind or kind == "variant" else column, column.isNull()]
+    return F.xxhash64(*parts)
+
+
+def unfold(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stored table as often as its `repeats` say, numbered from 1 as `repeat_no`.
+
+    `keys` tell the rows apart. One that is repeated very often is unfolded by several tasks.
+    """
+    spark = merged.sparkSession
+    total, task_rows = merged.agg(F.sum("repeats")).first()[0] or 0, size_limit(spark, RANGE_ROWS)
+    tasks = max(math.ceil(total / task_rows), spark.sparkContext.defaultParallelism)
+    runs = merged.withColumn("first_no", F.explode(F.sequence(F.lit(1), "repeats", F.lit(task_rows))))
+    numbers = F.sequence("first_no", F.least(F.col("first_no") + (task_rows - 1), "repeats"))
+    return runs.repartition(tasks, *keys, "first_no").withColumn("repeat_no", F.explode(numbers)).drop("first_no")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, and not again for each element of an array that `body` walks."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

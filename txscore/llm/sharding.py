@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscore.llm.corpus import attach, text_or_empty
+from txscore.llm.corpus import attach, row_digest, text_or_empty, unfold
 from txscore.llm.scratch import Scratch, stored
 from txscore.runtime import RANGE_ROWS, size_limit
 
 RECORD_OVERHEAD = 16
 BLOCK_ITEMS = 8192
 MIN_ITEMS_PER_BUNDLE = 8
-IDENTITY = ("doc_id", "group", "size", "text_crc32")
 
 
 def plan_shards(docs: DataFrame, shards: int, group: Column | None = None, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -34,25 +33,20 @@ def plan_shards(docs: DataFrame, shards: int, group: Column | None = None, block
     apart. `block_items` is about the most groups that one task handles. The plan does not depend on the order
     or partitioning of `docs`.
     """
-    if shards < 1:
-        raise ValueError("at least one shard is needed")
-    with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.store(_identified(docs, group).groupBy(*IDENTITY).agg(F.count("*").alias("repeats")))
-        groups = rows.groupBy(F.col("group").alias("item")).agg(F.expr("sum(size * repeats) AS weight"))
-        homes = _balance(scratch.store(groups), shards, max(block_items, MIN_ITEMS_PER_BUNDLE * shards), scratch)
-        placed = attach(rows, homes.toDF("group", "shard"), ["group"], spread_by="doc_id")
-        return stored(_with_slots(scratch.store(placed)))
+    return _place(_identified(docs, group), shards, block_items)
 
 
 def shard_documents(docs: DataFrame, shards: int, group: Column | None = None) -> DataFrame:
-    """The rows of `docs` with `shard` and `slot` from `plan_shards`, which replace columns of those names.
+    """The rows of `docs`, placed by the rules of `plan_shards`. `shard` and `slot` replace columns of those names.
 
-    Rows that agree in id, text and group count as repeats of one document, and one of them stands for all.
+    Rows that are equal in every column travel as one, and are unfolded into their slots at the end.
     """
+    rows = _identified(docs, group, row_digest(docs).alias("digest"), F.struct("*").alias("row"))
+    keys = rows.drop("row")
     # With exactly one type on both sides, the join reuses the shuffle that merges the repeats.
-    identity = F.struct(*IDENTITY).cast(f"struct<{', '.join(f'{name}: long' for name in IDENTITY)}>").alias("identity")
-    places = plan_shards(docs, shards, group).select(identity, "shard", "slot")
-    rows = _identified(docs, group, F.struct("*").alias("row"))
+    fields = ", ".join(f"{name}: long" for name in keys.columns)
+    identity = F.struct(*keys.columns).cast(f"struct<{fields}>").alias("identity")
+    places = _place(keys, shards, BLOCK_ITEMS).select(identity, "shard", "slot")
     documents = rows.select(identity, "row").dropDuplicates(["identity"])
     carried = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
     return attach(places, documents, ["identity"], spread_by="slot").select(*carried, "shard", "slot")
@@ -98,14 +92,27 @@ def difference(weights: Sequence[int], parts: int) -> list[int]:
 def _identified(docs: DataFrame, group: Column | None, *extra: Column) -> DataFrame:
     text = text_or_empty()
     return docs.where(F.isnotnull("doc_id")).select(
-        *extra,
+        F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(text if group is None else group).alias("group"),
         (F.octet_length(text).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.col("doc_id").cast("long").alias("doc_id"),
+        *extra,
     )
 
 
+def _place(keys: DataFrame, shards: int, block_items: int) -> DataFrame:
+    """Add `shard` and `slot` to the narrow rows that stand for documents."""
+    if shards < 1:
+        raise ValueError("at least one shard is needed")
+    with Scratch(keys.sparkSession) as scratch:
+        rows = scratch.store(keys.groupBy(*keys.columns).agg(F.count("*").alias("repeats")))
+        groups = rows.groupBy(F.col("group").alias("item")).agg(F.expr("sum(size * repeats) AS weight"))
+        homes = _balance(scratch.store(groups), shards, max(block_items, MIN_ITEMS_PER_BUNDLE * shards), scratch)
+        spread = rows.withColumn("spread", F.xxhash64(*keys.columns))
+        placed = attach(spread, homes.toDF("group", "shard"), ["group"], spread_by="spread").drop("spread")
+        return stored(_with_slots(scratch.store(placed), keys.columns))
+
+
 def _balance(items: DataFrame, parts: int, block_items: int, scratch: Scratch) -> DataFrame:
     """`item` and `part`, for a stored table of distinct `item`s and their `weight`s."""
     bundlings, finalists = [], []
@@ -136,21 +143,16 @@ def _difference_blocks(items: DataFrame, parts: int) -> DataFrame:
     return items.groupBy("block").applyInArrow(split, "item long, weight long, level int, block long, part int")
 
 
-def _with_slots(placed: DataFrame) -> DataFrame:
+def _with_slots(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each shard's rows along a hash. Lanes are ranges of that hash, so no task numbers a whole shard."""
     spark = placed.sparkSession
     total = placed.agg(F.sum("repeats")).first()[0] or 0
-    task_rows = size_limit(spark, RANGE_ROWS)
-    lanes = max(math.ceil(total / task_rows), 4 * spark.sparkContext.defaultParallelism)
-    # A row that is repeated very often is unfolded by several tasks.
-    runs = placed.withColumn("first_no", F.explode(F.sequence(F.lit(1), "repeats", F.lit(task_rows))))
-    numbers = F.sequence("first_no", F.least(F.col("first_no") + (task_rows - 1), "repeats"))
-    rows = runs.repartition("doc_id", "first_no").withColumn("repeat_no", F.explode(numbers))
-    rows = rows.withColumn("draw", F.xxhash64(*IDENTITY, "repeat_no"))
+    lanes = max(math.ceil(total / size_limit(spark, RANGE_ROWS)), 4 * spark.sparkContext.defaultParallelism)
+    rows = unfold(placed, keys).withColumn("draw", F.xxhash64(*keys, "repeat_no"))
     rows = rows.withColumn("lane", F.shiftright("draw", 64 - lanes.bit_length()))
 
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     offsets = rows.groupBy("shard", "lane").count().select("shard", "lane", earlier.alias("earlier"))
-    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", *IDENTITY))
+    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw", *keys))
     slot = F.col("earlier") + in_lane - 1
-    return rows.join(offsets, ["shard", "lane"]).select(*IDENTITY, "shard", slot.alias("slot"))
+    return rows.join(offsets, ["shard", "lane"]).select(*keys, "shard", slot.alias("slot"))
