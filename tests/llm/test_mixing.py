@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, odd_rows
+from tests.settings import AS_IF_LARGE, changed_settings
 from txscore.llm import queries
 from txscore.llm.mixing import mix_sources, repetition_rates
 
@@ -54,6 +55,19 @@ def test_odd_rows_mix_the_same_in_any_partitioning(spark):
     assert {(row.doc_id, row.text, row.draw) for row in first} == {(*row, "extra") for row in odd_rows()}
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE])
+def test_repeated_rows_draw_their_own_counts_and_places(spark, limits):
+    rows = [(7, "again", "hot", 0)] * 2000 + [(None, "again", "hot", n) for n in range(1000)]
+    rows += [(n // 2, "twice", "pairs", 0) for n in range(3000)] + [(n, "alone", "rest", 0) for n in range(3000)]
+    docs = documents(spark, rows, f"{SCHEMA}, extra int")
+    with changed_settings(spark, limits):
+        mixed, again = (mix_sources(docs.repartition(parts)).collect() for parts in (2, 5))
+    assert mixed == again and len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert Counter(row.source for row in mixed) == pytest.approx({"hot": 3000, "pairs": 3000, "rest": 3000}, rel=0.06)
+    drawn = {row.extra for row in mixed if row.doc_id is None}
+    assert len(drawn) == pytest.approx(1000 * (1 - math.exp(-1)), rel=0.08)
+
+
 def test_the_job_returns_a_shuffled_epoch(spark, medium):
     keys = [row.shuffle_key for row in queries.source_mix(spark, medium).collect()]
     assert keys == sorted(keys) and 850 < len(keys) < 1150

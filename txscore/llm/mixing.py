@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscore.llm.corpus import attach, text_or_empty
+from txscore.functions.sql import quoted
+from txscore.llm.corpus import attach, row_digest, text_or_empty, unfold
 from txscore.llm.scratch import stored
-from txscore.runtime import BROADCAST_ROWS, size_limit
+from txscore.runtime import BROADCAST_ROWS, fits_broadcast, size_limit
 from txscore.sources.tables import constant_table
 
 UNIFORM_BITS = 53
@@ -33,23 +34,24 @@ def mix_sources(
 
     `repetition_rates` explains the targets. The result has the columns of `docs`. If `numbered`, `copy_no` (from 0)
     and `shuffle_key`, by which it is sorted, follow or replace them. Counts and order depend only on `doc_id`,
-    `source`, `text` and `seed`. Rows without an id take part, and equal rows draw equal counts.
+    `source`, `text` and `seed`. Rows without an id take part. Rows that agree in all three are told apart by their
+    other columns and then by a running number, so each draws its own count and places.
     """
     tables = stored(poisson_tables(repetition_rates(docs, weights, temperature=temperature, epochs=epochs, size=size)))
     cells = tables.agg(F.sum(F.size("cumulative"))).first()[0] or 0
-    draw = F.xxhash64(F.lit(seed), "doc_id", "source", text_or_empty())
-    rows = docs.select(F.struct("*").alias("row"), draw.alias("draw"), _source())
     small = cells <= size_limit(docs.sparkSession, BROADCAST_ROWS)
-    rated = attach(rows, tables, ["source"], spread_by="draw", small=small)
+    # The columns travel under numbers, so that none clashes with those added on the way.
+    carried = {name: f"column_{number}" for number, name in enumerate(docs.columns)}
+    rated = attach(_with_draws(docs, carried, seed), tables, ["source"], spread_by="draw", small=small)
 
     uniform = F.shiftrightunsigned("draw", 64 - UNIFORM_BITS) / float(2**UNIFORM_BITS)
     count = F.col("lowest") + F.array_size(F.filter("cumulative", lambda chance: chance <= uniform))
-    counted = rated.select("row", "draw", count.alias("count"))
+    counted = rated.select(*carried.values(), "draw", count.alias("count"))
     numbers = F.when(F.col("count") > 0, F.sequence(F.lit(0), F.col("count") - 1))
-    copies = counted.select("row", "draw", F.explode(numbers).alias("copy_no"))
+    copies = counted.withColumn("copy_no", F.explode(numbers))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).orderBy("shuffle_key")
     added = ["copy_no", "shuffle_key"] if numbered else []
-    return shuffled.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
+    return shuffled.select(*(F.col(carried[name]).alias(name) for name in docs.drop(*added).columns), *added)
 
 
 def repetition_rates(
@@ -106,5 +108,24 @@ def poisson_tables(rates: DataFrame) -> DataFrame:
     return chances.groupBy("source").agg(F.min("count").alias("lowest"), cumulative.alias("cumulative"))
 
 
+def _with_draws(docs: DataFrame, carried: Mapping[str, str], seed: int) -> DataFrame:
+    """Each row under its `carried` column names, with its `source` and a hash of its own, `draw`.
+
+    If a much repeated row had one draw, it would stay or go as a whole, and its copies would be sorted by one task.
+    """
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", text_or_empty())
+    columns = (F.col(quoted(name)).alias(alias) for name, alias in carried.items())
+    rows = docs.select(*columns, _source(), draw.alias("draw"), row_digest(docs).alias("digest"))
+    shared = stored(rows.groupBy("draw").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return rows
+    located = rows.withColumn("part", F.spark_partition_id())
+    counted = attach(located, shared, ["draw"], spread_by="part", small=fits_broadcast(shared))
+    alike = counted.where(F.isnotnull("count")).groupBy("source", "draw", "digest")
+    merged = stored(alike.agg(F.count("*").alias("repeats"), *(F.first(name).alias(name) for name in carried.values())))
+    apart = unfold(merged, ["digest"]).withColumn("draw", F.xxhash64("draw", "digest", "repeat_no"))
+    return counted.where(F.isnull("count")).select(*rows.columns).union(apart.select(*rows.columns))
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
