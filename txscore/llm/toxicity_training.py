@@ -25,6 +25,7 @@ MAX_EXAMPLE_BYTES = 16 * 2**20
 # The least share of a marker's occurrences that lie in toxic documents, and the fewest such documents.
 MARKER_PURITY = 0.7
 MARKER_DOCUMENTS = 2
+MARKER_SEARCHES = 3
 SEQUENCE_WORDS = 16
 FOLDS = 3
 CURVE_RIDGE = 0.1
@@ -131,11 +132,27 @@ class _Sample:
         return counts
 
     def _markers(self, owners: np.ndarray) -> np.ndarray:
-        """Which words have a feature that marks toxic texts, by a likelihood-ratio test corrected for their number.
+        """Which words mark toxic texts. A word counts once per text, so a text that repeats itself is not evidence.
 
-        A word counts once per text, so that a text which repeats itself is not evidence.
+        The search is repeated without the toxic texts that already have a marker. Among the few that are left, a
+        rarer kind of abuse, such as that of a smaller language, stands out.
         """
         _, counted = np.unique(owners << FEATURE_BITS | self.features[1, self.words], return_index=True)
+        found = np.zeros(len(owners), bool)
+        for _ in range(MARKER_SEARCHES):
+            fresh = self._significant(owners, counted)
+            if not fresh.any():
+                break
+            found |= fresh
+            explained = self.toxic & (np.bincount(owners[found], minlength=len(self.toxic)) > 0)
+            counted = counted[~explained[owners[counted]]]
+        return found
+
+    def _significant(self, owners: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """Which words have a feature that the `counted` words tie to toxic texts.
+
+        The test is a likelihood ratio, corrected for the number of features.
+        """
         in_toxic = counted[self.toxic[owners[counted]]]
         base = (len(in_toxic) + 1) / (len(counted) + 2)
         found = np.zeros(len(owners), bool)
