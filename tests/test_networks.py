@@ -4,6 +4,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.settings import changed_settings
@@ -52,6 +53,22 @@ def test_a_score_does_not_depend_on_its_batch_mates(spark, tiny):
             assert dict(scores.collect()) == pytest.approx(expected)
 
 
+def test_unpadded_sequences_score_like_padded_ones(spark, tiny):
+    rows = [(1, 0, 4, [[1, 2], [3, 1]]), (2, 0, 4, [[1, 2, 0, 0], [3, 1, 0, 0]]), (3, 0, 2, [[1, 2], [3, 1]])]
+    scores = dict(score_sequences(constant_table(spark, rows, SEQUENCE_ROWS), {"score": tiny}, SIZES).collect())
+    assert scores[1] == pytest.approx(scores[2]) != scores[3]
+
+
+def test_tasks_get_equal_steps_and_few_lengths(spark, tiny):
+    lengths = [2] * 6000 + [5] * 500 + [9] * 300 + [12] * 200
+    rows = constant_table(spark, [(n, 0, length, [[1], [1]]) for n, length in enumerate(lengths)], SEQUENCE_ROWS)
+    scores = score_sequences(rows, {"score": tiny}, SIZES, ["padded_length"]).withColumn("task", F.spark_partition_id())
+    tasks = scores.groupBy("task").agg(F.sum("padded_length"), F.count_distinct("padded_length"))
+    _, steps, kinds = zip(*tasks.collect())
+    assert len(steps) == spark.sparkContext.defaultParallelism and max(steps) < 1.3 * np.mean(steps)
+    assert sum(kinds) < len(steps) + len(set(lengths))
+
+
 @pytest.mark.parametrize("code", [-1, 4])
 def test_a_code_without_a_vector_fails(spark, tiny, code):
     sequences = constant_table(spark, [(1, 0, 1, [[code], [0]])], SEQUENCE_ROWS)

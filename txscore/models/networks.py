@@ -2,6 +2,7 @@
 
 Padding is read like any other step, so a score depends on the padded length. A batch therefore only
 ever holds sequences of one length, which makes a score independent of its batch mates.
+Sequences need their `padded_length`, but may come without the padding, which is then never shuffled.
 """
 
 import math
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.functions.arrays import lookup, pad_right
 from txscore.functions.numeric import valid_code
 from txscore.functions.sql import number_array, quoted
 from txscore.layout import KEY, SCORING_BATCH_SIZE
@@ -23,6 +25,8 @@ from txscore.sources.schemas import extended_schema
 RECURRENT_UNITS = 128
 # A task of this many steps takes about half a minute per network, which is all that a lost executor costs.
 MAX_TASK_STEPS = 2_000_000
+# The fixed cost of a batch's step is about that of so many more sequences in it.
+BATCH_OVERHEAD = 4
 
 Sizes = Mapping[str, EmbeddingSize]
 
@@ -135,11 +139,19 @@ def equal_length_batches(parts: Iterable[pa.RecordBatch], size: int = SCORING_BA
 
 
 def _spread(sequences: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give every task an equal share of each length bucket of stored sequences, sorted by length.
+    """Deal stored sequences to tasks of equal work, then sort them by length and pad them.
 
-    The network costs far more than this shuffle, and without it one task could get all the long sequences.
+    The length buckets are laid end to end by their work, and that line is cut into tasks. So a large bucket is
+    shared by many tasks, while a small one stays together and fills its batches.
     """
-    steps = sequences.agg(F.sum("padded_length")).first()[0] or 0
-    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(steps / MAX_TASK_STEPS))
+    counts = dict(sorted(sequences.groupBy("padded_length").count().collect()))
+    work = np.cumsum([0, *(length * (count + BATCH_OVERHEAD) for length, count in counts.items())])
+    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(work[-1] / MAX_TASK_STEPS))
+    edges = (work / max(work[-1], 1) * tasks).tolist()
+    bucket = F.array_position(F.lit(list(counts)).cast("array<long>"), F.col("padded_length")).cast("int")
+    start, end = lookup(edges, "double", bucket - 1), lookup(edges, "double", bucket)
+    task = start + (end - start) * F.shiftrightunsigned(F.xxhash64(KEY), 32) / 2**32
+
     needed = sequences.select(*dict.fromkeys([KEY, *columns, "padded_length", "sequences"]))
-    return needed.repartition(tasks, KEY).sortWithinPartitions("padded_length", KEY)
+    dealt = needed.repartitionById(tasks, task.cast("int")).sortWithinPartitions("padded_length", KEY)
+    return dealt.withColumn("sequences", pad_right("sequences", F.col("padded_length")))

@@ -15,6 +15,7 @@ from txscore.functions.numeric import bin_of, valid_code
 from txscore.functions.sql import quoted
 from txscore.layout import KEY, MAX_SEQUENCE_LENGTH, ORDER
 from txscore.operators.skew import HotKeys, by_key_size
+from txscore.runtime import materialize
 from txscore.sources.release import Release
 from txscore.sources.versions import Table
 
@@ -96,9 +97,14 @@ def extend_sequences(stored: DataFrame | None, transactions: DataFrame, encoding
     return _assemble(steps, encoding)
 
 
+def with_padded_length(sequences: DataFrame, length_map: Mapping[int, int]) -> DataFrame:
+    """Add `padded_length` from the map. That is enough for scoring, which pads in the task that scores."""
+    return sequences.withColumn("padded_length", padded_length_of(F.col("sequence_length"), length_map))
+
+
 def pad_sequences(sequences: DataFrame, length_map: Mapping[int, int]) -> DataFrame:
     """Add `padded_length` from the map, and fill every list up to it with zeros on the right."""
-    sized = sequences.withColumn("padded_length", padded_length_of(F.col("sequence_length"), length_map))
+    sized = with_padded_length(sequences, length_map)
     return sized.withColumn("sequences", pad_right("sequences", F.col("padded_length")))
 
 
@@ -109,6 +115,14 @@ def padded_sequences(
     return pad_sequences(build_sequences(transactions, Encoding.of(release), applications, hot), release.length_map)
 
 
+def scoring_sequences(
+    transactions: DataFrame, release: Release, applications: DataFrame | None = None, hot: HotKeys | None = None
+) -> DataFrame:
+    """A checkpoint of `padded_sequences` less the padding itself, for jobs that score them and keep no store."""
+    sequences = build_sequences(transactions, Encoding.of(release), applications, hot)
+    return materialize(with_padded_length(sequences, release.length_map))
+
+
 def sequence_store(spark: SparkSession, path: str, refreshable: bool = False) -> Table:
     """A table of padded sequences, laid out so that one `padded_length` can be read alone."""
     return Table(spark, path, key=[KEY] if refreshable else [], partition_by=["padded_length"])

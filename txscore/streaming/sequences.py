@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txscore.layout import KEY
 from txscore.models.networks import load_networks, score_sequences
-from txscore.operators.sequences import Encoding, extend_sequences, history_sizes, pad_sequences
+from txscore.operators.sequences import Encoding, extend_sequences, history_sizes, with_padded_length
 from txscore.runtime import broadcast_if_small, materialize
 from txscore.sources.release import Release
 from txscore.sources.versions import Table
@@ -45,7 +45,7 @@ def keep_network_scores(
     def rescore(arrived: DataFrame, batch_id: int) -> None:
         changed = materialize(sequences.lookup(_merge(sequences, arrived, batch_id, encoding)))
         products = applications.join(broadcast_if_small(changed.select(KEY)), KEY, "left_semi").select(KEY, "product")
-        inputs = pad_sequences(changed.join(products, KEY), release.length_map)
+        inputs = with_padded_length(changed.join(products, KEY), release.length_map)
         keep = [KEY, "row_count", "padded_length"]
         scores.upsert(score_sequences(inputs, {"score": tensors}, release.embedding_sizes, keep))
 
