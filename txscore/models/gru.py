@@ -101,12 +101,17 @@ def _read(tensors: Tensors, direction: str, inputs: np.ndarray) -> Iterator[_Ste
     state = np.zeros((units, batch), inputs.dtype)
     for projected in _project(w_input, inputs):
         seen, recalled = projected + b_input, w_state @ state + b_state
-        reset, update = sigmoid(seen[: 2 * units] + recalled[: 2 * units]).reshape(2, units, batch)
+        reset, update = _gate(seen[: 2 * units] + recalled[: 2 * units]).reshape(2, units, batch)
         fresh = np.tanh(seen[2 * units :] + reset * recalled[2 * units :])
         before, state = state, fresh + update * (state - fresh)
         yield _Step(state, before, reset, update, fresh, recalled[2 * units :])
 
 
+def _gate(values: np.ndarray) -> np.ndarray:
+    """`sigmoid` by way of tanh. It is faster, and a gate needs no relative precision near 0."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 def _project(w_input: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
     """The input product of each step. A narrow batch takes several steps in one product, which is faster."""
     _, batch, channels = inputs.shape
