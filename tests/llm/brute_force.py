@@ -1,8 +1,10 @@
 """The corpus operators' results, worked out the slow and obvious way."""
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,3 +62,48 @@ def smith_waterman(first: list, second: list) -> int:
             paired = table[row][column] + (2 if one == other else -1)
             table[row + 1][column + 1] = max(0, paired, table[row][column + 1] - 1, table[row + 1][column] - 1)
     return max(map(max, table))
+
+
+def periodic_runs(words: list, min_words: int = 12) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, found by trying every period."""
+    _, codes = np.unique(np.array(words, object), return_inverse=True)
+    smallest = {}
+    for period in range(1, len(words) // 2 + 1):
+        for stretch in re.finditer(b"\1+", (codes[period:] == codes[:-period]).tobytes()):
+            length = len(stretch[0]) + period
+            if length >= max(min_words, 2 * period):
+                smallest.setdefault((stretch.start(), length), period)
+    return sorted(((*place, period) for place, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def bm25_ranking(docs: list[tuple], items: list[tuple], top: int = 10, k1: int = 8, b: int = 90) -> list[tuple]:
+    """(item_id, rank, doc_id, score), from the score of every document for every item."""
+
+    def terms(text: str) -> Counter:
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()))
+
+    bags = [(doc_id, bag) for doc_id, text in docs if (bag := terms(text))]
+    count, total = len(bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+    weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * df + 1))) for term, df in holders.items()}
+
+    def score(wanted: set, bag: Counter) -> int:
+        m = 100 - b + b * bag.total() * count // total
+        return sum(weights[term] * (10**9 * bag[term] // (1000 * bag[term] + k1 * m)) for term in wanted & bag.keys())
+
+    ranking = []
+    for item_id in sorted({item_id for item_id, _ in items}):
+        wanted = {term for other, text in items if other == item_id for term in terms(text)}
+        best = sorted((-score(wanted, bag), doc_id) for doc_id, bag in bags)[:top]
+        ranking += [(item_id, rank, doc_id, -lack) for rank, (lack, doc_id) in enumerate(best, 1) if lack]
+    return ranking
+
+
+def generalised_jaccard(first: dict, second: dict) -> float:
+    pairs = [(first.get(term, 0), second.get(term, 0)) for term in first.keys() | second.keys()]
+    return sum(map(min, pairs)) / sum(map(max, pairs)) if pairs else 1.0

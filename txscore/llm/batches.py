@@ -54,3 +54,16 @@ def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**19) ->
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy() + 1, text_bytes):
             yield batch[rows]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, which end at ASCII white space, and the number of the text that each is from."""
+    pieces = pc.ascii_split_whitespace(texts)
+    flat = pieces.flatten()
+    filled = pc.greater(pc.binary_length(flat), 0)
+    return flat.filter(filled), pc.list_parent_indices(pieces).filter(filled).to_numpy()
+
+
+def lists_by_owner(values: pa.Array | np.ndarray, owners: np.ndarray, rows: int) -> pa.ListArray:
+    """One list for each of so many rows, from values whose `owners` ascend."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
