@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.llm.corpus import read_corpus_table
 from txscore.llm.decontamination import contamination_report
+from txscore.llm.lexical_search import search
 from txscore.llm.mixing import mix_sources
 from txscore.llm.quality import judge_quality
 from txscore.llm.sharding import plan_shards
@@ -91,6 +92,11 @@ def source_mix(spark: SparkSession, data: str) -> DataFrame:
     return mix_sources(read_corpus_table(spark, data, "documents"))
 
 
+def benchmark_search(spark: SparkSession, data: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return search(*(read_corpus_table(spark, data, table) for table in ("documents", "benchmark")))
+
+
 def training_labels(spark: SparkSession, data: str) -> DataFrame:
     """The labels that models may learn from. A third, chosen by a checksum of the id, is kept for evaluation."""
     return read_corpus_table(spark, data, "labels").where(~_held_out())
