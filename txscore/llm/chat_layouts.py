@@ -11,13 +11,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.llm.corpus import attach
+from txscore.llm.corpus import attach, let
 from txscore.llm.scratch import stored
 from txscore.runtime import fits_broadcast
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 # Field names and brackets in the output of `schema_of_variant`.
 SCHEMA_TOKEN = r"(?:`[^`]*+`)++: |\w++: |OBJECT<|ARRAY<|>"
+JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"]++|"'
+# Spark's variant parser refuses very long strings, so those of more bytes than this are read on their own.
+LONG_STRING = 2**16
+ADDED = ("fingerprint", "layout", "problem")
 
 
 @dataclass(frozen=True)
@@ -92,15 +96,18 @@ LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add `fingerprint`, `layout` and `turns` (`role`, `text`) for the JSON text in `column`.
+def canonical_turns(
+    records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS, output: str = "turns"
+) -> DataFrame:
+    """Add `fingerprint`, `layout`, `problem` and, as `output`, the turns (`role`, `text`) of the JSON in `column`.
 
-    Input columns of those names are replaced. A null role or text in a list becomes empty. A record that is
-    null, broken or fits no layout stays, with null for `layout` and `turns`. Each record is converted in its
-    own row, so a long conversation may come as many records. `records` is read twice.
+    Input columns of those names are replaced. A null role or text in a list becomes empty, and a text may be of any
+    length. A record without turns stays, and its `problem` says why: it is 'missing', 'unreadable' or has an
+    'unknown_layout'. Each record is converted in its own row, so a long conversation may come as many records.
+    `records` is read twice.
     """
     chosen = stored(schema_census(records, column, layouts).select("fingerprint", "layout"))
-    parsed = records.select(F.struct("*").alias("row"), F.try_parse_json(column).alias("record"), F.hash(column))
+    parsed = records.select(F.struct("*").alias("row"), _parsed(F.col(column)), F.hash(column))
     parsed = parsed.toDF("row", "record", "draw").withColumn("fingerprint", _fingerprint(field_paths(F.col("record"))))
     mapped = attach(parsed, chosen, ["fingerprint"], spread_by="draw", small=fits_broadcast(chosen))
 
@@ -108,15 +115,20 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
         F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("record")) for part in layout.parts)))
         for layout in layouts
     )
-    carried = [F.col("row")[name].alias(name) for name in records.drop("fingerprint", "layout", "turns").columns]
-    return mapped.select(*carried, "fingerprint", "layout", F.coalesce(*readings).alias("turns"))
+    text = F.col("row")[column]
+    problem = F.when(text.isNull(), "missing").when(F.isnull("record"), "unreadable").otherwise("unknown_layout")
+    converted = mapped.withColumns(
+        {"problem": F.when(F.isnull("layout"), problem), "turns": _with_long_strings(F.coalesce(*readings), text)}
+    )
+    carried = (F.col("row")[name].alias(name) for name in records.drop(*ADDED, output).columns)
+    return converted.select(*carried, *ADDED, F.col("turns").alias(output))
 
 
 def schema_census(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Per `fingerprint`: its `paths`, its number of `records`, and its `layout` or null. The first wins a tie."""
     if not layouts or len({layout.name for layout in layouts}) < len(layouts):
         raise ValueError("layouts with different names are needed")
-    shapes = records.select(field_paths(F.try_parse_json(column)).alias("paths"))
+    shapes = records.select(field_paths(_parsed(F.col(column))).alias("paths"))
     census = shapes.groupBy("paths").agg(F.count("*").alias("records"))
 
     def offer(place: int, layout: Layout) -> Column:
@@ -148,6 +160,40 @@ def field_paths(record: Column) -> Column:
     return F.aggregate(tokens, start, walk, lambda state: F.sort_array(state["paths"]))
 
 
+def _parsed(text: Column) -> Column:
+    """JSON text as a variant. A long string stands there as its token number, between two digests of the text."""
+
+    def stand_in(marker: Column, token: Column, number: Column) -> Column:
+        is_long = token.startswith('"') & (F.octet_length(token) > LONG_STRING)
+        return F.when(is_long, F.format_string('"%s%d%s"', marker, number, marker)).otherwise(token)
+
+    tokens = let(F.sha2(text, 256), lambda marker: F.transform(_tokens(text), lambda x, n: stand_in(marker, x, n)))
+    return F.try_parse_json(F.when(F.octet_length(text) > LONG_STRING, F.array_join(tokens, "")).otherwise(text))
+
+
+def _with_long_strings(turns: Column, text: Column) -> Column:
+    """Put back what `_parsed` took out of the JSON `text`."""
+
+    def restored(source: Column, value: Column) -> Column:
+        def piece(part: Column, place: Column) -> Column:
+            listed = F.concat(F.lit("["), source["tokens"][part.cast("int")], F.lit("]"))
+            string = F.from_json(listed, "array<string>", {"maxStringLen": str(2**31 - 1)})[0]
+            return F.when(place % 2 == 1, string).otherwise(part)
+
+        pieces = F.transform(F.split(value, source["marker"]), piece)
+        return F.when(source.isNull(), value).otherwise(F.array_join(pieces, ""))
+
+    taken = F.struct(_tokens(text).alias("tokens"), F.sha2(text, 256).alias("marker"))
+    return let(
+        F.when(F.octet_length(text) > LONG_STRING, taken),
+        lambda source: F.transform(turns, lambda turn: _turn(*(restored(source, turn[name]) for name in ("role", "text")))),
+    )
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0)
+
+
 def _walk_state(here: Column, parents: Column, paths: Column) -> Column:
     return F.struct(here.alias("here"), parents.alias("parents"), paths.alias("paths"))
 

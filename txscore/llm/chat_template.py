@@ -1,16 +1,17 @@
 """Rendering turns as training text with a loss mask, and reading that text back, in DataFrame functions alone."""
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.functions.sql import quoted
 from txscore.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from txscore.llm.corpus import let
 
 ESCAPE = "\\"
-SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,13 @@ class ChatTemplate:
             body, trained = _escape(turn["text"], self._text_controls), turn["role"].isin(*self.trained_roles)
             return F.struct(head.alias("head"), body.alias("body"), trained.alias("trained"))
 
-        def advance(state: Column, piece: Column) -> Column:
-            start = state["at"] + F.length(piece["head"])
-            span = F.struct(start.alias("start"), (start + F.length(piece["body"])).alias("end"))
-            spans = F.when(piece["trained"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-            return F.struct((span["end"] + len(self.closing)).alias("at"), spans.alias("spans"))
+        def span(piece: Column, line_end: Column) -> Column:
+            end = line_end - len(self.closing)
+            return F.when(piece["trained"], F.struct((end - F.length(piece["body"])).alias("start"), end.alias("end")))
 
         def joined(pieces: Column) -> Column:
             lines = F.transform(pieces, lambda piece: F.concat(piece["head"], piece["body"], F.lit(self.closing)))
-            start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS_TYPE).alias("spans"))
-            spans = F.aggregate(pieces, start, advance, lambda state: state["spans"])
+            spans = F.array_compact(F.zip_with(pieces, let(F.transform(lines, F.length), _running_sums), span))
             return F.struct(F.array_join(lines, "").alias("formatted"), spans.alias("loss_spans"))
 
         return let(F.transform(turns, escaped), joined)
@@ -72,7 +70,13 @@ class ChatTemplate:
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
-        pieces = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+
+        def piece(points: Column, span: Column) -> Column:
+            own = F.substr(points, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32")
+
+        # With four bytes for every code point, a span is found without reading the text before it.
+        pieces = let(F.encode(formatted, "UTF-32"), lambda points: F.transform(spans, lambda span: piece(points, span)))
         return _unescape(F.array_join(pieces, ""), self._text_controls)
 
     @property
@@ -90,13 +94,24 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     layouts: Sequence[Layout] = LAYOUTS,
 ) -> DataFrame:
-    """Add `fingerprint`, `layout`, `formatted` and `loss_spans` to JSON records, replacing columns of those names.
+    """Add `fingerprint`, `layout`, `problem`, `formatted` and `loss_spans` to JSON records, in place of any such columns.
 
-    `canonical_turns` says how records are read; one that fits no layout gets null for the last three. A
-    conversation that comes as several records is the concatenation of their texts, so none is ever gathered.
+    `canonical_turns` says how records are read; one with a `problem` gets null for the last two. A conversation
+    that comes as several records is the concatenation of their texts, so none is ever gathered.
     """
-    turns = canonical_turns(records, column, layouts).drop("formatted", "loss_spans")
-    return turns.select("*", F.inline(F.array(template.render(F.col("turns"))))).drop("turns")
+    spare = "_" + max(records.columns, key=len)
+    turns = canonical_turns(records, column, layouts, spare).drop("formatted", "loss_spans")
+    return turns.select("*", F.inline(F.array(template.render(F.col(quoted(spare)))))).drop(spare)
+
+
+def _running_sums(numbers: Column) -> Column:
+    """By doubling, since appending to a list would copy it for every number."""
+
+    def add_earlier(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda total, at: total + F.nvl(F.get(sums, at - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.array_size(numbers) + 1).cast("int")), numbers, add_earlier)
 
 
 def _escape(text: Column, controls: Sequence[str]) -> Column:
