@@ -1,10 +1,12 @@
+import random
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, identified, odd_rows, prose, tuples
-from txscore.llm import queries
+from txscore.llm import decontamination, queries
 from txscore.llm.corpus import read_corpus_table
 from txscore.llm.decontamination import LeakRule, contamination_report, drop_contaminated, find_leaks, local_alignment
 
@@ -70,9 +72,50 @@ def test_odd_rows_on_both_sides(spark):
     found = contamination_report(documents(spark, rows).coalesce(1), benchmark(spark, items))
     assert tuples(found, "doc_id") == sorted((doc_id,) for doc_id, _ in identified(rows))
     assert tuples(found.where("contaminated").drop("contaminated")) == [
-        (1, 2, 8, 1.0, 2, 2 + len(shouted)),
-        (2, 1, None, 1.0, 2, 2 + len(unspaced)),
+        (1, 2, 8, 1.0, 2, 2 + len(shouted), 1),
+        (2, 1, None, 1.0, 2, 2 + len(unspaced), 1),
     ]
+    assert tuples(decontamination.unchecked_items(benchmark(spark, items))) == [(7, "One")]
+
+
+def test_a_short_item_is_found_only_word_for_word(spark):
+    item = "which planet has most moons"
+    rows = [(1, around(1, item.title())), (2, around(2, item.replace("moons", "rings")))]
+    assert tuples(find_leaks(documents(spark, rows), benchmark(spark, [(5, item)])), "doc_id", "similarity") == [(1, 1)]
+
+
+def test_a_phrase_that_many_items_share_seeds_no_alignment(spark, monkeypatch):
+    def counting(*arguments):
+        passages = list(seeded(*arguments))
+        aligned.add(len(passages))
+        return passages
+
+    phrase, seeded = "which of the following statements is correct", decontamination._seeded_passages
+    aligned = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(decontamination, "_seeded_passages", counting)
+    items = [(n, f"{phrase} " + " ".join(f"w{n}x{at}" for at in range(12))) for n in range(500)]
+    items += [(500 + n, ITEM) for n in range(20)]
+    rows = [(n, f"{phrase} in text {n}") for n in range(300)] + [(300, items[7][1]), (301, ITEM)]
+    found = tuples(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id")
+    assert found == [(300, 7), *((301, 500 + n) for n in range(20))] and aligned.value == 21
+
+
+def test_seeds_find_nearly_all_pairs_that_aligning_every_pair_finds(spark):
+    draw, items = random.Random(0), [(n, prose(n + 300, 20 + n)) for n in range(20)]
+
+    def copy(n: int) -> str:
+        words = ("xyz" if draw.random() < 0.1 * (n % 5) else word for word in items[n // 5][1].split())
+        return f"{prose(n, 15)} {' '.join(words)} {prose(-n - 900, 15)}"
+
+    rows = [(n, copy(n)) for n in range(100)]
+    expected = {
+        (doc_id, item_id, score)
+        for doc_id, text in rows
+        for item_id, item in items
+        if (score := brute_force.smith_waterman(item.split(), text.split())) >= LeakRule().required_score(20 + item_id)
+    }
+    found = set(tuples(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id", "score"))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 60
 
 
 def test_empty_tables(spark):

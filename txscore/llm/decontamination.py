@@ -1,11 +1,12 @@
 """Finding benchmark items in training text: rare n-gram seeds, then local alignment (Smith and Waterman, 1981).
 
-One scan counts the benchmark's words over the whole corpus. An n-gram is rare if chance would seldom put its
-words in a row. Its own count would be the wrong measure: an item that leaked into a third of the corpus
-would lose all of its seeds. A second scan joins passages to items on those seeds and aligns each pair.
+One scan counts the benchmark's words over the whole corpus. An n-gram is rare if few items hold it, which rules out
+the stock phrases of a test, and if chance would seldom put its words in a row. Its own count in the corpus would be
+the wrong measure: an item that leaked into a third of the corpus would lose all of its seeds. A second scan joins
+passages to items on those seeds and aligns each pair.
 
-Both scans are map-side, against a broadcast block of the benchmark of bounded size, so no text is shuffled
-and no seed or item can overload a task. A larger benchmark takes more blocks.
+Both scans are map-side, against a broadcast block of the benchmark of bounded size, so no text is shuffled.
+A larger benchmark takes more blocks.
 """
 
 import math
@@ -38,10 +39,13 @@ MATCH_SCHEMA = pa.schema(
 class LeakRule:
     """What counts as a copy of an item. Case and punctuation are ignored.
 
-    A passage is aligned with an item if they share a seed: `seed_words` words in a row whose frequencies
-    multiply to at most `max_seed_rate`. The rarer half of an item's n-grams are seeds in any case. It is a
-    copy if it reaches `min_similarity` of the item's perfect score, or the score of `enough_words` matching
-    words. Less than the score of `min_words` could be chance, so shorter items never match.
+    A passage is aligned with an item if they share a seed: `seed_words` words in a row that at most
+    `max_seed_items` items hold, and whose frequencies multiply to at most `max_seed_rate`. So that every item has
+    seeds, the first limit rises to its least shared n-gram, and the second to the median of those within the first.
+
+    The passage is a copy if it reaches `min_similarity` of the item's perfect score, or the score of `enough_words`
+    matching words. Less than the score of `min_words` could be chance, so a shorter item must be quoted word for
+    word. An item shorter than a seed cannot be told from chance at all; `unchecked_items` lists those.
     """
 
     seed_words: int = 3
@@ -49,6 +53,7 @@ class LeakRule:
     min_similarity: float = 0.5
     min_words: int = 6
     enough_words: int = 25
+    max_seed_items: int = 8
 
     def __post_init__(self):
         if not (1 <= self.seed_words <= self.min_words <= self.enough_words and 0 < self.min_similarity <= 1):
@@ -56,7 +61,7 @@ class LeakRule:
 
     def required_score(self, item_words: int) -> float:
         """The least alignment score of a copy of an item with so many words."""
-        return MATCH * min(max(self.min_similarity * item_words, self.min_words), self.enough_words)
+        return MATCH * min(max(self.min_similarity * item_words, self.min_words), self.enough_words, item_words)
 
 
 def find_leaks(
@@ -81,7 +86,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: LeakRule =
     """One row per document: `doc_id`, `contaminated`, `n_items`, and its closest match from `find_leaks`.
 
     That match's `item_id`, `similarity`, `start` and `end` are null for a clean document. The smallest
-    `item_id` wins a tie. Rows that share a `doc_id` share their result.
+    `item_id` wins a tie. Rows that share a `doc_id` share their result. `n_unchecked` is the number of
+    `unchecked_items`, about which the report says nothing.
     """
     match = F.struct((-F.col("similarity")).alias("order"), "item_id", "similarity", "start", "end")
     items = F.count_distinct(F.struct("item_id"))
@@ -95,10 +101,24 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: LeakRule =
             F.isnotnull("best").alias("contaminated"),
             F.coalesce("items", F.lit(0)).alias("n_items"),
             *(f"best.{name}" for name in ("item_id", "similarity", "start", "end")),
+            F.lit(unchecked_items(benchmark, rule).count()).alias("n_unchecked"),
         )
     )
 
 
+def unchecked_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The distinct `item_id` and `text` of the items that have words, but too few for a seed."""
+
+    def too_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader()
+        for batch in small_batches(batches):
+            lengths = np.diff(reader.read(batch["text"].to_pylist()).bounds)
+            yield batch.filter((lengths > 0) & (lengths < rule.seed_words))
+
+    items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
+    return items.mapInArrow(too_short, items.schema)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of `docs` whose `doc_id` has no copy of a benchmark item."""
     return without(docs, find_leaks(docs, benchmark, rule))
@@ -130,6 +150,8 @@ def _search(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
     log_rates = np.log(_word_rates(texts, vocabulary))[codes]
 
     owners, places, grams = _grams(bounds, hashes, rule.seed_words)
+    own = _held_by_few(owners, grams, rule.max_seed_items)
+    owners, places, grams = owners[own], places[own], grams[own]
     chances = sum(log_rates[places + shift] for shift in range(rule.seed_words))
     middles = (np.searchsorted(owners, owners) + np.searchsorted(owners, owners, side="right")) // 2
     medians = chances[np.lexsort((chances, owners))][middles]
@@ -144,6 +166,15 @@ def _search(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
     return leaks
 
 
+def _held_by_few(owners: np.ndarray, grams: np.ndarray, most: int) -> np.ndarray:
+    """Which n-grams are in `most` items or fewer, or are as little shared as any other of their own item."""
+    _, kinds = np.unique(grams, return_inverse=True)
+    holders = np.bincount(np.unique((owners << 32) + kinds) & (2**32 - 1))[kinds]
+    fewest = np.full(owners.max(initial=0) + 1, len(owners))
+    np.minimum.at(fewest, owners, holders)
+    return holders <= np.maximum(fewest[owners], most)
+
+
 def _word_rates(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """The share of all words of the corpus that each of the sorted hashes makes up, never quite zero."""
 
