@@ -107,3 +107,48 @@ def bm25_ranking(docs: list[tuple], items: list[tuple], top: int = 10, k1: int =
 def generalised_jaccard(first: dict, second: dict) -> float:
     pairs = [(first.get(term, 0), second.get(term, 0)) for term in first.keys() | second.keys()]
     return sum(map(min, pairs)) / sum(map(max, pairs)) if pairs else 1.0
+
+
+def path_templates(labels: dict[str, bool | None], min_paths: int = 3, min_z: float = 2.58) -> dict[str, str]:
+    """The template of each path of one host, by walking its tree from the root, a level at a time."""
+
+    def masked(segment: str) -> str:
+        return re.sub("[0-9]+", "{n}", segment)
+
+    def grouped(paths, key) -> dict[str, list]:
+        return {value: [path for path in paths if key(path) == value] for value in set(map(key, paths))}
+
+    def sign(paths: list, branches: list[list]) -> int:
+        own, every = ([labels[path] for path in some if labels[path] is not None] for some in (paths, sum(branches, [])))
+        if not 0 < len(own) < len(every) or len(set(every)) < 2:
+            return 0
+        pooled, others = np.mean(every), (sum(every) - sum(own)) / (len(every) - len(own))
+        z = (np.mean(own) - others) / math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / (len(every) - len(own))))
+        return int(np.sign(z)) * (z * z >= min_z**2 + 2 * math.log(len(branches) - 1))
+
+    def shared(paths: list, depth: int) -> str:
+        segments = {path.split("/")[depth] for path in paths}
+        alike = [names for names in (segments, set(map(masked, segments))) if len(names) == 1]
+        return min(alike[0]) if alike and (len(paths) >= min_paths or segments == {""}) else "*"
+
+    def walk(paths: list, names: list) -> dict[str, str]:
+        ended = [path for path in paths if path.count("/") < len(names)]
+        templates = dict.fromkeys(ended, "/".join(shared(ended, at) if name is None else name for at, name in enumerate(names)))
+        keys = {path: path.split("/")[len(names)] for path in paths if path not in templates}
+        for generalise in (masked, lambda _: "*"):
+            sizes = Counter(keys.values())
+            keys = {path: key if sizes[key] >= min_paths else generalise(key) for path, key in keys.items()}
+        branches = grouped(keys, keys.get)
+        sides = {key: sign(own, list(branches.values())) for key, own in branches.items()}
+
+        def name(key: str) -> str | None:
+            peers = [own for other, own in branches.items() if sides[other] == sides[key]]
+            apart = sides[key] and key != "*" and (len(peers) == 1 or sign(branches[key], peers))
+            return key if apart else ("*", "{worse}", "{cleaner}")[sides[key]] if any(sides.values()) else None
+
+        merged = {key: name(key) for key in branches}
+        for child, own in grouped(keys, lambda path: merged[keys[path]]).items():
+            templates |= walk(own, [*names, child])
+        return templates
+
+    return walk(list(labels), [])

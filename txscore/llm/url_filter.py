@@ -1,19 +1,23 @@
 """URL filtering by explicit rules and by a learnt tree of path templates, in DataFrame functions alone.
 
-Each host's paths form a tree, which is generalised in three steps:
+Each host's paths form a tree, which is generalised from the root down. Under each node:
 
-1. Numbers and hexadecimal ids become `{n}` and `{id}`.
-2. A segment that few of the host's paths have at its depth is variable, and becomes `*`.
-3. Sibling branches whose labels do not differ significantly from the other siblings' merge into `*`. Those that
-   differ in the same direction are tested against each other, and merge into `{cleaner}` or `{worse}` if alike.
+1. A segment that enough paths have is a branch of its own, even a number. In the others, numbers and hexadecimal ids
+   become `{n}` and `{id}`, and those that are still rare become `*`.
+2. Branches whose labels do not differ significantly from their siblings' merge into `*`. Those that differ in the
+   same direction are tested against each other, and merge into `{cleaner}` or `{worse}` if alike.
+3. Merged branches are one node, so their subtrees are pooled before the next level is tested.
 
-What is left are the branches that the labels tell apart. A template is rejected if its share of bad labels,
-smoothed towards its host's and the corpus's, is high enough. All depths are handled at once, by aggregates and
-joins on the distinct addresses, so no host's tree is ever held in one task.
+A template is rejected if its share of bad labels, smoothed towards its host's and the corpus's, is high enough.
+
+A level at which all branches merge changes nothing below it. So a pass tests all levels under a node at once and
+splits it at the first that tells labels apart, and the passes are as few as the nested splits, however deep a path is.
+They are aggregates and joins on the distinct addresses, so no host's tree is ever held in one task.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +31,17 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 HEX_ID = r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])"
 WILDCARD = "*"
 ADDRESS = ["host", "path"]
+LEVEL = ["node", "depth"]
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How templates are formed and judged.
 
-    A segment stays literal if `min_paths` distinct paths have it. A branch stays apart from its siblings if a
-    two-proportion test reaches `min_z`. `prior_labels` is the weight of the level above in smoothing, and a
-    template is rejected from a smoothed share of `max_bad_share` bad labels on.
+    A segment stays literal if `min_paths` distinct paths have it. A branch stays apart from k siblings if the square
+    of its two-proportion statistic reaches that of `min_z` plus 2 ln k, which allows for the number of tests.
+    `prior_labels` is the weight of the level above in smoothing, and a template is rejected from a smoothed share of
+    `max_bad_share` bad labels on.
     """
 
     min_paths: int = 3
@@ -57,7 +63,7 @@ def judge_urls(
     The host follows the first `://`, with A-Z lower-cased. Without `://`, or for null, host and path are empty.
     A rule fits its host and that host's subdomains if the path starts with its own. The longest rule decides;
     on a tie, block beats allow. Rules with a null or another verdict are ignored. Where no rule fits, the
-    template decides.
+    template decides. A URL may be of any length and depth, and a repeated row is judged again.
 
     `labels` (`page_id`, boolean `bad`) may cover any part of the pages. An address is one example, bad if any
     of its labels is. A host without labels is allowed, and so is a page whose URL has no host.
@@ -101,70 +107,94 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _rate_templates(addresses: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame:
     """Each address with its `template` and that template's smoothed `bad_share`, null if its host has no label."""
-    shaped = scratch.store(_generalise(addresses, settings.min_paths, scratch))
-    counts = F.count("bad").alias("n"), F.count_if("bad").alias("n_bad")
-    leaves = scratch.store(shaped.groupBy("host", "shape").agg(*counts))
-    merged = scratch.store(_merge_branches(leaves, settings.min_z, scratch))
+    keyed = addresses.withColumns({"leaf": _key("host", "path"), "node": _key("host")})
+    segments = F.posexplode(F.split("path", "/")).alias("depth", "segment")
+    steps = scratch.store(keyed.select("leaf", "node", "bad", segments))
+    turns = _splits(steps, settings, scratch)
+
+    # A template is the paths of one length that end up under one node.
+    last_nodes = turns.groupBy("leaf").agg(F.max_by("node", "depth").alias("last_node"))
+    group = _key(F.hex(F.nvl("last_node", "node")), F.size(F.split("path", "/"))).alias("group")
+    placed = scratch.store(keyed.join(last_nodes, "leaf", "left").select(*ADDRESS, "leaf", "bad", group))
+    walked = steps.join(placed.select("leaf", "group"), "leaf").join(turns.drop("node"), ["leaf", "depth"], "left")
+    counted = placed.groupBy("host", "group").agg(*_label_counts())
+    templates = scratch.store(counted.join(_template_names(walked, settings.min_paths), "group"))
 
-    templates = scratch.store(_totals(merged, ["host", "template"]))
     n, n_bad = (total or 0 for total in templates.agg(F.sum("n"), F.sum("n_bad")).first())
-    rated = attach(templates, _totals(templates, ["host"], "host_"), ["host"], spread_by="template")
+    rated = attach(templates, _totals(templates, ["host"], "host_"), ["host"], spread_by="group")
     share = F.lit((n_bad + 1) / (n + 2))
     for level in ("host_", ""):
         weighted = F.col(f"{level}n_bad") + settings.prior_labels * share
         share = F.try_divide(weighted, F.col(f"{level}n") + settings.prior_labels)
-    rated = rated.select("host", "template", F.when(F.col("host_n") > 0, share).alias("bad_share"))
-
-    by_shape = attach(merged.select("host", "shape", "template"), rated, ["host", "template"], spread_by="shape")
-    return attach(shaped, by_shape, ["host", "shape"], spread_by="path").select(*ADDRESS, "template", "bad_share")
-
-
-def _generalise(addresses: DataFrame, min_paths: int, scratch: Scratch) -> DataFrame:
-    """Add `shape`, the path with wildcards for its variable segments."""
-    masked = F.regexp_replace(F.regexp_replace("path", HEX_ID, "{id}"), "[0-9]+", "{n}")
-    keyed = addresses.withColumn("leaf", _key("host", "path"))
-    steps = scratch.store(keyed.select("host", "leaf", F.posexplode(F.split(masked, "/")).alias("depth", "segment")))
-    place = ["host", "depth", "segment"]
-    counted = attach(steps, steps.groupBy(*place).agg(F.count("*").alias("paths")), place, spread_by="leaf")
-    literal = (F.col("paths") >= min_paths) | (F.col("segment") == "")
-    named = counted.withColumn("name", F.when(literal, F.col("segment")).otherwise(WILDCARD))
-    return keyed.join(_rebuild_paths(named, "shape"), "leaf").drop("leaf")
-
+    rated = rated.select("group", "template", F.when(F.col("host_n") > 0, share).alias("bad_share"))
+    return attach(placed, rated, ["group"], spread_by="leaf").select(*ADDRESS, "template", "bad_share")
+
+
+def _splits(steps: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame:
+    """Wherever a path takes a branch of a split: its `leaf`, the `depth`, and the branch's `name` and `node`."""
+    found = [constant_table(steps.sparkSession, [], "leaf binary, depth int, name string, node binary")]
+    while (names := _first_splits(steps, settings, scratch)) is not None:
+        taken = attach(steps, names, [*LEVEL, "segment"], spread_by="leaf").where(F.isnotnull("name"))
+        found.append(scratch.store(taken.select("leaf", "depth", "name", _key(F.hex("node"), "depth", "name").alias("node"))))
+        moved = steps.drop("node").join(found[-1].selectExpr("leaf", "node", "depth AS split_depth"), "leaf")
+        steps = scratch.store(moved.where("depth > split_depth").drop("split_depth"))
+    return reduce(DataFrame.union, found)
+
+
+def _first_splits(steps: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataFrame | None:
+    """The branch `name` of each `segment` at the first `depth` that splits its `node`. None if no node is split."""
+    common = F.col("paths") >= settings.min_paths
+    segments = steps.groupBy(*LEVEL, "segment").agg(F.count("*").alias("paths"), *_label_counts())
+    segments = scratch.store(segments.withColumn("shape", F.when(common, F.col("segment")).otherwise(_masked())))
+    sums = (F.sum(name).alias(name) for name in ("paths", "n", "n_bad"))
+    shapes = segments.groupBy(*LEVEL, "shape").agg(*sums)
+    shapes = shapes.withColumn("branch", F.when(common, F.col("shape")).otherwise(WILDCARD))
+
+    tested = _against_the_others(scratch.store(_totals(shapes, [*LEVEL, "branch"])), LEVEL, settings.min_z)
+    side = F.when(F.col("sign") > 0, "{worse}").when(F.col("sign") < 0, "{cleaner}").otherwise(WILDCARD)
+    sided = scratch.store(tested.select(*LEVEL, "branch", "n", "n_bad", side.alias("side")))
+    differing = sided.where(F.col("side") != WILDCARD)
+    if differing.isEmpty():
+        return None
+
+    firsts = differing.groupBy("node").agg(F.min("depth").alias("split_depth"))
+    split = scratch.store(attach(sided, firsts, ["node"], spread_by="branch").where("depth = split_depth"))
+    apart = (F.col("side") != WILDCARD) & (F.col("branch") != WILDCARD) & (F.col("alone") | (F.col("sign") != 0))
+    name = F.when(apart, F.col("branch")).otherwise(F.col("side")).alias("name")
+    names = _against_the_others(split, [*LEVEL, "side"], settings.min_z).select(*LEVEL, "branch", name)
+    by_shape = attach(shapes, names, [*LEVEL, "branch"], spread_by="shape").select(*LEVEL, "shape", "name")
+    return attach(segments, by_shape, [*LEVEL, "shape"], spread_by="segment").select(*LEVEL, "segment", "name")
+
+
+def _against_the_others(branches: DataFrame, group: list[str], min_z: float) -> DataFrame:
+    """Add whether a branch is `alone` in its group, and `sign`: 1 or -1 if it is clearly worse or cleaner, else 0."""
+    compared = attach(branches, _totals(branches, group, "all_"), group, spread_by="branch")
+    n, bad, all_n, all_bad = (F.col(name).cast("double") for name in ("n", "n_bad", "all_n", "all_n_bad"))
+    pooled = F.try_divide(all_bad, all_n)
+    z = F.try_divide((bad - n * pooled) * F.sqrt(all_n), F.sqrt(pooled * (1 - pooled) * n * (all_n - n)))
+    sign = F.when(z * z >= min_z**2 + 2 * F.log(F.col("all_members") - 1), F.signum(z)).otherwise(0)
+    return compared.withColumns({"sign": sign, "alone": F.col("all_members") == 1})
 
-def _merge_branches(leaves: DataFrame, min_z: float, scratch: Scratch) -> DataFrame:
-    """Add `template`, the shape with wildcards for the branches that are like their siblings."""
-    keyed = leaves.withColumns({"leaf": _key("host", "shape"), "segments": F.split("shape", "/")})
 
-    def step(segment: Column, depth: Column) -> Column:
-        parent = F.xxhash64("host", depth, F.slice("segments", 1, depth))
-        return F.struct(parent.alias("parent"), depth.alias("depth"), segment.alias("segment"))
+def _template_names(steps: DataFrame, min_paths: int) -> DataFrame:
+    """Each `group` as a `template`: the `name` of its branch where it was split, and elsewhere what its paths share."""
 
-    steps = scratch.store(keyed.select("leaf", "n", "n_bad", F.inline(F.transform("segments", step))))
-    branch = ["parent", "segment"]
-    tested = _against_the_others(scratch.store(_totals(steps, branch)), ["parent"])
-    side = F.when(F.col("z") >= min_z, "{worse}").when(F.col("z") <= -min_z, "{cleaner}").otherwise(WILDCARD)
-    sided = scratch.store(tested.select(*branch, "n", "n_bad", side.alias("side")))
+    def shared(value: Column) -> Column:
+        enough = (F.count("*") >= min_paths) | (F.max(value) == "")
+        return F.when(enough & (F.min(value) == F.max(value)), F.max(value))
 
-    apart = F.col("alone") | (F.abs("z") >= min_z)
-    name = F.when(apart, F.col("segment")).otherwise(F.col("side")).alias("name")
-    names = _against_the_others(sided, ["parent", "side"]).select(*branch, name)
-    templates = _rebuild_paths(attach(steps, names, branch, spread_by="leaf"), "template")
-    return keyed.join(templates, "leaf").drop("leaf", "segments")
+    name = F.coalesce(F.max("name"), shared(F.col("segment")), shared(_masked()), F.lit(WILDCARD)).alias("name")
+    ordered = F.sort_array(F.collect_list(F.struct("depth", "name")))
+    levels = steps.groupBy("group", "depth").agg(name)
+    return levels.groupBy("group").agg(F.array_join(ordered["name"], "/").alias("template"))
 
 
-def _against_the_others(branches: DataFrame, group: list[str]) -> DataFrame:
-    """Add whether a branch is `alone` in its group, and `z`, its two-proportion statistic against the rest of it."""
-    compared = attach(branches, _totals(branches, group, "all_"), group, spread_by="segment")
-    n, bad, all_n, all_bad = (F.col(name).cast("double") for name in ("n", "n_bad", "all_n", "all_n_bad"))
-    pooled = F.try_divide(all_bad, all_n)
-    z = F.try_divide((bad - n * pooled) * F.sqrt(all_n), F.sqrt(pooled * (1 - pooled) * n * (all_n - n)))
-    return compared.withColumns({"z": z, "alone": F.col("all_members") == 1})
+def _masked() -> Column:
+    return F.regexp_replace(F.regexp_replace("segment", HEX_ID, "{id}"), "[0-9]+", "{n}")
 
 
-def _rebuild_paths(steps: DataFrame, output: str) -> DataFrame:
-    """Join the `name`s of each `leaf`'s segments into a path again."""
-    ordered = F.sort_array(F.collect_list(F.struct("depth", "name")))
-    return steps.groupBy("leaf").agg(F.array_join(ordered["name"], "/").alias(output))
+def _label_counts() -> tuple[Column, Column]:
+    return F.count("bad").alias("n"), F.count_if("bad").alias("n_bad")
 
 
 def _totals(rows: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:
@@ -172,6 +202,6 @@ def _totals(rows: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:
     return rows.groupBy(*keys).agg(*sums, F.count("*").alias(f"{prefix}members"))
 
 
-def _key(host: str, path: str) -> Column:
+def _key(*parts: Column | str) -> Column:
     """A short key, so that a long path is not repeated beside each of its segments."""
-    return F.unhex(F.sha2(F.concat(host, path), 256))
+    return F.unhex(F.substring(F.sha2(F.concat_ws("/", *parts), 256), 1, 32))
