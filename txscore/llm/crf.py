@@ -4,6 +4,8 @@ A tagging scores the sum of `transitions[previous tag, tag]` and of the feature
 Many sequences are handled at once; `opens` marks the first token of each.
 """
 
+import math
+
 import numpy as np
 
 from txscore.llm.batches import index_ranges
@@ -11,7 +13,7 @@ from txscore.llm.batches import index_ranges
 # Scores are kept within this range, so that products of their exponentials stay finite.
 MAX_SCORE = 30.0
 STEPS = 400
-SEQUENCES_PER_STEP = 128
+LEAST_OF_A_KIND = 64
 LEARNING_RATE = 0.3
 # Added to a weight's sum of squared gradients, so that faint evidence moves it only a little.
 DAMPING = 0.05
@@ -38,13 +40,12 @@ def gradients(scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray, ta
 
 
 def fit(
-    features: np.ndarray, words: np.ndarray, tags: np.ndarray, opens: np.ndarray, size: int
+    features: np.ndarray, words: np.ndarray, tags: np.ndarray, opens: np.ndarray, size: int, passes: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """`size` feature weights and the transitions, by Adagrad on the likelihood. A token has `features[:, word]`.
 
     Feature 0 is the bias. It starts at the log odds of the tag, so that a token with unseen features is no more
-    suspect than any other. Half of every step's sequences are drawn from those with a tagged token, which may
-    be very few. The fixed number of steps regularises the weights.
+    suspect than any other. Every sequence is visited at least `passes` times.
     """
     weights, transitions = np.zeros(size), np.zeros((2, 2))
     weights[0] = np.log((tags.sum() + 1) / (len(tags) + 2))
@@ -52,13 +53,9 @@ def fit(
         return weights, transitions
     starts = np.flatnonzero(opens)
     lengths = np.diff(starts, append=len(tags))
-    tagged = np.logical_or.reduceat(tags, starts)
-    pools = [pool for pool in (np.flatnonzero(tagged), np.flatnonzero(~tagged)) if len(pool)]
     squares, transition_squares = np.full(size, DAMPING), np.full((2, 2), DAMPING)
-    random = np.random.default_rng(0)
 
-    for _ in range(STEPS):
-        drawn = np.concatenate([random.choice(pool, SEQUENCES_PER_STEP // 2) for pool in pools])
+    for drawn in schedule(np.logical_or.reduceat(tags, starts), passes):
         tokens = index_ranges(starts[drawn], lengths[drawn])
         active = features[:, words[tokens]]
         by_score, by_transition = gradients(weights[active].sum(axis=0), transitions, opens[tokens], tags[tokens])
@@ -71,6 +68,19 @@ def fit(
     return weights, transitions
 
 
+def schedule(tagged: np.ndarray, passes: int) -> np.ndarray:
+    """The sequences of each step, as [step, sequence]. A pass has `STEPS` steps, which grow with the sample.
+
+    Those with a tagged token may be very few, so each step has at least `LEAST_OF_A_KIND` with and without one.
+    """
+    random, parts = np.random.default_rng(0), []
+    for pool in filter(len, (np.flatnonzero(tagged), np.flatnonzero(~tagged))):
+        width = max(math.ceil(len(pool) / STEPS), LEAST_OF_A_KIND)
+        rounds = [random.permutation(pool) for _ in range(math.ceil(passes * STEPS * width / len(pool)))]
+        parts.append(np.concatenate(rounds)[: passes * STEPS * width].reshape(-1, width))
+    return np.hstack(parts)
+
+
 def _forward_backward(scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per token, as odds of tag 1 to tag 0: its own weight, the forward message and the backward message."""
     emitted, steps = np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE), dtype=np.float64), np.exp(transitions)

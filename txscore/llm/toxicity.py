@@ -1,9 +1,9 @@
 """Toxicity scores and offending spans from a linear-chain conditional random field over words.
 
 Forward-backward gives each word its probability of being toxic. Runs of likely words are the offending
-spans. The probabilities add up to the expected number of toxic words, and a logistic curve over that number
-and the length of the text gives the document's score. Scoring is one scan with a broadcast model of fixed
-size, without a shuffle. `toxicity_training` fits the model.
+spans. The probabilities add up to the expected number of toxic words, and a logistic curve over that number in the
+worst window of the text gives the document's score. So no amount of clean text hides a toxic passage. Scoring is one
+scan with a broadcast model of fixed size, without a shuffle. `toxicity_training` fits the model.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,7 @@ THRESHOLD = 0.7
 SPAN_THRESHOLD = 0.5
 # Lower probabilities are not counted, or the faint doubt about every word would add up in a very long text.
 NOISE_FLOOR = 0.02
+WINDOW_WORDS = 64
 FEATURE_BITS = 20
 # A word is described by itself and by these prefixes, which carry what is learnt over to its other forms.
 PREFIXES = (3, 4, 5, 6, 7, 8)
@@ -96,9 +97,19 @@ def toxic_word_counts(chances: np.ndarray, owners: np.ndarray, texts: int) -> np
     return np.bincount(owners, chances * (chances >= NOISE_FLOOR), texts).astype(np.float64)
 
 
-def curve_inputs(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """What the document curve sees of texts with so many expected toxic words among so many words."""
-    return np.column_stack([np.ones(len(expected)), np.log(expected + 0.1), np.log1p(lengths)])
+def worst_windows(chances: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+    """For each of so many texts, the most expected toxic words among any `WINDOW_WORDS` words in a row."""
+    counted = np.flatnonzero(chances >= NOISE_FLOOR)
+    # The texts are moved apart, so that no window reaches into the one before.
+    places, running = counted + WINDOW_WORDS * owners[counted], np.append(0, np.cumsum(chances[counted]))
+    worst = np.zeros(texts)
+    np.maximum.at(worst, owners[counted], running[1:] - running[np.searchsorted(places, places - WINDOW_WORDS + 1)])
+    return worst
+
+
+def curve_inputs(expected: np.ndarray) -> np.ndarray:
+    """What the document curve sees of texts with so many expected toxic words in their worst window."""
+    return np.column_stack([np.ones(len(expected)), np.log(expected + 0.1)])
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:
@@ -116,8 +127,8 @@ def _scored(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
     for batch in small_batches(batches):
         words = reader.read(batch["text"].to_pylist())
         chances, lengths = word_marginals(words, weights, transitions), np.diff(words.bounds)
-        expected = toxic_word_counts(chances, words.owners, len(batch))
-        yield batch, logistic(curve_inputs(expected, lengths) @ curve) * (lengths > 0), expected, _spans(words, chances)
+        scores = logistic(curve_inputs(worst_windows(chances, words.owners, len(batch))) @ curve) * (lengths > 0)
+        yield batch, scores, toxic_word_counts(chances, words.owners, len(batch)), _spans(words, chances)
 
 
 def _spans(words: Words, chances: np.ndarray) -> pa.ListArray:

@@ -16,7 +16,7 @@ from txscore.llm import crf
 from txscore.llm.batches import bounded_slices, bounds_of, scramble, small_batches, starts_run
 from txscore.llm.corpus import texts_of
 from txscore.llm.scratch import Scratch
-from txscore.llm.toxicity import FEATURE_BITS, ToxicityModel, curve_inputs, logistic, toxic_word_counts, word_features
+from txscore.llm.toxicity import FEATURE_BITS, ToxicityModel, curve_inputs, logistic, word_features, worst_windows
 from txscore.llm.words import WordReader, Words
 from txscore.sources.tables import constant_table
 
@@ -38,24 +38,27 @@ def fit_toxicity(
     spans: str | None = None,
     max_examples: int = MAX_EXAMPLES,
     max_bytes: int = MAX_EXAMPLE_BYTES,
+    passes: int = 1,
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     `spans` may name a column of `labels` with marked spans, as `score_toxicity` gives them, or null where there
     are none. The sample is the first `max_examples` labelled documents in a hashed order, as far as they fit into
-    `max_bytes`, each read whole. Other labels are ignored. If an id has both, toxic wins, and of its texts the
-    smallest is taken. The model does not depend on partitioning. Without a toxic example all scores are near 0.
+    `max_bytes`, each read whole and trained on at least `passes` times. Other labels are ignored. If an id has both,
+    toxic wins, and of its texts the smallest is taken. The model does not depend on partitioning. Without a toxic
+    example all scores are near 0.
     """
     sample = _Sample.of(_draw_examples(docs, labels, spans, max_examples, max_bytes))
     if not sample.toxic.any():
         clean = np.full(2**FEATURE_BITS, -crf.MAX_SCORE, np.float32)
-        return ToxicityModel(clean, np.zeros((2, 2)), np.array([-crf.MAX_SCORE, 0, 0]))
+        return ToxicityModel(clean, np.zeros((2, 2)), np.array([-crf.MAX_SCORE, 0]))
 
     # The curve must see the counts that unseen texts get, so it is fitted on out-of-fold ones.
     folds, expected = np.arange(len(sample.toxic)) % FOLDS, np.zeros(len(sample.toxic))
     for fold in range(FOLDS):
-        expected[folds == fold] = sample.part(folds == fold).expected_counts(*sample.part(folds != fold).fit_field())
-    return ToxicityModel(*sample.fit_field(), _fit_curve(curve_inputs(expected, sample.lengths), sample.toxic))
+        field = sample.part(folds != fold).fit_field(passes)
+        expected[folds == fold] = sample.part(folds == fold).expected_counts(*field)
+    return ToxicityModel(*sample.fit_field(passes), _fit_curve(curve_inputs(expected), sample.toxic))
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, spans: str | None, rows: int, max_bytes: int) -> pa.Table:
@@ -113,22 +116,22 @@ class _Sample:
         per_text = self.toxic[texts], self.annotated[texts], self.lengths[texts]
         return _Sample(*per_text, self.words[own], self.marked[own], self.features)
 
-    def fit_field(self) -> tuple[np.ndarray, np.ndarray]:
+    def fit_field(self, passes: int) -> tuple[np.ndarray, np.ndarray]:
         """Label the words and fit the field's weights and transitions on short sequences of them."""
         owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
         tags = np.where(self.annotated[owners], self.marked, self._markers(owners)) & self.toxic[owners]
         opens = starts_run(owners)
         opens[::SEQUENCE_WORDS] = True
-        weights, transitions = crf.fit(self.features, self.words, tags, opens, 2**FEATURE_BITS)
+        weights, transitions = crf.fit(self.features, self.words, tags, opens, 2**FEATURE_BITS, passes)
         return weights.astype(np.float32), transitions
 
     def expected_counts(self, weights: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-        """The expected number of toxic words of each text under a field."""
+        """The expected number of toxic words in the worst window of each text under a field."""
         counts, bounds = np.zeros(len(self.lengths)), bounds_of(self.lengths)
         for texts in bounded_slices(self.lengths, SCORED_WORDS):
             owners = np.repeat(np.arange(texts.start, texts.stop), self.lengths[texts])
             scores = weights[self.features[:, self.words[bounds[texts.start] : bounds[texts.stop]]]].sum(axis=0)
-            counts += toxic_word_counts(crf.marginals(scores, transitions, starts_run(owners)), owners, len(counts))
+            counts += worst_windows(crf.marginals(scores, transitions, starts_run(owners)), owners, len(counts))
         return counts
 
     def _markers(self, owners: np.ndarray) -> np.ndarray:
