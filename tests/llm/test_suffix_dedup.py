@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, identified, odd_rows, prose, tuples
-from txscore.llm import cells, queries
+from txscore.llm import cells, pair_sort, queries
 from txscore.llm.corpus import read_corpus_table
 from txscore.llm.pair_sort import UNIQUE, Pairs, PairSort
 from txscore.llm.scratch import Scratch
@@ -51,6 +51,19 @@ def test_tables_without_repeats(spark, rows):
     assert_matches_brute_force(spark, rows, 50)
 
 
+def test_the_splitters_that_are_collected_stop_growing_with_the_corpus(spark, monkeypatch):
+    def watched(rows):
+        collected.append((table := to_arrow(rows)).num_rows)
+        return table
+
+    collected, to_arrow = [], type(spark.range(0)).toArrow
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", watched)
+    for name, value in {"RANGE_PAIRS": 100, "MAX_RANGES": 6, "TASK_PROBES": 100}.items():
+        monkeypatch.setattr(pair_sort, name, value)
+    assert_matches_brute_force(spark, [(n, f"{n} {prose(n // 2, 60)}") for n in range(200)], 17, block_bytes=4096)
+    assert 3 <= max(collected) <= 6
+
+
 def test_offsets_double_up_to_the_threshold():
     assert [doubling_offsets(length) for length in (5, 9, 50, 64)] == [[0], [1], [8, 16, 18], [8, 16, 32]]
 

@@ -23,12 +23,16 @@ from txscore.llm.scratch import LARGE_CELLS, Scratch
 
 UNIQUE = 0
 RANGE_PAIRS = 2**20
+# The most splitters, of 16 bytes each, that are collected and broadcast. A larger sort gets longer ranges.
+MAX_RANGES = 2**21
 PROBES_PER_RANGE = 32
+TASK_PROBES = 2**20
 # One block in so many is sampled for the splitters, which only balance the work.
 PROBED_BLOCKS = 16
 CELL = {"range": "int32", "block": "int64", "count": "int64"}
 CELL_SCHEMA = pa.schema(CELL | {"left": "binary", "right": "binary", "notes": "binary"})
 ANSWER_SCHEMA = pa.schema(CELL | {"round": "int64", "values": "binary"})
+PROBE_SCHEMA = pa.schema({"key": "binary", "pairs": "double"})
 
 
 @dataclass(frozen=True)
@@ -99,25 +103,37 @@ class PairSort:
         self._rounds += 1
 
     def _splitters(self, ask: Ask) -> np.ndarray:
-        """Pairs that cut the sort into ranges of about `RANGE_PAIRS`, and at least one per core."""
-        least = self._blocks.sparkSession.sparkContext.defaultParallelism
-        probes = max(self.size / RANGE_PAIRS, least) * PROBES_PER_RANGE
+        """Pairs that cut the sort into ranges of about `RANGE_PAIRS`, at least one per core and at most `MAX_RANGES`.
+
+        Spark sorts the probes into coarse ranges, and the task of each one picks the splitters inside it.
+        """
+        least = min(self._blocks.sparkSession.sparkContext.defaultParallelism, MAX_RANGES)
+        probes = min(max(self.size / RANGE_PAIRS, least), MAX_RANGES) * PROBES_PER_RANGE
         per_block = math.ceil(probes / max(self._count / PROBED_BLOCKS, 1))
 
         def probe(block: dict, answers: list[np.ndarray]) -> pa.Table:
             keys = ask(block, answers).keys()
             phase = np.random.default_rng(block["block"]).random()
             places = (np.arange(per_block if len(keys) else 0) + phase) * len(keys) / per_block
-            return pa.table({"keys": [keys[places.astype(np.int64)].tobytes()], "pairs": [len(keys)]})
+            chosen = keys[places.astype(np.int64)].view("V16").tolist()
+            return pa.table([chosen, np.full(len(chosen), len(keys) / per_block)], schema=PROBE_SCHEMA)
+
+        def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            passed = 0.0
+            for batch in batches:
+                through = np.cumsum(np.append(passed, batch["pairs"].to_numpy()))
+                yield batch.select(["key"]).filter(np.diff(through // stride) > 0)
+                passed = through[-1]
 
         probed = (F.pmod(F.xxhash64("block"), F.lit(PROBED_BLOCKS)) == 0) | (F.col("block") == self._first)
-        found = self.apply(probe, pa.schema({"keys": "binary", "pairs": "int64"}), probed).toArrow()
-        keys, sizes = np.frombuffer(b"".join(found["keys"].to_pylist()), "S16"), found["pairs"].to_numpy()
-        if not len(keys):
-            return keys
-        order, ranges = np.argsort(keys), max(math.ceil(sizes.mean() * self._count / RANGE_PAIRS), least)
-        through = np.cumsum(sizes[sizes > 0].repeat(per_block)[order])
-        return keys[order][np.searchsorted(through, np.arange(1, ranges) / ranges * through[-1])]
+        found = self._scratch.store(self.apply(probe, PROBE_SCHEMA, probed))
+        if not (seen := found.agg(F.sum("pairs")).first()[0]):
+            return np.empty(0, "S16")
+        pairs = seen * self._count / self._blocks.where(probed).count()
+        stride = seen / min(max(math.ceil(pairs / RANGE_PAIRS), least), MAX_RANGES)
+        coarse = found.repartitionByRange(math.ceil(probes / TASK_PROBES), "key").sortWithinPartitions("key")
+        picked = coarse.mapInArrow(refine, "key binary").toArrow()
+        return np.sort(np.frombuffer(b"".join(picked["key"].to_pylist()), "S16"))
 
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
