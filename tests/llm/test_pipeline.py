@@ -53,6 +53,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sharded.select("shard", "slot").distinct().count() == mixed.count()
 
 
+def test_a_failed_run_resumes_at_its_stage_and_earlier_results_are_freed(spark, tmp_path, monkeypatch):
+    def stage(name: str):
+        def drop_first(spark, docs, sf_dir):
+            called.append(name)
+            if called == failing:
+                raise RuntimeError("stopped")
+            return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
+
+        return name, drop_first
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    called, failing = [], names[: names.index("mixing") + 1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, names)))
+    data, work = write_corpus(spark, tmp_path, [(n, "a", "b") for n in range(7)]), tmp_path / "work"
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data, str(work))
+    assert [folder.name for folder in work.iterdir()] == ["00000003-decontamination"]
+    assert tuples(corpus_pipeline.run(spark, data, str(work)), "doc_id") == [(5,), (6,)]
+    assert called == [*failing, "mixing", "sharding"]
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 

@@ -74,5 +74,10 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 3, 6, 8]
 
 
+def test_of_two_texts_with_one_id_the_smaller_stays(spark):
+    texts = [prose(3, 50), prose(4, 50)]
+    assert tuples(drop_near_duplicates(documents(spark, [(1, text) for text in texts])), "text") == [(min(texts),)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

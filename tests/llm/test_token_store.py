@@ -76,6 +76,17 @@ def test_the_files_hold_one_array_in_id_order_and_ranges_can_be_read(spark, tmp_
     assert store.read((11, 19)).collect() == []
 
 
+def test_two_texts_with_one_id_are_both_stored_in_an_order_of_their_own(spark, tmp_path):
+    def written(name: str, rows) -> list[tuple]:
+        store = TokenStore(spark, f"{tmp_path}/{name}").write(documents(spark, rows), tokenizer_file(), 2)
+        return tuples(store.with_starts(store.read()), "start", "ids")
+
+    rows = [(1, prose(1, 20)), (1, prose(2, 30))]
+    found = written("forward", rows)
+    assert found == written("backward", rows[::-1])
+    assert sorted(ids for _, ids in found) == sorted(ids for *_, ids in encoded_whole(rows, tokenizer_file(), 2))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_text(spark, tmp_path, rows):
     store = TokenStore(spark, str(tmp_path)).write(documents(spark, rows), tokenizer_file(), 2)

@@ -1,10 +1,12 @@
 """Intermediate tables in the folder that all executors share."""
 
+from collections.abc import Callable, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore.runtime import output_folder
+from txscore.sources.versions import VersionedFolder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -46,8 +48,33 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        _remove(self._spark, self._folder)
+
+
+def run_stages(rows: DataFrame, stages: Mapping[str, Callable[[DataFrame], DataFrame]], folder: str) -> DataFrame:
+    """Apply the named stages in turn, publishing each result as Parquet in `folder` and reading it again.
+
+    A result that this call wrote is freed once the next one is published. If a stage fails, the result before it
+    stays, and another call with the same `folder` goes on from there. So other input needs another folder.
+    """
+    spark, names = rows.sparkSession, list(stages)
+    results, done, written = VersionedFolder(spark, folder), [], None
+    if last := results.latest():
+        done, rows = last.details["stages"], spark.read.parquet(last.path)
+        if done != names[: len(done)]:
+            raise ValueError(f"{folder} holds the result of other stages: {', '.join(done)}")
+    for number, name in list(enumerate(names, 1))[len(done) :]:
+        with results.publishing(name, stages=names[:number]) as path:
+            rows = write_table(stages[name](rows), path)
+        if written:
+            _remove(spark, written)
+        written = path
+    return rows
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 @contextmanager
