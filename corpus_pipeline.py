@@ -6,6 +6,11 @@ sharded. Each stage takes a session, the documents that the stage before it kept
 A null text counts as empty, and a null source as a source of its own. Of repeated rows, and of all texts without
 a word, one passes the second stage. Rows without a `doc_id` are filtered only for toxicity, and get no place in a
 shard. Extra columns are handed on, but the last stage overwrites `shard` and `slot`. An empty table stays empty.
+
+Every stage reads a text whole, however long it is. One toxic or leaked passage removes its whole document, and a text
+larger than a shard's fair share gets a shard to itself. Ties go by the data and never by row order: a score at the
+toxicity threshold is rejected, the smallest id and then text of a group of near copies stays, and equal rows draw
+their own counts and places in the mix.
 """
 
 import argparse
@@ -16,12 +21,12 @@ from txscore.llm.corpus import read_corpus_table
 from txscore.llm.decontamination import drop_contaminated
 from txscore.llm.mixing import mix_sources
 from txscore.llm.queries import SHARDS, training_labels
-from txscore.llm.scratch import Scratch, stored
+from txscore.llm.scratch import run_stages
 from txscore.llm.sharding import shard_documents, write_shards
 from txscore.llm.simhash import drop_near_duplicates
 from txscore.llm.toxicity import drop_toxic
 from txscore.llm.toxicity_training import fit_toxicity
-from txscore.runtime import build_session
+from txscore.runtime import build_session, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +63,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the table `documents`. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the table `documents`. Each result is written as Parquet and read again.
+
+    Only the latest result is kept, in `work` or else in a new folder. Given the same `work`, a stopped run goes on
+    after its last finished stage.
+    """
+    stages = {name: lambda docs, stage=stage: stage(spark, docs, sf_dir) for name, stage in STAGES}
+    return run_stages(read_corpus_table(spark, sf_dir, "documents"), stages, output_folder(spark, work, "corpus-stages"))
 
 
 def main() -> None:
@@ -73,8 +78,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and shard a text corpus.")
     parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--work", help="shared folder for the latest stage's result; name it again to resume")
     options = parser.parse_args()
-    write_shards(run(build_session(), options.data), options.output)
+    write_shards(run(build_session(), options.data, options.work), options.output)
 
 
 if __name__ == "__main__":
