@@ -9,22 +9,26 @@ Each output has one writer at a time.
 import json
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txscore.runtime import broadcast_if_small, materialize
+from txscore.functions.sql import quoted
+from txscore.runtime import BROADCAST_ROWS, broadcast_if_small, size_limit
 from txscore.sources import files
 
 MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"(?P<number>\d{8})(-(?P<change>[\w.-]+))?")
-BUCKET = "key_bucket"
+BUCKET, LAYER = "key_bucket", "_layer"
 FIRST_BUCKETS = 8
 MAX_BUCKET_BYTES = 2**30
+# So many layers of one size are folded into one.
+FOLD_WIDTH = 4
 
 
 class Version(NamedTuple):
@@ -79,12 +83,23 @@ class VersionedFolder:
         files.create_text(self.spark, f"{self.path}/{name}/{MARKER}", json.dumps(details))
 
 
+class Layer(NamedTuple):
+    """The rows that one version wrote: how many, their bytes, their number of buckets and the buckets that hold any."""
+
+    name: str
+    rows: int
+    size: int
+    buckets: int
+    filled: list[int]
+
+
 class Table(VersionedFolder):
     """A Parquet table that can be replaced or, given its `key` columns, looked into and upserted.
 
-    A table with a key is partitioned into buckets by a hash of `bucket_by`, by default the whole key. A lookup
-    reads only the buckets of its keys, and an upsert writes only those anew; its marker points to the other
-    buckets where they lie. When buckets outgrow `MAX_BUCKET_BYTES`, the table is rewritten with more of them.
+    An upsert writes only its own rows, as a new layer, and readers take each key from the newest layer that has it.
+    Layers of similar size are folded into one, so both their number and the times that a row is written again grow
+    with the logarithm of the table. A large layer is split into buckets by a hash of `bucket_by`, by default the
+    whole key, and a lookup reads only the buckets of its keys.
     """
 
     def __init__(
@@ -104,19 +119,18 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect them."""
-        return self._scan(self.current().details)
+        details = self.current().details
+        return self._rows(details, _layers(details))
 
     def read_previous(self) -> DataFrame:
         """The rows before the last upsert; none if the table has been replaced since."""
         details = self.current().details
-        return self._scan(details | {"folders": details["previous"]})
+        return self._rows(details, _layers(details, "previous"))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose `bucket_by` columns occur in `keys`, a stored or checkpointed table."""
         details = self.current().details
-        keys = keys.select(*details["bucket_by"])
-        stored = self._scan(details, _buckets_of(keys, details))
-        return stored.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*stored.columns)
+        return self._rows(details, _layers(details), keys.select(*details["bucket_by"]))
 
     def notes(self) -> dict:
         """What the last write recorded together with its rows."""
@@ -130,74 +144,117 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, change: str | None = None, **notes) -> "Table":
         """Make `rows` the whole table."""
-        layout = {"schema": rows.schema.jsonValue(), "bucket_by": self.bucket_by, "buckets": FIRST_BUCKETS}
-        return self._publish(rows, change, layout | {"folders": [], "previous": [], "notes": notes})
+        layout = {"schema": rows.schema.jsonValue(), "key": self.key, "bucket_by": self.bucket_by}
+        self._publish(rows, FIRST_BUCKETS, change, layout | {"layers": [], "previous": [], "notes": notes})
+        return self._fold_if_due()
 
     def upsert(self, rows: DataFrame, change: str | None = None, **notes) -> "Table":
-        """Add `rows` in place of the stored rows with their keys, also where a key moves to another partition."""
+        """Add `rows` in place of all stored rows with their keys, also where a key moves to another partition."""
         if not self.key:
             raise ValueError(f"{self.path} needs key columns to be upserted")
         version = self.latest()
         if version is None:
             return self.replace(rows, change, **notes)
-        details, rows = version.details, materialize(rows)
-        touched = _buckets_of(rows, details)
-        stored = self._scan(details, touched)
-        staying = stored.join(broadcast_if_small(rows.select(*self.key)), self.key, "left_anti")
-        others = [folder for folder in details["folders"] if _bucket_in(folder) not in touched]
-        carried = {"folders": others, "previous": details["folders"], "notes": notes}
-        return self._publish(staying.unionByName(rows).select(*stored.columns), change, details | carried)
+        details, schema = version.details, StructType.fromJson(version.details["schema"])
+        if details["key"] != self.key or set(rows.columns) != set(schema.names):
+            raise ValueError(f"{self.path} has the columns {schema.names} and the key {details['key']}")
+        self._publish(rows.to(schema.toNullable()), 1, change, details | {"previous": details["layers"], "notes": notes})
+        return self._fold_if_due()
+
+    def fold(self, first: int = 0) -> "Table":
+        """Write the layers from number `first` on as one. The rows, the label and the notes stay the same.
+
+        Folding all of them pays before many whole reads of a table whose changed keys are too many to broadcast.
+        """
+        version = self.current()
+        details, layers = version.details, _layers(version.details)
+        needed = 4 * sum(layer.size for layer in layers[first:]) / MAX_BUCKET_BYTES
+        buckets = 2 ** math.ceil(math.log2(max(needed, 1 if first else FIRST_BUCKETS)))
+        change = VERSION_NAME.fullmatch(version.name)["change"]
+        self._publish(self._rows(details, layers[first:]), buckets, change, details | {"layers": layers[:first]})
+        return self
 
     def unused_versions(self) -> list[str]:
         """The subfolders that neither `read` nor `read_previous` needs, for a retention job to expire."""
         current = self.current()
-        used = {folder.split("/")[0] for name in ("folders", "previous") for folder in current.details[name]}
+        used = {layer.name for name in ("layers", "previous") for layer in _layers(current.details, name)}
         return sorted({attempt[0] for attempt in self._attempts() if attempt[0] < current.name} - used)
 
-    def _publish(self, rows: DataFrame, change: str | None, details: dict) -> "Table":
-        """Publish `rows` beside the `folders` that `details` already lists."""
-        # The marker is written when the block ends, and then lists the new folders too.
-        folders = list(details["folders"])
-        with self.publishing(change, **details | {"folders": folders}) as path:
-            written = self._write(rows, path, details)
-            folders += written
-
-        # Only a write of most buckets shows their usual size; a single one may just hold a hot key.
-        if details["bucket_by"] and 2 * len(written) > details["buckets"]:
-            excess = files.size_in_bytes(self.spark, path) / details["buckets"] / MAX_BUCKET_BYTES
-            if excess > 1:
-                more = {"buckets": math.ceil(4 * excess * details["buckets"]), "folders": []}
-                self._publish(self.read(), change, details | more)
+    def _fold_if_due(self) -> "Table":
+        """Fold from the oldest layer that its successors outweigh, or whose buckets are too large.
+
+        The first layer is outweighed soonest, so that a read never passes over more than twice the table.
+        """
+        layers = _layers(self.current().details) if self.key else []
+        for number, layer in enumerate(layers):
+            outweighed = sum(later.rows for later in layers[number:]) >= layer.rows * (FOLD_WIDTH if number else 2)
+            if outweighed or layer.size > layer.buckets * MAX_BUCKET_BYTES:
+                return self.fold(number)
         return self
 
-    def _write(self, rows: DataFrame, path: str, details: dict) -> list[str]:
-        """Write a version, and return the folders that hold its rows: one per bucket, or itself."""
-        name = path.rpartition("/")[2]
-        if not details["bucket_by"]:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
-            return [name]
-        partitions = [BUCKET, *self.partition_by]
-        placed = rows.withColumn(BUCKET, _bucket_of(details)).hint("rebalance", *partitions)
-        placed.write.partitionBy(*partitions).parquet(path)
-        return [f"{name}/{entry}" for entry in files.entry_names(self.spark, path) if entry.startswith(BUCKET)]
-
-    def _scan(self, details: dict, buckets: Iterable[int] | None = None) -> DataFrame:
+    def _publish(self, rows: DataFrame, buckets: int, change: str | None, details: dict) -> None:
+        """Publish `rows` as a layer on top of those that `details` lists."""
+        # The marker is written when the block ends, and then lists the new layer too.
+        layers = list(details["layers"])
+        with self.publishing(change, **details | {"layers": layers}) as path:
+            name = path.rpartition("/")[2]
+            if not details["key"]:
+                rows.write.partitionBy(*self.partition_by).parquet(path)
+                layers.append(Layer(name, rows=0, size=0, buckets=0, filled=[]))
+                return
+            partitions = [BUCKET, *self.partition_by]
+            placed = rows.withColumn(BUCKET, _bucket_of(details, buckets)).hint("rebalance", *partitions)
+            placed.write.partitionBy(*partitions).parquet(path)
+            folders = (entry.partition("=") for entry in files.entry_names(self.spark, path))
+            if filled := [int(number) for column, _, number in folders if column == BUCKET]:
+                count = self.spark.read.schema(rows.schema).parquet(path).count()
+                layers.append(Layer(name, count, files.size_in_bytes(self.spark, path), buckets, filled))
+
+    def _rows(self, details: dict, layers: Sequence[Layer], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the newest of `layers` that has any; of all keys, or of those that match `keys`."""
+        rows = self._scan(details, layers, keys)
+        if len(layers) > 1:
+            names = {name: f"_key_{n}" for n, name in enumerate(details["key"])}
+            changed = rows.where(F.col(LAYER) > 0).groupBy(*names).agg(F.max(LAYER).alias("_newest"))
+            changed = changed.withColumnsRenamed(names)
+            if sum(layer.rows for layer in layers[1:]) <= size_limit(self.spark, BROADCAST_ROWS):
+                changed = F.broadcast(changed)
+            same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+            rows = rows.join(changed, [*same_key, F.col(LAYER) < F.col("_newest")], "left_anti")
+        return rows.drop(LAYER)
+
+    def _scan(self, details: dict, layers: Sequence[Layer], keys: DataFrame | None) -> DataFrame:
+        """All rows of `layers` that match `keys`, if there are any, with the number of their `LAYER`."""
         schema = StructType.fromJson(details["schema"])
-        folders = [folder for folder in details["folders"] if buckets is None or _bucket_in(folder) in buckets]
-        # Buckets lie in different versions, so their partitions have no common root.
-        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        # Numbers of buckets are powers of two, so a key's bucket in the finest layer tells those in the others.
+        finest, touched = max((layer.buckets for layer in layers), default=1), None
+        if keys is not None and finest > 1:
+            touched = {row[0] for row in keys.select(_bucket_of(details, finest)).distinct().collect()}
 
+        def read(number: int, folders: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+            stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+            return stored.selectExpr(*map(quoted, schema.names), f"{number} AS {LAYER}")
+
+        parts = [read(number, _folders(layer, touched)) for number, layer in enumerate(layers)]
+        rows = reduce(DataFrame.union, parts or [read(0, [])])
+        if keys is None:
+            return rows
+        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
-def _bucket_of(details: dict) -> Column:
-    schema = StructType.fromJson(details["schema"])
-    keys = (F.col(name).cast(schema[name].dataType) for name in details["bucket_by"])
-    return F.pmod(F.xxhash64(*keys), F.lit(details["buckets"]))
 
+def _layers(details: dict, name: str = "layers") -> list[Layer]:
+    return [Layer(*fields) for fields in details[name]]
 
-def _buckets_of(keys: DataFrame, details: dict) -> set[int]:
-    return {row[0] for row in keys.select(_bucket_of(details)).distinct().collect()}
 
+def _folders(layer: Layer, touched: set[int] | None) -> list[str]:
+    if touched is None:
+        return [layer.name]
+    wanted = {bucket % layer.buckets for bucket in touched}
+    return [f"{layer.name}/{BUCKET}={bucket}" for bucket in layer.filled if bucket in wanted]
 
-def _bucket_in(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+
+def _bucket_of(details: dict, buckets: int) -> Column:
+    schema = StructType.fromJson(details["schema"])
+    keys = (F.col(name).cast(schema[name].dataType) for name in details["bucket_by"])
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
