@@ -122,6 +122,25 @@ def test_a_ranking_refreshed_with_late_files_equals_a_rebuild(spark, messy, tmp_
         assert outcome == ("kept" if app_id not in late else "rescored" if app_id in early else "inserted")
 
 
+def test_a_changed_register_or_release_gives_the_ranking_of_a_rebuild(spark, messy, tmp_path):
+    def refresh(register, models: str, output: str):
+        return end_to_end.refresh_ranking(log, register, Release(spark, models), f"{tmp_path}/{output}")
+
+    log = read_table(spark, messy, "card_transactions").where("app_id BETWEEN 20 AND 39")
+    register = spark.range(20, 40).selectExpr("id AS app_id", "0 AS product")
+    refresh(register.where("app_id < 30"), messy, "kept")
+    changed = register.where("app_id != 21").selectExpr(KEY, "int(app_id = 22) AS product")
+    grown = refresh(changed, messy, "kept")
+    assert_same_rows(grown.drop("outcome"), refresh(changed, messy, "rebuilt").drop("outcome"), tolerance=3e-6)
+    outcomes = {n: "rescored" if n == 22 else "kept" if n < 30 else "inserted" for n in range(20, 40) if n != 21}
+    assert dict(grown.select(KEY, "outcome").collect()) == outcomes
+
+    fewer_trees = pq.read_table(f"{messy}/tree_models.parquet").filter(pc.field("tree_no") < 5)
+    other = made_up.write_folder(tmp_path / "other", {"tree_models": fewer_trees}, messy)
+    rescored, rebuilt = (refresh(changed, other, output).drop("outcome") for output in ("kept", "new"))
+    assert_same_rows(rescored, rebuilt, tolerance=3e-6)
+
+
 def test_migration_counts_the_moves_between_deciles(spark, messy, scored):
     new = scored.toPandas().set_index(KEY)
     old = brute_force.logged_scores(messy).set_index(KEY).dropna(subset=list(SCORES))
