@@ -81,10 +81,10 @@ def test_pivot_takes_the_callers_own_aggregate(log):
     assert by_id(wide) == {1: [0.25, 1.25], 2: [0, 0], 3: [0, 0.75], 4: [0, 0]}
 
 
-def test_an_aggregate_that_cannot_be_split_is_refused_on_a_hot_key(spark, log):
+def test_the_median_of_spark_also_works_on_a_hot_key(spark, log):
     assert by_id(pivot(log, ["app_id"], "mcc", [2], "amnt", [F.median]))[1] == [0.625]
-    with changed_settings(spark, PLANS["one hot key"]), pytest.raises(ValueError, match="median cannot be split"):
-        pivot(log, ["app_id"], "mcc", [2], "amnt", [F.median])
+    with changed_settings(spark, PLANS["one hot key"]):
+        assert by_id(pivot(log, ["app_id"], "mcc", [2], "amnt", [F.median]))[1] == [0.625]
 
 
 def test_parts_get_cells_only_for_their_own_codes(log):

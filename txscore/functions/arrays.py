@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txscore.functions.numeric import interpolate
 from txscore.functions.sql import number_array, quoted
 
 
@@ -19,6 +20,12 @@ def middle_of(column: str) -> Column:
     return F.expr(f"get({items}, int((size({items}) - 1) / 2)) / 2 + get({items}, int(size({items}) / 2)) / 2")
 
 
+def quantile_of(column: str, share: float) -> Column:
+    """The quantile of a sorted list of numbers, interpolated linearly; null if it is empty."""
+    place = (F.size(column) - 1) * float(share)
+    return interpolate(*(F.get(column, side(place).cast("int")) for side in (F.floor, F.ceil)), place)
+
+
 def transpose(events: str, fields: Sequence[str]) -> Column:
     """One list per field, from a list of event structs."""
     return F.expr(f"array({', '.join(f'{quoted(events)}.{quoted(field)}' for field in fields)})")

@@ -50,6 +50,12 @@ def row_mean(columns: Sequence[str]) -> Column:
     return F.expr(f"try_divide({total}, {present})")
 
 
+def interpolate(low: Column, high: Column, place: Column) -> Column:
+    """The value at a fractional `place` of a sorted list, given the values at the whole places around it."""
+    low, high, share = low.cast("double"), high.cast("double"), place - F.floor(place)
+    return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+
+
 def cross_entropy(logit: str, label: str) -> Column:
     """Binary cross-entropy of a logit, in a form that cannot overflow."""
     z = F.col(logit)

@@ -15,7 +15,7 @@ from txscore.runtime import materialize
 NUMERIC_STATISTICS = ("count", "mean", "max", "min", "sum", "median", "std", "zero_count", "zero_share")
 
 # Aggregates of a measure {x} whose partial results can be merged; {zero} is the column tested for 0.
-_MERGEABLE = {
+MERGEABLE = {
     "count": "count({x})",
     "mean": "avg({x})",
     "max": "max({x})",
@@ -66,7 +66,7 @@ def _mergeable_aggregates(outputs: Sequence[Numeric]) -> list[Column]:
     """Their aggregates, after a row count that keeps the list from being empty."""
     aggregates = [F.expr("count(*) AS _rows")]
     for output in outputs:
-        if template := _MERGEABLE.get(output.statistic):
+        if template := MERGEABLE.get(output.statistic):
             aggregate = template.format(x=quoted(output.column), zero=quoted(output.zero_column or output.column))
             aggregates.append(F.expr(f"{aggregate} AS {quoted(output.name)}"))
     return aggregates

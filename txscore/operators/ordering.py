@@ -9,15 +9,16 @@ summed, and no result depends on them.
 import math
 import sys
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.arrays import lookup
-from txscore.functions.sql import quoted
+from txscore.functions.numeric import interpolate
+from txscore.functions.sql import literal, quoted
 from txscore.runtime import RANGE_ROWS, size_limit
 
 RANGE, SALT = "_range", "_salt"
@@ -99,6 +100,32 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: str, output: st
     return counted.select(*rows.columns, F.col("_rows_through").alias(output))
 
 
+def select_quantiles(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """One row per group with the exact quantile at each of the named `shares`, interpolated linearly.
+
+    `rows` is a stored or checkpointed table that has each non-null `value` of a group once, with its count in
+    `weight`. A first pass counts the values by range, and a second sorts just the ranges that hold a wanted place.
+    """
+    placed = split_into_ranges(rows, value).withColumn("_group", F.struct(*groups))
+    counted = placed.groupBy("_group", RANGE).agg(F.sum(weight).alias("_size")).selectExpr(
+        "*",
+        f"sum(_size) OVER (PARTITION BY _group ORDER BY {RANGE}) - _size AS _before",
+        "sum(_size) OVER (PARTITION BY _group) - 1 AS _last",
+    )
+    places = {name: f"{literal(float(share))} * _last" for name, share in shares.items()}
+    holds = (f"(ceil({place}) >= _before AND floor({place}) < _before + _size)" for place in places.values())
+    within = f"sum({quoted(weight)}) OVER (PARTITION BY _group, {RANGE} ORDER BY {quoted(value)})"
+    near = placed.join(counted.where(" OR ".join(holds)), ["_group", RANGE]).selectExpr("*", f"_before + {within} AS _end")
+
+    def pick(place: str) -> Column:
+        low, high = (f"min(IF(_end > {side}({place}), {quoted(value)}, NULL))" for side in ("floor", "ceil"))
+        return interpolate(F.expr(low), F.expr(high), F.expr(f"max({place})"))
+
+    return near.groupBy(*groups).agg(*(pick(place).alias(name) for name, place in places.items()))
+
+
 def _cut_points(rows: DataFrame, order: str) -> list[float]:
     """Values that cut `rows` into ranges small enough for a task, from a bounded number of random probes."""
     spark, count = rows.sparkSession, rows.count()

@@ -1,23 +1,21 @@
 """Pivots of a measure by one category column."""
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.sql import literal, quoted
+from txscore.operators.aggregates import VALUE, Aggregate, CellAggregates, aggregate_name
 from txscore.operators.categories import CELL_STATISTICS
-from txscore.operators.measures import Numeric
-from txscore.operators.profiles import profile
-from txscore.operators.reshape import side_by_side
-from txscore.operators.skew import hot_keys, join_per_key
+from txscore.operators.skew import by_key_size, join_per_key
 from txscore.runtime import materialize
+from txscore.sources.versions import Table
 
-# Spark's aggregates that keep every value of a group, and so cannot be split over tasks.
-UNSPLITTABLE = re.compile(r"\b(median|percentile(_cont|_disc)?|mode|collect_(list|set)|(array_|list|string_)agg)\(")
 
-Aggregate = str | Callable[[Column], Column]
+def cell_name(aggregate: Aggregate, column: str, code: int | str) -> str:
+    """The name of a pivoted column."""
+    return f"{aggregate_name(aggregate)}_{column}_{code}"
 
 
 def pivot(
@@ -31,34 +29,57 @@ def pivot(
 ) -> DataFrame:
     """One row per key, with a column `{aggregate}_{column}_{code}` for every aggregate and code.
 
-    An aggregate is the name of a numeric statistic, or a function from a column to a Spark aggregate,
-    such as `F.skewness`, which lends its name. Cells without a value hold `fill`. Rows with any other
-    code add nothing, but their key keeps its row.
-
-    Named statistics, the median included, work on histories of any size. A function whose aggregate keeps
-    every value, such as `F.percentile`, would hold a hot key's cell in one task, and is refused if there is one.
+    `operators.aggregates` says what an aggregate may be. All are exact for histories of any size. Cells without a
+    result hold `fill`. Rows with any other code add nothing, but their key keeps its row.
     """
-    hot = hot_keys(events, keys[0])
+    wanted, cell = CellAggregates(aggregates), [*keys, "_cell"]
     cases = " ".join(f"WHEN {literal(code)} THEN {slot}" for slot, code in enumerate(codes))
-    slotted = events.withColumn("_cell", F.expr(f"CASE {quoted(column)} {cases} ELSE -1 END"))
-    cell = [*keys, "_cell"]
-
-    names = [aggregate if isinstance(aggregate, str) else aggregate.__name__ for aggregate in aggregates]
-    named = [Numeric(measure, name) for name in aggregates if isinstance(name, str)]
-    blocks = [profile(slotted, cell, named, hot=hot)]
-    if custom := [own(F.col(measure)).alias(f"{measure}_{own.__name__}") for own in filter(callable, aggregates)]:
-        if hot.listed and (found := UNSPLITTABLE.search(str(custom))):
-            raise ValueError(f"{found[1]} cannot be split, and {keys[0]} {hot.listed[0]} is too large for one task")
-        blocks.append(slotted.groupBy(*cell).agg(*custom))
-
-    picks = [
-        f"coalesce(max(IF(_cell = {slot}, {quoted(f'{measure}_{name}')}, NULL)), {'NULL' if fill is None else fill})"
-        f" AS {quoted(f'{name}_{column}_{code}')}"
-        for name in names
+    slotted = events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).selectExpr(
+        *map(quoted, keys), f"CASE {quoted(column)} {cases} ELSE -1 END AS _cell", f"{quoted(measure)} AS {VALUE}"
+    )
+    slotted = slotted.withColumn(VALUE, F.when(F.col("_cell") >= 0, F.col(VALUE)))
+
+    def gathered(cells: DataFrame) -> DataFrame:
+        maps = (F.map_from_entries(F.collect_list(F.struct("_cell", name))).alias(name) for name in wanted.columns)
+        return cells.groupBy(*keys).agg(*maps)
+
+    def of_any_keys(rows: DataFrame) -> DataFrame:
+        return gathered(wanted.of_any_cells(rows, cell).repartition(*keys))
+
+    def of_small_keys(rows: DataFrame) -> DataFrame:
+        return gathered(wanted.of_small_cells(rows.repartition(*keys), cell))
+
+    compact = of_any_keys(slotted) if wanted.all_native else by_key_size(slotted, keys[0], of_small_keys, of_any_keys)
+    picks = (
+        f"coalesce({source}[{slot}], {'NULL' if fill is None else fill}) AS {quoted(cell_name(name, column, code))}"
+        for name, source in zip(wanted.names, wanted.columns)
         for slot, code in enumerate(codes)
-    ]
-    # A key has at most one row per code by now. Gathering these first keeps wide rows out of the shuffle.
-    return side_by_side(blocks, cell).repartition(*keys).groupBy(*keys).agg(*map(F.expr, picks))
+    )
+    return compact.selectExpr(*map(quoted, keys), *picks)
+
+
+def backfill(
+    table: Table,
+    events: DataFrame,
+    column: str,
+    codes: Sequence[int | str],
+    measure: str,
+    aggregates: Sequence[Aggregate],
+) -> Table:
+    """Widen a stored table by the columns of a `pivot` that it lacks, 0 for its keys without events.
+
+    Stored columns and rows stay as they are, and the wider table is published in one step. So a second run, also
+    after a stop, gives the same table.
+    """
+    stored = table.read()
+    present = set(stored.columns)
+    lacking = [each for each in aggregates if any(cell_name(each, column, code) not in present for code in codes)]
+    if not lacking:
+        return table
+    cells = pivot(events, table.key, column, codes, measure, lacking)
+    added = (f"coalesce({quoted(name)}, 0) AS {quoted(name)}" for name in cells.columns if name not in present)
+    widened = stored.join(cells, table.key, "left").selectExpr(*map(quoted, stored.columns), *added)
+    return table.replace(widened, **table.notes())
 
 
 def pivots_per_part(

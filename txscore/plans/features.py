@@ -1,12 +1,17 @@
 """Jobs that turn the transaction log into per-application features."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.functions.arrays import lookup
 from txscore.functions.numeric import decode_amount, finite
+from txscore.functions.sql import quoted
 from txscore.layout import CARDINALITIES, KEY
-from txscore.operators.categories import pivot_cells, sparse_cells
+from txscore.operators.aggregates import Aggregate, Mergeable, Quantile, aggregate_name
+from txscore.operators.categories import CELL_STATISTICS, pivot_cells, sparse_cells
 from txscore.operators.features import (
     CATEGORICAL_FEATURES,
     LEGACY_FEATURES,
@@ -19,7 +24,7 @@ from txscore.operators.features import (
     with_amounts,
     with_legacy_labels,
 )
-from txscore.operators.pivots import pivot, pivots_per_part
+from txscore.operators.pivots import backfill, cell_name, pivot, pivots_per_part
 from txscore.operators.profiles import describe, profile
 from txscore.operators.reshape import SLOT, slot_name, stack_by_name, to_slots
 from txscore.operators.spending import recent_spending
@@ -33,6 +38,14 @@ from txscore.sources.versions import Table
 REFRESHED = ("amnt_count", "amnt_mean", "amnt_median", "amnt_std", "amnt_rub_sum", "mcc_nunique", "mcc_most_pop")
 MEDIAN_SKETCH_ACCURACY = 400
 
+TOP_THREE_MEAN = Mergeable(
+    "top3",
+    partial=lambda values: np.sort(values)[-3:],
+    merge=lambda first, second: np.sort(np.concatenate([first, second]))[-3:],
+    finish=lambda largest: largest.sum() / len(largest),
+)
+BACKFILLED = (Quantile("p90", 0.9), "mode", TOP_THREE_MEAN)
+
 
 def feature_table_build(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Write the wide table of allow-listed features that the tree models read, and return it one value per row."""
@@ -61,7 +74,32 @@ def feature_table_refresh(spark: SparkSession, data: str, output: str | None = N
     table = Table(spark, f"{output}/features", key=[KEY])
     for delivery in pending_deliveries(transactions, table):
         refresh_features(table, delivery, REFRESHED)
-    return with_outcome(table, last_delivery(transactions, table))
+    return with_outcome(table, last_delivery(transactions, table).rows)
+
+
+def feature_table_backfill(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    column: str = "mcc_category",
+    aggregates: Sequence[Aggregate] = BACKFILLED,
+) -> DataFrame:
+    """Widen a stored pivot of the amount by the caller's aggregates, and return it with one row per code.
+
+    The first run stores the count and the mean for every code of `column` in `output/features`.
+    """
+    table = Table(spark, f"{output_folder(spark, output, 'feature-backfill')}/features", key=[KEY])
+    amounts, codes = _amounts(spark, data), range(1, CARDINALITIES[column] + 1)
+    if table.latest() is None:
+        table.replace(pivot(amounts, [KEY], column, codes, "amnt", CELL_STATISTICS))
+    wanted = {aggregate_name(aggregate): aggregate for aggregate in (*CELL_STATISTICS, *aggregates)}
+    wide = backfill(table, amounts, column, codes, "amnt", list(wanted.values())).read()
+
+    def cell(code: int) -> str:
+        fields = (f"{quoted(cell_name(name, column, code))} AS {quoted(f'amnt_{name}')}" for name in wanted)
+        return f"struct({code} AS code, {', '.join(fields)})"
+
+    return wide.selectExpr(KEY, f"inline(array({', '.join(map(cell, codes))}))")
 
 
 def numeric_profile(spark: SparkSession, data: str) -> DataFrame:

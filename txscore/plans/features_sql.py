@@ -36,6 +36,20 @@ SELECT app_id, outcome, amnt_count, amnt_mean, amnt_median, amnt_std, amnt_rub_s
 FROM outcomes JOIN numeric_features USING (app_id) JOIN categorical_features USING (app_id)
 """
 
+FEATURE_TABLE_BACKFILL = f"""
+WITH {AMOUNTS},
+filled AS (
+  SELECT app_id, mcc_category, count(*) AS count, avg(amnt) AS mean, quantile_cont(amnt, 0.9) AS p90,
+         list_avg(list(amnt ORDER BY amnt DESC)[1:3]) AS top3
+  FROM amounts WHERE amnt IS NOT NULL GROUP BY ALL),
+modes AS (SELECT *, most_pop AS mode FROM {commonest_of("amounts", "app_id, mcc_category", "amnt")}),
+grid AS (
+  SELECT app_id, unnest(generate_series(1, {CARDINALITIES["mcc_category"]}))::INT AS mcc_category
+  FROM (SELECT DISTINCT app_id FROM amounts))
+SELECT app_id, mcc_category AS code, {each("coalesce({0}, 0) AS amnt_{0}", ["count", "mean", "p90", "mode", "top3"])}
+FROM grid LEFT JOIN filled USING (app_id, mcc_category) LEFT JOIN modes USING (app_id, mcc_category)
+"""
+
 NUMERIC_PROFILE = f"WITH {AMOUNTS}, {NUMERIC} SELECT * FROM numeric_features"
 
 _SHIFTED = """
