@@ -80,8 +80,9 @@ def _compact_profile(
 
     def short_histories(rows: DataFrame) -> DataFrame:
         # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
-        several = len(summaries) + bool(numeric) > 1
-        rows = _shared_shuffle(rows, keys, _columns_read(numeric, summaries)) if several else rows.repartition(*keys)
+        if not (hot and hot.grouped):
+            several, columns = len(summaries) + bool(numeric) > 1, _columns_read(numeric, summaries)
+            rows = _shared_shuffle(rows, keys, columns) if several else rows.repartition(*keys)
         blocks = [summary.build(rows, keys) for summary in summaries]
         return side_by_side([*blocks, measure_short_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
 

@@ -76,11 +76,12 @@ def build_sequences(
     Given `applications`, only their sequences are built, and their columns are added. `hot` spares the
     count of the keys if it has been made.
     """
-    steps = _encoded_steps(transactions, encoding, hot)
+    steps, grouped = _encoded_steps(transactions, encoding, hot), bool(hot and hot.grouped)
     if applications is None:
-        return _assemble(steps, encoding).drop("step_order")
+        return _assemble(steps, encoding, grouped).drop("step_order")
     # This is an inner join because Spark would push a semi join down to the hot keys, before they are trimmed.
-    return _assemble(steps.join(applications.select(KEY), KEY), encoding).drop("step_order").join(applications, KEY)
+    wanted = steps.join(applications.select(KEY), KEY)
+    return _assemble(wanted, encoding, grouped).drop("step_order").join(applications, KEY)
 
 
 def extend_sequences(stored: DataFrame | None, transactions: DataFrame, encoding: Encoding) -> DataFrame:
@@ -148,8 +149,8 @@ def _encoded_steps(transactions: DataFrame, encoding: Encoding, hot: HotKeys | N
     return encoding.encode(trimmed).select(KEY, *ORDER, *encoding.features)
 
 
-def _assemble(steps: DataFrame, encoding: Encoding) -> DataFrame:
-    return _collect(steps, KEY, ORDER, encoding.features, encoding.max_length).select(
+def _assemble(steps: DataFrame, encoding: Encoding, grouped: bool = False) -> DataFrame:
+    return _collect(steps, KEY, ORDER, encoding.features, encoding.max_length, grouped).select(
         KEY,
         "sequence_length",
         transpose("_events", encoding.features).alias("sequences"),
@@ -186,9 +187,11 @@ def _trim_hot_keys(
     return by_key_size(events, key, ordinary=lambda rows: rows, hot=trim, known=hot)
 
 
-def _collect(events: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], keep: int) -> DataFrame:
+def _collect(
+    events: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], keep: int, grouped: bool = False
+) -> DataFrame:
     """Each key's last rows as the sorted list `_events`. Hot keys must have been trimmed."""
     event = F.struct(*dict.fromkeys([*order, *columns]))
-    latest = _latest(events.repartition(key), [key], order, keep)
+    latest = _latest(events if grouped else events.repartition(key), [key], order, keep)
     gathered = latest.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_events"))
     return gathered.withColumn("sequence_length", F.size("_events"))

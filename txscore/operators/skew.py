@@ -14,10 +14,19 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class HotKeys(NamedTuple):
-    """The heaviest keys with more rows than one task should take, and the tasks that any other key needs at most."""
+    """The heaviest keys with more rows than one task should take, and the tasks that any other key needs at most.
+
+    `grouped` says that the rows are partitioned by their key already, so that operators need not shuffle them.
+    """
 
     listed: list
     unlisted_tasks: int
+    grouped: bool = False
+
+
+# For rows that are known to have only hot keys, and for those known to have none and to lie together by key.
+ALL_HOT = HotKeys([], 2)
+GROUPED = HotKeys([], 1, grouped=True)
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -55,8 +64,8 @@ def by_key_size(
     return stack_by_name([plan(part) for plan, part in zip((ordinary, hot), parts)])
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Inner join of a large, possibly skewed table to a narrow one with one row per key.
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of a large, possibly skewed table to a narrow one with one row per key.
 
     A small `per_key` is broadcast. Of a large one only the rows of the heaviest keys are, so that
     their partners stay where they were read while the other keys meet in a shuffle. If hot keys
@@ -64,17 +73,17 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """
     per_key = materialize(per_key)
     if fits_broadcast(per_key):
-        return rows.join(F.broadcast(per_key), key)
-    return stack_by_name(_split(rows, key, hot_keys(rows, key), per_key))
+        return rows.join(F.broadcast(per_key), key, how)
+    return stack_by_name(_split(rows, key, hot_keys(rows, key), per_key, how))
 
 
-def _split(rows: DataFrame, key: str, heavy: HotKeys, per_key: DataFrame | None) -> list[DataFrame]:
+def _split(rows: DataFrame, key: str, heavy: HotKeys, per_key: DataFrame | None, how: str = "inner") -> list[DataFrame]:
     """The rows of all other keys, then those of the listed hot keys if there are any; each joined to `per_key`."""
     is_hot = F.col(key).isin(heavy.listed)
-    others, *listed = [rows.where(~is_hot), rows.where(is_hot)] if heavy.listed else [rows]
+    others, *listed = [rows.where(~is_hot | F.isnull(key)), rows.where(is_hot)] if heavy.listed else [rows]
     if per_key is None:
         return [others, *listed]
-    how = "left_semi" if per_key.columns == [key] else "inner"
+    how = "left_semi" if (how, per_key.columns) == ("inner", [key]) else how
     listed = [part.join(F.broadcast(per_key.where(is_hot)), key, how) for part in listed]
     if heavy.unlisted_tasks == 1:
         return [others.join(per_key, key, how), *listed]
