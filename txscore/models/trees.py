@@ -35,7 +35,7 @@ def score_trees(rows: DataFrame, models: Models, keep: Sequence[str] = (KEY,)) -
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = input_values(batch)
-            scores = {name: sigmoid(_logit(trees, values, len(batch))) for name, trees in shipped.value.items()}
+            scores = {name: sigmoid(tree_logits(trees, values, len(batch))) for name, trees in shipped.value.items()}
             yield pa.record_batch({name: batch[name] for name in keep} | scores)
 
     added = ", ".join(f"{quoted(name)} double" for name in models)
@@ -50,7 +50,7 @@ def input_importance(rows: DataFrame, models: Models) -> DataFrame:
         for batch in batches:
             values, totals = input_values(batch), []
             for name, trees in shipped.value.items():
-                logit = _logit(trees, values, len(batch))
+                logit = tree_logits(trees, values, len(batch))
                 for feature, shift in _shifts_without_input(trees, values).items():
                     change = np.abs(sigmoid(logit + shift) - sigmoid(logit))
                     totals.append((name, feature, len(batch), change.sum(), change.max()))
@@ -101,7 +101,8 @@ def leaf_numbers(splits: Sequence[tuple], values: Mapping[str, np.ndarray]) -> n
     return sum(TESTS[op](values[feature], threshold) << level for level, (feature, op, threshold) in enumerate(splits))
 
 
-def _logit(trees: Sequence[Tree], values: Mapping[str, np.ndarray], count: int) -> np.ndarray:
+def tree_logits(trees: Sequence[Tree], values: Mapping[str, np.ndarray], count: int) -> np.ndarray:
+    """The sum of the trees' values for each of so many rows."""
     return sum((leaves[leaf_numbers(splits, values)] for splits, leaves in trees), np.zeros(count))
 
 
