@@ -11,7 +11,14 @@ from tests.settings import changed_settings
 from txscore.layout import KEY, NETWORKS
 from txscore.models import gru
 from txscore.models.networks import load_networks, score_sequences, tensor_shapes
-from txscore.plans.scoring import head_scores_by_product, network_holdout_auc, network_model_scores, sequence_vectors
+from txscore.models.occlusion import occlusion_reasons
+from txscore.plans.scoring import (
+    head_scores_by_product,
+    network_holdout_auc,
+    network_model_scores,
+    network_score_reasons,
+    sequence_vectors,
+)
 from txscore.sources.csv import ScoreFile
 from txscore.sources.release import EmbeddingSize, Release, ReleaseError
 from txscore.sources.tables import constant_table
@@ -128,3 +135,28 @@ def test_weights_must_fit_the_embedding_sizes(spark, small, tmp_path):
     headless = pq.read_table(f"{small}/network_weights.parquet").filter(pc.field("tensor_name") != "output.b")
     with pytest.raises(ReleaseError, match="output.b .* is missing"):
         load_networks(Release(spark, made_up.write_folder(tmp_path / "headless", {"network_weights": headless}, small)))
+
+
+def test_reasons_rank_the_scores_of_sequences_with_one_feature_blanked(spark, tiny):
+    random = np.random.default_rng(2)
+    rows = [(n, n % 4, 3 + n % 2, (random.integers(0, 4, (2, 3)) * [[n % 3 > 0], [1]]).tolist()) for n in range(400)]
+    found = occlusion_reasons(constant_table(spark, rows, SEQUENCE_ROWS), {"tiny": tiny}, SIZES)
+    found = found.orderBy(KEY, "reason_no").toPandas().groupby(KEY)
+
+    def logit(codes, product) -> float:
+        return brute_force.head_logit(tiny, brute_force.pooled_vector(tiny, codes, ["a", "b"]), product)
+
+    for app_id, product, length, steps in rows:
+        codes, own = np.pad(steps, ((0, 0), (0, length - 3))), found.get_group(app_id)
+        without = {"a": logit(codes * [[0], [1]], product), "b": logit(codes * [[1], [0]], product)}
+        without["product"] = logit(codes, 0)
+        assert own.feature.tolist() == sorted(without, key=without.get) and own.reason_no.tolist() == [1, 2, 3]
+        assert own.score_without.tolist() == pytest.approx(sorted(without.values()))
+        assert own.score.tolist() == pytest.approx([logit(codes, product)] * 3)
+
+
+def test_the_stored_networks_are_explained_at_their_own_scores(spark, small):
+    found = network_score_reasons(spark, small).toPandas()
+    assert (found.groupby(["model_name", KEY]).reason_no.agg(set) == set(range(1, 20))).all()
+    for name, own in found.groupby("model_name"):
+        assert dict(zip(own.app_id, own.score)) == pytest.approx(brute_force.logits(small, name), abs=3e-6)

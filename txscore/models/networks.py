@@ -78,7 +78,8 @@ def score_sequences(
 
     inputs = sequences.withColumn("_product", valid_code("product", sizes["product"].cardinality))
     added = ", ".join(f"{quoted(name)} double" for name in networks)
-    return _spread(inputs, [*keep, "_product"]).mapInArrow(score, extended_schema(sequences.schema, keep, added))
+    dealt = deal_sequences(inputs, [*keep, "_product"])
+    return dealt.mapInArrow(score, extended_schema(sequences.schema, keep, added))
 
 
 def encode_sequences(sequences: DataFrame, tensors: Tensors, sizes: Sizes, keep: Sequence[str] = (KEY,)) -> DataFrame:
@@ -93,7 +94,8 @@ def encode_sequences(sequences: DataFrame, tensors: Tensors, sizes: Sizes, keep:
             vectors = pa.ListArray.from_arrays(offsets, pooled.ravel())
             yield pa.record_batch({name: rows[name] for name in keep} | {"vector": vectors})
 
-    return _spread(sequences, keep).mapInArrow(encode, extended_schema(sequences.schema, keep, "vector array<float>"))
+    dealt = deal_sequences(sequences, keep)
+    return dealt.mapInArrow(encode, extended_schema(sequences.schema, keep, "vector array<float>"))
 
 
 def score_vectors(vectors: DataFrame, tensors: Tensors) -> DataFrame:
@@ -138,15 +140,16 @@ def equal_length_batches(parts: Iterable[pa.RecordBatch], size: int = SCORING_BA
             yield from (rows[start : min(start + size, end)] for start in range(first, end, size))
 
 
-def _spread(sequences: DataFrame, columns: Sequence[str]) -> DataFrame:
+def deal_sequences(sequences: DataFrame, columns: Sequence[str], passes: int = 1) -> DataFrame:
     """Deal stored sequences to tasks of equal work, then sort them by length and pad them.
 
     The length buckets are laid end to end by their work, and that line is cut into tasks. So a large bucket is
-    shared by many tasks, while a small one stays together and fills its batches.
+    shared by many tasks, while a small one stays together and fills its batches. Tasks are smaller if they make
+    several `passes` over each sequence.
     """
     counts = dict(sorted(sequences.groupBy("padded_length").count().collect()))
     work = np.cumsum([0, *(length * (count + BATCH_OVERHEAD) for length, count in counts.items())])
-    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(work[-1] / MAX_TASK_STEPS))
+    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(passes * work[-1] / MAX_TASK_STEPS))
     edges = (work / max(work[-1], 1) * tasks).tolist()
     bucket = F.array_position(F.lit(list(counts)).cast("array<long>"), F.col("padded_length")).cast("int")
     start, end = lookup(edges, "double", bucket - 1), lookup(edges, "double", bucket)
