@@ -5,13 +5,18 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore import plans
+from txscore.layout import NETWORKS
+from txscore.models.epochs import LocalBatches, TrainingSettings
+from txscore.models.optimiser import OPTIMISERS
 from txscore.plans.blending import blend_score_folder
 from txscore.plans.end_to_end import score_applications, score_export
-from txscore.plans.ingest import load_application_folder
+from txscore.plans.ingest import load_application_folder, load_export
+from txscore.plans.training import network_train_resumable
 from txscore.runtime import build_session
 from txscore.sources.versions import Table
 
@@ -35,6 +40,24 @@ def run_job(spark: SparkSession, job: str, data: str, output: str) -> DataFrame:
     return Table(spark, f"{output}/result").replace(run(spark, *folders)).read()
 
 
+def train_network(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    model: str,
+    epochs: int,
+    optimiser: str,
+    rate: float | None,
+    dropout: float,
+    **batching,
+) -> DataFrame:
+    """Train a stored network in shards, and publish its scores after each epoch in `output/result`."""
+    rule = OPTIMISERS[optimiser]() if rate is None else OPTIMISERS[optimiser](rate)
+    settings = TrainingSettings(rule, LocalBatches(**batching), dropout)
+    scores = network_train_resumable(spark, data, output, model, epochs, settings)
+    return Table(spark, f"{output}/result").replace(scores).read()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
@@ -71,18 +94,36 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load-applications", help="parse CSV application files and set broken lines aside")
     load.add_argument("--folder", required=True, help="folder of the application files")
+    load.add_argument("--quotes", action="store_true", help="fields may be in double quotes")
     load.set_defaults(command=load_application_folder)
 
+    mixed = commands.add_parser("load-export", help="load parts whose schemas differ, and quoted application files")
+    mixed.add_argument("--folder", required=True, help="folder of Parquet entries named part* and of CSV files")
+    mixed.add_argument("--leading-fields", type=int, default=0, help="fields to ignore before app_id")
+    mixed.set_defaults(command=load_export)
+
+    train = commands.add_parser("train-network", help="train a stored network further; a stopped run is resumed")
+    train.add_argument("--model", default=NETWORKS[2].model, help="its name in network_weights")
+    train.add_argument("--epochs", type=int, default=1)
+    train.add_argument("--optimiser", choices=OPTIMISERS, default="adam")
+    train.add_argument("--rate", type=float, help="learning rate, if not the optimiser's own")
+    train.add_argument("--dropout", type=float, default=TrainingSettings.dropout)
+    batching = train.add_argument_group("batching", LocalBatches.__doc__)
+    for name, default in asdict(LocalBatches()).items():
+        batching.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+    train.set_defaults(command=train_network)
+
     blend = commands.add_parser("blend", help="blend seven CSV score files by rank")
     blend.add_argument("--folder", required=True, help="folder of the score files")
+    blend.add_argument("--quotes", action="store_true", help="fields may be in double quotes")
     blend.set_defaults(command=blend_score_folder)
 
     run = commands.add_parser("run", help="run any job and publish its result")
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="a name from 'list'")
     run.set_defaults(command=run_job)
 
-    for command in (score, run):
+    for command in (score, train, run):
         command.add_argument("--data", required=True, help="folder of the input tables")
-    for command in (score, export, load, blend, run):
+    for command in (score, export, load, mixed, train, blend, run):
         command.add_argument("--output", required=True, help="folder to publish in")
     return parser

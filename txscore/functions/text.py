@@ -4,6 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+# A CSV field and the comma after it. It is in double quotes, with any inner one doubled, or else holds none.
+CSV_FIELD = r'(?:[ \r]*+"(?:[^"]++|"")*+"[ \r]*+|[^",]*+),'
+
+
+def quoted_fields(line: Column) -> Column:
+    """The fields of a CSV line, without their quotes; null if a quote is stray or not closed."""
+    ended = F.concat(line, F.lit(","))
+
+    def unquoted(match: Column) -> Column:
+        inner = F.regexp_replace(match, r'\A[ \r]*+"|("[ \r]*+)?,\z', "")
+        return F.replace(inner, F.lit('""'), F.lit('"'))
+
+    matches = F.regexp_extract_all(ended, F.lit(CSV_FIELD), 0)
+    return F.when(ended.rlike(rf"\A(?:{CSV_FIELD})++\z"), F.transform(matches, unquoted))
 
 
 def field(fields: Column, position: int) -> Column:

@@ -27,13 +27,13 @@ def blend_score_files(spark: SparkSession, data: str, output: str | None = None)
     return _blend_lines(parse_score_lines(lines), output_folder(spark, output, "blend"))
 
 
-def blend_score_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def blend_score_folder(spark: SparkSession, folder: str, output: str, quotes: bool = False) -> DataFrame:
     """Blend the seven CSV score files in `folder`, plain or as a job published them, setting broken lines aside."""
     _require_files(set(files.entry_names(spark, folder)))
     published = {name: ScoreFile(spark, f"{folder}/{name}").latest() for name in MODEL_OF_FILE}
     lines = read_lines(spark, [version.path if version else f"{folder}/{name}" for name, version in published.items()])
     entry = F.get(F.split(F.concat_ws("/", "folder", "file_name"), "/"), len(files.full_path(spark, folder).split("/")))
-    return _blend_lines(parse_score_lines(lines, any_id=True), output, entry)
+    return _blend_lines(parse_score_lines(lines, any_id=True, quotes=quotes), output, entry)
 
 
 def rank_blend_detail(spark: SparkSession, data: str) -> DataFrame:

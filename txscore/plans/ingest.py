@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.functions.numeric import finite
 from txscore.layout import KEY
 from txscore.operators.quality import coverage, history_checks, with_verdict
 from txscore.operators.upserts import TRANSACTION_KEY, merge_applications, merge_transactions
-from txscore.runtime import concurrently, output_folder
+from txscore.runtime import concurrently, materialize, output_folder
+from txscore.sources.census import Export
 from txscore.sources.deliveries import pending_deliveries
-from txscore.sources.lines import accepted_lines, parse_application_lines, read_lines, rejected_lines
+from txscore.sources.lines import ACCEPTED, accepted_lines, parse_application_lines, read_lines, rejected_lines
 from txscore.sources.release import Release
-from txscore.sources.tables import read_table
+from txscore.sources.schemas import SCHEMAS
+from txscore.sources.tables import constant_table, read_table
 from txscore.sources.versions import Table
 
 
@@ -41,9 +44,41 @@ def applications_csv_load(spark: SparkSession, data: str, output: str | None = N
     return _load_lines(read_table(spark, data, "application_lines"), output_folder(spark, output, "applications-load"))
 
 
-def load_application_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """`applications_csv_load` for the CSV files under `folder`, taken in the order of their paths."""
-    return _load_lines(read_lines(spark, folder, by_time=False), output)
+def load_application_folder(spark: SparkSession, folder: str, output: str, quotes: bool = False) -> DataFrame:
+    """`applications_csv_load` for the CSV files under `folder`, in the order of their paths; with `quotes` if need be."""
+    return _load_lines(read_lines(spark, folder, by_time=False), output, quotes)
+
+
+def load_export(spark: SparkSession, folder: str, output: str, leading_fields: int = 0) -> DataFrame:
+    """Load a folder of transaction parts whose schemas differ and of quoted application files, and account for each.
+
+    Columns are matched by name, narrower types widened and extra columns ignored. A part that lacks a column, or has
+    one of another kind, goes to `output/quarantine` whole, as does each invalid record. The rest is written to
+    `output/transactions` and `output/applications`, with its `entry_name`.
+
+    The result is counted from these three tables. Per entry it has the `missing_columns`, the rows `loaded` and
+    `quarantined`, and of the loaded ones the distinct `applications` and the `total` of finite amounts or of products.
+    """
+    export = Export(spark, folder, SCHEMAS["card_transactions"])
+    lines = read_lines(spark, folder, by_time=False)
+    named = lines.select(export.entry_of(F.concat_ws("/", "folder", "file_name")), "line_id", "line_no", "line_text")
+    parsed = materialize(parse_application_lines(named, quotes=True, leading_fields=leading_fields))
+    invalid = parsed.where(F.col("verdict") != ACCEPTED).select("entry_name", "verdict", "line_text")
+    outputs = [
+        (Table(spark, f"{output}/transactions", partition_by=["entry_name"]), export.sound_rows()),
+        (Table(spark, f"{output}/applications"), accepted_lines(parsed).drop("line_no", "line_text", "verdict")),
+        (Table(spark, f"{output}/quarantine"), export.refused_rows().union(invalid)),
+    ]
+    transactions, applications, quarantine = concurrently(spark, lambda each: each[0].replace(each[1]).read(), outputs)
+
+    loaded = transactions.select("entry_name", KEY, finite("amnt").alias("value"))
+    loaded = loaded.union(applications.select("entry_name", KEY, "product")).groupBy("entry_name")
+    totals = F.count("*").alias("loaded"), F.count_distinct(KEY).alias("applications"), F.sum("value").alias("total")
+    set_aside = quarantine.groupBy("entry_name").agg(F.count("record").alias("quarantined"))
+    entries = {entry.entry_name: entry.missing_columns for entry in export.entries}
+    report = constant_table(spark, entries.items(), "entry_name string, missing_columns array<string>")
+    counted = report.join(loaded.agg(*totals), "entry_name", "left").join(set_aside, "entry_name", "left").fillna(0)
+    return counted.select(*report.columns, "loaded", "quarantined", "applications", "total")
 
 
 def applications_upsert(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -81,8 +116,8 @@ def scoring_coverage(spark: SparkSession, data: str) -> DataFrame:
     return coverage(*concurrently(spark, lambda table: read_table(spark, data, table), tables))
 
 
-def _load_lines(lines: DataFrame, output: str) -> DataFrame:
-    spark, parsed = lines.sparkSession, parse_application_lines(lines)
+def _load_lines(lines: DataFrame, output: str, quotes: bool = False) -> DataFrame:
+    spark, parsed = lines.sparkSession, parse_application_lines(lines, quotes)
     columns = ["line_id", "verdict", KEY, "product", "flag"]
     accepted = Table(spark, f"{output}/applications").replace(accepted_lines(parsed).select(*columns))
     quarantine = Table(spark, f"{output}/quarantine").replace(rejected_lines(parsed))

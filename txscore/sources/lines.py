@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.functions.numeric import finite
-from txscore.functions.text import decimal_number, field, signed_number, unescaped_path, whole_number
+from txscore.functions.text import decimal_number, field, quoted_fields, signed_number, unescaped_path, whole_number
 from txscore.layout import KEY
 from txscore.runtime import broadcast_if_small, materialize
 
@@ -43,10 +43,14 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], by_time: bool =
     )
 
 
-def parse_application_lines(lines: DataFrame) -> DataFrame:
-    """Give every line after a file's header a `verdict`, and `app_id`, `product` and `flag` if it is accepted."""
+def parse_application_lines(lines: DataFrame, quotes: bool = False, leading_fields: int = 0) -> DataFrame:
+    """Give every line after a file's header a `verdict`, and `app_id`, `product` and `flag` if it is accepted.
+
+    With `quotes`, a field may be in double quotes and then hold commas and doubled quotes. A record is still one line,
+    so that a lost quote costs no other. `leading_fields` come before the id and are ignored.
+    """
     fields = F.col("_fields")
-    parsed = _split_data_lines(lines).withColumns(
+    parsed = _split_data_lines(lines, quotes, leading_fields).withColumns(
         {
             KEY: whole_number(field(fields, 0), MAX_ID_DIGITS, "bigint"),
             "product": whole_number(field(fields, 1), MAX_PRODUCT_DIGITS, "int"),
@@ -54,7 +58,8 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
         }
     )
     verdict = (
-        F.when(fields.isNull() | ~F.size(fields).isin(2, 3), "bad_shape")
+        F.when(fields.isNull() & F.isnotnull("line_text"), "bad_quotes")
+        .when(fields.isNull() | ~F.size(fields).isin(2, 3), "bad_shape")
         .when(F.isnull(KEY), "bad_app_id")
         .when(F.isnull("product"), "bad_product")
         .when(~F.col("flag").isin("", "0", "1"), "bad_flag")
@@ -66,17 +71,19 @@ def parse_application_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumns({name: F.when(accepted, value) for name, value in values.items()})
 
 
-def parse_score_lines(lines: DataFrame, any_id: bool = False) -> DataFrame:
+def parse_score_lines(lines: DataFrame, any_id: bool = False, quotes: bool = False) -> DataFrame:
     """Give every line after a file's header a `verdict`, an `app_id` and a `score`.
 
     A line with a good id but no finite number is accepted with a null score: the model did see the application.
     An id has up to `MAX_ID_DIGITS` digits, or with `any_id` is any integer that a scoring job can write.
+    `quotes` is as for `parse_application_lines`.
     """
     fields = F.col("_fields")
     app_id = signed_number(field(fields, 0)) if any_id else whole_number(field(fields, 0), MAX_ID_DIGITS, "bigint")
-    parsed = _split_data_lines(lines).withColumns({KEY: app_id, "score": decimal_number(field(fields, 1))})
+    parsed = _split_data_lines(lines, quotes).withColumns({KEY: app_id, "score": decimal_number(field(fields, 1))})
     verdict = (
-        F.when(fields.isNull() | (F.size(fields) != 2), "bad_shape")
+        F.when(fields.isNull() & F.isnotnull("line_text"), "bad_quotes")
+        .when(fields.isNull() | (F.size(fields) != 2), "bad_shape")
         .when(F.isnull(KEY), "bad_app_id")
         .otherwise(ACCEPTED)
     )
@@ -93,5 +100,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != ACCEPTED).select(*QUARANTINE_COLUMNS)
 
 
-def _split_data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") != 1).withColumn("_fields", F.split("line_text", ","))
+def _split_data_lines(lines: DataFrame, quotes: bool, leading_fields: int = 0) -> DataFrame:
+    fields = quoted_fields(F.col("line_text")) if quotes else F.split("line_text", ",")
+    if leading_fields:
+        fields = F.filter(fields, lambda _, position: position >= leading_fields)
+    return lines.where(F.col("line_no") != 1).withColumn("_fields", fields)
