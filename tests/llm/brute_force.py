@@ -119,7 +119,8 @@ def path_templates(labels: dict[str, bool | None], min_paths: int = 3, min_z: fl
         return {value: [path for path in paths if key(path) == value] for value in set(map(key, paths))}
 
     def sign(paths: list, branches: list[list]) -> int:
-        own, every = ([labels[path] for path in some if labels[path] is not None] for some in (paths, sum(branches, [])))
+        own = [labels[path] for path in paths if labels[path] is not None]
+        every = [labels[path] for branch in branches for path in branch if labels[path] is not None]
         if not 0 < len(own) < len(every) or len(set(every)) < 2:
             return 0
         pooled, others = np.mean(every), (sum(every) - sum(own)) / (len(every) - len(own))
@@ -133,7 +134,8 @@ def path_templates(labels: dict[str, bool | None], min_paths: int = 3, min_z: fl
 
     def walk(paths: list, names: list) -> dict[str, str]:
         ended = [path for path in paths if path.count("/") < len(names)]
-        templates = dict.fromkeys(ended, "/".join(shared(ended, at) if name is None else name for at, name in enumerate(names)))
+        template = "/".join(shared(ended, at) if name is None else name for at, name in enumerate(names))
+        templates = dict.fromkeys(ended, template)
         keys = {path: path.split("/")[len(names)] for path in paths if path not in templates}
         for generalise in (masked, lambda _: "*"):
             sizes = Counter(keys.values())

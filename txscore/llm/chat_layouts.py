@@ -183,10 +183,13 @@ def _with_long_strings(turns: Column, text: Column) -> Column:
         pieces = F.transform(F.split(value, source["marker"]), piece)
         return F.when(source.isNull(), value).otherwise(F.array_join(pieces, ""))
 
+    def whole(source: Column, turn: Column) -> Column:
+        return _turn(restored(source, turn["role"]), restored(source, turn["text"]))
+
     taken = F.struct(_tokens(text).alias("tokens"), F.sha2(text, 256).alias("marker"))
     return let(
         F.when(F.octet_length(text) > LONG_STRING, taken),
-        lambda source: F.transform(turns, lambda turn: _turn(*(restored(source, turn[name]) for name in ("role", "text")))),
+        lambda source: F.transform(turns, lambda turn: whole(source, turn)),
     )
 
 

@@ -94,7 +94,7 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     layouts: Sequence[Layout] = LAYOUTS,
 ) -> DataFrame:
-    """Add `fingerprint`, `layout`, `problem`, `formatted` and `loss_spans` to JSON records, in place of any such columns.
+    """Add `fingerprint`, `layout`, `problem`, `formatted` and `loss_spans` to JSON records, or replace them.
 
     `canonical_turns` says how records are read; one with a `problem` gets null for the last two. A conversation
     that comes as several records is the concatenation of their texts, so none is ever gathered.

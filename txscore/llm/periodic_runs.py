@@ -132,7 +132,7 @@ def _repeated(starts: np.ndarray, contents: np.ndarray) -> _Windows:
 
 
 def _doubled(windows: _Windows, width: int) -> _Windows:
-    """The repeated windows of twice the width. All windows inside one are repeated too, so most text drops out early."""
+    """The repeated windows of twice the width. All inside one are repeated too, so most text drops out early."""
     starts, names = windows
     whole = np.flatnonzero(starts[width:] == starts[:-width] + width)
     return _repeated(starts[whole], names[whole] * (names.max(initial=0) + 1) + names[whole + width])

@@ -135,7 +135,8 @@ def _splits(steps: DataFrame, settings: TreeSettings, scratch: Scratch) -> DataF
     found = [constant_table(steps.sparkSession, [], "leaf binary, depth int, name string, node binary")]
     while (names := _first_splits(steps, settings, scratch)) is not None:
         taken = attach(steps, names, [*LEVEL, "segment"], spread_by="leaf").where(F.isnotnull("name"))
-        found.append(scratch.store(taken.select("leaf", "depth", "name", _key(F.hex("node"), "depth", "name").alias("node"))))
+        child = _key(F.hex("node"), "depth", "name").alias("node")
+        found.append(scratch.store(taken.select("leaf", "depth", "name", child)))
         moved = steps.drop("node").join(found[-1].selectExpr("leaf", "node", "depth AS split_depth"), "leaf")
         steps = scratch.store(moved.where("depth > split_depth").drop("split_depth"))
     return reduce(DataFrame.union, found)
