@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txscore.functions.sql import quoted
-from txscore.runtime import BROADCAST_ROWS, broadcast_if_small, size_limit
+from txscore.runtime import BROADCAST_ROWS, size_limit
 from txscore.sources import files
 
 MARKER = "_PUBLISHED"
@@ -99,7 +99,7 @@ class Table(VersionedFolder):
     An upsert writes only its own rows, as a new layer, and readers take each key from the newest layer that has it.
     Layers of similar size are folded into one, so both their number and the times that a row is written again grow
     with the logarithm of the table. A large layer is split into buckets by a hash of `bucket_by`, by default the
-    whole key, and a lookup reads only the buckets of its keys.
+    whole key. A lookup reads only the buckets of its keys and, as these are sorted, only the range that they span.
     """
 
     def __init__(
@@ -158,7 +158,8 @@ class Table(VersionedFolder):
         details, schema = version.details, StructType.fromJson(version.details["schema"])
         if details["key"] != self.key or set(rows.columns) != set(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names} and the key {details['key']}")
-        self._publish(rows.to(schema.toNullable()), 1, change, details | {"previous": details["layers"], "notes": notes})
+        carried = {"previous": details["layers"], "notes": notes}
+        self._publish(rows.to(schema.toNullable()), 1, change, details | carried)
         return self._fold_if_due()
 
     def fold(self, first: int = 0) -> "Table":
@@ -204,7 +205,7 @@ class Table(VersionedFolder):
                 return
             partitions = [BUCKET, *self.partition_by]
             placed = rows.withColumn(BUCKET, _bucket_of(details, buckets)).hint("rebalance", *partitions)
-            placed.write.partitionBy(*partitions).parquet(path)
+            placed.sortWithinPartitions(*partitions, *details["bucket_by"]).write.partitionBy(*partitions).parquet(path)
             folders = (entry.partition("=") for entry in files.entry_names(self.spark, path))
             if filled := [int(number) for column, _, number in folders if column == BUCKET]:
                 count = self.spark.read.schema(rows.schema).parquet(path).count()
@@ -212,7 +213,7 @@ class Table(VersionedFolder):
 
     def _rows(self, details: dict, layers: Sequence[Layer], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows from the newest of `layers` that has any; of all keys, or of those that match `keys`."""
-        rows = self._scan(details, layers, keys)
+        rows = self._scan(details, layers) if keys is None else self._matching(details, layers, keys)
         if len(layers) > 1:
             names = {name: f"_key_{n}" for n, name in enumerate(details["key"])}
             changed = rows.where(F.col(LAYER) > 0).groupBy(*names).agg(F.max(LAYER).alias("_newest"))
@@ -223,13 +224,9 @@ class Table(VersionedFolder):
             rows = rows.join(changed, [*same_key, F.col(LAYER) < F.col("_newest")], "left_anti")
         return rows.drop(LAYER)
 
-    def _scan(self, details: dict, layers: Sequence[Layer], keys: DataFrame | None) -> DataFrame:
-        """All rows of `layers` that match `keys`, if there are any, with the number of their `LAYER`."""
+    def _scan(self, details: dict, layers: Sequence[Layer], touched: set[int] | None = None) -> DataFrame:
+        """All rows of `layers`, or of their `touched` buckets, with the number of their `LAYER`."""
         schema = StructType.fromJson(details["schema"])
-        # Numbers of buckets are powers of two, so a key's bucket in the finest layer tells those in the others.
-        finest, touched = max((layer.buckets for layer in layers), default=1), None
-        if keys is not None and finest > 1:
-            touched = {row[0] for row in keys.select(_bucket_of(details, finest)).distinct().collect()}
 
         def read(number: int, folders: Sequence[str]) -> DataFrame:
             reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
@@ -237,10 +234,16 @@ class Table(VersionedFolder):
             return stored.selectExpr(*map(quoted, schema.names), f"{number} AS {LAYER}")
 
         parts = [read(number, _folders(layer, touched)) for number, layer in enumerate(layers)]
-        rows = reduce(DataFrame.union, parts or [read(0, [])])
-        if keys is None:
-            return rows
-        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+        return reduce(DataFrame.union, parts or [read(0, [])])
+
+    def _matching(self, details: dict, layers: Sequence[Layer], keys: DataFrame) -> DataFrame:
+        """The rows of `_scan` that match `keys`."""
+        # Numbers of buckets are powers of two, so a key's bucket in the finest layer tells those in the others.
+        bucket, leading = _bucket_of(details, max((layer.buckets for layer in layers), default=1)), keys.columns[0]
+        count, touched, *span = keys.agg(F.count("*"), F.collect_set(bucket), F.min(leading), F.max(leading)).first()
+        rows = self._scan(details, layers, set(touched)).where(F.col(leading).between(*span))
+        keys = F.broadcast(keys) if count <= size_limit(self.spark, BROADCAST_ROWS) else keys
+        return rows.join(keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
 def _layers(details: dict, name: str = "layers") -> list[Layer]:
