@@ -9,7 +9,8 @@ from tests.settings import AS_IF_LARGE, changed_settings
 from txscore.layout import KEY
 from txscore.operators.features import application_features
 from txscore.operators.sequences import padded_sequences
-from txscore.plans.histories import history_store_build
+from txscore.plans.end_to_end import score_applications_end_to_end
+from txscore.plans.histories import history_store_build, history_store_scores
 from txscore.plans.histories_sql import HISTORY_SUMMARIES
 from txscore.runtime import MAX_HOT_KEYS
 from txscore.sources.history_store import PART, HistoryStore
@@ -23,6 +24,12 @@ def test_the_job_matches_its_sql(spark, request, tables, as_if_large):
     assert_same_rows(history_store_build(spark, folder, parts=4).drop(PART), run_sql(folder, HISTORY_SUMMARIES))
 
 
+def test_scores_from_the_store_equal_those_from_the_log(spark, messy):
+    expected = score_applications_end_to_end(spark, messy)
+    with changed_settings(spark, AS_IF_LARGE):
+        assert_same_rows(history_store_scores(spark, messy, parts=4), expected, tolerance=3e-6)
+
+
 def test_a_later_run_builds_the_same_features_and_sequences_without_a_shuffle(spark, small, tmp_path, capsys):
     log, release = read_table(spark, small, "card_transactions"), Release(spark, small)
     HistoryStore(spark, f"{tmp_path}/a store").replace(log, parts=6)

@@ -80,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe every job").set_defaults(command=None)
 
     score = commands.add_parser("score", help="score applications from raw transactions and blend the models")
+    score.add_argument("--histories", help="a split log from history_store_build, to read in place of the log")
     score.set_defaults(command=score_applications)
 
     export = commands.add_parser("score-export", help="the same from a folder of parts and CSV request files")

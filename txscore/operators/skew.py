@@ -16,17 +16,18 @@ Transform = Callable[[DataFrame], DataFrame]
 class HotKeys(NamedTuple):
     """The heaviest keys with more rows than one task should take, and the tasks that any other key needs at most.
 
-    `grouped` says that the rows are partitioned by their key already, so that operators need not shuffle them.
+    `grouped` says that the rows are partitioned by their key already, so that operators need not shuffle them, and
+    `only_hot` that the rows of ordinary keys have been taken out.
     """
 
     listed: list
     unlisted_tasks: int
     grouped: bool = False
+    only_hot: bool = False
 
 
-# For rows that are known to have only hot keys, and for those known to have none and to lie together by key.
-ALL_HOT = HotKeys([], 2)
-GROUPED = HotKeys([], 1, grouped=True)
+# Work on whole histories, given their rows and what is known about their keys.
+HistoryJob = Callable[[DataFrame, HotKeys], DataFrame]
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -61,6 +62,8 @@ def by_key_size(
     parts = _split(rows, key, heavy, per_key)
     if heavy.unlisted_tasks > 1:
         return hot(stack_by_name(parts))
+    if heavy.only_hot:
+        return hot(parts[-1])
     return stack_by_name([plan(part) for plan, part in zip((ordinary, hot), parts)])
 
 

@@ -7,6 +7,7 @@ from txscore.layout import KEY, TREES
 from txscore.operators.features import application_features
 from txscore.operators.sequences import padded_sequences, sequence_store
 from txscore.operators.skew import HotKeys
+from txscore.plans.end_to_end import score_applications
 from txscore.runtime import concurrently, output_folder
 from txscore.sources.history_store import DEFAULT_PARTS, PART, HistoryStore
 from txscore.sources.release import Release, input_list_names
@@ -29,12 +30,24 @@ def history_store_build(
     """
     output = output_folder(spark, output, "history-store")
     store = HistoryStore(spark, f"{output}/histories").replace(read_table(spark, data, "card_transactions"), parts)
-    features, sequences = write_model_inputs(store, read_table(spark, data, "applications"), Release(spark, data), output)
+    applications = read_table(spark, data, "applications")
+    features, sequences = write_model_inputs(store, applications, Release(spark, data), output)
     sizes = store.per_history(lambda rows, _: rows.groupBy(KEY, PART).agg(F.count("*").alias("row_count")))
     described = sizes.join(features, KEY).join(sequences.selectExpr(KEY, SEQUENCE_CHECK), KEY)
     return described.select(KEY, PART, "product", "row_count", *REPORTED, "sequence_check")
 
 
+def history_store_scores(
+    spark: SparkSession, data: str, output: str | None = None, parts: int = DEFAULT_PARTS
+) -> DataFrame:
+    """The whole scoring run from the split log in `output/histories`, which the first run writes."""
+    output = output_folder(spark, output, "history-scores")
+    store = HistoryStore(spark, f"{output}/histories")
+    if store.latest() is None:
+        store.replace(read_table(spark, data, "card_transactions"), parts)
+    return score_applications(spark, data, data, f"{output}/scores", histories=store.path)
+
+
 def write_model_inputs(
     store: HistoryStore, applications: DataFrame, release: Release, output: str
 ) -> tuple[DataFrame, DataFrame]:

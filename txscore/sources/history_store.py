@@ -7,7 +7,6 @@ in as many files as they were read from, and are read by many tasks like any oth
 
 import hashlib
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from txscore.functions.sql import literal
 from txscore.layout import KEY, ORDER
 from txscore.operators.reshape import stack_by_name
-from txscore.operators.skew import ALL_HOT, GROUPED, HotKeys, hot_keys
+from txscore.operators.skew import HistoryJob, HotKeys, hot_keys
 from txscore.runtime import RANGE_ROWS, size_limit
 from txscore.sources.versions import VersionedFolder
 
@@ -40,8 +39,7 @@ class HistoryStore(VersionedFolder):
         writers = math.ceil(transactions.count() / parts / RANGES_PER_WRITER / size_limit(self.spark, RANGE_ROWS))
         placed = rows.where(~F.col(OVERSIZED)).repartition(parts * max(writers, 1), KEY).union(rows.where(OVERSIZED))
 
-        any_oversized = bool(hot.listed) or hot.unlisted_tasks > 1
-        with self.publishing(parts=parts, schema=rows.schema.toNullable().toDDL(), any_oversized=any_oversized) as path:
+        with self.publishing(parts=parts, schema=rows.schema.toNullable().toDDL(), hot=hot[:2]) as path:
             writer = placed.write.partitionBy(PART, OVERSIZED).bucketBy(parts, KEY).sortBy(KEY, *ORDER)
             writer.saveAsTable(_table_name(path), format="parquet", path=path)
         return self
@@ -51,14 +49,15 @@ class HistoryStore(VersionedFolder):
         rows = self._files().drop(OVERSIZED)
         return rows if part_no is None else rows.where(F.col(PART) == part_no)
 
-    def per_history(self, job: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    def per_history(self, job: HistoryJob) -> DataFrame:
         """Run `job` on the ordinary histories as they lie and on the oversized ones, and stack the results.
 
         `job` takes the rows and what is known about their keys, which the operators on histories take as `hot`.
         """
-        results = [job(self._bucketed().where(~F.col(OVERSIZED)).drop(OVERSIZED), GROUPED)]
-        if self.current().details["any_oversized"]:
-            results.append(job(self._files().where(OVERSIZED).drop(OVERSIZED), ALL_HOT))
+        hot = HotKeys(*self.current().details["hot"], only_hot=True)
+        results = [job(self._bucketed().where(~F.col(OVERSIZED)).drop(OVERSIZED), HotKeys([], 1, grouped=True))]
+        if hot.listed or hot.unlisted_tasks > 1:
+            results.append(job(self._files().where(OVERSIZED).drop(OVERSIZED), hot))
         return stack_by_name(results)
 
     def _files(self) -> DataFrame:
