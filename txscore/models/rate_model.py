@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore.layout import KEY
-from txscore.models.level_trees import LevelSettings, fit_level_trees
+from txscore.models.level_trees import NEW_MODELS, LevelSettings, fit_level_trees
 from txscore.models.trees import score_trees
 from txscore.operators.category_rates import CategoryRates
 from txscore.runtime import materialize
@@ -15,7 +15,6 @@ from txscore.sources.tables import table_path
 from txscore.sources.versions import VersionedFolder
 
 MODEL_NAME, COUNTS = "model_rates", "category_counts"
-RATE_BOOSTING = LevelSettings(trees=14, depth=3, rate=0.4, penalty=10.0)
 
 
 @dataclass(frozen=True)
@@ -47,14 +46,14 @@ def fit_rate_model(
     quantities: Sequence[str],
     rates: CategoryRates,
     folder: str,
-    settings: LevelSettings = RATE_BOOSTING,
+    settings: LevelSettings = NEW_MODELS,
 ) -> DataFrame:
     """Train on a stored or checkpointed table with a `flag` of 0 or 1, and publish the model in `folder`.
 
     Returns the examples with the rates that they were trained on.
     """
     spark, rated = examples.sparkSession, materialize(rates.of_examples(examples))
-    models = {MODEL_NAME: fit_level_trees(rated, [*rates.inputs, *quantities], settings)}
+    models = fit_level_trees(rated, {MODEL_NAME: ([*rates.inputs, *quantities], [])}, settings)
     tables = {
         "tree_models": tree_models_table(spark, models),
         "column_lists": column_lists_table(spark, input_lists(models)),
