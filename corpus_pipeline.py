@@ -70,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
     after its last finished stage.
     """
     stages = {name: lambda docs, stage=stage: stage(spark, docs, sf_dir) for name, stage in STAGES}
-    return run_stages(read_corpus_table(spark, sf_dir, "documents"), stages, output_folder(spark, work, "corpus-stages"))
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    return run_stages(documents, stages, output_folder(spark, work, "corpus-stages"))
 
 
 def main() -> None:

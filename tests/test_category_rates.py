@@ -39,7 +39,8 @@ def by_id(rows) -> dict[int, tuple]:
 
 
 def test_hot_null_and_unseen_values_with_the_plans_for_large_data(spark, as_if_large):
-    values = [(n - 50, n % 3 or None, ("a", None, "null", f"s{n}")[n % 4], (0, 1, 0, 0, None)[n % 5]) for n in range(900)]
+    flags = [0, 1, 0, 0, None] * 180
+    values = [(n - 50, n % 3 or None, ("a", None, "null", f"s{n}")[n % 4], flag) for n, flag in enumerate(flags)]
     rows = constant_table(spark, values, "app_id long, code int, shop string, flag int")
     rates, train = CategoryRates([["code"], ["shop"], ["shop", "code"]]), rows.where("flag IS NOT NULL")
     found = by_id(rates.of_examples(train)) | by_id(rates.of_others(rows.where("flag IS NULL"), rates.counts(train)))

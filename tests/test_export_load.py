@@ -20,7 +20,7 @@ from txscore.sources.tables import constant_table
 from txscore.sources.versions import Table
 
 DECLARED = SCHEMAS["card_transactions"]
-ROWS = [{"app_id": n // 2, "transaction_number": n, "city": 100, "amnt": (0.5, 0.25, float("nan"))[n]} for n in range(3)]
+ROWS = [{"app_id": n // 2, "city": 100, "amnt": amount} for n, amount in enumerate([0.5, 0.25, float("nan")])]
 
 
 def retyped(rows: pa.Table, **types: pa.DataType) -> pa.Table:

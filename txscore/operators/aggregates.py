@@ -48,7 +48,8 @@ _NAMED = MERGEABLE | {
 }
 # Spark's own order statistics keep all values of a group in one task, so they are recognised and worked out here.
 _SPARK_ORDER_STATISTIC = re.compile(
-    rf"Column<'(?:(?P<named>median|mode)\({VALUE}(?:, true|, false)?\)|percentile\({VALUE}, (?P<share>[\d.E-]+)(?:, 1)?\))'>"
+    rf"Column<'(?:(?P<named>median|mode)\({VALUE}(?:, true|, false)?\)"
+    rf"|percentile\({VALUE}, (?P<share>[\d.E-]+)(?:, 1)?\))'>"
 )
 
 

@@ -37,13 +37,16 @@ def with_interval(rows: DataFrame, value: str, cuts: Sequence[float], output: st
     return found.withColumn(output, F.col(output).cast("int")).drop("_number")
 
 
-def split_into_ranges(rows: DataFrame, order: str, spread_ties_by: str | None = None) -> DataFrame:
+def split_into_ranges(
+    rows: DataFrame, order: str, spread_ties_by: str | None = None, range_rows: int | None = None
+) -> DataFrame:
     """Add `RANGE`, which never falls as the non-null number `order` rises, and `SALT`.
 
     If many rows may share a value, name a column that tells them apart in `spread_ties_by`. A value
     that fills several ranges then gets a range of its own, with that many salts. All other salts are 0.
+    `range_rows` overrides the session's size of a range, for rows that are large.
     """
-    repeats = Counter(filter(math.isfinite, _cut_points(rows, order)))
+    repeats = Counter(filter(math.isfinite, _cut_points(rows, order, range_rows)))
 
     # Beyond 2**53 several whole numbers share a double, so a repeated cut need not be a single value.
     exact_below = sys.float_info.max if dict(rows.dtypes)[order] == "double" else 2**53
@@ -117,7 +120,8 @@ def select_quantiles(
     places = {name: f"{literal(float(share))} * _last" for name, share in shares.items()}
     holds = (f"(ceil({place}) >= _before AND floor({place}) < _before + _size)" for place in places.values())
     within = f"sum({quoted(weight)}) OVER (PARTITION BY _group, {RANGE} ORDER BY {quoted(value)})"
-    near = placed.join(counted.where(" OR ".join(holds)), ["_group", RANGE]).selectExpr("*", f"_before + {within} AS _end")
+    wanted = counted.where(" OR ".join(holds))
+    near = placed.join(wanted, ["_group", RANGE]).selectExpr("*", f"_before + {within} AS _end")
 
     def pick(place: str) -> Column:
         low, high = (f"min(IF(_end > {side}({place}), {quoted(value)}, NULL))" for side in ("floor", "ceil"))
@@ -126,10 +130,10 @@ def select_quantiles(
     return near.groupBy(*groups).agg(*(pick(place).alias(name) for name, place in places.items()))
 
 
-def _cut_points(rows: DataFrame, order: str) -> list[float]:
+def _cut_points(rows: DataFrame, order: str, range_rows: int | None) -> list[float]:
     """Values that cut `rows` into ranges small enough for a task, from a bounded number of random probes."""
     spark, count = rows.sparkSession, rows.count()
-    needed = math.ceil(count / size_limit(spark, RANGE_ROWS))
+    needed = math.ceil(count / (range_rows or size_limit(spark, RANGE_ROWS)))
     ranges = min(max(needed, 4 * spark.sparkContext.defaultParallelism), MAX_RANGES)
     share = min(1.0, PROBES_PER_RANGE * ranges / max(count, 1))
     probes = np.sort(rows.select(F.col(order).cast("double")).sample(share, seed=0).toArrow()[0].to_numpy())

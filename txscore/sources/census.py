@@ -86,8 +86,9 @@ class Export:
 
         A file that is unknown or unreadable has one row, without a record.
         """
-        reasons = [(entry.entry_name, entry.kind, entry.reason) for entry in self.entries if entry.reason]
-        reasons = broadcast_if_small(constant_table(self.spark, reasons, "entry_name string, kind string, reason string"))
+        refused = [(entry.entry_name, entry.kind, entry.reason) for entry in self.entries if entry.reason]
+        schema = "entry_name string, kind string, reason string"
+        reasons = broadcast_if_small(constant_table(self.spark, refused, schema))
         paths, unread = defaultdict(list), []
         for file in self._footers.join(reasons, ["entry_name", "kind"]).toLocalIterator():
             if layout := file.layout or self._inferred.get(file.path):
@@ -108,7 +109,8 @@ class Export:
         return F.substr(path, F.lit(len(self.folder) + 2))
 
     def _kind_of(self, path: Column) -> Column:
-        return F.when(path.endswith(".csv"), CSV).when(self._relative(path).startswith("part"), PARQUET).otherwise(UNKNOWN)
+        is_part = self._relative(path).startswith("part")
+        return F.when(path.endswith(".csv"), CSV).when(is_part, PARQUET).otherwise(UNKNOWN)
 
     def _infer_layout(self, path: str) -> str | None:
         """Ask Spark about a file that Arrow could not open, as on a file system that only Spark knows."""
