@@ -7,8 +7,10 @@ in as many files as they were read from, and are read by many tasks like any oth
 
 import hashlib
 import math
+import threading
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,7 @@ from txscore.layout import KEY, ORDER
 from txscore.operators.reshape import stack_by_name
 from txscore.operators.skew import HistoryJob, HotKeys, hot_keys
 from txscore.runtime import RANGE_ROWS, size_limit
+from txscore.sources import files
 from txscore.sources.versions import VersionedFolder
 
 PART, OVERSIZED = "part_no", "oversized"
@@ -28,6 +31,11 @@ RANGES_PER_WRITER = 4
 class HistoryStore(VersionedFolder):
     """A folder of versions of the split log. Any session can open it; it registers the table in its own catalog."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        # The catalog would take a relative path as one inside the warehouse.
+        super().__init__(spark, files.full_path(spark, str(path)))
+        self._registered, self._registering = set(), threading.Lock()
+
     def replace(self, transactions: DataFrame, parts: int = DEFAULT_PARTS) -> "HistoryStore":
         """Store every row unchanged. One task reads a part, so choose `parts` to make each a gigabyte or less."""
         if parts < 1:
@@ -39,9 +47,11 @@ class HistoryStore(VersionedFolder):
         writers = math.ceil(transactions.count() / parts / RANGES_PER_WRITER / size_limit(self.spark, RANGE_ROWS))
         placed = rows.where(~F.col(OVERSIZED)).repartition(parts * max(writers, 1), KEY).union(rows.where(OVERSIZED))
 
-        with self.publishing(parts=parts, schema=rows.schema.toNullable().toDDL(), hot=hot[:2]) as path:
+        details = {"parts": parts, "schema": rows.schema.toNullable().toDDL(), "hot": hot[:2], "id": uuid.uuid4().hex}
+        with self.publishing(**details) as path:
             writer = placed.write.partitionBy(PART, OVERSIZED).bucketBy(parts, KEY).sortBy(KEY, *ORDER)
-            writer.saveAsTable(_table_name(path), format="parquet", path=path)
+            writer.saveAsTable(_table_name(path, details), format="parquet", path=path)
+        self._registered.add(_table_name(path, details))
         return self
 
     def read(self, part_no: int | None = None) -> DataFrame:
@@ -66,14 +76,16 @@ class HistoryStore(VersionedFolder):
 
     def _bucketed(self) -> DataFrame:
         _, path, details = self.current()
-        name = _table_name(path)
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({details['schema']}) USING parquet PARTITIONED BY ({PART}, {OVERSIZED})"
-                f" CLUSTERED BY ({KEY}) SORTED BY ({KEY}, {', '.join(ORDER)}) INTO {details['parts']} BUCKETS"
-                f" LOCATION {literal(path)}"
-            )
-            self.spark.catalog.recoverPartitions(name)
+        name = _table_name(path, details)
+        with self._registering:
+            if name not in self._registered:
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({details['schema']}) USING parquet"
+                    f" PARTITIONED BY ({PART}, {OVERSIZED}) CLUSTERED BY ({KEY}) SORTED BY ({KEY}, {', '.join(ORDER)})"
+                    f" INTO {details['parts']} BUCKETS LOCATION {literal(path)}"
+                )
+                self.spark.catalog.recoverPartitions(name)
+                self._registered.add(name)
         return self.spark.table(name)
 
 
@@ -81,5 +93,5 @@ def _part_of(parts: int) -> Column:
     return F.pmod(F.hash(KEY), F.lit(parts))
 
 
-def _table_name(path: str) -> str:
-    return f"txscore_histories_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+def _table_name(path: str, details: dict) -> str:
+    return f"txscore_histories_{hashlib.sha256((path + details['id']).encode()).hexdigest()[:24]}"

@@ -84,13 +84,13 @@ class VersionedFolder:
 
 
 class Layer(NamedTuple):
-    """The rows that one version wrote: how many, their bytes, their number of buckets and the buckets that hold any."""
+    """What one version wrote. A table with a key records its rows, bytes, number of buckets and the buckets in use."""
 
     name: str
-    rows: int
-    size: int
-    buckets: int
-    filled: list[int]
+    rows: int = 0
+    size: int = 0
+    buckets: int = 1
+    filled: Sequence[int] = ()
 
 
 class Table(VersionedFolder):
@@ -201,7 +201,7 @@ class Table(VersionedFolder):
             name = path.rpartition("/")[2]
             if not details["key"]:
                 rows.write.partitionBy(*self.partition_by).parquet(path)
-                layers.append(Layer(name, rows=0, size=0, buckets=0, filled=[]))
+                layers.append(Layer(name))
                 return
             partitions = [BUCKET, *self.partition_by]
             placed = rows.withColumn(BUCKET, _bucket_of(details, buckets)).hint("rebalance", *partitions)
