@@ -15,7 +15,8 @@ from txscore.plans.ingest import load_export
 from txscore.sources import census
 from txscore.sources.census import Export
 from txscore.sources.lines import parse_score_lines
-from txscore.sources.schemas import SCHEMAS
+from txscore.sources.parts import read_part_range
+from txscore.sources.schemas import SCHEMAS, SchemaError
 from txscore.sources.tables import constant_table
 from txscore.sources.versions import Table
 
@@ -78,6 +79,12 @@ def test_every_file_and_row_is_accounted_for(spark, export, tmp_path):
     assert json.loads(quarantine.where("entry_name = 'part_3'").first().record)["city"] == "100"
 
 
+def test_the_plain_readers_widen_types_and_name_a_part_that_lacks_a_column(spark, export):
+    assert read_part_range(spark, export, 0, 3, ["app_id", "amnt"]).where("amnt = 0.25").count() == 5
+    with pytest.raises(SchemaError, match=r"read: part_2 \(missing_columns: city\)$"):
+        read_part_range(spark, export, 0, 3, ["app_id", "city"])
+
+
 def test_spark_describes_the_parts_that_arrow_cannot_open(spark, export, monkeypatch):
     def unread(batches):
         return (batch.append_column("layout", pa.nulls(len(batch), pa.string())) for batch in batches)

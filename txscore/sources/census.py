@@ -51,12 +51,14 @@ class Export:
 
     A CSV entry is a file `*.csv`, or a folder of files `part-*.csv`, at any depth, and is named by its path. A Parquet
     entry is any other file or folder `part*` at the top. All else is unknown. Like Spark's readers, this passes over
-    files without a byte and names that start with a dot or an underscore.
+    files without a byte and names that start with a dot or an underscore. `only` may name the files and folders at
+    the top that are to be opened.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, declared: StructType):
+    def __init__(self, spark: SparkSession, folder: str, declared: StructType, only: Sequence[str] = ()):
         self.spark, self.folder, self.declared = spark, files.full_path(spark, folder), declared
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_unglobbed(self.folder))
+        roots = [f"{self.folder}/{name}" for name in only] or [self.folder]
+        listing = spark.read.load(list(map(_unglobbed, roots)), "binaryFile", recursiveFileLookup=True)
         named = listing.select("path", self._kind_of(F.col("path")).alias("kind"), self.entry_of(F.col("path")))
         schema = "path string, kind string, entry_name string, layout string"
         self._footers = materialize(named.mapInArrow(_read_footers, schema))

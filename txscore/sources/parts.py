@@ -1,4 +1,7 @@
-"""Reading the Parquet parts of an export folder."""
+"""Reading the Parquet parts of an export folder.
+
+Narrower types are widened. A part that lacks a wanted column fails the job by name; `load_export` sets it aside.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txscore.functions.text import unescaped_path
 from txscore.runtime import broadcast_if_small
 from txscore.sources import files
-from txscore.sources.schemas import SCHEMAS, check_schema
+from txscore.sources.census import Export
+from txscore.sources.schemas import SCHEMAS, SchemaError
 from txscore.sources.tables import constant_table
 
 
@@ -50,8 +53,7 @@ def _part_names(spark: SparkSession, folder: str) -> list[str]:
 def _read_entries(spark: SparkSession, folder: str, names: Sequence[str], wanted: StructType) -> DataFrame:
     if not names:
         return constant_table(spark, [], wanted).select(F.lit(None).cast("string").alias("entry_name"), "*")
-    paths = [f"{folder}/{name}" for name in names]
-    check_schema(spark.read.parquet(*paths).schema, wanted, folder)
-    depth = len(files.full_path(spark, folder).split("/"))
-    name = unescaped_path(F.get(F.split("_metadata.file_path", "/"), depth))
-    return spark.read.schema(wanted).parquet(*paths).select(name.alias("entry_name"), *wanted.names)
+    export = Export(spark, folder, wanted, only=names)
+    if refused := [f"{entry.entry_name} ({entry.reason})" for entry in export.entries if entry.reason]:
+        raise SchemaError(f"{folder} has parts that cannot be read: {', '.join(refused)}")
+    return export.sound_rows().select("entry_name", *wanted.names)
