@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from txscore.layout import KEY, TREE_SCORES
+from txscore.models.level_trees import LevelSettings
 from txscore.models.reasons import top_reasons
 from txscore.models.tree_training import BoostingSettings, fit_trees, most_important, out_of_fold_scores
 from txscore.models.trees import input_importance, score_trees
@@ -130,9 +131,10 @@ def test_training_on_one_class_still_gives_probabilities(planted):
     assert {len(tree.splits) for tree in model.trees} == {3}
 
 
-def test_a_folds_labels_never_reach_its_scores(planted):
+@pytest.mark.parametrize("settings", [FEW_TREES, LevelSettings(trees=2, depth=2)], ids=["forks", "levels"])
+def test_a_folds_labels_never_reach_its_scores(planted, settings):
     def scores(examples):
-        scored = out_of_fold_scores(examples, ["kind", "x"], ["kind"], folds=2, settings=FEW_TREES)
+        scored = out_of_fold_scores(examples, ["kind", "x"], ["kind"], folds=2, settings=settings)
         return [dict(scored.where(F.col("fold") == fold).select(KEY, "score").collect()) for fold in range(2)]
 
     before, after = scores(planted), scores(planted.withColumn("flag", F.expr("IF(app_id % 2 = 0, 1 - flag, flag)")))
