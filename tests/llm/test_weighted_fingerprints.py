@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import struct
 from collections import Counter
 
 import numpy as np
@@ -37,17 +38,17 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
 def test_a_sample_is_the_winner_of_the_gamma_draws(spark):
     draw, names = random.Random(1), [f"t{n}" for n in range(400)]
     hashes = constant_table(spark, [(name,) for name in names], "term string").selectExpr(
-        "term", "xxhash64(0, xxhash64(term))", "xxhash64(1, xxhash64(term))"
+        "term", "xxhash64(xxhash64(term))", "xxhash64(xxhash64(term) ^ 1)"
     )
     uniforms = {
-        name: [(half + 0.5) / 2**32 for value in values for half in divmod(value % 2**64, 2**32)]
+        name: (np.array(struct.unpack_from(">IHHI", struct.pack(">qq", *values))) + 0.5) / [2**32, 2**16, 2**16, 2**32]
         for name, *values in hashes.collect()
     }
 
     def winner(weights: dict) -> tuple[str, int]:
         tickets = []
         for name, weight in weights.items():
-            u1, u2, u3, u4 = uniforms[name]
+            u1, u3, u4, u2 = uniforms[name]
             r, c = -math.log(u1 * u2), -math.log(u3 * u4)
             b = -math.log(u2) / r
             t = math.floor(math.log(weight) / r + b)

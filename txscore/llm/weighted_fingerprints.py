@@ -81,14 +81,15 @@ def _ticket(sample: int) -> str:
     """SQL for the ticket of `_term` at `_weight`; null if a lower bound on it is above `_limit`.
 
     Take uniform u1 to u4, c = -ln(u3 u4) and r = -ln(u1 u2). The share of r that u2 brings is uniform and independent
-    of r, so it serves as b, and the ticket is c u1 (u1 u2)^t. Most often t is 0, which then takes no logarithm.
+    of r, so it serves as b, and the ticket is c u1 (u1 u2)^t. Most often t is 0, and then one hash is all it takes.
     """
+    first, second = (f"xxhash64(_term ^ {2 * sample + draw}L)" for draw in (0, 1))
     u1, u2, u3, u4 = (
-        f"((({half}) + 0.5D) * {2.0**-32}D)"
-        for draw in (f"xxhash64({2 * sample}, _term)", f"xxhash64({2 * sample + 1}, _term)")
-        for half in (f"shiftrightunsigned({draw}, 32)", f"{draw} & {2**32 - 1}L")
+        f"(((shiftrightunsigned({draw}, {shift}) & {2**bits - 1}L) + 0.5D) * {2.0**-bits}D)"
+        for draw, shift, bits in ((first, 32, 32), (second, 32, 32), (first, 16, 16), (first, 0, 16))
     )
-    t, t_is_zero = f"floor(ln({u2} / _weight) / ln({u1} * {u2}))", f"{u1} * _weight < 1 AND {u2} <= _weight"
+    t = f"floor(ln({u2} / _weight) / ln({u1} * {u2}))"
+    t_is_zero = f"{u1} * _weight < 1 AND (_weight >= 1 OR {u2} <= _weight)"
     at_least = f"(1 - {u3} * {u4}) * {u1} * IF({t_is_zero}, 1D, {u2} / _weight)"
     ticket = f"-ln({u3} * {u4}) * {u1} * IF({t_is_zero}, 1D, power({u1} * {u2}, {t}))"
     return f"IF({at_least} <= _limit, {ticket}, NULL)"
