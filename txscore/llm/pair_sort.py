@@ -9,14 +9,16 @@ go back by block, in the order of asking.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from txscore.functions.arrays import lookup
 from txscore.llm.batches import bounds_of, starts_run
 from txscore.llm.cells import cut, join
 from txscore.llm.scratch import LARGE_CELLS, Scratch
@@ -118,22 +120,21 @@ class PairSort:
             chosen = keys[places.astype(np.int64)].view("V16").tolist()
             return pa.table([chosen, np.full(len(chosen), len(keys) / per_block)], schema=PROBE_SCHEMA)
 
-        def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passed = 0.0
-            for batch in batches:
-                through = np.cumsum(np.append(passed, batch["pairs"].to_numpy()))
-                yield batch.select(["key"]).filter(np.diff(through // stride) > 0)
-                passed = through[-1]
-
         probed = (F.pmod(F.xxhash64("block"), F.lit(PROBED_BLOCKS)) == 0) | (F.col("block") == self._first)
         found = self._scratch.store(self.apply(probe, PROBE_SCHEMA, probed))
-        if not (seen := found.agg(F.sum("pairs")).first()[0]):
+        coarse = found.repartitionByRange(math.ceil(probes / TASK_PROBES), "key")
+        coarse = self._scratch.store(coarse.withColumn("part", F.spark_partition_id()))
+        sizes = dict(coarse.groupBy("part").sum("pairs").collect())
+        if not sizes:
             return np.empty(0, "S16")
+        *before, seen = accumulate((sizes.get(part, 0.0) for part in range(max(sizes) + 1)), initial=0.0)
         pairs = seen * self._count / self._blocks.where(probed).count()
         stride = seen / min(max(math.ceil(pairs / RANGE_PAIRS), least), MAX_RANGES)
-        coarse = found.repartitionByRange(math.ceil(probes / TASK_PROBES), "key").sortWithinPartitions("key")
-        picked = coarse.mapInArrow(refine, "key binary").toArrow()
-        return np.sort(np.frombuffer(b"".join(picked["key"].to_pylist()), "S16"))
+
+        within = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+        summed = coarse.withColumn("through", lookup(before, "double", F.col("part")) + F.sum("pairs").over(within))
+        picked = summed.where(F.floor(F.col("through") / stride) > F.floor(F.expr("through - pairs") / stride))
+        return np.sort(np.frombuffer(b"".join(picked.select("key").toArrow()["key"].to_pylist()), "S16"))
 
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
