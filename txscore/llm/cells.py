@@ -41,7 +41,7 @@ def _pack(values: np.ndarray) -> bytes:
         base = values[present.argmax()]
         numbers = (np.diff(np.maximum(highest, base), prepend=base) + np.uint64(1)) * present
     width = max(1, math.ceil(int(numbers.max()).bit_length() / 8))
-    planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = np.concatenate([numbers.view(np.uint8)[byte::8] for byte in range(width)])
     packed = struct.pack(HEADER, base, width) + pa.compress(planes, "zstd", asbytes=True)
     return packed if len(packed) < values.nbytes else values.tobytes()
 

@@ -139,19 +139,25 @@ class PairSort:
 
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct unsigned 64-bit `values` in order, and the place of each value among them."""
-    spare = np.uint64(len(values).bit_length())
-    if int(values.max(initial=0)).bit_length() + spare <= 64:
-        # With its position in the spare bits of each value, a plain sort does the work of a slower argsort.
-        tagged = values << spare | np.arange(len(values), dtype=np.uint64)
-        tagged.sort()
-        order, ordered = (tagged & (np.uint64(1) << spare) - np.uint64(1)).view(np.int64), tagged >> spare
-    else:
-        order = np.argsort(values)
+    # With its position in the spare bits of each value, a plain sort does the work of a slower argsort.
+    spare = len(values).bit_length()
+    dropped = max(int(values.max(initial=0)).bit_length() + spare - 64, 0)
+    tagged = (values >> dropped if dropped else values) << spare
+    tagged |= np.arange(len(values), dtype=np.uint32)
+    tagged.sort()
+    order = (tagged & 2**spare - 1).view(np.int64)
+    if dropped:
+        # The values are in order but for the low bits that had to make room, and a merge sort is quick on such.
         ordered = values[order]
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    else:
+        ordered = np.right_shift(tagged, spare, out=tagged)
     first = starts_run(ordered)
-    places = np.empty(len(values), np.int32)
-    places[order] = np.cumsum(first, dtype=np.int32) - 1
-    return ordered[first], places
+    numbers, places = first.astype(np.int32), np.empty(len(values), np.int32)
+    numbers[:1] = 0
+    places[order] = np.cumsum(numbers, out=numbers)
+    return ordered.compress(first), places
 
 
 def least_by_place(values: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txscore.llm.batches import bounded_slices, bounds_of, index_ranges, merge_intervals, scramble, starts_run
+from txscore.llm.batches import GOLDEN, bounded_slices, bounds_of, index_ranges, merge_intervals, scramble, starts_run
 from txscore.llm.corpus import let, texts_of
 from txscore.llm.pair_sort import UNIQUE, Pairs, PairSort, dense_ranks, least_by_place
 from txscore.llm.scratch import LARGE_CELLS, Scratch, stored
@@ -192,9 +192,11 @@ def _minimizers(data: bytes, window: int) -> np.ndarray:
     words = max(window // 16, 1)
     length = min(8 * words, window)
     numbers, count = _leading_bytes(data, min(8, length)), len(data) - length + 1
-    hashes = np.zeros(count, np.uint64)
-    for word in range(words):
-        hashes = scramble(hashes + numbers[8 * word : 8 * word + count])
+    mixed = scramble(numbers)
+    hashes = mixed[:count].copy()
+    for word in range(1, words):
+        hashes *= GOLDEN
+        hashes += mixed[8 * word : 8 * word + count]
     covered, wanted = 1, window - length + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
@@ -261,15 +263,17 @@ class _Suffixes:
         Working the numbers out again is cheaper than storing and shuffling one for every position.
         """
         size, length = len(pieces.data), min(8, window)
-        room = (np.repeat(pieces.starts + pieces.lengths, pieces.lengths) - np.arange(size)).astype(np.int32)
+        room = np.repeat((pieces.starts + pieces.lengths).astype(np.int32), pieces.lengths)
+        room -= np.arange(size, dtype=np.int32)
         ranks, place_at = dense_ranks(_leading_bytes(pieces.data, length))
         shared = np.ones(len(ranks), bool)
         for offset, answer in zip(doubling_offsets(window), [*answers, None]):
             length += offset
             first, second = place_at[: size - offset], place_at[offset:]
-            positions = np.flatnonzero((first >= 0) & (second >= 0) & (room[: size - offset] >= length))
+            live = ((first | second) >= 0) & (room[: size - offset] >= length)
             width = len(ranks).bit_length()
-            keys = first[positions].astype(np.int64) << width | second[positions]
+            keys = np.left_shift(first[live], width, dtype=np.int64)
+            keys |= second[live]
             pairs, places = dense_ranks(keys.view(np.uint64))
             left, right = pairs.view(np.int64) >> width, pairs.view(np.int64) & 2**width - 1
             asked = np.flatnonzero(shared[left] & shared[right])
@@ -279,8 +283,8 @@ class _Suffixes:
                 shared = ranks != UNIQUE
                 alive = shared | (np.bincount(places, minlength=len(pairs)) > 1) if settled else shared
                 place_at = np.full(size, -1, np.int32)
-                place_at[positions] = np.where(alive[places], places, -1)
-        return cls(positions, places, len(pairs), asked, ranks[left[asked]], ranks[right[asked]])
+                place_at[: len(live)][live] = np.where(alive, np.arange(len(pairs), dtype=np.int32), -1).take(places)
+        return cls(np.flatnonzero(live), places, len(pairs), asked, ranks[left[asked]], ranks[right[asked]])
 
 
 def _rank_pairs(window: int, block: dict, answers: list[np.ndarray]) -> Pairs:
