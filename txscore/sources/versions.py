@@ -16,11 +16,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from txscore.functions.sql import quoted
-from txscore.runtime import BROADCAST_ROWS, size_limit
+from txscore.runtime import BROADCAST_ROWS, RANGE_ROWS, size_limit
 from txscore.sources import files
+from txscore.sources.key_ranges import Span, key_spans, within
 
 MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"(?P<number>\d{8})(-(?P<change>[\w.-]+))?")
@@ -29,6 +30,10 @@ FIRST_BUCKETS = 8
 MAX_BUCKET_BYTES = 2**30
 # So many layers of one size are folded into one.
 FOLD_WIDTH = 4
+# A page is the least that a lookup reads for a key.
+PAGE_ROWS = 4096
+# A lookup reads the buckets of a large layer in so many groups, each filtered by its own keys.
+LOOKUP_SCANS = 16
 
 
 class Version(NamedTuple):
@@ -100,6 +105,7 @@ class Table(VersionedFolder):
     Layers of similar size are folded into one, so both their number and the times that a row is written again grow
     with the logarithm of the table. A large layer is split into buckets by a hash of `bucket_by`, by default the
     whole key. A lookup reads only the buckets of its keys and, as these are sorted, only the range that they span.
+    If the first of those columns holds whole numbers, it also skips the pages of a large layer between its keys.
     """
 
     def __init__(
@@ -205,7 +211,8 @@ class Table(VersionedFolder):
                 return
             partitions = [BUCKET, *self.partition_by]
             placed = rows.withColumn(BUCKET, _bucket_of(details, buckets)).hint("rebalance", *partitions)
-            placed.sortWithinPartitions(*partitions, *details["bucket_by"]).write.partitionBy(*partitions).parquet(path)
+            writer = placed.sortWithinPartitions(*partitions, *details["bucket_by"]).write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(*partitions).parquet(path)
             folders = (entry.partition("=") for entry in files.entry_names(self.spark, path))
             if filled := [int(number) for column, _, number in folders if column == BUCKET]:
                 count = self.spark.read.schema(rows.schema).parquet(path).count()
@@ -224,8 +231,13 @@ class Table(VersionedFolder):
             rows = rows.join(changed, [*same_key, F.col(LAYER) < F.col("_newest")], "left_anti")
         return rows.drop(LAYER)
 
-    def _scan(self, details: dict, layers: Sequence[Layer], touched: set[int] | None = None) -> DataFrame:
-        """All rows of `layers`, or of their `touched` buckets, with the number of their `LAYER`."""
+    def _scan(
+        self, details: dict, layers: Sequence[Layer], touched: set[int] | None = None, spans: Sequence[Span] = ()
+    ) -> DataFrame:
+        """All rows of `layers`, or of their `touched` buckets, with the number of their `LAYER`.
+
+        Given the `spans` of the wanted keys, most other rows of large layers are left out.
+        """
         schema = StructType.fromJson(details["schema"])
 
         def read(number: int, folders: Sequence[str]) -> DataFrame:
@@ -233,15 +245,30 @@ class Table(VersionedFolder):
             stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
             return stored.selectExpr(*map(quoted, schema.names), f"{number} AS {LAYER}")
 
-        parts = [read(number, _folders(layer, touched)) for number, layer in enumerate(layers)]
+        def scans(number: int, layer: Layer) -> Iterator[DataFrame]:
+            if not (spans and self._is_large(layer)):
+                yield read(number, _folders(layer, touched))
+                return
+            groups = min(layer.buckets, LOOKUP_SCANS)
+            for group in sorted({span.group % groups for span in spans}):
+                rows = read(number, _folders(layer, {bucket for bucket in touched if bucket % groups == group}))
+                yield rows.where(within(details["bucket_by"][0], (own for own in spans if own.group % groups == group)))
+
+        parts = [part for number, layer in enumerate(layers) for part in scans(number, layer)]
         return reduce(DataFrame.union, parts or [read(0, [])])
 
+    def _is_large(self, layer: Layer) -> bool:
+        return layer.rows > size_limit(self.spark, RANGE_ROWS)
+
     def _matching(self, details: dict, layers: Sequence[Layer], keys: DataFrame) -> DataFrame:
         """The rows of `_scan` that match `keys`."""
         # Numbers of buckets are powers of two, so a key's bucket in the finest layer tells those in the others.
         bucket, leading = _bucket_of(details, max((layer.buckets for layer in layers), default=1)), keys.columns[0]
-        count, touched, *span = keys.agg(F.count("*"), F.collect_set(bucket), F.min(leading), F.max(leading)).first()
-        rows = self._scan(details, layers, set(touched)).where(F.col(leading).between(*span))
+        count, touched, *ends = keys.agg(F.count("*"), F.collect_set(bucket), F.min(leading), F.max(leading)).first()
+        spans = ()
+        if isinstance(keys.schema[0].dataType, IntegralType) and None not in ends and any(map(self._is_large, layers)):
+            spans = key_spans(keys, leading, *ends, bucket % LOOKUP_SCANS)
+        rows = self._scan(details, layers, set(touched), spans).where(F.col(leading).between(*ends))
         keys = F.broadcast(keys) if count <= size_limit(self.spark, BROADCAST_ROWS) else keys
         return rows.join(keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
