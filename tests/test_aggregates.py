@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.settings import changed_settings
-from txscore.operators import aggregates
-from txscore.operators.aggregates import Mergeable, Quantile
+from txscore.operators import aggregates, robust
+from txscore.operators.aggregates import Formula, Mergeable, Quantile, SecondPass
 from txscore.operators.pivots import backfill, pivot
 from txscore.plans.features import TOP_THREE_MEAN
-from txscore.runtime import HOT_KEY_ROWS, MAX_HOT_KEYS, RANGE_ROWS
+from txscore.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, MAX_HOT_KEYS, RANGE_ROWS
 from txscore.sources.versions import Table
 
 CODES = [1, 2, 3]
@@ -57,6 +57,48 @@ def test_every_kind_of_aggregate_equals_pandas(spark, frame, events, limits, mon
         np.testing.assert_allclose(found[[f"{name}_code_{code}" for code in CODES]], cells, atol=1e-9, err_msg=name)
 
 
+@pytest.mark.parametrize("limits", [{}, HOT], ids=["no hot key", "one hot key"])
+def test_formulas_and_later_passes_equal_pandas(spark, frame, events, limits):
+    def deviations(x):
+        return (x - x.quantile()).abs()
+
+    def outliers(x):
+        lower, upper = x.quantile([0.25, 0.75])
+        return (np.maximum(lower - x, x - upper).dropna() > 0.7317 * (upper - lower)).mean()
+
+    def near(value, median, deviation):
+        return F.when(F.abs(value - median) <= 1.2345 * deviation, value)
+
+    expected = {
+        robust.INTERQUARTILE_RANGE: lambda x: x.quantile(0.75) - x.quantile(0.25),
+        robust.MEDIAN_DEVIATION: lambda x: deviations(x).quantile(),
+        robust.winsorised_mean(0.2): lambda x: x.clip(*x.quantile([0.2, 0.8])).mean(),
+        robust.outlier_share(0.7317): outliers,
+        SecondPass("near", ["median", robust.MEDIAN_DEVIATION], near, TOP_THREE_MEAN): (
+            lambda x: x[deviations(x) <= 1.2345 * deviations(x).quantile()].nlargest(3).mean()
+        ),
+        Formula("missing", ["size", "count"], lambda size, count: size - count): lambda x: x.isna().sum(),
+    }
+    with changed_settings(spark, limits):
+        found = pivot(events, ["id"], "code", CODES, "x", list(expected)).toPandas().set_index("id").sort_index()
+    for wanted, function in expected.items():
+        cells = frame.groupby(["id", "code"]).x.agg(function).unstack().fillna(0)[CODES]
+        columns = [f"{wanted.name}_code_{code}" for code in CODES]
+        np.testing.assert_allclose(found[columns], cells, atol=1e-9, err_msg=wanted.name)
+
+
+def test_later_passes_over_ordinary_keys_add_no_shuffle(events, capsys):
+    pivot(events, ["id"], "code", CODES, "x", [robust.MEDIAN_DEVIATION, robust.winsorised_mean()]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_later_pass_leaves_a_hot_cell_scattered_even_among_too_many_to_broadcast(spark, events):
+    largest_part = SecondPass("part", ["mean"], lambda value, mean: value - mean, Mergeable("part", len, max, float))
+    with changed_settings(spark, ALL_HOT | {BROADCAST_ROWS: 3, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        parts = pivot(events, ["id"], "code", [1], "x", ["count", largest_part]).where("id = 0").first()
+    assert parts.part_code_1 < parts.count_code_1 / 3
+
+
 def test_no_task_gets_a_whole_hot_cell(spark, events, capsys):
     largest_part = Mergeable("part", partial=len, merge=max, finish=float)
     with changed_settings(spark, ALL_HOT):

@@ -6,7 +6,8 @@ An aggregate is one of:
   `nunique`, `zero_count` or `zero_share`, with the meaning that it has in pandas where it has one;
 - a `Quantile`;
 - a `Mergeable`, which is the caller's own Python code;
-- a function from a column to a Spark aggregate, such as `F.product`, which lends its name.
+- a function from a column to a Spark aggregate, such as `F.product`, which lends its name;
+- a `Formula` over other aggregates, or a `SecondPass` that depends on them. `operators.robust` has examples.
 
 Cells of ordinary keys are aggregated whole, in one step. Those of hot keys are never brought together: order
 statistics are selected from value frequencies, and a caller's code sees the rows where they were read.
@@ -16,7 +17,7 @@ import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Any
 
 import numpy as np
@@ -29,10 +30,11 @@ from txscore.functions.arrays import quantile_of
 from txscore.operators.measures import MERGEABLE
 from txscore.operators.ordering import select_quantiles
 from txscore.operators.reshape import side_by_side
-from txscore.runtime import materialize
+from txscore.operators.skew import join_per_key
+from txscore.runtime import fits_broadcast, materialize
 from txscore.sources.schemas import extended_schema
 
-VALUE = "_value"
+VALUE, ORIGINAL = "_value", "_original"
 # The states of a hot cell are merged in this many groups first, and then these.
 MERGE_GROUPS = 256
 # A task sends its states on when it holds them for so many cells.
@@ -79,7 +81,30 @@ class Mergeable:
     finish: Callable[[Any], float | None]
 
 
-Aggregate = str | Quantile | Mergeable | Callable[[Column], Column]
+@dataclass(frozen=True, eq=False)
+class Formula:
+    """A Spark expression of a cell's other aggregates: `combine` gets one column for each of the `inputs`."""
+
+    name: str
+    inputs: Sequence["Aggregate"]
+    combine: Callable[..., Column]
+
+
+@dataclass(frozen=True, eq=False)
+class SecondPass:
+    """The aggregate `then` of values that were first changed in the light of their cell's `given` aggregates.
+
+    `change` gets a value that is not null, and one column for each of `given`. Where it gives null, the value is left
+    out. `given` and `then` may be any aggregates, so passes can follow one another.
+    """
+
+    name: str
+    given: Sequence["Aggregate"]
+    change: Callable[..., Column]
+    then: "Aggregate"
+
+
+Aggregate = str | Quantile | Mergeable | Formula | SecondPass | Callable[[Column], Column]
 
 
 class CellAggregates:
@@ -90,7 +115,40 @@ class CellAggregates:
         if not self.names or len(set(self.names)) < len(self.names):
             raise ValueError(f"one or more aggregates with different names are needed, got {self.names}")
         self.columns = [f"_aggregate_{n}" for n in range(len(aggregates))]
-        plain = dict(zip(self.columns, map(_plain_form, aggregates)))
+        passes = []
+        results = _planned(aggregates, F.col(ORIGINAL), passes)
+        self._results = [result.alias(column) for result, column in zip(results, self.columns)]
+        self._first, *self._later = (_Pass(value, wanted) for value, wanted in passes)
+
+    @property
+    def all_native(self) -> bool:
+        """Whether Spark's own partial aggregation is all it takes, so that no key needs to be told from the others."""
+        return self._first.all_native and not self._later
+
+    def of_small_cells(self, rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+        """The plan for cells whose values fit in memory. Each pass hands them on to the next without a shuffle."""
+        cells = self._first.of_small_cells(rows.withColumnRenamed(VALUE, ORIGINAL), cell)
+        for later in self._later:
+            known = cells.drop("_rows").columns
+            cells = later.of_small_cells(cells.select(*known, F.inline("_rows")), known)
+        return cells.select(*cell, *self._results)
+
+    def of_any_cells(self, rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+        """The plan for cells of any size. Each pass reads the rows again, beside the results of the earlier ones."""
+        rows = rows.withColumnRenamed(VALUE, ORIGINAL)
+        cells = self._first.of_any_cells(rows, cell)
+        for later in self._later:
+            known = materialize(cells)
+            cells = side_by_side([known, later.of_any_cells(_beside_their_cells(rows, known, cell), cell)], cell)
+        return cells.select(*cell, *self._results)
+
+
+class _Pass:
+    """The aggregates of `value` that one reading of the rows can give, by the names of their columns."""
+
+    def __init__(self, value: Column, aggregates: Mapping[str, Aggregate]):
+        self._value, self.columns = value, list(aggregates)
+        plain = {column: _plain_form(aggregate) for column, aggregate in aggregates.items()}
         self._native, self._by_frequency, self._quantiles, self._own = (
             {column: form for column, form in plain.items() if isinstance(form, kind)}
             for kind in (Column, str, Quantile, Mergeable)
@@ -98,22 +156,24 @@ class CellAggregates:
 
     @property
     def all_native(self) -> bool:
-        """Whether Spark's own partial aggregation is all it takes, so that no key needs to be told from the others."""
         return len(self._native) == len(self.columns)
 
     def of_small_cells(self, rows: DataFrame, cell: Sequence[str]) -> DataFrame:
-        """The plan for cells whose values fit in memory."""
+        """The results of each cell, and the list of its original `_rows`."""
         # Adding zero makes -0.0 the same value as 0.0.
         counted = {"mode": F.mode(F.col(VALUE) + 0, deterministic=True), "nunique": F.count_distinct(VALUE)}
         direct = self._native | {column: counted[name] for column, name in self._by_frequency.items()}
         listed = F.sort_array(F.collect_list(F.col(VALUE).cast("double"))).alias("_sorted")
-        grouped = rows.groupBy(*cell).agg(listed, *(form.alias(column) for column, form in direct.items()))
+        direct["_rows"] = F.collect_list(F.struct(ORIGINAL))
+        cells = rows.withColumn(VALUE, self._value).groupBy(*cell)
+        grouped = cells.agg(listed, *(form.alias(column) for column, form in direct.items()))
         derived = {column: quantile_of("_sorted", quantile.share) for column, quantile in self._quantiles.items()}
         derived |= {column: _of_whole_cells(own)("_sorted") for column, own in self._own.items()}
-        return grouped.withColumns(derived).select(*cell, *self.columns)
+        return grouped.withColumns(derived).select(*cell, *self.columns, "_rows")
 
     def of_any_cells(self, rows: DataFrame, cell: Sequence[str]) -> DataFrame:
-        """The plan for cells of any size."""
+        """The results of each cell, whose rows are never brought together."""
+        rows = rows.withColumn(VALUE, self._value)
         blocks = [rows.groupBy(*cell).agg(F.count("*"), *(form.alias(column) for column, form in self._native.items()))]
         present = rows.where(F.isnotnull(VALUE))
         if self._by_frequency or self._quantiles:
@@ -136,6 +196,33 @@ def aggregate_name(aggregate: Aggregate) -> str:
     return aggregate if isinstance(aggregate, str) else aggregate.__name__ if callable(aggregate) else aggregate.name
 
 
+def _planned(aggregates: Sequence[Aggregate], value: Column, passes: list[tuple[Column, dict]]) -> list[Column]:
+    """Add the passes that the aggregates of `value` take, in their order, and express each by the passes' columns."""
+    number, wanted = len(passes), {}
+    passes.append((value, wanted))
+
+    @cache
+    def result(aggregate: Aggregate) -> Column:
+        if isinstance(aggregate, Formula):
+            return aggregate.combine(*map(result, aggregate.inputs))
+        if isinstance(aggregate, SecondPass):
+            changed = F.when(F.isnotnull(value), aggregate.change(value, *map(result, aggregate.given)))
+            return _planned([aggregate.then], changed, passes)[0]
+        column = f"_pass_{number}_{len(wanted)}"
+        wanted[column] = aggregate
+        return F.col(column)
+
+    return list(map(result, aggregates))
+
+
+def _beside_their_cells(rows: DataFrame, cells: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Join rows to the stored results of their cells, without bringing those of a hot cell together."""
+    if fits_broadcast(cells):
+        return rows.join(F.broadcast(cells), list(cell))
+    name = F.to_json(F.struct(*cell))
+    return join_per_key(rows.withColumn("_name", name), cells.withColumn("_name", name).drop(*cell), "_name")
+
+
 def _plain_form(aggregate: Aggregate) -> Column | str | Quantile | Mergeable:
     """A Spark aggregate whose partial results merge, 'mode', 'nunique', a quantile or the caller's own code."""
     if callable(aggregate):

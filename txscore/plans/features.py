@@ -27,6 +27,7 @@ from txscore.operators.features import (
 from txscore.operators.pivots import backfill, cell_name, pivot, pivots_per_part
 from txscore.operators.profiles import describe, profile
 from txscore.operators.reshape import SLOT, slot_name, stack_by_name, to_slots
+from txscore.operators.robust import INTERQUARTILE_RANGE, MEDIAN_DEVIATION, winsorised_mean
 from txscore.operators.spending import recent_spending
 from txscore.operators.upserts import refresh_features, with_outcome
 from txscore.runtime import output_folder
@@ -135,6 +136,15 @@ def amount_pivot_custom(spark: SparkSession, data: str) -> DataFrame:
     return pivot(_amounts(spark, data), [KEY], "operation_kind", kinds, "amnt", ["sum", "max", "median"])
 
 
+def amount_pivot_robust(spark: SparkSession, data: str, column: str = "operation_kind") -> DataFrame:
+    """The level and spread of each application's sums of money by code, unmoved by a few very large payments.
+
+    Per code: the interquartile range, the median absolute deviation, and the mean with a tenth at each end winsorised.
+    """
+    codes, statistics = range(1, CARDINALITIES[column] + 1), [INTERQUARTILE_RANGE, MEDIAN_DEVIATION, winsorised_mean()]
+    return pivot(_amounts(spark, data), [KEY], column, codes, "amnt_rub", statistics)
+
+
 def amount_pivot_wide(spark: SparkSession, data: str) -> DataFrame:
     """All 1,118 pivoted features: the amount's count and mean for every valid code of twelve columns at once."""
     domains = {column: range(1, CARDINALITIES[column] + 1) for column in PIVOTED_CODES}

@@ -50,6 +50,24 @@ SELECT app_id, mcc_category AS code, {each("coalesce({0}, 0) AS amnt_{0}", ["cou
 FROM grid LEFT JOIN filled USING (app_id, mcc_category) LEFT JOIN modes USING (app_id, mcc_category)
 """
 
+_ROBUST_CELLS = ", ".join(
+    f"coalesce(max({name}) FILTER (operation_kind = {kind}), 0) AS {name}_operation_kind_{kind}"
+    for name in ("iqr", "mad", "winsorised")
+    for kind in range(1, CARDINALITIES["operation_kind"] + 1)
+)
+
+AMOUNT_PIVOT_ROBUST = f"""
+WITH {AMOUNTS},
+quantiles AS (
+  SELECT app_id, operation_kind, quantile_cont(amnt_rub, [0.1, 0.25, 0.5, 0.75, 0.9]) AS q FROM amounts GROUP BY ALL),
+cells AS (
+  SELECT app_id, operation_kind, max(q[4] - q[2]) AS iqr, median(abs(amnt_rub - q[3])) AS mad,
+         avg(least(greatest(amnt_rub, q[1]), q[5])) AS winsorised
+  FROM amounts JOIN quantiles USING (app_id, operation_kind) WHERE amnt_rub IS NOT NULL GROUP BY ALL)
+SELECT app_id, {_ROBUST_CELLS}
+FROM (SELECT DISTINCT app_id FROM amounts) LEFT JOIN cells USING (app_id) GROUP BY app_id
+"""
+
 NUMERIC_PROFILE = f"WITH {AMOUNTS}, {NUMERIC} SELECT * FROM numeric_features"
 
 _SHIFTED = """
