@@ -81,6 +81,8 @@ def test_a_code_without_a_vector_fails(spark, tiny, code):
     sequences = constant_table(spark, [(1, 0, 1, [[code], [0]])], SEQUENCE_ROWS)
     with pytest.raises(PythonException):
         score_sequences(sequences, {"score": tiny}, SIZES).collect()
+    with pytest.raises(PythonException):
+        occlusion_reasons(sequences, {"score": tiny}, SIZES).collect()
 
 
 def test_scores_match_a_step_by_step_network(spark, messy, tmp_path):

@@ -2,7 +2,8 @@
 
 Embeddings feed a two-way gated recurrent layer (Cho et al., 2014). Its states are pooled by maximum
 and mean, joined with the product's vector, and turned into a logit by one hidden layer.
-Codes are laid out as [sequence, feature, step] and states as [unit, sequence], which keeps each gate contiguous.
+Codes are laid out as [sequence, feature, step]. Training keeps every state, as [unit, sequence]. Scoring works in
+place, on [gate, sequence, unit]. Both keep each gate contiguous.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,6 +16,8 @@ from txscore.sources.release import Tensors
 # Each direction, with the slice that puts the steps in the order it reads them.
 DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
 PRODUCT_COLUMNS = 128
+# The variants of so many sequences fit a core's cache.
+BLANKED_AT_ONCE = 8
 
 
 class _Step(NamedTuple):
@@ -28,6 +31,69 @@ class _Step(NamedTuple):
     recalled: np.ndarray
 
 
+class _Reader:
+    """One direction of the recurrent layer, for scoring.
+
+    A gate is (1 + tanh(x / 2)) / 2, so the halves and most biases are worked into the weights beforehand.
+    """
+
+    def __init__(self, tensors: Tensors, direction: str):
+        w_input, w_state, b_input, b_state = (
+            np.stack(np.split(tensors[f"{direction}.{name}"].T, 3, axis=-1)).copy()
+            for name in ("w_input", "w_state", "b_input", "b_state")
+        )
+        b_input[:2] = (b_input[:2] + b_state[:2]) / 2
+        w_input[:2] /= 2
+        self._w_input, self._b_input, self._order = w_input, b_input[:, None], DIRECTIONS[direction]
+        self._w_state, self._b_fresh = w_state / 2, b_state[2] / 2
+
+    def of_vectors(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """The input side of the gates at each step. A narrow batch takes several steps in one product."""
+        steps, batch, channels = inputs.shape
+        together = max(PRODUCT_COLUMNS // batch, 1)
+        for start in range(0, steps, together):
+            seen = inputs[self._order][start : start + together].reshape(-1, channels) @ self._w_input
+            seen += self._b_input
+            yield from seen.reshape(3, -1, batch, seen.shape[2]).swapaxes(0, 1)
+
+    def code_table(self, vectors: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The input side for a step of zeros, and what each code of each feature adds to that."""
+        weights = np.split(self._w_input, np.cumsum([table.shape[1] for table in vectors])[:-1], axis=1)
+        blank = self._b_input + np.hstack([table[:1] for table in vectors]) @ self._w_input
+        return blank, np.hstack([(table - table[0]) @ own for table, own in zip(vectors, weights)])
+
+    def of_blanked(self, blank: np.ndarray, added: np.ndarray, numbered: np.ndarray) -> Iterator[np.ndarray]:
+        """`of_vectors` with one code at a time left out. The input side is a sum over codes, so it takes no product."""
+        for step in numbered.T[self._order]:
+            shares = added.take(step, axis=1)
+            np.subtract((blank + shares.sum(axis=1))[:, None], shares, out=shares)
+            yield shares.reshape(3, -1, shares.shape[3])
+
+    def pool(self, steps: Iterable[np.ndarray], batch: int) -> tuple[np.ndarray, np.ndarray]:
+        """The maximum and the mean of each sequence's states."""
+        state = np.zeros((batch, len(self._b_fresh)), self._w_state.dtype)
+        recalled, b_fresh = np.empty((3, *state.shape), state.dtype), state + self._b_fresh
+        gates, (reset, update, fresh) = recalled[:2], recalled
+        highest, total, length = state - np.inf, np.zeros(state.shape), 0
+        for seen in steps:
+            np.matmul(state, self._w_state, out=recalled)
+            gates += seen[:2]
+            np.tanh(gates, out=gates)
+            gates += 1
+            fresh += b_fresh
+            fresh *= reset
+            fresh += seen[2]
+            np.tanh(fresh, out=fresh)
+            state -= fresh
+            state *= update
+            state *= 0.5
+            state += fresh
+            np.maximum(highest, state, out=highest)
+            total += state
+            length += 1
+        return highest, total / length
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function. Where the exponential overflows, the result is still right: 0."""
     with np.errstate(over="ignore"):
@@ -37,7 +103,26 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def encode(tensors: Tensors, features: Sequence[str], codes: np.ndarray) -> np.ndarray:
     """The pooled vectors: forward maxima, backward maxima, forward means, backward means."""
     inputs = _embed(tensors, features, codes)
-    return _pool([_read(tensors, direction, inputs[order]) for direction, order in DIRECTIONS.items()], len(inputs))
+    readers = [_Reader(tensors, direction) for direction in DIRECTIONS]
+    return _joined([reader.pool(reader.of_vectors(inputs), len(codes)) for reader in readers])
+
+
+def encode_blanked(tensors: Tensors, features: Sequence[str], codes: np.ndarray) -> np.ndarray:
+    """Pooled vectors as [variant, sequence, value]: with each feature in turn 0 throughout, and last as they are."""
+    vectors = [tensors[f"embedding.{feature}"] for feature in features]
+    sizes = np.array([len(table) for table in vectors])[:, None]
+    if (codes >= sizes).any():
+        raise ValueError("a sequence holds a code without a vector")
+    numbered = np.pad(codes + sizes.cumsum(axis=0) - sizes, ((0, 0), (0, 1), (0, 0)))
+    readers = [_Reader(tensors, direction) for direction in DIRECTIONS]
+    tables = [reader.code_table(vectors) for reader in readers]
+
+    def variants(some: np.ndarray) -> np.ndarray:
+        count = len(some) * (len(features) + 1)
+        pools = [reader.pool(reader.of_blanked(*table, some), count) for reader, table in zip(readers, tables)]
+        return _joined(pools).reshape(len(features) + 1, len(some), -1)
+
+    return np.hstack([variants(numbered[at : at + BLANKED_AT_ONCE]) for at in range(0, len(codes), BLANKED_AT_ONCE)])
 
 
 def logits(tensors: Tensors, pooled: np.ndarray, products: np.ndarray) -> np.ndarray:
@@ -122,13 +207,17 @@ def _project(w_input: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _pool(passes: Sequence[Iterable[_Step]], length: int) -> np.ndarray:
-    maxima, means = [], []
+    pools = []
     for steps in passes:
         highest, total = -np.inf, np.float64(0)
         for step in steps:
             highest, total = np.maximum(highest, step.state), total + step.state
-        maxima.append(highest.T)
-        means.append(total.T / length)
+        pools.append((highest.T, total.T / length))
+    return _joined(pools)
+
+
+def _joined(pools: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    maxima, means = zip(*pools)
     return np.hstack(maxima + means, dtype=maxima[0].dtype)
 
 
