@@ -1,5 +1,7 @@
+import itertools
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -85,6 +87,32 @@ def test_the_true_false_rejection_rate_is_within_the_limit_in_every_stratum(spar
     assert all(0.01 < 1 - row.cutoff <= 0.1 and row.p_value <= 0.05 / 60 for row in chosen)
 
 
+def test_the_chosen_cutoffs_equal_testing_each_candidate_in_turn(spark):
+    draw, sizes = np.random.default_rng(1), {"large": 900, "middling": 300, None: 200, "scarce": 20}
+    rows = [
+        (stratum, bool(good), None if draw.random() < 0.05 else round(draw.beta(*((2, 9) if good else (5, 4))), 2))
+        for stratum, size in sizes.items()
+        for good in draw.random(size) < 0.8
+    ]
+    grid = tuple(step / 20 for step in range(21))
+    rules = {Rule("high", "value", grid): lambda value: value, Rule("low", "1 - value", grid): lambda value: 1 - value}
+
+    expected = set()
+    for stratum, (rule, signal) in itertools.product(sizes, rules.items()):
+        examples = [(good, value) for own, good, value in rows if own == stratum]
+        n_good, certified = sum(good for good, _ in examples), []
+        for cutoff in reversed(grid):
+            verdicts = Counter((good, value is not None and signal(value) > cutoff) for good, value in examples)
+            lost, missed = verdicts[True, True], verdicts[False, False]
+            tail = Fraction(sum(math.comb(n_good, k) * 19 ** (n_good - k) for k in range(lost + 1)), 20**n_good)
+            if tail > Fraction(1, 20 * len(sizes) * len(rules)):
+                break
+            certified.append((stratum, rule.name, cutoff, n_good, lost, missed))
+        expected |= set(sorted(certified, key=lambda evidence: sum(evidence[-2:]))[:1])
+    chosen = certified_cutoffs(constant_table(spark, rows, HOLDOUT), list(rules), 0.1, 0.95)
+    assert set(map(tuple, chosen.drop("p_value").collect())) == expected and len(expected) == 6
+
+
 def test_more_strata_need_more_evidence(spark):
     def certified(strata: int) -> int:
         rows = [(str(stratum), True, 0.0) for stratum in range(strata) for _ in range(30)]
