@@ -82,7 +82,8 @@ def run_summary(found: DataFrame) -> DataFrame:
 def runs_of(words: np.ndarray) -> _Stretches:
     """All runs of two or more repeats in a sequence of word numbers, however short."""
     runs = _joined([_runs_with_period(words, period) for period in range(1, _periods_at(FIRST_SCALE).start)])
-    windows, scale = _doubled(_repeated(np.arange(len(words)), words), 1), FIRST_SCALE
+    names = pa.array(words).dictionary_encode().indices.to_numpy()
+    windows, scale = _doubled(_repeated(np.arange(len(words)), names), 1), FIRST_SCALE
     while len(windows.starts):
         contexts = _doubled(windows, scale)
         regions = runs.take((3 * runs.periods <= scale) & (runs.ends - runs.starts >= scale))
@@ -125,31 +126,48 @@ def _runs_with_period(words: np.ndarray, period: int) -> _Stretches:
     return _Stretches(starts, stops + period, np.full(len(starts), period)).take(stops - starts >= period)
 
 
-def _repeated(starts: np.ndarray, contents: np.ndarray) -> _Windows:
-    _, names, times = np.unique(contents, return_inverse=True, return_counts=True)
-    again = times[names] > 1
-    return _Windows(starts[again], names[again])
+def _repeated(starts: np.ndarray, names: np.ndarray) -> _Windows:
+    """The windows whose name, a small number, occurs again. They are named anew without gaps."""
+    shared = np.bincount(names) > 1
+    again = shared[names]
+    return _Windows(starts[again], (np.cumsum(shared) - 1)[names[again]])
 
 
 def _doubled(windows: _Windows, width: int) -> _Windows:
-    """The repeated windows of twice the width. All inside one are repeated too, so most text drops out early."""
+    """The repeated windows of twice the width. All inside one are repeated too, so most text drops out early.
+
+    In a loop a first half is nearly always followed by the same second half. Such windows keep the name of their first
+    half, and only the others are sorted.
+    """
     starts, names = windows
     whole = np.flatnonzero(starts[width:] == starts[:-width] + width)
-    return _repeated(starts[whole], names[whole] * (names.max(initial=0) + 1) + names[whole + width])
+    firsts, seconds, kinds = names[whole], names[whole + width], names.max(initial=0) + 1
+    usual = np.zeros(kinds, np.int64)
+    usual[firsts[::-1]] = seconds[::-1]
+    other = np.flatnonzero(usual[firsts] != seconds)
+    firsts[other] = kinds + np.unique(firsts[other] * kinds + seconds[other], return_inverse=True)[1]
+    return _repeated(starts[whole], firsts)
 
 
 def _synchronising_set(windows: _Windows, contexts: _Windows, regions: _Stretches, scale: int) -> _Windows:
     """The contexts whose first or last window has the smallest hash among their windows that lie in no region."""
+    # A context that lies wholly in one region is never picked, so the inside of a long loop is passed over.
+    deep = regions.take(regions.ends - regions.starts >= 2 * scale)
+    buried = _covered(len(contexts.starts), *np.searchsorted(contexts.starts, [deep.starts, deep.ends - 2 * scale + 1]))
+    starts, names = contexts.starts[~buried], contexts.names[~buried]
+    if not len(starts):
+        return _Windows(starts, names)
+
     hashes = scramble(scramble(windows.names.astype(np.uint64) + np.uint64(1))) >> np.uint64(1)
     inside = np.searchsorted(windows.starts, [regions.starts, regions.ends - scale + 1])
     hashes[_covered(len(hashes), *inside)] = NEVER_PICKED
     lowest = hashes
     for shift in (1 << level for level in range(scale.bit_length() - 1)):
         lowest = np.minimum(lowest[:-shift], lowest[shift:])
-    first = np.searchsorted(windows.starts, contexts.starts)
+    first = np.searchsorted(windows.starts, starts)
     outer = np.minimum(hashes[first], hashes[first + scale])
     picked = (outer <= lowest[first]) & (outer != NEVER_PICKED)
-    return _Windows(contexts.starts[picked], contexts.names[picked])
+    return _Windows(starts[picked], names[picked])
 
 
 def _equal_contexts(picks: _Windows, scale: int) -> Iterator[_Stretches]:
