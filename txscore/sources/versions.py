@@ -22,6 +22,7 @@ from txscore.functions.sql import quoted
 from txscore.runtime import BROADCAST_ROWS, RANGE_ROWS, size_limit
 from txscore.sources import files
 from txscore.sources.key_ranges import Span, key_spans, within
+from txscore.sources.key_screen import can_screen, screen
 
 MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"(?P<number>\d{8})(-(?P<change>[\w.-]+))?")
@@ -221,15 +222,18 @@ class Table(VersionedFolder):
     def _rows(self, details: dict, layers: Sequence[Layer], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows from the newest of `layers` that has any; of all keys, or of those that match `keys`."""
         rows = self._scan(details, layers) if keys is None else self._matching(details, layers, keys)
-        if len(layers) > 1:
-            names = {name: f"_key_{n}" for n, name in enumerate(details["key"])}
-            changed = rows.where(F.col(LAYER) > 0).groupBy(*names).agg(F.max(LAYER).alias("_newest"))
-            changed = changed.withColumnsRenamed(names)
-            if sum(layer.rows for layer in layers[1:]) <= size_limit(self.spark, BROADCAST_ROWS):
-                changed = F.broadcast(changed)
-            same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
-            rows = rows.join(changed, [*same_key, F.col(LAYER) < F.col("_newest")], "left_anti")
-        return rows.drop(LAYER)
+        if len(layers) < 2:
+            return rows.drop(LAYER)
+        later, count, settled = rows.where(F.col(LAYER) > 0), sum(layer.rows for layer in layers[1:]), None
+        names = {name: f"_key_{n}" for n, name in enumerate(details["key"])}
+        changed = later.groupBy(*names).agg(F.max(LAYER).alias("_newest")).withColumnsRenamed(names)
+        if count <= size_limit(self.spark, BROADCAST_ROWS):
+            changed = F.broadcast(changed)
+        elif keys is None and FOLD_WIDTH * count <= layers[0].rows and can_screen(self.spark, count):
+            settled, rows = screen(rows, later, details["key"], count)
+        same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+        rows = rows.join(changed, [*same_key, F.col(LAYER) < F.col("_newest")], "left_anti")
+        return (rows if settled is None else settled.union(rows)).drop(LAYER)
 
     def _scan(
         self, details: dict, layers: Sequence[Layer], touched: set[int] | None = None, spans: Sequence[Span] = ()
