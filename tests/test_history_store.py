@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
@@ -12,7 +13,8 @@ from txscore.operators.sequences import padded_sequences
 from txscore.plans.end_to_end import score_applications_end_to_end
 from txscore.plans.histories import history_store_build, history_store_scores
 from txscore.plans.histories_sql import HISTORY_SUMMARIES
-from txscore.runtime import MAX_HOT_KEYS
+from txscore.runtime import MAX_HOT_KEYS, RANGE_ROWS
+from txscore.sources import history_store
 from txscore.sources.history_store import PART, HistoryStore
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
@@ -24,15 +26,19 @@ def test_the_job_matches_its_sql(spark, request, tables, as_if_large):
     assert_same_rows(history_store_build(spark, folder, parts=4).drop(PART), run_sql(folder, HISTORY_SUMMARIES))
 
 
-def test_scores_from_the_store_equal_those_from_the_log(spark, messy):
-    expected = score_applications_end_to_end(spark, messy)
+def test_scores_from_a_store_that_lacks_a_late_file_equal_those_from_the_log(spark, messy, tmp_path):
+    expected, log = score_applications_end_to_end(spark, messy), read_table(spark, messy, "card_transactions")
     with changed_settings(spark, AS_IF_LARGE):
-        assert_same_rows(history_store_scores(spark, messy, parts=4), expected, tolerance=3e-6)
+        store = HistoryStore(spark, f"{tmp_path}/histories").replace(log.where(log.file_no != log.first().file_no), 4)
+        assert_same_rows(history_store_scores(spark, messy, str(tmp_path)), expected, tolerance=3e-6)
+    assert len(store.segments()) == 2
 
 
-def test_a_later_run_builds_the_same_features_and_sequences_without_a_shuffle(spark, small, tmp_path, capsys):
+@pytest.mark.parametrize("late", [[], [3]], ids=["all at once", "with a late file"])
+def test_a_later_run_builds_the_same_features_and_sequences_without_a_shuffle(spark, small, tmp_path, capsys, late):
     log, release = read_table(spark, small, "card_transactions"), Release(spark, small)
-    HistoryStore(spark, f"{tmp_path}/a store").replace(log, parts=6)
+    store = HistoryStore(spark, f"{tmp_path}/a store").replace(log.where(~log.file_no.isin(late)), parts=6)
+    assert len(store.refresh(log).segments()) == 1 + len(late)
     for table in spark.catalog.listTables(pattern="txscore_histories_*"):
         spark.sql(f"DROP TABLE {table.name}")
 
@@ -62,3 +68,40 @@ def test_every_history_is_whole_in_one_part_that_can_be_read_alone(spark, messy,
     files = store.read(own).select(KEY, F.input_file_name()).distinct().collect()
     assert {re.search(r"part_no=(\d+)", file)[1] for _, file in files} == {str(own)}
     assert sum(app_id == POOLED_ACCOUNT for app_id, _ in files) == 3
+
+
+def file_of(spark, file_no: int, rows: int, app_id: str = "id"):
+    columns = f"bigint({app_id}) AS {KEY}", "id AS transaction_number", f"{file_no} AS file_no", "0.5D AS amnt"
+    return spark.range(rows, numPartitions=2).selectExpr(*columns)
+
+
+def test_refreshes_leave_the_bulk_alone_double_nothing_and_survive_a_stop(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path)).refresh(file_of(spark, 9, 10_000), parts=2)
+    bulk = store.segments()[0]
+    with pytest.raises(SparkRuntimeException):
+        store.refresh(file_of(spark, 0, 10).withColumn("amnt", F.raise_error("stopped").cast("double")))
+    with pytest.raises(ValueError, match="has the columns"):
+        store.refresh(file_of(spark, 0, 10).drop("amnt"))
+    for file_no in (0, 1, 1, 2, 9, 3):
+        store.refresh(file_of(spark, file_no, 10))
+    assert store.segments()[0] == bulk and [segment.rows for segment in store.segments()] == [10_000, 30, 10]
+    assert dict(store.read().groupBy("file_no").count().collect()) == {0: 10, 1: 10, 2: 10, 3: 10, 9: 10_000}
+
+
+@pytest.mark.parametrize("limits", [AS_IF_LARGE, AS_IF_LARGE | {MAX_HOT_KEYS: 1}], ids=["hot keys", "too many to list"])
+def test_a_history_that_is_oversized_in_one_segment_stays_whole(spark, tmp_path, limits):
+    first = file_of(spark, 0, 600, "IF(id < 500, id % 50, 1)")
+    late = file_of(spark, 1, 150, "IF(id < 50, id, 2 + id % 2)")
+    with changed_settings(spark, limits):
+        store = HistoryStore(spark, str(tmp_path)).replace(first, parts=3).refresh(late)
+    found = store.per_history(lambda rows, hot: rows.groupBy(KEY).count().withColumn("hot", F.lit(hot.only_hot)))
+    sizes = {1: 111, 2: 61, 3: 61}
+    assert sorted(found.collect()) == [(n, sizes.get(n, 11), n in sizes or MAX_HOT_KEYS in limits) for n in range(50)]
+
+
+def test_parts_grow_with_the_store_unless_they_were_chosen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_store, "DEFAULT_PARTS", 2)
+    with changed_settings(spark, {RANGE_ROWS: 25}):
+        for chosen, expected in ((None, 7), (3, 3)):
+            store = HistoryStore(spark, str(tmp_path)).replace(file_of(spark, 0, 100), chosen)
+            assert [segment.parts for segment in store.refresh(file_of(spark, 1, 600)).segments()] == [expected]

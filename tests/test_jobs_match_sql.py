@@ -47,7 +47,7 @@ def results_on_empty(request, spark, empty):
 
 
 def test_every_statement_is_found():
-    assert len(STATEMENTS) == 51
+    assert len(STATEMENTS) == 52
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

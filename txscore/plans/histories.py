@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from txscore.layout import KEY, TREES
 from txscore.operators.features import application_features
+from txscore.operators.reshape import side_by_side
 from txscore.operators.sequences import padded_sequences, sequence_store
 from txscore.operators.skew import HotKeys
 from txscore.plans.end_to_end import score_applications
 from txscore.runtime import concurrently, output_folder
+from txscore.sources.deliveries import pending_deliveries
 from txscore.sources.history_store import DEFAULT_PARTS, PART, HistoryStore
 from txscore.sources.release import Release, input_list_names
 from txscore.sources.tables import read_table
@@ -37,14 +39,30 @@ def history_store_build(
     return described.select(KEY, PART, "product", "row_count", *REPORTED, "sequence_check")
 
 
+def history_store_refresh(
+    spark: SparkSession, data: str, output: str | None = None, parts: int | None = None
+) -> DataFrame:
+    """Add new and late files to the split log in `output/histories`, and sum up each whole history from it.
+
+    The first run stores the earlier files and takes the last chunk as new; later ones take whatever files are new.
+    """
+    store = HistoryStore(spark, f"{output_folder(spark, output, 'history-refresh')}/histories")
+    for delivery in pending_deliveries(read_table(spark, data, "card_transactions"), store):
+        store.refresh(delivery.rows, parts)
+
+    def summary(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        sizes = rows.groupBy(KEY).agg(F.count("*").alias("row_count"), F.max("file_no").alias("last_file_no"))
+        return side_by_side([sizes, application_features(rows, REPORTED, hot=hot)], [KEY])
+
+    return store.per_history(summary)
+
+
 def history_store_scores(
-    spark: SparkSession, data: str, output: str | None = None, parts: int = DEFAULT_PARTS
+    spark: SparkSession, data: str, output: str | None = None, parts: int | None = None
 ) -> DataFrame:
-    """The whole scoring run from the split log in `output/histories`, which the first run writes."""
+    """The whole scoring run from the split log in `output/histories`, which first takes in the files that it lacks."""
     output = output_folder(spark, output, "history-scores")
-    store = HistoryStore(spark, f"{output}/histories")
-    if store.latest() is None:
-        store.replace(read_table(spark, data, "card_transactions"), parts)
+    store = HistoryStore(spark, f"{output}/histories").refresh(read_table(spark, data, "card_transactions"), parts)
     return score_applications(spark, data, data, f"{output}/scores", histories=store.path)
 
 

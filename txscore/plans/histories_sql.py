@@ -13,3 +13,13 @@ SELECT app_id, product, row_count, amnt_mean, amnt_median, most_pop AS mcc_most_
 FROM measured JOIN checks USING (app_id) LEFT JOIN applications USING (app_id)
 LEFT JOIN {commonest_of("card_transactions", "app_id", "mcc")} USING (app_id)
 """
+
+HISTORY_STORE_REFRESH = f"""
+WITH {AMOUNTS},
+measured AS (
+  SELECT app_id, count(*) AS row_count, max(file_no) AS last_file_no, avg(amnt) AS amnt_mean,
+         median(amnt) AS amnt_median
+  FROM amounts GROUP BY ALL)
+SELECT measured.*, most_pop AS mcc_most_pop
+FROM measured LEFT JOIN {commonest_of("card_transactions", "app_id", "mcc")} USING (app_id)
+"""

@@ -3,12 +3,16 @@
 The store is one of Spark's bucketed Parquet tables, with a folder `part_no=N` per bucket. Aggregates, windows and
 joins by `app_id` on it run part by part, without an exchange. Oversized histories lie in a subfolder of their part,
 in as many files as they were read from, and are read by many tasks like any other table.
+
+Files that arrive later become further tables with the same parts. Spark reads these side by side, still part by part.
 """
 
 import hashlib
 import math
 import threading
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,78 +24,141 @@ from txscore.operators.reshape import stack_by_name
 from txscore.operators.skew import HistoryJob, HotKeys, hot_keys
 from txscore.runtime import RANGE_ROWS, size_limit
 from txscore.sources import files
+from txscore.sources.deliveries import file_numbers, ledger_after, ledger_of, unmerged
 from txscore.sources.versions import VersionedFolder
 
 PART, OVERSIZED = "part_no", "oversized"
 DEFAULT_PARTS = 50
 # A task that writes the store sorts about so many ranges' worth of rows.
 RANGES_PER_WRITER = 4
+# Each segment has over so many times the rows of the next one.
+SEGMENT_RATIO = 2
+
+
+class Segment(NamedTuple):
+    """The bucketed table that one version wrote, and the hot keys among its own rows."""
+
+    name: str
+    id: str
+    schema: str
+    parts: int
+    rows: int
+    hot: list
+    unlisted_tasks: int
 
 
 class HistoryStore(VersionedFolder):
-    """A folder of versions of the split log. Any session can open it; it registers the table in its own catalog."""
+    """A folder of versions of the split log. Any session can open it; it registers the tables in its own catalog."""
 
     def __init__(self, spark: SparkSession, path: str):
         # The catalog would take a relative path as one inside the warehouse.
         super().__init__(spark, files.full_path(spark, str(path)))
         self._registered, self._registering = set(), threading.Lock()
 
-    def replace(self, transactions: DataFrame, parts: int = DEFAULT_PARTS) -> "HistoryStore":
-        """Store every row unchanged. One task reads a part, so choose `parts` to make each a gigabyte or less."""
-        if parts < 1:
+    def replace(self, transactions: DataFrame, parts: int | None = None) -> "HistoryStore":
+        """Store every row unchanged. One task reads a part, so by default their number grows with the rows."""
+        if parts is not None and parts < 1:
             raise ValueError(f"a store needs at least one part, got {parts}")
-        hot = hot_keys(transactions, KEY)
-        oversized = F.lit(hot.unlisted_tasks > 1) | F.nvl(F.col(KEY).isin(hot.listed), F.lit(False))
-        rows = transactions.withColumns({PART: _part_of(parts), OVERSIZED: oversized})
-        # Spark shuffles by the hash that it buckets by, so with a multiple of `parts` tasks each writes to one part.
-        writers = math.ceil(transactions.count() / parts / RANGES_PER_WRITER / size_limit(self.spark, RANGE_ROWS))
-        placed = rows.where(~F.col(OVERSIZED)).repartition(parts * max(writers, 1), KEY).union(rows.where(OVERSIZED))
+        return self._publish(transactions, transactions.count(), [], parts, ledger_of(file_numbers(transactions)))
 
-        details = {"parts": parts, "schema": rows.schema.toNullable().toDDL(), "hot": hot[:2], "id": uuid.uuid4().hex}
-        with self.publishing(**details) as path:
-            writer = placed.write.partitionBy(PART, OVERSIZED).bucketBy(parts, KEY).sortBy(KEY, *ORDER)
-            writer.saveAsTable(_table_name(path, details), format="parquet", path=path)
-        self._registered.add(_table_name(path, details))
-        return self
+    def refresh(self, transactions: DataFrame, parts: int | None = None) -> "HistoryStore":
+        """Take in those whole files of `transactions` that the store lacks. `parts` is for a store that is new.
+
+        Only their rows are written, together with the newest segments where these are of a similar size. So the number
+        of segments, and the times that a row is written again, grow with the logarithm of the store. Repeating a
+        refresh, also after a stop, doubles nothing.
+        """
+        version = self.latest()
+        if version is None:
+            return self.replace(transactions, parts)
+        delivery = unmerged(transactions, self)
+        if not delivery.files:
+            return self
+        kept = self.segments()
+        rows, count = delivery.rows.to(self._files(kept[0]).drop(PART, OVERSIZED).schema), delivery.rows.count()
+        if set(rows.columns) != set(transactions.columns):
+            raise ValueError(f"{self.path} has the columns {rows.columns}")
+        while kept and kept[-1].rows <= SEGMENT_RATIO * count:
+            newest = kept.pop()
+            rows, count = rows.union(self._files(newest).drop(PART, OVERSIZED)), count + newest.rows
+        return self._publish(rows, count, kept, version.details["fixed_parts"], ledger_after(self, delivery))
+
+    def segments(self) -> list[Segment]:
+        """The tables that make up the store, the oldest and largest first. Earlier subfolders are no longer read."""
+        return [Segment(*fields) for fields in self.current().details["segments"]]
 
     def read(self, part_no: int | None = None) -> DataFrame:
         """The rows of all parts, or of one part alone, with their `part_no`."""
-        rows = self._files().drop(OVERSIZED)
+        rows = stack_by_name([self._files(segment).drop(OVERSIZED) for segment in self.segments()])
         return rows if part_no is None else rows.where(F.col(PART) == part_no)
 
     def per_history(self, job: HistoryJob) -> DataFrame:
         """Run `job` on the ordinary histories as they lie and on the oversized ones, and stack the results.
 
         `job` takes the rows and what is known about their keys, which the operators on histories take as `hot`.
+        A history is oversized if its rows in any one segment are.
         """
-        hot = HotKeys(*self.current().details["hot"], only_hot=True)
-        results = [job(self._bucketed().where(~F.col(OVERSIZED)).drop(OVERSIZED), HotKeys([], 1, grouped=True))]
+        segments = self.segments()
+        listed = list(dict.fromkeys(key for segment in segments for key in segment.hot))
+        tasks = [segment.unlisted_tasks for segment in segments]
+        hot = HotKeys(listed, sum(tasks) if max(tasks) > 1 else 1, only_hot=True)
+        ordinary, oversized = [], []
+        for segment in segments:
+            rows = self._bucketed(segment).where(~F.col(OVERSIZED)).drop(OVERSIZED)
+            elsewhere = _is_oversized(hot._replace(listed=sorted(set(listed) - set(segment.hot))))
+            # A union keeps the parts only if its key is a new column, not one that is qualified by each table's name.
+            ordinary.append(rows.where(~elsewhere).withMetadata(KEY, {"parts": segment.parts}))
+            oversized += [self._files(segment).where(OVERSIZED).drop(OVERSIZED), rows.where(elsewhere)]
+        results = [job(stack_by_name(ordinary), HotKeys([], 1, grouped=True))]
         if hot.listed or hot.unlisted_tasks > 1:
-            results.append(job(self._files().where(OVERSIZED).drop(OVERSIZED), hot))
+            results.append(job(stack_by_name(oversized), hot))
         return stack_by_name(results)
 
-    def _files(self) -> DataFrame:
-        version = self.current()
-        return self.spark.read.schema(StructType.fromDDL(version.details["schema"])).parquet(version.path)
+    def _publish(
+        self, transactions: DataFrame, count: int, kept: Sequence[Segment], fixed_parts: int | None, notes: dict
+    ) -> "HistoryStore":
+        """Write so many rows as a segment after those that are `kept`. Only a first segment chooses its parts."""
+        tasks = math.ceil(count / RANGES_PER_WRITER / size_limit(self.spark, RANGE_ROWS))
+        most_parts = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        parts = kept[0].parts if kept else fixed_parts or min(max(tasks, DEFAULT_PARTS), most_parts)
+        hot = hot_keys(transactions, KEY)
+        rows = transactions.withColumns({PART: _part_of(parts), OVERSIZED: _is_oversized(hot)})
+        # Spark shuffles by the hash that it buckets by, so with a multiple of `parts` tasks each writes to one part.
+        writers = parts * max(math.ceil(tasks / parts), 1)
+        placed = rows.where(~F.col(OVERSIZED)).repartition(writers, KEY).union(rows.where(OVERSIZED))
+
+        # The marker is written when the block ends, and then lists the new segment too.
+        segments, schema = list(kept), rows.schema.toNullable().toDDL()
+        with self.publishing(segments=segments, fixed_parts=fixed_parts, notes=notes) as path:
+            segments.append(Segment(path.rpartition("/")[2], uuid.uuid4().hex, schema, parts, count, *hot[:2]))
+            writer = placed.write.partitionBy(PART, OVERSIZED).bucketBy(parts, KEY).sortBy(KEY, *ORDER)
+            writer.saveAsTable(self._table_name(segments[-1]), format="parquet", path=path)
+        self._registered.add(self._table_name(segments[-1]))
+        return self
 
-    def _bucketed(self) -> DataFrame:
-        _, path, details = self.current()
-        name = _table_name(path, details)
+    def _files(self, segment: Segment) -> DataFrame:
+        return self.spark.read.schema(StructType.fromDDL(segment.schema)).parquet(f"{self.path}/{segment.name}")
+
+    def _bucketed(self, segment: Segment) -> DataFrame:
+        name = self._table_name(segment)
         with self._registering:
             if name not in self._registered:
                 self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {name} ({details['schema']}) USING parquet"
+                    f"CREATE TABLE IF NOT EXISTS {name} ({segment.schema}) USING parquet"
                     f" PARTITIONED BY ({PART}, {OVERSIZED}) CLUSTERED BY ({KEY}) SORTED BY ({KEY}, {', '.join(ORDER)})"
-                    f" INTO {details['parts']} BUCKETS LOCATION {literal(path)}"
+                    f" INTO {segment.parts} BUCKETS LOCATION {literal(f'{self.path}/{segment.name}')}"
                 )
                 self.spark.catalog.recoverPartitions(name)
                 self._registered.add(name)
         return self.spark.table(name)
 
+    def _table_name(self, segment: Segment) -> str:
+        return f"txscore_histories_{hashlib.sha256((self.path + segment.id).encode()).hexdigest()[:24]}"
+
 
 def _part_of(parts: int) -> Column:
     return F.pmod(F.hash(KEY), F.lit(parts))
 
 
-def _table_name(path: str, details: dict) -> str:
-    return f"txscore_histories_{hashlib.sha256((path + details['id']).encode()).hexdigest()[:24]}"
+def _is_oversized(hot: HotKeys) -> Column:
+    return F.lit(hot.unlisted_tasks > 1) | (F.isnotnull(KEY) & F.col(KEY).isin(hot.listed))

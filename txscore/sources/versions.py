@@ -78,6 +78,11 @@ class VersionedFolder:
         """Whether a version labelled `change` was published, so that a rerun can skip that work."""
         return self.latest(change) is not None
 
+    def notes(self) -> dict:
+        """What the last write recorded together with its rows."""
+        version = self.latest()
+        return version.details.get("notes", {}) if version else {}
+
     @contextmanager
     def publishing(self, change: str | None = None, **details) -> Iterator[str]:
         """Yield the path of a new version, and publish it if the block ends without an error."""
@@ -139,11 +144,6 @@ class Table(VersionedFolder):
         details = self.current().details
         return self._rows(details, _layers(details), keys.select(*details["bucket_by"]))
 
-    def notes(self) -> dict:
-        """What the last write recorded together with its rows."""
-        version = self.latest()
-        return version.details["notes"] if version else {}
-
     def has(self, change: str) -> bool:
         """Whether the last write was labelled `change`."""
         version = self.latest()
