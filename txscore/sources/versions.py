@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from txscore.functions.sql import quoted
-from txscore.runtime import BROADCAST_ROWS, RANGE_ROWS, size_limit
+from txscore.runtime import BROADCAST_ROWS, RANGE_ROWS, materialize, size_limit
 from txscore.sources import files
 from txscore.sources.key_ranges import Span, key_spans, within
 from txscore.sources.key_screen import can_screen, screen
@@ -273,8 +273,14 @@ class Table(VersionedFolder):
         if isinstance(keys.schema[0].dataType, IntegralType) and None not in ends and any(map(self._is_large, layers)):
             spans = key_spans(keys, leading, *ends, bucket % LOOKUP_SCANS)
         rows = self._scan(details, layers, set(touched), spans).where(F.col(leading).between(*ends))
-        keys = F.broadcast(keys) if count <= size_limit(self.spark, BROADCAST_ROWS) else keys
-        return rows.join(keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
+        # Spark would push a semi join into every scan, each with a copy of the keys. An inner join stays above them.
+        if count > size_limit(self.spark, BROADCAST_ROWS):
+            found = rows.join(materialize(keys.distinct()).hint("merge"), keys.columns)
+        elif spans:
+            found = rows.join(F.broadcast(keys.distinct()), keys.columns)
+        else:
+            found = rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        return found.select(*map(quoted, rows.columns))
 
 
 def _layers(details: dict, name: str = "layers") -> list[Layer]:

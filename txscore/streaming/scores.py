@@ -9,6 +9,7 @@ from txscore.functions.numeric import row_mean
 from txscore.layout import KEY, NETWORK_SCORES, TREE_SCORES
 from txscore.models.trees import Models, score_trees
 from txscore.operators.blending import gather_scores
+from txscore.operators.reshape import side_by_side
 from txscore.runtime import materialize
 from txscore.sources.versions import Table
 from txscore.streaming.runner import run_stream
@@ -27,8 +28,10 @@ def score_arrivals(
 
     def store(arrived: DataFrame, _: int) -> None:
         arrived = materialize(arrived.select(KEY, "product"))
-        known = score_trees(features.lookup(arrived).join(arrived, KEY), models).withColumn("has_history", F.lit(True))
-        everyone = arrived.join(known, KEY, "left").fillna({"has_history": False})
+        # Spark sizes a micro-batch by its compressed files, and left to itself would broadcast millions of rows.
+        inputs = side_by_side([features.lookup(arrived), arrived], [KEY])
+        known = score_trees(inputs, models).withColumn("has_history", F.lit(True))
+        everyone = side_by_side([arrived, known], [KEY], "left").fillna({"has_history": False})
         scores.upsert(everyone.select(KEY, "has_history", *models, row_mean(list(models)).alias("mean_boosting")))
 
     run_stream(spark, applications.writeStream.foreachBatch(store), folder, every)
