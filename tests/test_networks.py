@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -162,3 +164,24 @@ def test_the_stored_networks_are_explained_at_their_own_scores(spark, small):
     assert (found.groupby(["model_name", KEY]).reason_no.agg(set) == set(range(1, 20))).all()
     for name, own in found.groupby("model_name"):
         assert dict(zip(own.app_id, own.score)) == pytest.approx(brute_force.logits(small, name), abs=3e-6)
+
+
+def test_batches_that_share_a_workspace_take_little_new_memory_and_keep_their_gradients():
+    random, space = np.random.default_rng(3), gru.Workspace()
+    tensors = {name: random.normal(0, 0.1, shape) for name, shape in tensor_shapes(SIZES, 5, 32).items()}
+
+    def batch(size: int, steps: int) -> tuple:
+        codes = random.integers(0, 4, (size, 2, steps))
+        return tensors, ["a", "b"], codes, np.zeros(size, int), np.arange(size) % 2, np.ones((size, 5))
+
+    batches, found, peaks = [batch(32, 200), batch(40, 150)], [], []
+    for each in batches:
+        tracemalloc.start()
+        found.append(gru.loss_and_gradients(*each, space))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] / 10
+    for each, (loss, gradients) in zip(batches, found):
+        alone, expected = gru.loss_and_gradients(*each)
+        assert loss == pytest.approx(alone, abs=1e-12)
+        assert all(np.allclose(gradients[name], expected[name], rtol=0, atol=1e-12) for name in tensors)
