@@ -185,3 +185,13 @@ def test_batches_that_share_a_workspace_take_little_new_memory_and_keep_their_gr
         alone, expected = gru.loss_and_gradients(*each)
         assert loss == pytest.approx(alone, abs=1e-12)
         assert all(np.allclose(gradients[name], expected[name], rtol=0, atol=1e-12) for name in tensors)
+
+
+@pytest.mark.parametrize("table_rows", [1, 20], ids=["a table per feature", "a shared table"])
+def test_a_prepared_encoder_matches_a_step_by_step_network_batch_after_batch(tiny, monkeypatch, table_rows):
+    monkeypatch.setattr(gru, "MAX_TABLE_ROWS", table_rows)
+    random, encoder = np.random.default_rng(4), gru.Encoder(tiny, ["a", "b"])
+    for size, steps in ((3, 100), (130, 2), (1, 1)):
+        codes = random.integers(0, [[4], [5]], (size, 2, steps))
+        expected = [brute_force.pooled_vector(tiny, own, ["a", "b"]) for own in codes]
+        np.testing.assert_allclose(encoder.encode(codes), expected, rtol=0, atol=1e-12)

@@ -15,7 +15,10 @@ from txscore.sources.release import Tensors
 
 # Each direction, with the slice that puts the steps in the order it reads them.
 DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
-PRODUCT_COLUMNS = 128
+# A narrow batch looks up several steps at once, about so many rows in all.
+LOOKUP_ROWS = 128
+# Features share a table of all combinations of their codes while it has at most so many rows.
+MAX_TABLE_ROWS = 512
 # The variants of so many sequences fit a core's cache.
 BLANKED_AT_ONCE = 8
 
@@ -118,29 +121,34 @@ class _Pass:
 
 
 class _Reader:
-    """One direction of the recurrent layer, for scoring.
-
-    A gate is (1 + tanh(x / 2)) / 2, so the halves and most biases are worked into the weights beforehand.
-    """
+    """One direction of the recurrent layer, for scoring."""
 
     def __init__(self, tensors: Tensors, direction: str):
-        w_input, w_state, b_input, b_state = (
-            np.stack(np.split(tensors[f"{direction}.{name}"].T, 3, axis=-1)).copy()
-            for name in ("w_input", "w_state", "b_input", "b_state")
-        )
-        b_input[:2] = (b_input[:2] + b_state[:2]) / 2
-        w_input[:2] /= 2
-        self._w_input, self._b_input, self._order = w_input, b_input[:, None], DIRECTIONS[direction]
-        self._w_state, self._b_fresh = w_state / 2, b_state[2] / 2
-
-    def of_vectors(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """The input side of the gates at each step. A narrow batch takes several steps in one product."""
-        steps, batch, channels = inputs.shape
-        together = max(PRODUCT_COLUMNS // batch, 1)
+        self._w_input, self._w_state, b_input, self._b_fresh = _gate_weights(tensors, direction)
+        self._b_input, self._order = b_input[:, None], DIRECTIONS[direction]
+
+    def group_tables(self, vectors: Sequence[np.ndarray], groups: Sequence[Sequence[int]]) -> list[np.ndarray]:
+        """For each group of features, what every combination of their codes adds to the input side of the gates."""
+        blank, added = self.code_table(vectors)
+        shares, tables = np.split(added, np.cumsum([len(table) for table in vectors])[:-1], axis=1), []
+        for group in groups:
+            table = np.zeros_like(blank) if tables else blank
+            for number in group:
+                table = (table[:, :, None] + shares[number][:, None]).reshape(3, -1, blank.shape[2])
+            tables.append(table)
+        return tables
+
+    def of_combinations(self, tables: Sequence[np.ndarray], rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The input side of the gates at each step, given the `rows` [group, step, sequence] of `group_tables`."""
+        _, steps, batch = rows.shape
+        together, space = max(LOOKUP_ROWS // batch, 1), Workspace()
         for start in range(0, steps, together):
-            seen = inputs[self._order][start : start + together].reshape(-1, channels) @ self._w_input
-            seen += self._b_input
-            yield from seen.reshape(3, -1, batch, seen.shape[2]).swapaxes(0, 1)
+            first, *others = rows[:, self._order][:, start : start + together]
+            seen, share = space.array("sums", (2, 3, *first.shape, len(self._b_fresh)), tables[0].dtype)
+            tables[0].take(first, axis=1, out=seen, mode="clip")
+            for table, own in zip(tables[1:], others):
+                seen += table.take(own, axis=1, out=share, mode="clip")
+            yield from seen.swapaxes(0, 1)
 
     def code_table(self, vectors: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The input side for a step of zeros, and what each code of each feature adds to that."""
@@ -149,7 +157,7 @@ class _Reader:
         return blank, np.hstack([(table - table[0]) @ own for table, own in zip(vectors, weights)])
 
     def of_blanked(self, blank: np.ndarray, added: np.ndarray, numbered: np.ndarray) -> Iterator[np.ndarray]:
-        """`of_vectors` with one code at a time left out. The input side is a sum over codes, so it takes no product."""
+        """The input side of the gates at each step, with one code at a time left out of its sum."""
         for step in numbered.T[self._order]:
             shares = added.take(step, axis=1)
             np.subtract((blank + shares.sum(axis=1))[:, None], shares, out=shares)
@@ -161,38 +169,53 @@ class _Reader:
         recalled, b_fresh = np.empty((3, *state.shape), state.dtype), state + self._b_fresh
         gates, (reset, update, fresh) = recalled[:2], recalled
         highest, total, length = state - np.inf, np.zeros(state.shape), 0
-        for seen in steps:
-            np.matmul(state, self._w_state, out=recalled)
-            gates += seen[:2]
-            np.tanh(gates, out=gates)
-            gates += 1
-            fresh += b_fresh
-            fresh *= reset
-            fresh += seen[2]
-            np.tanh(fresh, out=fresh)
-            state -= fresh
-            state *= update
-            state *= 0.5
-            state += fresh
-            np.maximum(highest, state, out=highest)
-            total += state
-            length += 1
+        with np.errstate(over="ignore"):
+            for seen in steps:
+                np.matmul(state, self._w_state, out=recalled)
+                gates += seen[:2]
+                np.exp(gates, out=gates)
+                gates += 1
+                fresh += b_fresh
+                fresh /= reset
+                fresh += seen[2]
+                np.tanh(fresh, out=fresh)
+                state -= fresh
+                state /= update
+                state += fresh
+                np.maximum(highest, state, out=highest)
+                total += state
+                length += 1
         return highest, total / length
 
 
+class Encoder:
+    """A network prepared for encoding many batches.
+
+    The input side of a gate is a sum of one vector per code. These are multiplied out once, for groups of features
+    together, so that a step takes a few lookups in place of a matrix product.
+    """
+
+    def __init__(self, tensors: Tensors, features: Sequence[str]):
+        vectors = [tensors[f"embedding.{feature}"] for feature in features]
+        self._sizes = np.array([len(table) for table in vectors])
+        self._groups = _feature_groups(self._sizes)
+        self._readers = [_Reader(tensors, direction) for direction in DIRECTIONS]
+        self._tables = [reader.group_tables(vectors, self._groups) for reader in self._readers]
+
+    def encode(self, codes: np.ndarray) -> np.ndarray:
+        """The pooled vectors: forward maxima, backward maxima, forward means, backward means."""
+        by_feature = codes.transpose(1, 2, 0)
+        rows = np.stack([np.ravel_multi_index(by_feature[group], self._sizes[group]) for group in self._groups])
+        sides = (reader.of_combinations(tables, rows) for reader, tables in zip(self._readers, self._tables))
+        return _joined([reader.pool(steps, len(codes)) for reader, steps in zip(self._readers, sides)])
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function. Where the exponential overflows, the result is still right: 0."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-values))
 
 
-def encode(tensors: Tensors, features: Sequence[str], codes: np.ndarray) -> np.ndarray:
-    """The pooled vectors: forward maxima, backward maxima, forward means, backward means."""
-    inputs = _embed(tensors, features, codes)
-    readers = [_Reader(tensors, direction) for direction in DIRECTIONS]
-    return _joined([reader.pool(reader.of_vectors(inputs), len(codes)) for reader in readers])
-
-
 def encode_blanked(tensors: Tensors, features: Sequence[str], codes: np.ndarray) -> np.ndarray:
     """Pooled vectors as [variant, sequence, value]: with each feature in turn 0 throughout, and last as they are."""
     vectors = [tensors[f"embedding.{feature}"] for feature in features]
@@ -261,11 +284,22 @@ def loss_and_gradients(
     return float(np.sum(np.logaddexp(0, logit) - logit * labels)), gradients
 
 
-def _embed(tensors: Tensors, features: Sequence[str], codes: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+def _embed(tensors: Tensors, features: Sequence[str], codes: np.ndarray, out: np.ndarray) -> np.ndarray:
     vectors = [tensors[f"embedding.{feature}"].take(codes[:, n].T, axis=0) for n, feature in enumerate(features)]
     return np.concatenate(vectors, axis=2, out=out)
 
 
+def _feature_groups(sizes: np.ndarray) -> list[list[int]]:
+    """The numbers of the features in few groups: each, the largest first, joins the first group that has room."""
+    groups = []
+    for number in np.argsort(-sizes, kind="stable"):
+        if fitting := [group for group in groups if sizes[[*group, number]].prod() <= MAX_TABLE_ROWS]:
+            fitting[0].append(number)
+        else:
+            groups.append([number])
+    return groups
+
+
 def _gate_weights(tensors: Tensors, direction: str) -> tuple[np.ndarray, ...]:
     """A direction's input weights, state weights and input biases by gate, and the last gate's state bias.
 

@@ -68,10 +68,11 @@ def score_sequences(
     weights = sequences.sparkSession.sparkContext.broadcast(dict(networks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoders = {name: gru.Encoder(tensors, features) for name, tensors in weights.value.items()}
         for rows in equal_length_batches(batches):
             codes, products = code_array(rows), rows["_product"].to_numpy()
             scores = {
-                name: gru.logits(tensors, gru.encode(tensors, features, codes), products)
+                name: gru.logits(tensors, encoders[name].encode(codes), products)
                 for name, tensors in weights.value.items()
             }
             yield pa.record_batch({name: rows[name] for name in keep} | scores)
@@ -88,8 +89,9 @@ def encode_sequences(sequences: DataFrame, tensors: Tensors, sizes: Sizes, keep:
     weights = sequences.sparkSession.sparkContext.broadcast(tensors)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = gru.Encoder(weights.value, features)
         for rows in equal_length_batches(batches):
-            pooled = gru.encode(weights.value, features, code_array(rows))
+            pooled = encoder.encode(code_array(rows))
             offsets = np.arange(0, pooled.size + 1, pooled.shape[1], dtype=np.int32)
             vectors = pa.ListArray.from_arrays(offsets, pooled.ravel())
             yield pa.record_batch({name: rows[name] for name in keep} | {"vector": vectors})
