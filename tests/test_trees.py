@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from txscore.layout import KEY, TREE_SCORES
+from txscore.models import tree_training
 from txscore.models.level_trees import LevelSettings
 from txscore.models.reasons import top_reasons
 from txscore.models.tree_training import BoostingSettings, fit_trees, most_important, out_of_fold_scores
@@ -168,3 +169,16 @@ def test_the_allow_list_is_ordered_written_and_validated(spark, medium, tmp_path
     scores = Table(spark, f"{tmp_path}/val_scores").read().toPandas()
     assert found[0].val_auc == pytest.approx(brute_force.pair_auc(scores.flag, scores.score))
     assert found[0].val_auc > 0.65
+
+
+def test_boosting_bounds_the_values_of_a_task_however_the_examples_are_stored(spark, monkeypatch):
+    def record(booster, vectors):
+        sizes.extend(size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(booster, vectors)
+
+    sizes, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", record)
+    monkeypatch.setattr(tree_training, "MAX_TASK_VALUES", 1000)
+    examples = spark.range(0, 6000, 1, 1).selectExpr("int(id % 2) AS flag", "id % 2 AS x", "id % 7 AS noise")
+    assert list(most_important(examples, ["noise", "x"], 1, BoostingSettings(trees=1, depth=1))) == ["x"]
+    assert sum(sizes) == 6000 and max(sizes) < 600
