@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_sql
 from txscore.plans import streams, streams_sql
+from txscore.sources.files import size_in_bytes
 from txscore.streaming.runner import STATE_STORE
 
 STREAMED_TABLES = {
@@ -68,3 +69,11 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, mo
     assert progress[0].stateOperators[0].numRowsUpdated == 1
     plan = capsys.readouterr().out
     assert plan.rindex("Exchange") < plan.index("partial_min") and "Python" not in plan
+
+
+def test_the_tasks_that_tell_versions_apart_grow_in_number_with_the_log(spark, messy, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "VERSION_TASK_BYTES", size_in_bytes(spark, f"{messy}/card_transactions.parquet") // 11)
+    found = streams.stream_transactions_load(spark, messy, str(tmp_path))
+    assert_same_rows(found, run_sql(messy, streams_sql.STREAM_TRANSACTIONS_LOAD))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 11
+    assert spark.conf.get(streams.SHUFFLE_TASKS) == "8" and spark.conf.get(streams.SCAN_BYTES, None) is None

@@ -8,18 +8,31 @@ from txscore.layout import KEY, NETWORKS, TREE_SCORES, TREES
 from txscore.models.trees import inputs_of
 from txscore.operators.features import application_features
 from txscore.operators.sequences import Encoding
-from txscore.runtime import output_folder
+from txscore.runtime import output_folder, with_settings
+from txscore.sources import files
 from txscore.sources.release import Release
-from txscore.sources.tables import read_table, stream_table
+from txscore.sources.tables import read_table, stream_table, table_path
 from txscore.sources.versions import Table
 from txscore.streaming.scores import assemble_scores, score_arrivals
 from txscore.streaming.sequences import keep_network_scores, keep_sequences
 from txscore.streaming.transactions import keep_profiles, store_versions
 
+SCAN_BYTES, SHUFFLE_TASKS = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+# A task that tells versions apart holds all its rows, which take about twenty times their bytes in Parquet.
+VERSION_TASK_BYTES = 2**24
+
 
 def stream_transactions_load(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Store each delivered version of a transaction once as files land, and count the stored rows per application."""
-    stored = store_versions(stream_table(spark, data, "card_transactions"), output_folder(spark, output, "stream-load"))
+    transactions, output = stream_table(spark, data, "card_transactions"), output_folder(spark, output, "stream-load")
+    # A stream keeps the number of tasks that its state had on its first run.
+    tasks = files.size_in_bytes(spark, table_path(data, "card_transactions")) // VERSION_TASK_BYTES
+    sized = {
+        SCAN_BYTES: spark.conf.get(SCAN_BYTES, None) or VERSION_TASK_BYTES,
+        SHUFFLE_TASKS: max(tasks, int(spark.conf.get(SHUFFLE_TASKS))),
+    }
+    with with_settings(spark, sized):
+        stored = store_versions(transactions, output)
     return stored.groupBy(KEY).agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("transaction_number").alias("distinct_numbers"),

@@ -2,8 +2,9 @@
 
 import os
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,23 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block. Jobs beside it see them too, so they must not decide any result."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    changed = {setting: value for setting, value in before.items() if value != str(settings[setting])}
+    for setting in changed:
+        spark.conf.set(setting, str(settings[setting]))
+    try:
+        yield
+    finally:
+        for setting, value in changed.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. A local session may use `LOCAL_SCRATCH` or its warehouse."""
     context = spark.sparkContext
