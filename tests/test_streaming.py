@@ -10,6 +10,7 @@ from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_sql
 from txscore.plans import streams, streams_sql
 from txscore.sources.files import size_in_bytes
+from txscore.sources.versions import Table
 from txscore.streaming.runner import STATE_STORE
 
 STREAMED_TABLES = {
@@ -77,3 +78,9 @@ def test_the_tasks_that_tell_versions_apart_grow_in_number_with_the_log(spark, m
     assert_same_rows(found, run_sql(messy, streams_sql.STREAM_TRANSACTIONS_LOAD))
     assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 11
     assert spark.conf.get(streams.SHUFFLE_TASKS) == "8" and spark.conf.get(streams.SCAN_BYTES, None) is None
+
+
+def test_rescoring_does_not_look_up_the_sequences_that_it_has_just_built(spark, messy, monkeypatch):
+    monkeypatch.delattr(Table, "lookup")
+    found = streams.stream_network_rescoring(spark, messy).select("app_id", "score")
+    assert dict(found.collect()) == pytest.approx(brute_force.logits(messy, "nn_model_3"), abs=3e-6)

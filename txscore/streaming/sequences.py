@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txscore.layout import KEY
 from txscore.models.networks import load_networks, score_sequences
+from txscore.operators.reshape import side_by_side
 from txscore.operators.sequences import Encoding, extend_sequences, history_sizes, with_padded_length
 from txscore.runtime import broadcast_if_small, materialize
 from txscore.sources.release import Release
@@ -22,7 +23,8 @@ def keep_sequences(transactions: DataFrame, encoding: Encoding, folder: str, eve
     sequences = Table(spark, f"{folder}/sequences", key=[KEY])
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        _merge(sequences, arrived, batch_id, encoding)
+        if not sequences.has(change := f"batch-{batch_id}"):
+            sequences.upsert(_extended(sequences, arrived, _touched(arrived), encoding), change)
 
     run_stream(spark, transactions.writeStream.foreachBatch(store), folder, every)
     return sequences.read()
@@ -43,9 +45,16 @@ def keep_network_scores(
     scores = Table(spark, f"{folder}/scores", key=[KEY])
 
     def rescore(arrived: DataFrame, batch_id: int) -> None:
-        changed = materialize(sequences.lookup(_merge(sequences, arrived, batch_id, encoding)))
-        products = applications.join(broadcast_if_small(changed.select(KEY)), KEY, "left_semi").select(KEY, "product")
-        inputs = with_padded_length(changed.join(products, KEY), release.length_map)
+        change, touched = f"batch-{batch_id}", _touched(arrived)
+        replayed = sequences.has(change)
+        merged = sequences.lookup(touched) if replayed else _extended(sequences, arrived, touched, encoding)
+        registered = applications.join(broadcast_if_small(touched.select(KEY)), KEY, "left_semi")
+        products = registered.groupBy(KEY).agg(F.collect_list(F.struct("product")).alias("_products"))
+        # The products are added while the sequences still lie by application, so that only the products move.
+        changed = materialize(side_by_side([merged, products], [KEY], "left"))
+        if not replayed:
+            sequences.upsert(changed.drop("_products"), change)
+        inputs = with_padded_length(changed.select(*merged.columns, F.inline("_products")), release.length_map)
         keep = [KEY, "row_count", "padded_length"]
         scores.upsert(score_sequences(inputs, {"score": tensors}, release.embedding_sizes, keep))
 
@@ -53,14 +62,16 @@ def keep_network_scores(
     return scores.read()
 
 
-def _merge(sequences: Table, arrived: DataFrame, batch_id: int, encoding: Encoding) -> DataFrame:
-    """Merge a micro-batch, unless this is its replay after a stop, and return the ids that it touches."""
-    change, touched = f"batch-{batch_id}", materialize(history_sizes(arrived).select(KEY, "row_count"))
-    if not sequences.has(change):
-        counts, stored = touched, None
-        if sequences.latest():
-            stored = materialize(sequences.lookup(touched))
-            both = touched.unionByName(stored.select(*touched.columns))
-            counts = both.groupBy(KEY).agg(F.sum("row_count").alias("row_count"))
-        sequences.upsert(extend_sequences(stored, arrived, encoding).join(counts, KEY), change)
-    return touched
+def _touched(arrived: DataFrame) -> DataFrame:
+    """The ids in a micro-batch, each with its `row_count` there."""
+    return materialize(history_sizes(arrived).select(KEY, "row_count"))
+
+
+def _extended(sequences: Table, arrived: DataFrame, touched: DataFrame, encoding: Encoding) -> DataFrame:
+    """The rows of the `touched` applications once a micro-batch that `sequences` lacks is merged into them."""
+    counts, stored = touched, None
+    if sequences.latest():
+        stored = materialize(sequences.lookup(touched))
+        both = touched.unionByName(stored.select(*touched.columns))
+        counts = both.groupBy(KEY).agg(F.sum("row_count").alias("row_count"))
+    return extend_sequences(stored, arrived, encoding).join(counts, KEY)
