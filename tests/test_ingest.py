@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
+from tests.writes import plans_of_writes
 from txscore.layout import KEY
 from txscore.operators import upserts
 from txscore.operators.features import application_features
@@ -13,6 +14,7 @@ from txscore.plans import features_sql, ingest_sql, sequences_sql
 from txscore.plans.features import feature_table_build, feature_table_refresh
 from txscore.plans.ingest import applications_upsert, loaded_transactions, transactions_load, transactions_upsert
 from txscore.plans.sequences import sequence_store_refresh
+from txscore.runtime import OPEN_FILES
 from txscore.sources.deliveries import Delivery, last_delivery
 from txscore.sources.lines import QUARANTINE_COLUMNS
 from txscore.sources.release import Release
@@ -109,3 +111,10 @@ def test_the_wide_feature_table_has_the_allow_listed_columns_first(spark, small,
     listed = [name for name in dict.fromkeys(Release(spark, small).column_list("good_cols")) if name in selected]
     key, *names, product = Table(spark, f"{tmp_path}/features").read().columns
     assert (key, names[: len(listed)], set(names), product) == (KEY, listed, selected, "product")
+
+
+def test_a_load_routes_its_rows_without_sorting_or_shuffling_them(spark, messy, tmp_path):
+    transactions_load(spark, messy, str(tmp_path))
+    (plan,) = plans_of_writes(spark, tmp_path)
+    assert "Sort" not in plan and "Exchange" not in plan
+    assert spark.conf.get(OPEN_FILES, None) is None

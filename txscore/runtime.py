@@ -4,7 +4,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+OPEN_FILES, MAX_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 100
 # The environment variable that names a scratch folder for local sessions without `spark.checkpoint.dir`.
 LOCAL_SCRATCH = "TXSCORE_LOCAL_SCRATCH"
 
@@ -58,6 +59,14 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterat
                 spark.conf.set(setting, value)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """A block in which partitioned writes keep a file open per partition, where a task would sort all its rows first.
+
+    Only a task that meets over `MAX_OPEN_FILES` partitions sorts the rest. A session's own limit is respected.
+    """
+    return with_settings(spark, {OPEN_FILES: spark.conf.get(OPEN_FILES, None) or MAX_OPEN_FILES})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. A local session may use `LOCAL_SCRATCH` or its warehouse."""
     context = spark.sparkContext
