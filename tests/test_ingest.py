@@ -12,7 +12,13 @@ from txscore.operators.features import application_features
 from txscore.operators.upserts import TRANSACTION_KEY, merge_transactions
 from txscore.plans import features_sql, ingest_sql, sequences_sql
 from txscore.plans.features import feature_table_build, feature_table_refresh
-from txscore.plans.ingest import applications_upsert, loaded_transactions, transactions_load, transactions_upsert
+from txscore.plans.ingest import (
+    applications_upsert,
+    load_export,
+    loaded_transactions,
+    transactions_load,
+    transactions_upsert,
+)
 from txscore.plans.sequences import sequence_store_refresh
 from txscore.runtime import OPEN_FILES
 from txscore.sources.deliveries import Delivery, last_delivery
@@ -118,3 +124,13 @@ def test_a_load_routes_its_rows_without_sorting_or_shuffling_them(spark, messy,
     (plan,) = plans_of_writes(spark, tmp_path)
     assert "Sort" not in plan and "Exchange" not in plan
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_the_parts_of_an_export_are_loaded_without_sorting_or_shuffling_them(spark, messy, tmp_path):
+    log = read_table(spark, messy, "card_transactions")
+    log.write.parquet(f"{tmp_path}/export/part_0")
+    (tmp_path / "export/requests.csv").write_text("app_id,product\n1,2\n")
+    load_export(spark, f"{tmp_path}/export", f"{tmp_path}/out")
+    (plan,) = plans_of_writes(spark, tmp_path / "out/transactions")
+    assert "Sort" not in plan and "Exchange" not in plan
+    assert Table(spark, f"{tmp_path}/out/transactions").read().count() == log.count()

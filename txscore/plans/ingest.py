@@ -71,7 +71,9 @@ def load_export(spark: SparkSession, folder: str, output: str, leading_fields: i
         (Table(spark, f"{output}/applications"), accepted_lines(parsed).drop("line_no", "line_text", "verdict")),
         (Table(spark, f"{output}/quarantine"), export.refused_rows().union(invalid)),
     ]
-    transactions, applications, quarantine = concurrently(spark, lambda each: each[0].replace(each[1]).read(), outputs)
+    with unsorted_writes(spark):
+        written = concurrently(spark, lambda each: each[0].replace(each[1]).read(), outputs)
+    transactions, applications, quarantine = written
 
     loaded = transactions.select("entry_name", KEY, finite("amnt").alias("value"))
     loaded = loaded.union(applications.select("entry_name", KEY, "product")).groupBy("entry_name")
