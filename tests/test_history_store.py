@@ -105,3 +105,14 @@ def test_parts_grow_with_the_store_unless_they_were_chosen(spark, tmp_path, monk
         for chosen, expected in ((None, 7), (3, 3)):
             store = HistoryStore(spark, str(tmp_path)).replace(file_of(spark, 0, 100), chosen)
             assert [segment.parts for segment in store.refresh(file_of(spark, 1, 600)).segments()] == [expected]
+
+
+def test_tasks_share_a_large_part_by_whole_histories_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(history_store, "SLICE_ROWS", 1000)
+    log = spark.range(6000).selectExpr("nullif(id % 600, 0) AS app_id", "id AS transaction_number", "0 AS file_no")
+    store = HistoryStore(spark, str(tmp_path)).replace(log, parts=2)
+    sizes = store.per_history(lambda rows, _: rows.groupBy(KEY).count())
+    sizes.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found = sizes.withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(found["count"]) == [10] * 600 and found.groupby("task")["count"].sum().max() < 1500

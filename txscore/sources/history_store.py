@@ -33,6 +33,8 @@ DEFAULT_PARTS = 50
 RANGES_PER_WRITER = 4
 # Each segment has over so many times the rows of the next one.
 SEGMENT_RATIO = 2
+# Tasks share a part with more rows by application. Each such slice is a copy of the job's plan, so they are few.
+SLICE_ROWS, MAX_SLICES = 1_250_000, 8
 
 
 class Segment(NamedTuple):
@@ -96,7 +98,8 @@ class HistoryStore(VersionedFolder):
         """Run `job` on the ordinary histories as they lie and on the oversized ones, and stack the results.
 
         `job` takes the rows and what is known about their keys, which the operators on histories take as `hot`.
-        A history is oversized if its rows in any one segment are.
+        A history is oversized if its rows in any one segment are. Large parts are worked on in slices of whole
+        histories, as a job's memory grows with the rows of its task.
         """
         segments = self.segments()
         listed = list(dict.fromkeys(key for segment in segments for key in segment.hot))
@@ -109,7 +112,7 @@ class HistoryStore(VersionedFolder):
             # A union keeps the parts only if its key is a new column, not one that is qualified by each table's name.
             ordinary.append(rows.where(~elsewhere).withMetadata(KEY, {"parts": segment.parts}))
             oversized += [self._files(segment).where(OVERSIZED).drop(OVERSIZED), rows.where(elsewhere)]
-        results = [job(stack_by_name(ordinary), HotKeys([], 1, grouped=True))]
+        results = _in_slices(job, stack_by_name(ordinary), segments)
         if hot.listed or hot.unlisted_tasks > 1:
             results.append(job(stack_by_name(oversized), hot))
         return stack_by_name(results)
@@ -156,6 +159,16 @@ class HistoryStore(VersionedFolder):
         return f"txscore_histories_{hashlib.sha256((self.path + segment.id).encode()).hexdigest()[:24]}"
 
 
+def _in_slices(job: HistoryJob, rows: DataFrame, segments: Sequence[Segment]) -> list[DataFrame]:
+    """The results of `job` on the ordinary `rows` of the segments, one for each slice of their parts."""
+    parts, grouped = segments[0].parts, HotKeys([], 1, grouped=True)
+    count = min(math.ceil(sum(segment.rows for segment in segments) / parts / SLICE_ROWS), MAX_SLICES)
+    if count <= 1:
+        return [job(rows, grouped)]
+    # A union would put the slices of a part back into one task, unless `coalesce` hides that they are split alike.
+    return [job(rows.where(F.pmod(F.xxhash64(KEY), count) == n), grouped).coalesce(parts) for n in range(count)]
+
+
 def _part_of(parts: int) -> Column:
     return F.pmod(F.hash(KEY), F.lit(parts))
 
