@@ -195,3 +195,19 @@ def test_a_prepared_encoder_matches_a_step_by_step_network_batch_after_batch(tin
         codes = random.integers(0, [[4], [5]], (size, 2, steps))
         expected = [brute_force.pooled_vector(tiny, own, ["a", "b"]) for own in codes]
         np.testing.assert_allclose(encoder.encode(codes), expected, rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("filled", [0, 3])
+def test_the_padding_of_a_batch_is_read_backwards_only_once(tiny, monkeypatch, filled):
+    def counting(values, **options):
+        read.append(len(values))
+        return tanh(values, **options)
+
+    codes = np.pad(np.random.default_rng(5).integers(1, 4, (6, 2, filled)), ((0, 0), (0, 0), (0, 40 - filled)))
+    variants = [codes * mask for mask in ([[0], [1]], [[1], [0]], 1)]
+    expected = [[brute_force.pooled_vector(tiny, own, ["a", "b"]) for own in variant] for variant in variants]
+    read, tanh = [], np.tanh
+    monkeypatch.setattr(np, "tanh", counting)
+    np.testing.assert_allclose(gru.encode_blanked(tiny, ["a", "b"], codes), expected, rtol=0, atol=1e-12)
+    np.testing.assert_allclose(gru.Encoder(tiny, ["a", "b"]).encode(codes), expected[-1], rtol=0, atol=1e-12)
+    assert sum(read) < 1.2 * (len(variants) + 1) * 6 * 40
