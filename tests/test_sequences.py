@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
+from tests.settings import changed_settings
+from tests.shuffles import shuffled_schemas
 from txscore.layout import KEY, ORDER
 from txscore.operators.batching import scoring_batches, shuffled_batches
 from txscore.operators.sequences import (
@@ -111,3 +113,19 @@ def test_training_batches_hold_the_labelled_training_applications(spark, messy):
           JOIN length_buckets USING (sequence_length) JOIN applications USING (app_id)
           WHERE dataset = 'train' AND flag IN (0, 1))"""
     assert_same_rows(training_batches_shuffled(spark, messy).drop("batch_no"), run_sql(messy, expected))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_a_step_is_shuffled_as_its_key_its_order_and_two_words(spark, small, broadcast_bytes):
+    transactions, applications = (read_table(spark, small, name) for name in ("card_transactions", "applications"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        schemas = shuffled_schemas(padded_sequences(transactions, Release(spark, small), applications))
+    assert max(schema.count(":") for schema in schemas) == 5
+
+
+def test_codes_of_any_cardinality_survive_packing(spark):
+    highest = {"a": 2**31 - 1, "b": 0, "c": 2**31 - 1, "d": 1, "e": 256, "f": 255}
+    rows = [(1, 2, 0, *highest.values()), (1, 1, 0, 5, 1, None, 0, 255, 256)]
+    log = constant_table(spark, rows, ", ".join(f"{name} int" for name in (KEY, *ORDER, *highest)))
+    found = build_sequences(log, Encoding(highest, {})).first().sequences
+    assert found == [[5, 2**31 - 1], [0, 0], [0, 2**31 - 1], [0, 1], [255, 256], [0, 255]]

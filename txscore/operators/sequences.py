@@ -1,7 +1,8 @@
 """From an event log to one ordered, encoded and padded sequence per entity.
 
 The log is shuffled once, on its key. Hot keys are first cut down where they were read, so the lists
-that get collected are bounded however long a history is.
+that get collected are bounded however long a history is. A step's codes are shuffled, sorted and collected as a few
+packed words, and are only taken apart in the finished sequence.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txscore.functions.arrays import pad_right, padded_length_of, transpose
 from txscore.functions.numeric import bin_of, valid_code
+from txscore.functions.packing import BitFields
 from txscore.functions.sql import quoted
 from txscore.layout import KEY, MAX_SEQUENCE_LENGTH, ORDER
 from txscore.operators.skew import HotKeys, by_key_size
@@ -40,6 +42,12 @@ class Encoding:
         """The features of a step. `product` belongs to the application and is not among them."""
         return [name for name in self.cardinalities if name != "product"]
 
+    @property
+    def bits(self) -> dict[str, int]:
+        """The bits that each feature's code takes."""
+        highest = dict(self.cardinalities) | {name: len(edges) for name, edges in self.bin_edges.items()}
+        return {name: highest[name].bit_length() for name in self.features}
+
     def encode(self, transactions: DataFrame) -> DataFrame:
         """Replace every feature by its code: numbers become their bin, and unusable codes 0."""
         codes = {name: valid_code(name, self.cardinalities[name]) for name in self.features}
@@ -76,12 +84,18 @@ def build_sequences(
     Given `applications`, only their sequences are built, and their columns are added. `hot` spares the
     count of the keys if it has been made.
     """
-    steps, grouped = _encoded_steps(transactions, encoding, hot), bool(hot and hot.grouped)
-    if applications is None:
-        return _assemble(steps, encoding, grouped).drop("step_order")
-    # This is an inner join because Spark would push a semi join down to the hot keys, before they are trimmed.
-    wanted = steps.join(applications.select(KEY), KEY)
-    return _assemble(wanted, encoding, grouped).drop("step_order").join(applications, KEY)
+    fields = BitFields(encoding.bits)
+    steps = _encoded_steps(transactions, encoding, hot).selectExpr(KEY, *ORDER, *fields.packed())
+    if applications is not None:
+        # This is an inner join because Spark would push a semi join down to the hot keys, before they are trimmed.
+        steps = steps.join(applications.select(KEY), KEY)
+    collected = _collect(steps, KEY, ORDER, list(fields.words), encoding.max_length, bool(hot and hot.grouped))
+    words = collected.selectExpr(KEY, "sequence_length", *(f"_events.{word} AS {word}" for word in fields.words))
+    carried = []
+    if applications is not None:
+        words, carried = words.join(applications, KEY), applications.drop(KEY).columns
+    lists = (f"transform({word}, _word -> {fields.unpacked(name, '_word')})" for name, word in fields.word_of.items())
+    return words.selectExpr(KEY, "sequence_length", f"array({', '.join(lists)}) AS sequences", *map(quoted, carried))
 
 
 def extend_sequences(stored: DataFrame | None, transactions: DataFrame, encoding: Encoding) -> DataFrame:
@@ -149,8 +163,8 @@ def _encoded_steps(transactions: DataFrame, encoding: Encoding, hot: HotKeys | N
     return encoding.encode(trimmed).select(KEY, *ORDER, *encoding.features)
 
 
-def _assemble(steps: DataFrame, encoding: Encoding, grouped: bool = False) -> DataFrame:
-    return _collect(steps, KEY, ORDER, encoding.features, encoding.max_length, grouped).select(
+def _assemble(steps: DataFrame, encoding: Encoding) -> DataFrame:
+    return _collect(steps, KEY, ORDER, encoding.features, encoding.max_length).select(
         KEY,
         "sequence_length",
         transpose("_events", encoding.features).alias("sequences"),
