@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.settings import changed_settings
+from tests.shuffles import shuffled_schemas
+from txscore.operators import categories
 from txscore.operators.categories import pivot_cells
 from txscore.operators.features import (
     application_features,
@@ -143,3 +145,23 @@ def test_unknown_requests_fail(log):
         profile(log, ["app_id"], [Numeric("amnt", "mode")])
     with pytest.raises(ValueError, match="count_mcc_999"):
         application_features(log, ["count_mcc_999"])
+
+
+def test_short_histories_are_shuffled_packed_and_summed_up_without_a_row_per_code(spark, small, capsys):
+    names = [name for name in feature_catalogue() if name.endswith("most_pop")] + ["mean_city_2", "amnt_rub_median"]
+    features = application_features(read_table(spark, small, "card_transactions"), names)
+    features.explain()
+    assert "Generate" not in capsys.readouterr().out
+    (schema,) = shuffled_schemas(features)
+    assert "mcc" not in schema and "amnt_rub" not in schema
+
+
+@pytest.mark.parametrize("direct_cells", [0, 10])
+def test_codes_that_do_not_fit_a_byte_are_profiled_as_they_are(spark, any_plan, monkeypatch, direct_cells):
+    monkeypatch.setattr(categories, "MAX_DIRECT_CELLS", direct_cells)
+    names, codes = [f"c{n}" for n in range(9)], [0, 255, 256, -1, 2**31 - 1, -(2**31)]
+    rows = [(key, 2.0, *[code] * 9) for key in codes for code in (key, 7, key, None)]
+    log = constant_table(spark, rows, "id int, x double, " + ", ".join(f"{name} int" for name in names))
+    outputs = [categories.Categorical(name, each) for name in names for each in categories.CATEGORY_STATISTICS]
+    found = by_id(profile(log, ["id"], [*outputs, *pivot_cells({"c7": [256]}, "x"), Numeric("c0", "max")]))
+    assert found == {key: [2, key, 2 / 3] * 9 + [2 * (key == 256)] * 2 + [max(key, 7)] for key in codes}

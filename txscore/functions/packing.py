@@ -3,10 +3,15 @@
 Spark gives every field of a row eight bytes, so a row of codes is mostly zeros that each shuffle and sort has to move.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from txscore.functions.sql import quoted
 
+# Fewer codes than this take no less room when they are packed.
+MIN_PACKED_CODES = 4
+
 
 class BitFields:
     """Non-null columns of known `widths` in bits, side by side in words of up to `word_bits`.
@@ -34,3 +39,29 @@ class BitFields:
     def unpacked(self, name: str, word: str | None = None) -> str:
         """The SQL that takes a column out of its word, or out of the expression `word`."""
         return f"int(shiftright({word or self.word_of[name]}, {self._shifts[name]}) & {2 ** self._widths[name] - 1}L)"
+
+
+class SmallCodes:
+    """The integer columns among `codes`, at a byte each. A row with a null or a larger code carries them as a list."""
+
+    def __init__(self, rows: DataFrame, codes: Sequence[str]):
+        names = [name for name, data_type in rows.dtypes if name in codes and data_type == "int"]
+        self.names = names if len(names) >= MIN_PACKED_CODES else []
+        self._fields = BitFields(dict.fromkeys(self.names, 8), word_bits=64)
+        self.columns = [*self._fields.words, "_unpacked"] if self.names else []
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """Replace the codes by the packed `columns`."""
+        if not self.names:
+            return rows
+        codes = list(map(quoted, self.names))
+        misfits = f"IF(shiftright({' | '.join(codes)}, 8) = 0, NULL, array({', '.join(codes)})) AS _unpacked"
+        return rows.selectExpr("*", *self._fields.packed(), misfits).drop(*self.names)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Undo `pack`. The codes come last."""
+        codes = (
+            f"IF(_unpacked IS NULL, {self._fields.unpacked(name)}, _unpacked[{place}]) AS {quoted(name)}"
+            for place, name in enumerate(self.names)
+        )
+        return rows.selectExpr("*", *codes).drop(*self.columns) if self.names else rows

@@ -1,4 +1,8 @@
-"""Per-entity statistics and pivot cells of category columns, all drawn from one table of code frequencies."""
+"""Per-entity statistics and pivot cells of category columns.
+
+Those of any history can be drawn from a table of code frequencies. That table has more rows than short histories do,
+so these are summed up directly where they can be.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -24,6 +28,19 @@ _FROM_SUMMARY = {
 }
 CATEGORY_STATISTICS = tuple(_FROM_SUMMARY)
 CELL_STATISTICS = ("count", "mean")
+# Up to so many cells, testing each row against all of them costs less than a table of frequencies.
+MAX_DIRECT_CELLS = 200
+
+# The same statistics from a sorted list of {codes}. Its runs of equal codes have their {ends} at places counted from 1.
+# The first {longest} run is one number: minus its length in the high half, and its end in the low half.
+_RUN_ENDS = "filter(sequence(0, size({codes})), at -> at > 0 AND NOT {codes}[at - 1] <=> get({codes}, at))"
+_LONGEST_RUN = "array_min(transform({ends}, (at, n) -> shiftleft(bigint(nvl(get({ends}, n - 1), 0) - at), 32) + at))"
+_FROM_RUNS = {
+    "nunique": "bigint(size({ends}))",
+    "most_pop": "get({codes}, int({longest} & 4294967295L) - 1)",
+    "most_pop_share": "try_divide(-shiftright({longest}, 32), size({codes}))",
+}
+_DIRECT_CELLS = {"count": "count({values})", "mean": "coalesce(avg({values}), 0D)"}
 
 
 class Categorical(NamedTuple):
@@ -84,6 +101,7 @@ class CategorySummary:
 
     Each is a map from a category column's place: one to its variety and commonest code, the others to
     just the requested pivot cells. So their size does not depend on the length of a history.
+    With few cells the outputs are `direct`: short histories give them without these columns.
     """
 
     def __init__(self, name: str, outputs: Iterable[Categorical | Cell]):
@@ -91,6 +109,7 @@ class CategorySummary:
         self.outputs = list(outputs)
         self.columns = list(dict.fromkeys(output.column for output in self.outputs))
         self.cells = [output for output in self.outputs if isinstance(output, Cell)]
+        self.direct = len(self.cells) <= MAX_DIRECT_CELLS
 
     def build(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key with these columns."""
@@ -109,6 +128,35 @@ class CategorySummary:
             .agg(*(F.map_from_entries(F.collect_list(F.struct(SLOT, name))).alias(name) for name in parts))
         )
 
+    def of_any_histories(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key: with the outputs themselves if they are `direct`, and else as from `build`."""
+        summary = self.build(events, keys)
+        outputs = (f"{self.read(output)} AS {quoted(output.name)}" for output in self.outputs)
+        return summary.selectExpr(*map(quoted, keys), *outputs) if self.direct else summary
+
+    def of_short_histories(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The same in one aggregation, for keys that are known to be small enough to sort in memory."""
+        if not self.direct:
+            return self.build(events, keys)
+        aggregates, runs, outputs = {}, {}, []
+        for output in self.outputs:
+            column, name = quoted(output.column), quoted(output.name)
+            if isinstance(output, Cell):
+                values = f"IF({column} = {literal(output.code)}, {quoted(output.measure)}, NULL)"
+                aggregates[name] = _DIRECT_CELLS[output.statistic].format(values=values)
+                outputs.append(name)
+            else:
+                own = runs.setdefault(column, {part: f"_{part}_{len(runs)}" for part in ("codes", "ends", "longest")})
+                aggregates[own["codes"]] = f"sort_array(collect_list({column}))"
+                outputs.append(f"{_FROM_RUNS[output.statistic].format(**own)} AS {name}")
+        return (
+            events.groupBy(*keys)
+            .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
+            .selectExpr("*", *(f"{_RUN_ENDS.format(**own)} AS {own['ends']}" for own in runs.values()))
+            .selectExpr("*", *(f"{_LONGEST_RUN.format(**own)} AS {own['longest']}" for own in runs.values()))
+            .selectExpr(*map(quoted, keys), *outputs)
+        )
+
     def read(self, output: Categorical | Cell) -> str:
         """The SQL that reads one of the outputs from these columns."""
         place = self.columns.index(output.column)

@@ -76,7 +76,8 @@ def application_features(
     names = list(catalogue) if names is None else names
     if unknown := [name for name in names if name not in catalogue]:
         raise ValueError(f"not application features: {', '.join(unknown)}")
-    return profile(with_amounts(transactions), [KEY], [catalogue[name] for name in names], applications, how, hot)
+    outputs, money = [catalogue[name] for name in names], {"amnt_rub": decode_amount(F.col("amnt"))}
+    return profile(transactions.withColumn("amnt", finite("amnt")), [KEY], outputs, applications, how, hot, money)
 
 
 def model_inputs(

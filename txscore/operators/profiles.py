@@ -5,11 +5,12 @@ on their key. Hot ones are aggregated where they were read, so no task ever hold
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.functions.packing import SmallCodes
 from txscore.functions.sql import quoted
 from txscore.operators.categories import CATEGORY_STATISTICS, CELL_STATISTICS, Categorical, CategorySummary, Cell
 from txscore.operators.measures import NUMERIC_STATISTICS, Numeric, measure_any_histories, measure_short_histories
@@ -34,6 +35,7 @@ def profile(
     entities: DataFrame | None = None,
     how: str = "inner",
     hot: HotKeys | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per value of `keys`, the first of which names the entity, with one column per output.
 
@@ -41,7 +43,8 @@ def profile(
 
     A table of `entities` is joined while the rows are still compact, and its columns come last. With
     an inner join, other entities are not even profiled; `how="left"` keeps them. `hot` spares the count
-    of the keys if it has been made.
+    of the keys if it has been made. `derived` measures are worked out after the shuffle, from columns
+    that the outputs read anyway.
     """
     outputs = list(dict.fromkeys(outputs))
     if unknown := [output.name for output in outputs if output.statistic not in _KNOWN_STATISTICS[type(output)]]:
@@ -50,12 +53,12 @@ def profile(
     summaries = _summaries(events, [output for output in outputs if not isinstance(output, Numeric)])
 
     wanted = entities.select(keys[0]) if entities is not None and how == "inner" else None
-    compact = _compact_profile(events, list(keys), numeric, summaries, wanted, hot)
+    compact = _compact_profile(events, list(keys), numeric, summaries, wanted, hot, derived or {})
     carried = []
     if entities is not None:
         compact, carried = compact.join(entities, keys[0], how), entities.drop(keys[0]).columns
 
-    sources = {output: summary.read(output) for summary in summaries for output in summary.outputs}
+    sources = {output: each.read(output) for each in summaries if not each.direct for output in each.outputs}
     columns = (f"{sources.get(output, quoted(output.name))} AS {quoted(output.name)}" for output in outputs)
     return compact.selectExpr(*map(quoted, keys), *columns, *map(quoted, carried))
 
@@ -74,23 +77,29 @@ def _compact_profile(
     summaries: list[CategorySummary],
     wanted: DataFrame | None,
     hot: HotKeys | None,
+    derived: Mapping[str, Column],
 ) -> DataFrame:
     """One row per key with the numeric outputs and the category summaries."""
-    needs_measures = numeric or not summaries
+    needs_measures, read = numeric or not summaries, _columns_read(numeric, summaries)
+    derived = {name: column for name, column in derived.items() if name in read}
+    shuffled = not (hot and (hot.grouped or hot.only_hot))
+    codes = SmallCodes(events, [name for each in summaries for name in each.columns if shuffled and name not in keys])
 
     def short_histories(rows: DataFrame) -> DataFrame:
         # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
-        if not (hot and hot.grouped):
-            several, columns = len(summaries) + bool(numeric) > 1, _columns_read(numeric, summaries)
-            rows = _shared_shuffle(rows, keys, columns) if several else rows.repartition(*keys)
-        blocks = [summary.build(rows, keys) for summary in summaries]
+        if shuffled:
+            several, columns = len(summaries) + bool(numeric) > 1, read.difference(codes.names, derived)
+            rows = _shared_shuffle(rows, keys, columns.union(codes.columns)) if several else rows.repartition(*keys)
+        rows = codes.unpack(rows).withColumns(derived)
+        blocks = [summary.of_short_histories(rows, keys) for summary in summaries]
         return side_by_side([*blocks, measure_short_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
 
     def any_histories(rows: DataFrame) -> DataFrame:
-        blocks = [summary.build(rows, keys) for summary in summaries]
+        rows = codes.unpack(rows).withColumns(derived)
+        blocks = [summary.of_any_histories(rows, keys) for summary in summaries]
         return side_by_side([*blocks, measure_any_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
 
-    events = events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    events = codes.pack(events.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)))
     if summaries or any(output.statistic == "median" for output in numeric):
         return by_key_size(events, keys[0], ordinary=short_histories, hot=any_histories, per_key=wanted, known=hot)
     return any_histories(events)
