@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.settings import AS_IF_LARGE, changed_settings
-from txscore.layout import KEY, ORDER
+from txscore.layout import KEY, NETWORKS, ORDER
+from txscore.models.networks import load_networks, score_sequences
 from txscore.operators.features import application_features
-from txscore.operators.sequences import last_events, padded_sequences
+from txscore.operators.sequences import last_events, padded_sequences, scoring_sequences
 from txscore.operators.skew import join_per_key
 from txscore.plans.blending import approx_rank_blend, score_average_ranks
 from txscore.plans.exploration import approx_bin_edges, approx_category_reach
@@ -104,3 +105,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_sequences_that_are_only_scored_stay_packed_and_score_alike(spark, small, transactions):
+    release, applications = Release(spark, small), read_table(spark, small, "applications")
+    packed, plain = (build(transactions, release, applications) for build in (scoring_sequences, padded_sequences))
+    assert packed.select(F.size("sequences")).distinct().collect() == [(2,)]
+    networks = load_networks(release, [NETWORKS[0].model])
+    assert_same_rows(*(score_sequences(each, networks, release.embedding_sizes) for each in (packed, plain)))
