@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 from tests.writes import plans_of_writes
-from txscore.layout import KEY
+from txscore.layout import FEATURES, KEY
 from txscore.operators import upserts
 from txscore.operators.features import application_features
 from txscore.operators.upserts import TRANSACTION_KEY, merge_transactions
@@ -25,7 +25,7 @@ from txscore.sources.deliveries import Delivery, last_delivery
 from txscore.sources.lines import QUARANTINE_COLUMNS
 from txscore.sources.release import Release
 from txscore.sources.tables import read_table
-from txscore.sources.versions import Table
+from txscore.sources.versions import Layer, Table
 
 
 def test_a_repeated_load_accounts_for_every_row_once(spark, messy, tmp_path):
@@ -134,3 +134,16 @@ def test_the_parts_of_an_export_are_loaded_without_sorting_or_shuffling_them(spa
     (plan,) = plans_of_writes(spark, tmp_path / "out/transactions")
     assert "Sort" not in plan and "Exchange" not in plan
     assert Table(spark, f"{tmp_path}/out/transactions").read().count() == log.count()
+
+
+def test_a_merge_does_not_write_the_rest_of_a_touched_history_again(spark, tmp_path):
+    features = (f"int(id % 300) - 1 AS {name}" for name in FEATURES)
+    log = spark.range(5000).selectExpr("id % 10 AS app_id", "id AS transaction_number", *features, "0 AS file_no")
+    late = log.where("transaction_number < 40").withColumns({"mcc": F.lit(None).cast("int"), "file_no": F.lit(1)})
+    table = Table(spark, str(tmp_path), TRANSACTION_KEY, bucket_by=[KEY])
+    for file_no in (0, 1):
+        merge_transactions(table, Delivery.of(log.union(late), [file_no]))
+    first, second = (Layer(*layer).rows for layer in table.current().details["layers"])
+    assert first == 5000 and 40 <= second < 200
+    expected = log.where("transaction_number >= 40").union(late).withColumn("first_file_no", F.lit(0))
+    assert_same_rows(table.read(), expected)
