@@ -5,13 +5,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.settings import changed_settings
+from txscore.runtime import BROADCAST_ROWS
+from txscore.sources import census
 from txscore.sources import release as release_module
 from txscore.sources.csv import ScoreFile, read_applications_csv, read_scores_csv
 from txscore.sources.lines import read_lines
-from txscore.sources.parts import read_part_range
+from txscore.sources.parts import read_export, read_part_range
 from txscore.sources.release import Release, ReleaseError
 from txscore.sources.schemas import SCHEMAS, SchemaError
 from txscore.sources.tables import constant_table, read_table, stream_table
@@ -111,3 +114,18 @@ def test_an_oversized_model_table_is_not_loaded(spark, small, monkeypatch):
     monkeypatch.setattr(release_module, "MAX_TABLE_BYTES", 1000)
     with pytest.raises(ReleaseError, match="too large"):
         Release(spark, small).networks()
+
+
+def test_rows_of_an_export_find_their_entry_without_decoding_its_path(spark, tmp_path, monkeypatch):
+    rows, folder = made_up.messy_tables()["card_transactions"].drop_columns("file_no"), tmp_path / "an export+100%"
+    for count, name in enumerate(["part a.parquet", "part+b/1.parquet", "part+b/2 %20.parquet"], 1):
+        (folder / name).parent.mkdir(exist_ok=True)
+        pq.write_table(rows[:count], folder / name)
+
+    def counts() -> dict[int, int]:
+        return dict(read_export(spark, str(folder)).groupBy("file_no").count().collect())
+
+    with changed_settings(spark, {BROADCAST_ROWS: 2}):
+        assert counts() == {0: 1, 1: 5}
+    monkeypatch.setattr(census, "unescaped_path", lambda uri: F.raise_error(uri).cast("string"))
+    assert counts() == {0: 1, 1: 5}

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from txscore.functions.text import unescaped_path
 from txscore.operators.reshape import stack_by_name
-from txscore.runtime import broadcast_if_small, concurrently, materialize
+from txscore.runtime import broadcast_if_small, concurrently, fits_broadcast, materialize
 from txscore.sources import files
 from txscore.sources.tables import constant_table
 
@@ -34,6 +34,7 @@ NARROWER = {
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("tinyint", "smallint", "int", "float"),
 }
+FILE_URI = "_metadata.file_path"
 QUARANTINE_SCHEMA = "entry_name string, reason string, record string"
 
 
@@ -59,9 +60,11 @@ class Export:
         self.spark, self.folder, self.declared = spark, files.full_path(spark, folder), declared
         roots = [f"{self.folder}/{name}" for name in only] or [self.folder]
         listing = spark.read.load(list(map(_unglobbed, roots)), "binaryFile", recursiveFileLookup=True)
-        named = listing.select("path", self._kind_of(F.col("path")).alias("kind"), self.entry_of(F.col("path")))
-        schema = "path string, kind string, entry_name string, layout string"
+        path, uri = F.col("path"), F.col(FILE_URI).alias("uri")
+        named = listing.select(path, self._kind_of(path).alias("kind"), self.entry_of(path), uri)
+        schema = "path string, kind string, entry_name string, uri string, layout string"
         self._footers = materialize(named.mapInArrow(_read_footers, schema))
+        self._few_files = fits_broadcast(self._footers)
 
         unread = F.when((F.col("kind") == PARQUET) & F.isnull("layout"), F.col("path"))
         found = self._footers.select("entry_name", "kind", "layout", unread).distinct().collect()
@@ -104,8 +107,13 @@ class Export:
         return stack_by_name([constant_table(self.spark, unread, QUARANTINE_SCHEMA), *explained])
 
     def _read(self, paths: Iterable[str], schema: StructType, wanted: Column) -> DataFrame:
+        """Decoding a path costs more than reading a row, so rows look up the entry that was found for their file."""
         rows = self.spark.read.schema(schema).parquet(*map(_unglobbed, paths), recursiveFileLookup=True)
-        return rows.select(wanted, self.entry_of(unescaped_path(F.col("_metadata.file_path"))))
+        rows, name = rows.select(wanted, F.col(FILE_URI).alias("_uri")), self.entry_of(unescaped_path(F.col("_uri")))
+        if self._few_files:
+            listed = F.broadcast(self._footers.selectExpr("uri AS _uri", "entry_name AS _listed"))
+            rows, name = rows.join(listed, "_uri", "left"), F.coalesce("_listed", name)
+        return rows.select("*", name.alias("entry_name")).drop("_uri", "_listed")
 
     def _relative(self, path: Column) -> Column:
         return F.substr(path, F.lit(len(self.folder) + 2))
