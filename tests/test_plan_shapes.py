@@ -113,3 +113,8 @@ def test_sequences_that_are_only_scored_stay_packed_and_score_alike(spark, small
     assert packed.select(F.size("sequences")).distinct().collect() == [(2,)]
     networks = load_networks(release, [NETWORKS[0].model])
     assert_same_rows(*(score_sequences(each, networks, release.embedding_sizes) for each in (packed, plain)))
+
+
+def test_the_mean_of_a_cell_shares_its_count(plan_of, transactions):
+    plan = plan_of(application_features(transactions, ["count_city_2", "mean_city_2"]))
+    assert sorted(re.findall(r"partial_(\w+)", plan)) == ["count", "sum"]

@@ -33,7 +33,7 @@ MAX_DIRECT_CELLS = 200
 
 # The same statistics from a sorted list of {codes}. Its runs of equal codes have their {ends} at places counted from 1.
 # The first {longest} run is one number: minus its length in the high half, and its end in the low half.
-_RUN_ENDS = "filter(sequence(0, size({codes})), at -> at > 0 AND NOT {codes}[at - 1] <=> get({codes}, at))"
+_RUN_ENDS = "filter(sequence(1, size({codes})), (at, before) -> NOT get({codes}, before) <=> get({codes}, at))"
 _LONGEST_RUN = "array_min(transform({ends}, (at, n) -> shiftleft(bigint(nvl(get({ends}, n - 1), 0) - at), 32) + at))"
 _FROM_RUNS = {
     "nunique": "bigint(size({ends}))",
@@ -41,6 +41,8 @@ _FROM_RUNS = {
     "most_pop_share": "try_divide(-shiftright({longest}, 32), size({codes}))",
 }
 _DIRECT_CELLS = {"count": "count({values})", "mean": "coalesce(avg({values}), 0D)"}
+# The mean of doubles is exactly this quotient, whose count Spark shares with that of the same cell.
+_DOUBLE_CELLS = _DIRECT_CELLS | {"mean": "coalesce(try_divide(sum({values}), count({values})), 0D)"}
 
 
 class Categorical(NamedTuple):
@@ -138,12 +140,13 @@ class CategorySummary:
         """The same in one aggregation, for keys that are known to be small enough to sort in memory."""
         if not self.direct:
             return self.build(events, keys)
-        aggregates, runs, outputs = {}, {}, []
+        aggregates, runs, outputs, types = {}, {}, [], dict(events.dtypes)
         for output in self.outputs:
             column, name = quoted(output.column), quoted(output.name)
             if isinstance(output, Cell):
                 values = f"IF({column} = {literal(output.code)}, {quoted(output.measure)}, NULL)"
-                aggregates[name] = _DIRECT_CELLS[output.statistic].format(values=values)
+                templates = _DOUBLE_CELLS if types.get(output.measure) == "double" else _DIRECT_CELLS
+                aggregates[name] = templates[output.statistic].format(values=values)
                 outputs.append(name)
             else:
                 own = runs.setdefault(column, {part: f"_{part}_{len(runs)}" for part in ("codes", "ends", "longest")})
