@@ -116,3 +116,13 @@ def test_tasks_share_a_large_part_by_whole_histories_without_a_shuffle(spark, tm
     assert "Exchange" not in capsys.readouterr().out
     found = sizes.withColumn("task", F.spark_partition_id()).toPandas()
     assert list(found["count"]) == [10] * 600 and found.groupby("task")["count"].sum().max() < 1500
+
+
+def test_a_store_that_chooses_its_parts_is_scanned_once_per_job(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(history_store, "DEFAULT_PARTS", 2)
+    monkeypatch.setattr(history_store, "SLICE_ROWS", 1000)
+    log = spark.range(6000).selectExpr("id % 600 AS app_id", "id AS transaction_number", "0 AS file_no")
+    sizes = HistoryStore(spark, str(tmp_path)).replace(log).per_history(lambda rows, _: rows.groupBy(KEY).count())
+    sizes.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert dict(sizes.collect()) == dict.fromkeys(range(600), 10)

@@ -123,7 +123,9 @@ class HistoryStore(VersionedFolder):
         """Write so many rows as a segment after those that are `kept`. Only a first segment chooses its parts."""
         tasks = math.ceil(count / RANGES_PER_WRITER / size_limit(self.spark, RANGE_ROWS))
         most_parts = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        parts = kept[0].parts if kept else fixed_parts or min(max(tasks, DEFAULT_PARTS), most_parts)
+        # Each slice of a part reads all of it, so parts are made small enough to need no slices.
+        needed = max(tasks, math.ceil(count / SLICE_ROWS), DEFAULT_PARTS)
+        parts = kept[0].parts if kept else fixed_parts or min(needed, most_parts)
         hot = hot_keys(transactions, KEY)
         rows = transactions.withColumns({PART: _part_of(parts), OVERSIZED: _is_oversized(hot)})
         # Spark shuffles by the hash that it buckets by, so with a multiple of `parts` tasks each writes to one part.
