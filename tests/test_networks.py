@@ -5,13 +5,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.settings import changed_settings
 from txscore.layout import KEY, NETWORKS
-from txscore.models import gru
+from txscore.models import gru, networks
 from txscore.models.networks import load_networks, score_sequences, tensor_shapes
 from txscore.models.occlusion import occlusion_reasons
 from txscore.plans.scoring import (
@@ -211,3 +212,11 @@ def test_the_padding_of_a_batch_is_read_backwards_only_once(tiny, monkeypatch, f
     np.testing.assert_allclose(gru.encode_blanked(tiny, ["a", "b"], codes), expected, rtol=0, atol=1e-12)
     np.testing.assert_allclose(gru.Encoder(tiny, ["a", "b"]).encode(codes), expected[-1], rtol=0, atol=1e-12)
     assert sum(read) < 1.2 * (len(variants) + 1) * 6 * 40
+
+
+def test_every_core_gets_the_same_number_of_scoring_tasks(spark, tiny, monkeypatch):
+    rows = constant_table(spark, [(n, 0, 4, [[1], [1]]) for n in range(396)], SEQUENCE_ROWS)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(networks, "MAX_TASK_STEPS", 400)
+    tasks = score_sequences(rows, {"score": tiny}, SIZES).select(F.spark_partition_id()).collect()
+    assert len(tasks) == 396 and len(set(tasks)) == 6

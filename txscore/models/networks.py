@@ -172,7 +172,7 @@ def deal_sequences(sequences: DataFrame, columns: Sequence[str], passes: int = 1
     """
     counts = dict(sorted(sequences.groupBy("padded_length").count().collect()))
     work = np.cumsum([0, *(length * (count + BATCH_OVERHEAD) for length, count in counts.items())])
-    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, math.ceil(passes * work[-1] / MAX_TASK_STEPS))
+    tasks = task_count(sequences.sparkSession, passes * work[-1])
     edges = (work / max(work[-1], 1) * tasks).tolist()
     bucket = F.array_position(F.lit(list(counts)).cast("array<long>"), F.col("padded_length")).cast("int")
     start, end = lookup(edges, "double", bucket - 1), lookup(edges, "double", bucket)
