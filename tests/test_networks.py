@@ -220,3 +220,17 @@ def test_every_core_gets_the_same_number_of_scoring_tasks(spark, tiny, monkeypat
     monkeypatch.setattr(networks, "MAX_TASK_STEPS", 400)
     tasks = score_sequences(rows, {"score": tiny}, SIZES).select(F.spark_partition_id()).collect()
     assert len(tasks) == 396 and len(set(tasks)) == 6
+
+
+def test_a_wide_batch_is_encoded_in_small_products_and_several_stretches_of_lookups(monkeypatch):
+    def measuring(left, right, **options):
+        sizes.append(left.size * right.shape[-1])
+        return matmul(left, right, **options)
+
+    random, sizes, matmul = np.random.default_rng(6), [], np.matmul
+    tensors = {name: random.normal(0, 0.1, shape) for name, shape in tensor_shapes(SIZES, 5).items()}
+    codes = random.integers(0, [[4], [5]], (127, 2, 70))
+    expected = [brute_force.pooled_vector(tensors, own, ["a", "b"]) for own in codes]
+    monkeypatch.setattr(np, "matmul", measuring)
+    np.testing.assert_allclose(gru.Encoder(tensors, ["a", "b"]).encode(codes), expected, rtol=0, atol=1e-12)
+    assert max(sizes) <= 1_000_000

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.settings import AS_IF_LARGE, changed_settings
 from txscore.layout import KEY, NETWORKS, ORDER
 from txscore.models.networks import load_networks, score_sequences
-from txscore.operators.features import application_features
+from txscore.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, application_features
 from txscore.operators.sequences import last_events, padded_sequences, scoring_sequences
 from txscore.operators.skew import join_per_key
 from txscore.plans.blending import approx_rank_blend, score_average_ranks
@@ -118,3 +118,16 @@ def test_sequences_that_are_only_scored_stay_packed_and_score_alike(spark, small
 def test_the_mean_of_a_cell_shares_its_count(plan_of, transactions):
     plan = plan_of(application_features(transactions, ["count_city_2", "mean_city_2"]))
     assert sorted(re.findall(r"partial_(\w+)", plan)) == ["count", "sum"]
+
+
+def test_features_gather_all_lists_together_and_sum_cells_in_compiled_loops(spark, plan_of, transactions, capsys):
+    cells = [f"{statistic}_city_{code}" for statistic in ("count", "mean") for code in range(1, 61)]
+    names = [output.name for output in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)]
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        features = application_features(transactions, names + cells)
+        plan = plan_of(features)
+        features.explain("codegen")
+    assert len(re.findall(r"ObjectHashAggregate.*partial_", plan)) == 1
+    assert len(re.findall(r"\*\(\d+\) HashAggregate.*partial_", plan)) == 2
+    # The JVM leaves longer methods to its interpreter.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000

@@ -1,4 +1,5 @@
 import statistics
+from itertools import combinations_with_replacement
 
 import pytest
 from hypothesis import given, settings
@@ -165,3 +166,24 @@ def test_codes_that_do_not_fit_a_byte_are_profiled_as_they_are(spark, any_plan,
     outputs = [categories.Categorical(name, each) for name in names for each in categories.CATEGORY_STATISTICS]
     found = by_id(profile(log, ["id"], [*outputs, *pivot_cells({"c7": [256]}, "x"), Numeric("c0", "max")]))
     assert found == {key: [2, key, 2 / 3] * 9 + [2 * (key == 256)] * 2 + [max(key, 7)] for key in codes}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("data_type, alphabet", [("int", [-1, 0, 300]), ("string", ["", "a", "b"])])
+def test_the_commonest_code_is_found_with_and_without_a_majority(spark, ansi, data_type, alphabet):
+    histories = [codes for size in range(1, 7) for codes in combinations_with_replacement([*alphabet, None], size)]
+    rows = [(key, code) for key, codes in enumerate(histories) for code in reversed(codes)]
+    expected = {}
+    for key, codes in enumerate(histories):
+        best, filled = max(alphabet, key=codes.count), len(codes) - codes.count(None)
+        expected[key] = [best, codes.count(best) / filled] if filled else [None, None]
+    outputs = [categories.Categorical("code", statistic) for statistic in ("most_pop", "most_pop_share")]
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert by_id(profile(constant_table(spark, rows, f"id int, code {data_type}"), ["id"], outputs)) == expected
+
+
+def test_cells_that_take_several_aggregations_share_one_shuffle(log, monkeypatch):
+    monkeypatch.setattr(categories, "MAX_COMPILED_FIELDS", 3)
+    wide = profile(log, ["app_id"], pivot_cells({"mcc": [2, 5]}, "amnt"))
+    assert by_id(wide) == {1: [2, 0, 0.625, 0], 2: [0, 1, 0, 0.5], 3: [1, 2, 0.75, 0], 4: [0, 0, 0, 0]}
+    assert len(shuffled_schemas(wide)) == 1

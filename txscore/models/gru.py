@@ -16,8 +16,14 @@ from txscore.sources.release import Tensors
 
 # Each direction, with the slice that puts the steps in the order it reads them.
 DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
-# A narrow batch looks up several steps at once, about so many rows in all.
-LOOKUP_ROWS = 128
+# The tables of one gate serve about so many rows of a batch, over several steps, before those of the next are read.
+LOOKUP_ROWS = 8192
+# The sums of so many of these rows fit a core's cache beside the tables.
+SUMMED_ROWS = 384
+# OpenBLAS multiplies matrices where they lie up to so many multiplications. Beyond that, it first copies both.
+SMALL_PRODUCT = 1_000_000
+# Cutting a batch into products of fewer rows costs more than those copies.
+MIN_PIECE_ROWS = 32
 # Features share a table of all combinations of their codes while it has at most so many rows.
 MAX_TABLE_ROWS = 512
 # The variants of so many sequences fit a core's cache.
@@ -141,17 +147,20 @@ class _Reader:
             tables.append(_aligned_copy(table))
         return tables
 
-    def of_combinations(self, tables: Sequence[np.ndarray], rows: np.ndarray) -> Iterator[np.ndarray]:
-        """The input side of the gates at each step, given the `rows` [group, step, sequence] of `group_tables`."""
-        _, steps, batch = rows.shape
-        together, space = max(LOOKUP_ROWS // batch, 1), Workspace()
+    def of_combinations(self, tables: Sequence[np.ndarray], rows: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
+        """The input side of the gates at each step, given the `rows` [group, step, sequence] of `group_tables`.
+
+        Many steps are looked up at once, gate by gate, since the tables of all gates would not stay in the cache.
+        """
+        (groups, steps, batch), units, dtype = rows.shape, len(self._b_fresh), tables[0].dtype
+        together = max(LOOKUP_ROWS // batch, 1)
+        spare = space.array("shares", (SUMMED_ROWS, units), dtype)
         for start in range(0, steps, together):
-            first, *others = rows[:, self._order][:, start : start + together]
-            seen, share = space.array("sums", (2, 3, *first.shape, len(self._b_fresh)), tables[0].dtype)
-            tables[0].take(first, axis=1, out=seen, mode="clip")
-            for table, own in zip(tables[1:], others):
-                seen += table.take(own, axis=1, out=share, mode="clip")
-            yield from seen.swapaxes(0, 1)
+            wanted = rows[:, self._order][:, start : start + together].reshape(groups, -1)
+            seen = space.array("sums", (3, wanted.shape[1], units), dtype)
+            for gate, sums in enumerate(seen):
+                _sum_rows([table[gate] for table in tables], wanted, sums, spare)
+            yield from seen.reshape(3, -1, batch, units).swapaxes(0, 1)
 
     def code_table(self, vectors: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The input side for a step of zeros, and what each code of each feature adds to that."""
@@ -188,11 +197,14 @@ class _Reader:
         A lone state is multiplied as so many equal `rows`, since one row is rounded differently from a batch.
         """
         product = _aligned((3, rows, state.shape[1]), state.dtype)
-        recalled, b_fresh = product[:, : len(state)], np.tile(self._b_fresh, (len(state), 1))
+        recalled, b_fresh = product[:, : len(state)], _aligned_copy(np.tile(self._b_fresh, (len(state), 1)))
         gates, (reset, update, fresh), length = recalled[:2], recalled, 0
+        pieces = _small_pieces(rows, self._w_state[0].size)
         with np.errstate(over="ignore"):
             for seen in steps:
-                np.matmul(state if len(state) == rows else state.repeat(rows, axis=0), self._w_state, out=product)
+                before = state if len(state) == rows else state.repeat(rows, axis=0)
+                for piece in pieces:
+                    np.matmul(before[piece], self._w_state, out=product[:, piece])
                 gates += seen[:2]
                 np.exp(gates, out=gates)
                 gates += 1
@@ -222,16 +234,17 @@ class Encoder:
         self._groups = _feature_groups(self._sizes)
         self._readers = [_Reader(tensors, direction) for direction in DIRECTIONS]
         self._tables = [reader.group_tables(vectors, self._groups) for reader in self._readers]
+        self._space = Workspace()
 
     def encode(self, codes: np.ndarray) -> np.ndarray:
         """The pooled vectors: forward maxima, backward maxima, forward means, backward means."""
         codes, padding = _without_padding(codes)
-        by_feature = codes.transpose(1, 2, 0)
+        by_feature = np.ascontiguousarray(codes.transpose(1, 2, 0))
         rows = np.stack([np.ravel_multi_index(by_feature[group], self._sizes[group]) for group in self._groups])
         pools = []
         for reader, tables in zip(self._readers, self._tables):
             blank = sum(table[:, :1] for table in tables)
-            pools.append(reader.pool(reader.of_combinations(tables, rows), len(codes), [blank] * padding))
+            pools.append(reader.pool(reader.of_combinations(tables, rows, self._space), len(codes), [blank] * padding))
         return _joined(pools)
 
 
@@ -326,6 +339,23 @@ def _aligned_copy(values: np.ndarray) -> np.ndarray:
     return copy
 
 
+def _sum_rows(tables: Sequence[np.ndarray], rows: np.ndarray, out: np.ndarray, spare: np.ndarray) -> None:
+    """Fill `out` with the sums of the tables' `rows` [table, sum], as many at a time as `spare` has rows."""
+    for start in range(0, len(out), len(spare)):
+        sums, (first, *others) = out[start : start + len(spare)], rows[:, start : start + len(spare)]
+        share = spare[: len(sums)]
+        tables[0].take(first, axis=0, out=sums, mode="clip")
+        for table, own in zip(tables[1:], others):
+            sums += table.take(own, axis=0, out=share, mode="clip")
+
+
+def _small_pieces(rows: int, weights: int) -> list[slice]:
+    """Even pieces of so many rows that each make a `SMALL_PRODUCT` with so many weights, unless they get too thin."""
+    most = SMALL_PRODUCT // weights
+    count = math.ceil(rows / most) if most >= MIN_PIECE_ROWS else 1
+    return [slice(rows * number // count, rows * (number + 1) // count) for number in range(count)]
+
+
 def _without_padding(codes: np.ndarray) -> tuple[np.ndarray, int]:
     """A batch without the last steps at which all its codes are 0, and the number of those."""
     length = np.flatnonzero(codes.any(axis=(0, 1))).max(initial=0) + 1

@@ -9,12 +9,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.sql import literal, quoted
 from txscore.operators.reshape import SLOT, to_slots
-from txscore.operators.skew import by_key_size
+from txscore.operators.skew import Transform, by_key_size
 
 # The summary of a category column's frequencies, and the statistics that are read from such a summary {s}.
 _SUMMARY = """struct(
@@ -30,11 +30,21 @@ CATEGORY_STATISTICS = tuple(_FROM_SUMMARY)
 CELL_STATISTICS = ("count", "mean")
 # Up to so many cells, testing each row against all of them costs less than a table of frequencies.
 MAX_DIRECT_CELLS = 200
+# Spark compiles an aggregation into one loop only if its keys and running values are at most so many, and none a list.
+MAX_COMPILED_FIELDS = 100
+# It finishes all means of that aggregation in one method, which more than so many make too long for the JVM to compile.
+MAX_COMPILED_MEANS = 36
 
 # The same statistics from a sorted list of {codes}. Its runs of equal codes have their {ends} at places counted from 1.
 # The first {longest} run is one number: minus its length in the high half, and its end in the low half.
 _RUN_ENDS = "filter(sequence(1, size({codes})), (at, before) -> NOT get({codes}, before) <=> get({codes}, at))"
 _LONGEST_RUN = "array_min(transform({ends}, (at, n) -> shiftleft(bigint(nvl(get({ends}, n - 1), 0) - at), 32) + at))"
+# A code that fills over half of the list is in its middle, which then stands for the end of the longest run.
+# Spark counts it in a compiled loop, while it interprets the search for runs item by item.
+_MIDDLE = "int(size({codes}) / 2)"
+_MIDDLE_COUNT = f"size({{codes}}) - size(array_remove({{codes}}, get({{codes}}, {_MIDDLE})))"
+_HAS_MAJORITY = "{middle_count} > size({codes}) / 2"
+_MAJORITY_RUN = f"shiftleft(bigint(-{{middle_count}}), 32) + {_MIDDLE} + 1"
 _FROM_RUNS = {
     "nunique": "bigint(size({ends}))",
     "most_pop": "get({codes}, int({longest} & 4294967295L) - 1)",
@@ -136,29 +146,41 @@ class CategorySummary:
         outputs = (f"{self.read(output)} AS {quoted(output.name)}" for output in self.outputs)
         return summary.selectExpr(*map(quoted, keys), *outputs) if self.direct else summary
 
-    def of_short_histories(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The same in one aggregation, for keys that are known to be small enough to sort in memory."""
+    def short_history_blocks(self, keys: Sequence[str]) -> list[Transform]:
+        """The aggregations that sum up short histories by `keys`, apart from what `code_lists` give."""
         if not self.direct:
-            return self.build(events, keys)
-        aggregates, runs, outputs, types = {}, {}, [], dict(events.dtypes)
-        for output in self.outputs:
-            column, name = quoted(output.column), quoted(output.name)
-            if isinstance(output, Cell):
-                values = f"IF({column} = {literal(output.code)}, {quoted(output.measure)}, NULL)"
-                templates = _DOUBLE_CELLS if types.get(output.measure) == "double" else _DIRECT_CELLS
-                aggregates[name] = templates[output.statistic].format(values=values)
-                outputs.append(name)
-            else:
-                own = runs.setdefault(column, {part: f"_{part}_{len(runs)}" for part in ("codes", "ends", "longest")})
-                aggregates[own["codes"]] = f"sort_array(collect_list({column}))"
-                outputs.append(f"{_FROM_RUNS[output.statistic].format(**own)} AS {name}")
-        return (
-            events.groupBy(*keys)
-            .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
-            .selectExpr("*", *(f"{_RUN_ENDS.format(**own)} AS {own['ends']}" for own in runs.values()))
-            .selectExpr("*", *(f"{_LONGEST_RUN.format(**own)} AS {own['longest']}" for own in runs.values()))
-            .selectExpr(*map(quoted, keys), *outputs)
-        )
+            return [partial(self.build, keys=keys)]
+        return [partial(_direct_cells, keys=keys, cells=cells) for cells in _cell_blocks(self.cells, len(keys))]
+
+    def code_lists(self) -> list[Column]:
+        """Aggregates that list the codes of histories which are known to be small enough to sort in memory.
+
+        They also count the middle codes. As a step of its own, that would be a method too long for the JVM to compile.
+        """
+        aggregates = []
+        for column, own in self._list_names().items():
+            codes = f"sort_array(collect_list({quoted(column)}))"
+            aggregates.append(F.expr(codes).alias(own["codes"]))
+            aggregates.append(F.expr(_MIDDLE_COUNT.format(codes=codes)).alias(own["middle_count"]))
+        return aggregates
+
+    def read_code_lists(self, grouped: DataFrame) -> DataFrame:
+        """Replace the columns of `code_lists` by the outputs that they give."""
+        if not (names := self._list_names()):
+            return grouped
+        ends, longest = {}, {}
+        for column, own in names.items():
+            searched = "true" if Categorical(column, "nunique") in self.outputs else f"NOT {_HAS_MAJORITY}"
+            ends[own["ends"]] = f"IF({searched}, {_RUN_ENDS}, NULL)".format(**own)
+            longest[own["longest"]] = f"IF({_HAS_MAJORITY}, {_MAJORITY_RUN}, {_LONGEST_RUN})".format(**own)
+        outputs = {
+            quoted(output.name): _FROM_RUNS[output.statistic].format(**names[output.column])
+            for output in self.outputs
+            if isinstance(output, Categorical)
+        }
+        for added in (ends, longest, outputs):
+            grouped = grouped.selectExpr("*", *(f"{sql} AS {name}" for name, sql in added.items()))
+        return grouped.drop(*(name for own in names.values() for name in own.values()))
 
     def read(self, output: Categorical | Cell) -> str:
         """The SQL that reads one of the outputs from these columns."""
@@ -167,6 +189,15 @@ class CategorySummary:
             return _FROM_SUMMARY[output.statistic].format(s=f"{quoted(self.name)}[{place}]")
         return f"coalesce({quoted(f'{self.name}_{output.value}')}[{place}][{literal(output.code)}], 0)"
 
+    def _list_names(self) -> dict[str, dict[str, str]]:
+        """For each column whose codes are listed, the names of that list and of what is worked out from it."""
+        listed = {output.column for output in self.outputs if isinstance(output, Categorical) and self.direct}
+        return {
+            column: {part: f"{self.name}_{part}_{place}" for part in ("codes", "middle_count", "ends", "longest")}
+            for place, column in enumerate(self.columns)
+            if column in listed
+        }
+
     def _is_requested(self) -> str:
         """SQL for whether an output asks for the code in a row of frequencies."""
         codes = defaultdict(set)
@@ -176,6 +207,32 @@ class CategorySummary:
         return f"CASE {SLOT} {cases} END"
 
 
+def _cell_blocks(cells: Iterable[Cell], key_count: int) -> list[list[Cell]]:
+    """The cells in blocks whose aggregations get compiled. A count stays with its mean, which shares it."""
+    alike, blocks, free_fields, free_means = defaultdict(list), [], 0, 0
+    for cell in cells:
+        alike[cell.column, cell.code, cell.measure].append(cell)
+    for own in alike.values():
+        means = sum(cell.statistic == "mean" for cell in own)
+        if 1 + means > free_fields or means > free_means:
+            blocks.append([])
+            free_fields, free_means = MAX_COMPILED_FIELDS - key_count, MAX_COMPILED_MEANS
+        blocks[-1] += own
+        free_fields -= 1 + means
+        free_means -= means
+    return blocks
+
+
+def _direct_cells(events: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
+    """One row per key with the cells, for which each event is tested against all of them."""
+    aggregates, types = [], dict(events.dtypes)
+    for cell in cells:
+        values = f"IF({quoted(cell.column)} = {literal(cell.code)}, {quoted(cell.measure)}, NULL)"
+        templates = _DOUBLE_CELLS if types.get(cell.measure) == "double" else _DIRECT_CELLS
+        aggregates.append(F.expr(f"{templates[cell.statistic].format(values=values)} AS {quoted(cell.name)}"))
+    return events.groupBy(*keys).agg(*aggregates)
+
+
 def _frequencies(events: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
     aggregates = [F.count("*").alias("row_count")]
     for measure in measures:

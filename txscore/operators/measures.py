@@ -14,6 +14,8 @@ from txscore.runtime import materialize
 
 NUMERIC_STATISTICS = ("count", "mean", "max", "min", "sum", "median", "std", "zero_count", "zero_share")
 
+# With `count_if`, Spark would sort all lists of the same aggregation in one method, too long for the JVM to compile.
+_ZERO_COUNT = "count(IF({zero} = 0, true, NULL))"
 # Aggregates of a measure {x} whose partial results can be merged; {zero} is the column tested for 0.
 MERGEABLE = {
     "count": "count({x})",
@@ -22,8 +24,8 @@ MERGEABLE = {
     "min": "min({x})",
     "sum": "coalesce(sum({x}), 0)",
     "std": "stddev_samp({x})",
-    "zero_count": "count_if({zero} = 0)",
-    "zero_share": "try_divide(count_if({zero} = 0), count({x}))",
+    "zero_count": _ZERO_COUNT,
+    "zero_share": f"try_divide({_ZERO_COUNT}, count({{x}}))",
 }
 
 
@@ -39,11 +41,16 @@ class Numeric(NamedTuple):
         return f"{self.column}_{self.statistic}"
 
 
-def measure_short_histories(events: DataFrame, keys: Sequence[str], outputs: Sequence[Numeric]) -> DataFrame:
-    """The outputs per key in one aggregation, for keys that are known to be small enough to sort in memory."""
+def measure_short_histories(
+    events: DataFrame, keys: Sequence[str], outputs: Sequence[Numeric], beside: Sequence[Column] = ()
+) -> DataFrame:
+    """The outputs per key in one aggregation, for keys that are known to be small enough to sort in memory.
+
+    Spark sorts the events for each aggregation that gathers lists. The aggregates `beside` share this one.
+    """
     medians = [output for output in outputs if output.statistic == "median"]
     lists = (F.expr(f"sort_array(collect_list(double({quoted(m.column)}))) AS {quoted(m.name)}") for m in medians)
-    grouped = events.groupBy(*keys).agg(*_mergeable_aggregates(outputs), *lists)
+    grouped = events.groupBy(*keys).agg(*_mergeable_aggregates(outputs), *lists, *beside)
     return grouped.withColumns({median.name: middle_of(median.name) for median in medians})
 
 

@@ -6,6 +6,7 @@ on their key. Hot ones are aggregated where they were read, so no task ever hold
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,15 +85,22 @@ def _compact_profile(
     derived = {name: column for name, column in derived.items() if name in read}
     shuffled = not (hot and (hot.grouped or hot.only_hot))
     codes = SmallCodes(events, [name for each in summaries for name in each.columns if shuffled and name not in keys])
+    code_lists = [aggregate for summary in summaries for aggregate in summary.code_lists()]
+
+    def measured_and_listed(rows: DataFrame) -> DataFrame:
+        grouped = measure_short_histories(rows, keys, numeric, code_lists)
+        return reduce(lambda table, summary: summary.read_code_lists(table), summaries, grouped)
 
     def short_histories(rows: DataFrame) -> DataFrame:
+        blocks = [block for summary in summaries for block in summary.short_history_blocks(keys)]
+        if needs_measures or code_lists:
+            blocks.append(measured_and_listed)
         # A short history has more cells than rows, so its rows are the cheaper thing to shuffle.
         if shuffled:
-            several, columns = len(summaries) + bool(numeric) > 1, read.difference(codes.names, derived)
-            rows = _shared_shuffle(rows, keys, columns.union(codes.columns)) if several else rows.repartition(*keys)
+            columns = read.difference(codes.names, derived).union(codes.columns)
+            rows = _shared_shuffle(rows, keys, columns) if len(blocks) > 1 else rows.repartition(*keys)
         rows = codes.unpack(rows).withColumns(derived)
-        blocks = [summary.of_short_histories(rows, keys) for summary in summaries]
-        return side_by_side([*blocks, measure_short_histories(rows, keys, numeric)] if needs_measures else blocks, keys)
+        return side_by_side([block(rows) for block in blocks], keys)
 
     def any_histories(rows: DataFrame) -> DataFrame:
         rows = codes.unpack(rows).withColumns(derived)
